@@ -5,16 +5,20 @@ its result is proven close enough, with no fixed limit, and cuts its lineage in
 checkpoint folder as it goes. The edges of a hub are salted over several tasks.
 """
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.functions.numbers import sum_or_zero
 from loadstone.operators.joins import SpreadRows, spread_join
 from loadstone.operators.reshape import stack
 from loadstone.session import materialize, materialize_measured, scratch_folder
 
-STEPS_PER_CHECKPOINT = 6
+STEPS_PER_CHECKPOINT = 4
+
+# A relative gain below this is taken for rounding noise.
+_NEGLIGIBLE = 1e-11
 
 
 def page_rank(
@@ -27,35 +31,14 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    edges = materialize(edges.withColumn("share", F.col("share") * damping))
-    links = SpreadRows(edges, ["source"])
-    followed = edges.select(F.col("source").alias("node"), "share")
-    scores = (
-        stack([nodes, followed])
-        .groupBy("node")
-        .agg((1 - F.zeroifnull(F.sum("share"))).alias("jumps"), F.lit(1.0).alias("score"))
+    # Scores are proportional to the expected visits between two jumps. Dividing by their sum can
+    # double the error.
+    visits, total = _spread_out(
+        nodes.select("node", F.lit(1.0).alias("value")),
+        edges.withColumn("share", F.col("share") * damping),
+        tolerance / (2 + tolerance),
     )
-    # The scores solve score = jump + inflow, up to a factor, for any constant jump. Taking the
-    # jump that the current scores imply keeps their total steady, which converges sooner.
-    implied_jump = F.avg(F.col("score") * F.col("jumps"))
-    scores, state = materialize_measured(scores, jump=implied_jump, total=F.sum("score"))
-    settled = state["rows"] == 0
-    while not settled:
-        jump = state["jump"]
-        base = scores.select("node", "jumps", F.lit(jump).alias("score"))
-        for _ in range(STEPS_PER_CHECKPOINT - 1):
-            scores = _add_up([base, _flow(links, scores, "score")], "score")
-        before = scores.withColumnRenamed("score", "before")
-        scores, state = materialize_measured(
-            _add_up([base, _flow(links, scores, "score"), before], "score", "before", "jumps"),
-            jump=implied_jump,
-            total=F.sum("score"),
-            change=F.max(F.abs(F.col("score") - F.col("before"))),
-        )
-        # A step that moves no score by more than e * jump leaves each within e of its limit,
-        # relatively. Dividing by the total can double that.
-        settled = state["change"] <= jump * tolerance / (2 + tolerance)
-    return scores.select("node", (F.col("score") / F.lit(state["total"])).alias("score"))
+    return visits.select("node", (F.col("value") / total).alias("score"))
 
 
 def arrival_chance(
@@ -63,41 +46,15 @@ def arrival_chance(
 ) -> DataFrame:
     """Add each node's ``chance`` of arriving at ``goal`` in a walk that follows edges by ``share``.
 
-    Where a node's shares sum to less than 1, the walk ends with the remaining chance; it must be
-    able to end from everywhere. Every chance is within the relative ``tolerance``, and exactly 0
-    where no path leads to the goal.
+    Where a node's shares sum to less than 1, the walk ends with the remaining chance. Every chance
+    is within the relative ``tolerance``, and exactly 0 where no path leads to the goal.
     """
-    is_loop = F.col("source") == F.col("target")
-    edges = materialize(edges.where(F.col("source") != goal))
-    # Staying on a node only delays the walk, so loops are removed and the other shares scaled up.
-    stays = edges.where(is_loop).select("source", F.col("share").alias("stay"))
-    backwards = spread_join(edges.where(~is_loop), stays, ["source"], "left").select(
-        F.col("target").alias("source"),
-        F.col("source").alias("target"),
-        (F.col("share") / (1 - F.zeroifnull("stay"))).alias("share"),
+    backwards = edges.where(F.col("source") != goal).select(
+        F.col("target").alias("source"), F.col("source").alias("target"), "share"
     )
-    links = SpreadRows(materialize(backwards), ["source"])
-
-    # After n steps the true chance lies between "arrived" and "arrived" plus "walking".
-    at_goal = (F.col("node") == goal).cast("double")
-    nodes = materialize(nodes)
-    walks = nodes.select("node", at_goal.alias("arrived"), (1 - at_goal).alias("walking"))
-    home = walks.where(F.col("node") == goal)
-    can_arrive = F.col("arrived") > 0
-    reached, settled = -1, False
-    while not settled:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            walks = _add_up([home, _flow(links, walks, "arrived", "walking")], "arrived", "walking")
-        walks, state = materialize_measured(
-            walks,
-            reached=F.count_if(can_arrive),
-            vague=F.count_if(can_arrive & (F.col("walking") / 2 > F.col("arrived") * tolerance)),
-        )
-        settled = state["vague"] == 0 and state["reached"] == reached
-        reached = state["reached"]
-    middle = (F.col("arrived") + F.col("walking") / 2).alias("chance")
-    chances = walks.where(can_arrive).select("node", middle)
-    return nodes.join(chances, "node", "left").fillna({"chance": 0.0})
+    certain = nodes.where(F.col("node") == goal).select("node", F.lit(1.0).alias("value"))
+    chances, _ = _spread_out(certain, backwards, tolerance)
+    return nodes.join(chances.toDF("node", "chance"), "node", "left").fillna({"chance": 0.0})
 
 
 def shortest_hops(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame:
@@ -154,15 +111,59 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return spread_join(labels, components, ["label"]).select("node", "component", "size")
 
 
-def _flow(links: SpreadRows, values: DataFrame, *columns: str) -> DataFrame:
-    """What each edge carries to its target: its share of its source's values."""
-    carried = ((F.col(column) * F.col("share")).alias(column) for column in columns)
-    joined = links.join(values.withColumnRenamed("node", "source"))
-    return joined.select(F.col("target").alias("node"), *carried)
+def _spread_out(start: DataFrame, edges: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+    """Solve ``value = start + inflow``, where each edge carries its share of its source's value.
 
+    Returns the values, each within the relative ``tolerance``, and their sum.
 
-def _add_up(parts: Sequence[DataFrame], *columns: str) -> DataFrame:
-    return stack(parts).groupBy("node").agg(*(F.sum(column).alias(column) for column in columns))
+    Repeating the equation only ever adds to the values. If every node's gain in the last few
+    steps is between ``a`` and ``b`` times its gain in the steps before, all later gains shrink at
+    such rates too (the Collatz-Wielandt bounds). What is still to come then lies between two
+    geometric series, which agree long before the gains themselves have died away.
+    """
+    start = materialize(start)
+    links = SpreadRows(materialize(edges), ["source"])
+    values = start.withColumn("gain", F.lit(0.0))
+    rate = F.when(F.col("last_gain") > 0, F.col("gain") / F.col("last_gain")).when(
+        F.col("gain") > 0, math.inf
+    )
+    while True:
+        values, found = materialize_measured(
+            _advance(values, start, links),
+            slowest=F.max(rate),
+            fastest=F.min(rate),
+            growth=F.max(F.try_divide("gain", "value")),
+            value=F.zeroifnull(F.sum("value")),
+            gain=F.sum("gain"),
+        )
+        if not found["growth"]:
+            return values.select("node", "value"), found["value"]
+        if found["slowest"] < 1:
+            least, most = (found[end] / (1 - found[end]) for end in ("fastest", "slowest"))
+            if (most - least) / 2 * found["growth"] <= tolerance * (1 + least * found["growth"]):
+                to_come = (least + most) / 2
+                final = (F.col("value") + F.col("gain") * to_come).alias("value")
+                return values.select("node", final), found["value"] + found["gain"] * to_come
+
+
+def _advance(values: DataFrame, start: DataFrame, links: SpreadRows) -> DataFrame:
+    """The values a few steps on, with their ``gain`` and the ``last_gain`` before it."""
+    before = values.select("node", F.col("value").alias("before"), F.col("gain").alias("last_gain"))
+
+    def inflow(current: DataFrame) -> DataFrame:
+        carried = links.join(current.select(F.col("node").alias("source"), "value"))
+        return start.union(carried.select("target", F.col("value") * F.col("share")))
+
+    for _ in range(STEPS_PER_CHECKPOINT - 1):
+        values = inflow(values).groupBy("node").agg(F.sum("value").alias("value"))
+    sums = (sum_or_zero(name).alias(name) for name in ("value", "before", "last_gain"))
+    gain = F.col("value") - F.col("before")
+    return (
+        stack([inflow(values), before])
+        .groupBy("node")
+        .agg(*sums)
+        .withColumn("gain", F.when(gain > F.col("value") * _NEGLIGIBLE, gain).otherwise(0.0))
+    )
 
 
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

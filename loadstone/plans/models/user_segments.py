@@ -37,8 +37,9 @@ def train_and_segment(
 ) -> DataFrame:
     """Give every user a ``segment``. The stored model holds the scaling and the centres, and the
     table ``user_segments_centres`` each segment's size and mean point."""
-    profiles, counts = materialize_measured(user_profiles(sessions))
-    if not counts["rows"]:
+    differ = F.min(F.array(*MEASURES)) != F.max(F.array(*MEASURES))
+    profiles, users = materialize_measured(user_profiles(sessions), differ=differ)
+    if not users["differ"]:
         return warehouse.rebuild(NAME, profiles.withColumn("segment", F.lit(0))).read()
 
     stages = [

@@ -7,8 +7,10 @@ empty string back as null.
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from loadstone.functions.columns import quoted
 from loadstone.operators.reshape import conform
 from loadstone.sources.counting import Metrics, write_measured
 
@@ -34,7 +36,10 @@ def write_csv(
     """
 
     def write(observed: DataFrame) -> None:
-        observed.write.mode("overwrite").options(
+        # A cast spells times as ``2024-01-31 09:30:00`` and keeps any fraction in full.
+        times = [name for name, kind in observed.dtypes if kind == "timestamp_ntz"]
+        spelled = observed.withColumns({name: F.col(quoted(name)).cast("string") for name in times})
+        spelled.write.mode("overwrite").options(
             **_DIALECT,
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,

@@ -2,13 +2,16 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -78,6 +81,29 @@ def reopen(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, warehouse.location)
 
 
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """Rows whose tasks fail as soon as they compute ``column``."""
+    error = F.raise_error(F.lit("simulated failure"))
+    return rows.repartition(1).withColumn(column, error.cast(rows.schema[column].dataType))
+
+
+class Stopped(Exception):
+    """Stands for a process that was ended from outside."""
+
+
+@contextmanager
+def stop_at(owner: object, step: str) -> Iterator[None]:
+    """Raise :class:`Stopped` right after the function ``step`` of a class or module has run."""
+    original = getattr(owner, step)
+
+    def run_then_stop(*args: object, **kwargs: object) -> None:
+        original(*args, **kwargs)
+        raise Stopped(step)
+
+    with mock.patch.object(owner, step, run_then_stop):
+        yield
+
+
 def _order(row: tuple) -> tuple[list[str], list[str]]:
     exact = [repr(None if isinstance(value, float) else value) for value in row]
     return exact, [f"{value:.6e}" if isinstance(value, float) else "" for value in row]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadstone.functions.columns import ColumnOrName
+from loadstone.functions.columns import ColumnOrName, as_column
 
 
 def join_entries(entries: ColumnOrName, separator: str = ", ") -> Column:
@@ -29,9 +29,7 @@ def last_entry(entries: ColumnOrName) -> Column:
 def with_successors(entries: ColumnOrName, entry: str, successor: str) -> Column:
     """Pair each entry with the one after it, as structs. The last has a null successor."""
     following = F.slice(entries, 2, F.array_size(entries))
-    return F.zip_with(
-        entries, following, lambda this, after: F.struct(this.alias(entry), after.alias(successor))
-    )
+    return F.arrays_zip(as_column(entries).alias(entry), following.alias(successor))
 
 
 def names_where(conditions: dict[str, Column]) -> Column:

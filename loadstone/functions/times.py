@@ -4,7 +4,7 @@ Times are ``timestamp_ntz`` values that hold UTC. Nothing here passes through a
 so results do not depend on the session's time zone.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ def parse_iso_time(text: ColumnOrName) -> Column:
     return (
         F.when(~text.rlike(_ISO_TIME), None)
         .when(F.substring(text, -6, 1).isin("+", "-"), wall_clock - offset)
-        .otherwise(text.try_cast("timestamp_ntz"))
+        .otherwise(F.substring_index(text, "Z", 1).try_cast("timestamp_ntz"))
     )
 
 
@@ -50,6 +50,11 @@ def format_iso_time(time: ColumnOrName) -> Column:
     return F.concat(F.translate(as_column(time).cast("string"), " ", "T"), F.lit("Z"))
 
 
+def time_literal(time: datetime | str | None) -> Column:
+    """A constant time. ``lit`` would take a ``datetime`` to be in the machine's zone."""
+    return F.lit(time and str(time)).cast("timestamp_ntz")
+
+
 def interval(length: timedelta) -> Column:
     """A literal interval that can be added to a time."""
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")

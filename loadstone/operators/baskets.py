@@ -10,6 +10,8 @@ Long baskets still count in full, in two ways:
   interchangeable, so a few delegates stand in for each such class.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from loadstone.functions.numbers import sum_or_zero
 from loadstone.operators.joins import spread_join
 from loadstone.operators.ranking import top_k
 from loadstone.operators.reshape import stack
-from loadstone.session import materialize, run_together
+from loadstone.session import materialize, materialize_as_table, run_together
 
 SHORT_BASKET = 32
 
@@ -51,9 +53,10 @@ class Baskets:
             .select("basket", "weight", F.explode("items").alias("item"))
         )
         parts = (sizes, members, _count_pairs(baskets.where(~is_long)))
-        self._sizes, self._long_members, self._short_pairs = run_together(
-            rows.sparkSession, [lambda part=part: materialize(part) for part in parts]
-        )
+        stored = run_together(rows.sparkSession, [partial(materialize_as_table, p) for p in parts])
+        self._sizes, _ = stored[0]
+        self._long_members, self._member_count = stored[1]
+        self._short_pairs, self._pair_count = stored[2]
 
     def items(self) -> DataFrame:
         """Every ``item`` with the number of ``baskets`` that hold it."""
@@ -70,7 +73,7 @@ class Baskets:
         kth = best_short.where(F.col("rank") == k).select("item", F.col("short").alias("floor"))
         floors = self._sizes.where(F.col("long") > 0).join(kth, "item", "left").fillna({"floor": 0})
 
-        could_rise = spread_join(short, floors, ["item"]).where(
+        could_rise = spread_join(short, floors, ["item"], at_most=2 * self._pair_count).where(
             F.col("short") + F.col("long") >= F.col("floor")
         )
         # Behind the k + 1 least items of its class, an item is outranked by k of them.
@@ -78,7 +81,7 @@ class Baskets:
             floors.where(F.col("long") >= F.col("floor")), self._delegates(["item"], k + 1)
         )
         counted = self._count_exactly(stack([best_short, could_rise, long_only]))
-        best = materialize(top_k(counted, [F.desc("together"), "other"], k, per=["item"]))
+        best = top_k(counted, [F.desc("together"), "other"], k, per=["item"])
         return best.select("item", "rank", "other", "together", _jaccard().alias("similarity"))
 
     def spanning_links(self, min_together: int, min_percent: int) -> DataFrame:
@@ -95,9 +98,8 @@ class Baskets:
         # If long baskets alone link two items, they also link each to the other class's item
         # with the fewest baskets, and those two to each other.
         delegates = self._delegates(["baskets", "item"], 1).join(eligible, "item", "left_semi")
-        possible = spread_join(self._short_pairs, self._sizes, ["item"]).where(
-            links(F.col("short") + F.col("long"), F.col("baskets"))
-        )
+        sized = spread_join(self._short_pairs, self._sizes, ["item"], at_most=self._pair_count)
+        possible = sized.where(links(F.col("short") + F.col("long"), F.col("baskets")))
         counted = self._count_exactly(stack([possible, self._meet_delegates(eligible, delegates)]))
         return counted.where(links(F.col("together"), _either())).select(*_PAIR)
 
@@ -112,16 +114,21 @@ class Baskets:
         """Pair ``items`` with the delegates that share a long basket with them."""
         left = self._long_memberships(items).select("basket", "item")
         right = self._long_memberships(delegates).select("basket", F.col("item").alias("other"))
-        return spread_join(left, right, ["basket"]).where(F.col("item") != F.col("other"))
+        met = spread_join(left, right, ["basket"], at_most=self._member_count)
+        return met.where(F.col("item") != F.col("other"))
 
     def _long_memberships(self, items: DataFrame) -> DataFrame:
-        return spread_join(self._long_members, items.select("item"), ["item"], "left_semi")
+        wanted = items.select("item")
+        return spread_join(self._long_members, wanted, ["item"], "left_semi", self._member_count)
 
     def _count_exactly(self, candidates: DataFrame) -> DataFrame:
         """Give each candidate pair its full count ``together`` and both items' basket counts."""
-        pairs = materialize(candidates.groupBy(*_PAIR).agg(F.max("short").alias("short")))
+        pairs, count = materialize_as_table(
+            candidates.groupBy(*_PAIR).agg(F.max("short").alias("short"))
+        )
         others = self._sizes.toDF("other", "other_baskets", "other_long")
-        sized = materialize(spread_join(spread_join(pairs, self._sizes, ["item"]), others, ["other"]))
+        sized = spread_join(pairs, self._sizes, ["item"], at_most=count)
+        sized = spread_join(sized, others, ["other"], at_most=count)
 
         item_is_rarer = F.col("long") <= F.col("other_long")
         probes = sized.where(F.least("long", "other_long") > 0).select(
@@ -129,10 +136,11 @@ class Baskets:
             F.when(item_is_rarer, F.col("item")).otherwise(F.col("other")).alias("rarer"),
             F.when(item_is_rarer, F.col("other")).otherwise(F.col("item")).alias("commoner"),
         )
-        members = self._long_members
+        of_rarer = self._long_members.withColumnRenamed("item", "rarer")
+        of_commoner = self._long_members.withColumnRenamed("item", "commoner")
         shared = (
-            spread_join(probes, members.withColumnRenamed("item", "rarer"), ["rarer"])
-            .join(members.withColumnRenamed("item", "commoner"), ["basket", "commoner"], "left_semi")
+            spread_join(probes, of_rarer, ["rarer"], at_most=count)
+            .join(of_commoner, ["basket", "commoner"], "left_semi")
             .groupBy(*_PAIR)
             .agg(F.sum("weight").alias("shared"))
         )

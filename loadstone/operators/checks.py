@@ -1,13 +1,13 @@
 """Checks that stand in for the constraints which file-backed tables cannot enforce."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstone.operators.reshape import stack
-
-EXAMPLES_IN_ERROR = 5
+from loadstone.sources.counting import observe
 
 
 class KeyViolation(ValueError):
@@ -25,12 +25,27 @@ def key_violations(rows: DataFrame, key: str, *details: Column) -> DataFrame:
     )
 
 
-def require_primary_key(rows: DataFrame, key: str) -> None:
-    """Raise :class:`KeyViolation` unless ``key`` is filled and unique."""
-    examples = key_violations(rows, key).take(EXAMPLES_IN_ERROR)
-    if examples:
-        listed = ", ".join(f"{row[key]!r} ({row.copies} rows)" for row in examples)
-        raise KeyViolation(f"{key} is not a primary key, for example: {listed}")
+@contextmanager
+def primary_key_audit(rows: DataFrame, key: str | None) -> Iterator[DataFrame]:
+    """Yield the rows for one action, then raise :class:`KeyViolation` if their key was unsound.
+
+    Stage the rows inside the block and publish them after it. The check rides on that one pass,
+    and needs no shuffle of its own for rows that were just deduplicated. Two rows per key prove
+    a repeat, so a third is never shuffled.
+    """
+    if key is None:
+        yield rows
+        return
+    copy_no = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    unsound = F.col(key).isNull() | (F.col("_copy_no") > 1)
+    audited, findings = observe(
+        rows.withColumn("_copy_no", copy_no).where(F.col("_copy_no") <= 2),
+        unsound=F.count_if(unsound),
+        example=F.min(F.when(unsound, F.col(key))),
+    )
+    yield audited.drop("_copy_no")
+    if findings.get["unsound"]:
+        raise KeyViolation(f"{key} has null or repeated values, such as {findings.get['example']!r}")
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,6 +5,7 @@ its result is proven close enough, with no fixed limit, and cuts its lineage in
 checkpoint folder as it goes. The edges of a hub are salted over several tasks.
 """
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from loadstone.functions.numbers import sum_or_zero
 from loadstone.operators.joins import SpreadRows, spread_join
 from loadstone.operators.reshape import stack
-from loadstone.session import materialize, materialize_measured, scratch_folder
+from loadstone.session import materialize, materialize_as_table, materialize_measured
+from loadstone.sources.counting import Metrics
 
 STEPS_PER_CHECKPOINT = 4
 
@@ -62,21 +64,18 @@ def shortest_hops(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame:
 
     Both are null for a node that cannot be reached. Each step expands only the newest nodes.
     """
-    nodes = materialize(nodes)
-    links = SpreadRows(materialize(edges.select("source", "target")), ["source"])
     route = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("parent"))
     found = nodes.where(F.col("node") == start).select("node", route.alias("route"))
-    depth, grew = 0, True
-    while grew:
-        newest = found.where(F.col("route.depth") == depth).select(F.col("node").alias("source"))
-        depth += 1
-        route = F.struct(F.lit(depth).alias("depth"), F.col("source").alias("parent"))
-        offered = links.join(newest).select(F.col("target").alias("node"), route.alias("route"))
-        found, state = materialize_measured(
-            found.union(offered).groupBy("node").agg(F.min("route").alias("route")),
-            added=F.count_if(F.col("route.depth") == depth),
-        )
-        grew = state["added"] > 0
+    with SpreadRows(edges.select("source", "target"), ["source"]).pinned() as links:
+        for depth in itertools.count(1):
+            newest = found.where(F.col("route.depth") == depth - 1).select("node").toDF("source")
+            offered = links.join(newest).select("target", F.struct(F.lit(depth), "source"))
+            found, step = materialize_measured(
+                found.union(offered).groupBy("node").agg(F.min("route").alias("route")),
+                added=F.count_if(F.col("route.depth") == depth),
+            )
+            if not step["added"]:
+                break
     return nodes.join(found, "node", "left").select(*nodes.columns, "route.*")
 
 
@@ -88,27 +87,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     constant factor per pass even if it is one long chain.
     """
     merges = []
-    edges = _store_undirected(edges)
-    while not edges.isEmpty():
-        lots = [
+    edges, count = materialize_as_table(_undirected(edges))
+    while count:
+        lots = (
             F.struct(F.xxhash64(F.lit(len(merges)), end).alias("lot"), F.col(end).alias("node"))
             for end in ("source", "target")
-        ]
-        ends = edges.select(F.explode(F.array("source", "target")).alias("node"), "source", "target")
+        )
+        ends = edges.withColumn("node", F.explode(F.array("source", "target")))
         merge = materialize(ends.groupBy("node").agg(F.min(F.least(*lots))["node"].alias("label")))
-        merges.append(merge)
-        edges = _store_undirected(_relabel(_relabel(edges, "source", merge), "target", merge))
-
-    labels = materialize(nodes.select("node", F.col("node").alias("label")))
-    if merges:
-        final = merges.pop()
-        for merge in [*reversed(merges), labels]:
-            final = materialize(_relabel(merge, "label", final))
-        labels = final
-    components = labels.groupBy("label").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
+        merges.append((merge, 2 * count))
+        for end in ("source", "target"):
+            edges = _relabel(edges, count, end, merge)
+        edges, count = materialize_as_table(_undirected(edges))
+
+    # Following the merges from the last to the first keeps all but the final joins small.
+    labels = edges.toDF("node", "label")
+    for merge, at_most in reversed(merges):
+        labels = materialize(_relabel(merge, at_most, "label", labels))
+    groups = labels.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    return nodes.join(spread_join(labels, groups, ["label"]), "node", "left").select(
+        "node", F.coalesce("least", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
     )
-    return spread_join(labels, components, ["label"]).select("node", "component", "size")
 
 
 def _spread_out(start: DataFrame, edges: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
@@ -122,28 +121,36 @@ def _spread_out(start: DataFrame, edges: DataFrame, tolerance: float) -> tuple[D
     geometric series, which agree long before the gains themselves have died away.
     """
     start = materialize(start)
-    links = SpreadRows(materialize(edges), ["source"])
-    values = start.withColumn("gain", F.lit(0.0))
+    edges, count = materialize_as_table(edges)
+    values, to_come = start.withColumn("gain", F.lit(0.0)), None
     rate = F.when(F.col("last_gain") > 0, F.col("gain") / F.col("last_gain")).when(
         F.col("gain") > 0, math.inf
     )
-    while True:
-        values, found = materialize_measured(
-            _advance(values, start, links),
-            slowest=F.max(rate),
-            fastest=F.min(rate),
-            growth=F.max(F.try_divide("gain", "value")),
-            value=F.zeroifnull(F.sum("value")),
-            gain=F.sum("gain"),
-        )
-        if not found["growth"]:
-            return values.select("node", "value"), found["value"]
-        if found["slowest"] < 1:
-            least, most = (found[end] / (1 - found[end]) for end in ("fastest", "slowest"))
-            if (most - least) / 2 * found["growth"] <= tolerance * (1 + least * found["growth"]):
-                to_come = (least + most) / 2
-                final = (F.col("value") + F.col("gain") * to_come).alias("value")
-                return values.select("node", final), found["value"] + found["gain"] * to_come
+    measures = {
+        "least_rate": F.min(rate),
+        "most_rate": F.max(rate),
+        "growth": F.max(F.try_divide("gain", "value")),
+        "value": sum_or_zero("value"),
+        "gain": sum_or_zero("gain"),
+    }
+    with SpreadRows(edges, ["source"], count).pinned() as links:
+        while to_come is None:
+            values, found = materialize_measured(_advance(values, start, links), **measures)
+            to_come = _gains_to_come(found, tolerance)
+    final = (F.col("value") + F.col("gain") * to_come).alias("value")
+    return values.select("node", final), found["value"] + found["gain"] * to_come
+
+
+def _gains_to_come(found: Metrics, tolerance: float) -> float | None:
+    """All later gains as a multiple of the latest, or None while that is still too uncertain."""
+    growth = found["growth"]
+    if not growth:
+        return 0.0
+    if found["most_rate"] >= 1:
+        return None
+    least, most = (rate / (1 - rate) for rate in (found["least_rate"], found["most_rate"]))
+    error = (most - least) / 2 * growth / (1 + least * growth)
+    return (least + most) / 2 if error <= tolerance else None
 
 
 def _advance(values: DataFrame, start: DataFrame, links: SpreadRows) -> DataFrame:
@@ -166,23 +173,14 @@ def _advance(values: DataFrame, start: DataFrame, links: SpreadRows) -> DataFram
     )
 
 
-def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, at_most: int, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by those they merged into, where they did."""
     lookup = merge.select(F.col("node").alias(column), F.col("label").alias("_merged"))
-    relabelled = spread_join(rows, lookup, [column], "left")
+    relabelled = spread_join(rows, lookup, [column], "left", at_most)
     return relabelled.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
-def _store_undirected(edges: DataFrame) -> DataFrame:
-    """Each edge once, without loops.
-
-    A written table resets the optimizer's size estimate, which a checkpoint would carry over and
-    each pass's self-joins would cube.
-    """
-    spark = edges.sparkSession
-    ordered = edges.where(F.col("source") != F.col("target")).select(
-        F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-    )
-    folder = scratch_folder(spark)
-    ordered.distinct().write.mode("append").parquet(folder)
-    return spark.read.schema(ordered.schema).parquet(folder)
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Each edge once, without loops."""
+    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+    return edges.where(F.col("source") != F.col("target")).select(*ends).distinct()

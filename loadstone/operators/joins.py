@@ -1,6 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from copy import copy
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 from loadstone.functions.times import interval
 from loadstone.operators.reshape import stack
 from loadstone.operators.running import Running, max_before, sum_before, with_running
+from loadstone.session import cached, shuffle_tasks
 
 ROWS_PER_PIECE = 50_000
 MAX_PIECES = 4096
@@ -18,43 +22,40 @@ MAX_HOT_KEYS = 1000
 class SpreadRows:
     """Rows prepared for lookups by key, with each hot key salted into several pieces.
 
-    The keys are counted once. The ``MAX_HOT_KEYS`` heaviest that exceed ``rows_per_piece`` are
-    split, so any other key holds at most a thousandth of the rows. Only the lookup rows of
-    those keys are copied, and the list of those keys is all that is broadcast.
+    The keys are counted once. Of those with over ``ROWS_PER_PIECE`` rows, the ``MAX_HOT_KEYS``
+    heaviest are split, so any other key holds at most a thousandth of the rows. Only the lookup
+    rows of those keys are copied, and the list of those keys is all that is broadcast.
+
+    A caller that knows there are ``at_most`` so many rows spares a small input the count.
     """
 
-    def __init__(
-        self, rows: DataFrame, keys: Sequence[str], rows_per_piece: int | None = None
-    ) -> None:
-        self._rows = rows
-        self._keys = list(keys)
-        pieces = F.ceil(F.col("count") / (rows_per_piece or ROWS_PER_PIECE))
-        hot = (
-            rows.groupBy(*keys)
-            .count()
-            .where(pieces > 1)
-            .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
-            .select(
-                F.struct(*keys).alias("_hot_key"),
-                F.least(pieces, F.lit(MAX_PIECES)).cast("int").alias("_pieces"),
-            )
-            .toArrow()
-        )
-        self._hot = rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+    def __init__(self, rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> None:
+        self._rows, self._keys, self._on = rows, keys, list(keys)
+        self._hot = _hot_keys(rows, keys) if at_most > ROWS_PER_PIECE else None
+        if self._hot is not None:
+            # The input partition parts exact copies of a row; a retried task salts the same way.
+            salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), "_pieces")
+            self._rows, self._on = self._with_salt(rows, F.zeroifnull(salt)), [*keys, "_salt"]
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """The same rows as ``rows.join(lookup, keys, how)``, for an inner or left-sided join."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the lookup rows of hot keys")
-        if self._hot is None:
-            return self._rows.join(lookup, self._keys, how)
-        # The input partition parts exact copies of a row; a retried task salts the same way.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *self._rows.columns), "_pieces")
-        every_salt = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("_pieces") - 1)))
-        salted = self._with_salt(self._rows, F.zeroifnull(salt))
-        copied = self._with_salt(lookup, every_salt)
-        return salted.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+        if self._hot is not None:
+            every_salt = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("_pieces") - 1)))
+            lookup = self._with_salt(lookup, every_salt)
+        return self._rows.join(lookup, self._on, how).drop("_salt")
+
+    @contextmanager
+    def pinned(self) -> Iterator["SpreadRows"]:
+        """Hold the rows partitioned and sorted, so that a loop's joins move only their lookups."""
+        placed = self._rows.repartition(shuffle_tasks(self._rows.sparkSession), *self._on)
+        with cached(placed.sortWithinPartitions(*self._on)) as rows:
+            # The planner relies on a cache's partitioning only once the cache is filled.
+            rows.count()
+            held = copy(self)
+            held._rows = rows.hint("merge")
+            yield held
 
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         is_hot = F.struct(*self._keys) == F.col("_hot_key")
@@ -63,10 +64,14 @@ class SpreadRows:
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    at_most: float = math.inf,
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that has few rows per key. See :class:`SpreadRows`."""
-    return SpreadRows(rows, keys).join(lookup, how)
+    return SpreadRows(rows, keys, at_most).join(lookup, how)
 
 
 def asof_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -116,6 +121,24 @@ def trailing_counts(
     return counted.withColumn("latest", F.when(in_range, F.col("latest")))
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hot keys with the number of pieces for each, or None if no key is hot."""
+    pieces = F.ceil(F.col("count") / ROWS_PER_PIECE)
+    hot = (
+        rows.groupBy(*keys)
+        .count()
+        .where(pieces > 1)
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+        .select(
+            F.struct(*keys).alias("_hot_key"),
+            F.least(pieces, F.lit(MAX_PIECES)).cast("int").alias("_pieces"),
+        )
+        .toArrow()
+    )
+    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+
+
 def _look_back(
     rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, **columns: Running
 ) -> DataFrame:

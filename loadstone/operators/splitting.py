@@ -2,7 +2,7 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REPLAY_BATCHES = 3
@@ -19,7 +19,7 @@ def split_in_order(rows: DataFrame, column: str, parts: int = REPLAY_BATCHES) ->
     return [rows.where(order <= cuts[0]), *middle, rows.where(order > cuts[-1])]
 
 
-def split_by_hash(rows: DataFrame, parts: int = REPLAY_BATCHES) -> list[DataFrame]:
-    """Arbitrary but repeatable parts of about equal size, for rows without an order."""
-    lot = F.pmod(F.hash(*rows.columns), parts)
+def split_by_hash(rows: DataFrame, *by: Column, parts: int = REPLAY_BATCHES) -> list[DataFrame]:
+    """Arbitrary but repeatable parts, which keep rows together that are equal in ``by``."""
+    lot = F.pmod(F.hash(*(by or rows.columns)), parts)
     return [rows.where(lot == part) for part in range(parts)]

@@ -15,11 +15,10 @@ from loadstone.plans.sensors.queries import (
     sensor_export,
     stored_warehouse,
 )
-from loadstone.session import scratch_folder
+from loadstone.session import fill_cores, scratch_folder
 from loadstone.sources.csv_files import read_csv, write_csv
 from loadstone.sources.datasets import read_dataset
 from loadstone.sources.documents import DocumentStore
-from loadstone.sources.raw_files import fill_cores
 from loadstone.sources.warehouse import Table, Warehouse
 
 

@@ -21,7 +21,7 @@ from loadstone.plans.files import pets
 from loadstone.plans.sensors.loading import RELOAD_DAYS
 from loadstone.plans.sensors.queries import raw_readings
 from loadstone.sources.datasets import read_dataset
-from loadstone.sources.raw_files import fill_cores
+from loadstone.session import fill_cores
 
 
 def str_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

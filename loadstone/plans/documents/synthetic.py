@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstone.functions.times import HOUR, SECOND, format_iso_time
+from loadstone.functions.times import HOUR, SECOND, format_iso_time, time_literal
 from loadstone.plans.documents.collections import (
     CATEGORIES,
     EVENTS,
@@ -102,7 +102,7 @@ class _Dice:
     def time(self, spare: timedelta = timedelta()) -> Column:
         """A whole second of the period, if possible at least ``spare`` before its end."""
         seconds = max((self.shop.end - spare - self.shop.start) // SECOND, 0)
-        return _time(self.shop.start) + F.make_dt_interval(secs=self.between("time", 0, seconds))
+        return time_literal(self.shop.start) + F.make_dt_interval(secs=self.between("time", 0, seconds))
 
     def numbers(self, name: str, fewest: int, most: int, out_of: int) -> Column:
         """A few different numbers from 1 to ``out_of``, in random order.
@@ -132,7 +132,7 @@ def sessions(spark: SparkSession, shop: Shop, count: int) -> DataFrame:
     """Visits of 1 to 120 minutes within the period, with 1 to 8 different pages."""
     dice = _Dice(shop, (SESSIONS.name,))
     start = dice.time(spare=HOUR)
-    end = F.least(start + _minutes(dice.between("minutes", 1, 120)), _time(shop.end))
+    end = F.least(start + _minutes(dice.between("minutes", 1, 120)), time_literal(shop.end))
     pages = dice.numbers("pages", 1, 8, len(FIXED_PAGES) + shop.products)
     return _numbered(spark, count).select(
         "doc_seq",
@@ -294,7 +294,3 @@ def _page(number: Column) -> Column:
 
 def _minutes(count: Column) -> Column:
     return F.make_dt_interval(mins=count.cast("int"))
-
-
-def _time(moment: datetime) -> Column:
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -13,8 +13,7 @@ from loadstone.functions.json_values import (
     with_parsed_json,
 )
 from loadstone.plans.files.sensor_uploads import IngestReport
-from loadstone.session import cached, materialize_measured
-from loadstone.sources.raw_files import fill_cores
+from loadstone.session import cached, fill_cores, materialize_measured
 from loadstone.sources.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.functions.columns import once
 from loadstone.functions.numbers import parse_quantity
 from loadstone.functions.xml_records import xml_records
-from loadstone.sources.raw_files import fill_cores
+from loadstone.session import fill_cores
 
 # Each flat column with the place of its text in a food element.
 FOOD_PATHS = {
@@ -59,7 +60,7 @@ def daily_value_shares(files: DataFrame) -> DataFrame:
     )
     return (
         fill_cores(files)
-        .select("file_id", records.alias("records"))
+        .select("file_id", once(records).alias("records"))
         .select(
             "file_id",
             F.get(F.col("records")["daily-values"], 0).alias("daily"),

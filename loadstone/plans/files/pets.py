@@ -14,7 +14,7 @@ from loadstone.functions.json_values import (
 from loadstone.functions.lists import join_entries_or_empty
 from loadstone.functions.text import normalize, text_or_empty
 from loadstone.operators.ranking import top_k
-from loadstone.sources.raw_files import fill_cores
+from loadstone.session import fill_cores
 
 TEXT_KEYS = ["name", "species", "birthYear", "photo"]
 PET_COLUMNS = [*TEXT_KEYS, "favFoods"]

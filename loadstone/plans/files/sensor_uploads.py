@@ -11,8 +11,7 @@ from loadstone.functions.csv_lines import split_fields, split_lines
 from loadstone.functions.numbers import parse_int
 from loadstone.operators.reshape import stack
 from loadstone.plans.sensors.cleaning import HEADER_OF_COLUMN, RAW_SCHEMA
-from loadstone.session import cached
-from loadstone.sources.raw_files import fill_cores
+from loadstone.session import cached, fill_cores
 from loadstone.sources.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)

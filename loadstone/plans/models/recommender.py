@@ -20,7 +20,7 @@ from loadstone.plans.documents.collections import RECOMMENDATIONS
 from loadstone.plans.models.training import report_quality
 from loadstone.plans.shop.audience import identified
 from loadstone.plans.shop.pages import product_of, product_pages
-from loadstone.session import materialize, run_together
+from loadstone.session import materialize, materialize_as_table, run_together, shuffle_tasks
 from loadstone.sources.documents import DocumentStore
 from loadstone.sources.warehouse import Warehouse
 
@@ -93,7 +93,9 @@ def _viewed(browsing: DataFrame) -> DataFrame:
 
 def _viewed_and_popular(train: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each user's products, and all products by ``place`` and ``popularity`` (1 for the first)."""
-    viewed = materialize(_viewed(train))
+    # With a user's products side by side, most votes are added up before they are shuffled.
+    tasks = shuffle_tasks(train.sparkSession)
+    viewed, _ = materialize_as_table(_viewed(train).repartitionByRange(tasks, "user_id", "page"))
     counts = viewed.groupBy("page").count().withColumn("rarity", -F.col("count"))
     placed = with_running(
         counts, [], ["rarity", "page"], place=sum_before(F.lit(1)), most=max_before("count")

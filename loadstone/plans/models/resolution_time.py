@@ -7,17 +7,17 @@ near the median, which is what keeps the absolute error low.
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.times import HOUR, elapsed
 from loadstone.operators.percentiles import percentile_bounds
-from loadstone.plans.models.ticket_routing import HASHED_WORDS, opening_words
+from loadstone.plans.models.ticket_routing import opening_words
 from loadstone.plans.models.training import (
     category_token,
     fit_and_store,
+    hashed_tokens,
     in_split,
     report_quality,
     split_of,
@@ -80,6 +80,5 @@ def estimate(tokenized: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def _pipeline(train_rows: int) -> Pipeline:
-    features = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_WORDS)
     ridge = LinearRegression(regParam=PENALTY / train_rows, standardization=False, maxIter=25)
-    return Pipeline(stages=[features, ridge])
+    return Pipeline(stages=[hashed_tokens(binary=False), ridge])

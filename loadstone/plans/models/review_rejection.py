@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from loadstone.operators.running import sum_before, with_running
 from loadstone.plans.models.training import (
     category_token,
     fit_and_store,
+    hashed_tokens,
     in_split,
     load_model,
     report_quality,
@@ -82,4 +82,4 @@ def _pipeline(train_rows: int) -> Pipeline:
     classifier = LogisticRegression(
         family="binomial", regParam=PENALTY / train_rows, standardization=False, maxIter=25
     )
-    return Pipeline(stages=[HashingTF(inputCol="tokens", outputCol="features", binary=True), classifier])
+    return Pipeline(stages=[hashed_tokens(), classifier])

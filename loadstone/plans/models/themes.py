@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from loadstone.functions.text import words
 from loadstone.functions.times import week_start
 from loadstone.plans.models.training import fit_and_store
-from loadstone.session import materialize_measured
-from loadstone.sources.raw_files import fill_cores
+from loadstone.session import fill_cores, materialize_measured
 from loadstone.sources.warehouse import Warehouse
 
 NAME = "complaint_themes"

@@ -1,23 +1,30 @@
-"""A ticket's issue type from the text of its first message, by naive Bayes."""
+"""A ticket's issue type from the text of its first message.
+
+The model is complement naive Bayes, which is fitted in one pass and does not favour the issue
+types that have the most tickets.
+"""
 
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.text import words
-from loadstone.plans.models.training import fit_and_store, in_split, report_quality, split_of
+from loadstone.plans.models.training import (
+    fit_and_store,
+    hashed_tokens,
+    in_split,
+    report_quality,
+    split_of,
+)
 from loadstone.session import materialize_measured
 from loadstone.sources.warehouse import Warehouse
 
 NAME = "ticket_routing"
 
-HASHED_WORDS = 2**16
-SMOOTHING = 0.1
-
 
 def opening_words() -> Column:
     """The words of a ticket's first message."""
@@ -54,8 +61,8 @@ def route(tokenized: DataFrame, model: PipelineModel) -> DataFrame:
 def _fit(train: DataFrame, warehouse: Warehouse) -> PipelineModel:
     types = StringIndexer(inputCol="issue_type", outputCol="label").fit(train)
     stages = [
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
-        NaiveBayes(smoothing=SMOOTHING),
+        hashed_tokens(),
+        NaiveBayes(modelType="complement"),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels),
     ]
     return fit_and_store(Pipeline(stages=stages), types.transform(train), warehouse, NAME)

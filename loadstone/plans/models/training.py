@@ -4,6 +4,7 @@ import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from loadstone.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+HASHED_TOKENS = 2**16
+
 
 def split_of(label: ColumnOrName, time: ColumnOrName, split_date: date) -> Column:
     """``train`` before the split date, ``test`` from it on, ``unlabelled`` without label or time."""
@@ -34,6 +37,13 @@ def category_token(name: str, value: ColumnOrName) -> Column:
     return F.concat(F.lit(f"{name}="), text_or_empty(value))
 
 
+def hashed_tokens(binary: bool = True) -> HashingTF:
+    """The stage that turns ``tokens`` into ``features`` of a fixed size, whatever the vocabulary."""
+    return HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=HASHED_TOKENS, binary=binary
+    )
+
+
 def fit_and_store(
     pipeline: Pipeline, train: DataFrame, warehouse: Warehouse, name: str
 ) -> PipelineModel:

@@ -16,7 +16,7 @@ from loadstone.functions.times import day_of, parse_day_first_time
 from loadstone.operators.filters import where_label
 from loadstone.operators.percentiles import Bounds, percentile_bounds
 from loadstone.operators.ranking import top_k
-from loadstone.session import materialize, run_together
+from loadstone.session import fill_cores, materialize, run_together
 from loadstone.sources.csv_files import read_csv, write_csv
 from loadstone.sources.datasets import SCHEMAS
 
@@ -76,7 +76,7 @@ def write_cleaned_csv(readings: DataFrame, path: str) -> CleaningReport:
     """Clean raw readings and overwrite a CSV folder with them, under the export's header names."""
     bounds = percentile_bounds(indoor(readings), "temp")
     written = write_csv(
-        clean(readings, bounds).withColumnsRenamed(HEADER_OF_COLUMN),
+        clean(fill_cores(readings), bounds).withColumnsRenamed(HEADER_OF_COLUMN),
         path,
         undated_rows=F.count_if(F.col("date").isNull()),
         first_date=F.min("date"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadstone.operators.joins import spread_join
 from loadstone.plans.sensors import cleaning, loading, rooms
-from loadstone.session import run_together, scratch_folder
+from loadstone.session import fill_cores, run_together, scratch_folder
 from loadstone.sources.csv_files import write_csv
 from loadstone.sources.datasets import read_dataset
 from loadstone.sources.warehouse import Warehouse
@@ -32,8 +32,8 @@ def stored_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def sensor_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor export, written in its CSV form and read by its header."""
-    folder = scratch_folder(spark)
-    write_csv(raw_readings(spark, data_dir).withColumnsRenamed(cleaning.HEADER_OF_COLUMN), folder)
+    readings, folder = fill_cores(raw_readings(spark, data_dir)), scratch_folder(spark)
+    write_csv(readings.withColumnsRenamed(cleaning.HEADER_OF_COLUMN), folder)
     return cleaning.read_sensor_csv(spark, folder, multiline=True)
 
 

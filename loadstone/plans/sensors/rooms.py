@@ -20,6 +20,7 @@ from loadstone.functions.times import (
     elapsed,
     hour_start,
     parse_day_first_time,
+    time_literal,
 )
 from loadstone.operators.joins import spread_join
 from loadstone.operators.percentiles import TRIM_FRACTIONS, group_percentiles
@@ -143,7 +144,7 @@ def outages(readings: DataFrame) -> DataFrame:
         latest=F.max("last").cast("string"),
     )
     resumed = F.lead("first").over(Window.partitionBy("room_id").orderBy("date"))
-    end = F.coalesce("silent_until", F.lit(overall["latest"]).cast("timestamp_ntz"))
+    end = F.coalesce("silent_until", time_literal(overall["latest"]))
     return (
         days.where(F.col("date").isNotNull())
         .select("room_id", F.col("last").alias("silent_from"), resumed.alias("silent_until"))

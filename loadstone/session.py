@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from loadstone.sources.counting import Metrics, observe
+from loadstone.sources.counting import Metrics, observe, write_measured
 from loadstone.sources.folders import Folder
 
 T = TypeVar("T")
@@ -69,6 +69,17 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return materialize(observed), observation.get
 
 
+def materialize_as_table(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, as a Parquet table; also returns the number of rows.
+
+    A checkpoint keeps the optimizer's guess at its size, which is far off after an explode or a
+    self-join. A table has its true size, so later joins broadcast only what is really small.
+    """
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession)
+    written = write_measured(rows, lambda observed: observed.write.mode("append").parquet(folder))
+    return spark.read.schema(rows.schema).parquet(folder), written["rows"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions in a block. Lost parts are recomputed."""
@@ -78,6 +89,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for a shuffle that must not be coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fill_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows that are costly to process if their scan has too few splits to use the cluster."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent jobs side by side. All of them finish before a failure is raised."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -28,11 +28,11 @@ class BatchTable:
 
     def write_new(self, batch_id: int, rows: DataFrame, key: str) -> Metrics:
         """:meth:`write` the rows whose ``key`` no earlier batch has stored."""
-        return self.write(batch_id, without_known_keys(rows, self._until(batch_id), [key]))
+        return self.write(batch_id, without_known_keys(rows, self.history(batch_id), [key]))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was ``before`` a batch: what a repeat of that batch must see."""
-        return self._until(before).drop(BATCH)
+        return self.history(before).drop(BATCH)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -42,7 +42,8 @@ class BatchTable:
         """A number above that of every stored batch."""
         return self.table.partitions().agg(F.zeroifnull(F.max(BATCH) + 1)).first()[0]
 
-    def _until(self, before: int | None) -> DataFrame:
+    def history(self, before: int | None = None) -> DataFrame:
+        """Every stored row with its ``batch_id``, of all batches or those ``before`` one."""
         rows = self.table.read()
         return rows if before is None else rows.where(F.col(BATCH) < before)
 
@@ -60,21 +61,23 @@ class UpsertTable(BatchTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest row of every key that exists now, or that existed ``before`` a batch."""
-        return _existing(self._latest(self._until(before)))
+        return _existing(self._latest(self.history(before)))
 
-    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows of :meth:`read` that match a row of ``wanted`` in all of its columns.
+    def lookup(self, wanted: DataFrame, before: int, only: Column | None = None) -> DataFrame:
+        """The rows of :meth:`read` that match a row of ``wanted`` and the condition ``only``.
 
-        Those columns must never change for a key, so that the table can be narrowed first.
+        The table is narrowed before its latest rows are found. So the columns of ``wanted`` must
+        never change for a key, and ``only`` must hold for a key's rows once it has held for one.
         """
+        stored = self.history(before) if only is None else self.history(before).where(only)
         probes = wanted.select(F.struct(*wanted.columns).alias("_wanted")).distinct()
         matches = F.struct(*wanted.columns) == F.col("_wanted")
-        return _existing(self._latest(self._until(before).join(probes, matches, "left_semi")))
+        return _existing(self._latest(stored.join(probes, matches, "left_semi")))
 
     def compact(self) -> None:
         """Drop superseded rows to keep reads fast. The last batch stays apart, to be repeatable."""
         last = self.next_batch_id() - 1
-        folded = self._latest(self._until(last)).withColumn(BATCH, F.lit(last - 1))
+        folded = self._latest(self.history(last)).withColumn(BATCH, F.lit(last - 1))
         self.table.replace_where(folded, F.col(BATCH) < last)
 
     def _latest(self, rows: DataFrame) -> DataFrame:

@@ -29,9 +29,3 @@ def with_file_order(scan: DataFrame, name: str) -> DataFrame:
     }
     placed = with_running(scan.withColumns(places), [], list(places), _earlier=sum_before(F.lit(1)))
     return placed.withColumn(name, F.col("_earlier") + 1).drop("_earlier", *places)
-
-
-def fill_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows that are costly to parse if their scan has too few splits to use the cluster."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows

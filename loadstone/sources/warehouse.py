@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadstone.functions.columns import quoted
-from loadstone.operators.checks import require_primary_key
+from loadstone.operators.checks import primary_key_audit
 from loadstone.operators.dedup import without_known_keys
 from loadstone.operators.reshape import conform
 from loadstone.session import scratch_folder
@@ -74,7 +74,8 @@ class Warehouse:
     def rebuild(self, name: str, rows: DataFrame) -> "Table":
         """Replace a table's columns and rows by a query's. A failure leaves the old table."""
         slots = _Slots(self.spark, self.path(name))
-        slots.publish(rows)
+        slots.stage(rows)
+        slots.publish()
         table = self.table(TableSpec(name, rows.schema.toNullable().toDDL()))
         if table.read().dtypes != rows.dtypes:
             self.spark.sql(f"DROP TABLE {table.name}")
@@ -135,12 +136,12 @@ class Table(_CatalogTable):
     def replace(self, rows: DataFrame, **aggregates: Column) -> Metrics:
         """Replace all rows and keep the definition. Readers see the old rows until it succeeds.
 
-        A table with a primary key refuses null or repeated keys before anything is written.
+        A table with a primary key checks that keys are filled and unique before it takes any row.
         Returns the number of ``rows`` and any further ``aggregates`` over them.
         """
-        if self.spec.key:
-            require_primary_key(rows, self.spec.key)
-        metrics = self._write(rows, self._slots.publish, aggregates)
+        with primary_key_audit(rows, self.spec.key) as audited:
+            metrics = self._write(audited, self._slots.stage, aggregates)
+        self._slots.publish()
         self._point_at_live_slot()
         return metrics
 
@@ -235,9 +236,11 @@ class _Slots:
     def live(self) -> str:
         return self._slot(self.version())
 
-    def publish(self, rows: DataFrame) -> None:
+    def stage(self, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(self._slot(self.version() + 1))
+
+    def publish(self) -> None:
         version = self.version() + 1
-        rows.write.mode("overwrite").parquet(self._slot(version))
         Folder(self._spark, self._slot(version)).touch(f"{_VERSION_MARK}{version}")
 
     def _slot(self, version: int) -> str:

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.columns import once
-from loadstone.functions.times import hour_start, interval, parse_iso_time
+from loadstone.functions.times import hour_start, interval, parse_iso_time, time_literal
 from loadstone.operators.intervals import chain_intervals
 from loadstone.operators.reshape import stack
 from loadstone.operators.running import max_before, with_running
 from loadstone.plans.documents.collections import EVENTS
 from loadstone.plans.documents.replication import EVENT_LOGS
-from loadstone.session import materialize, run_together
+from loadstone.session import materialize, materialize_measured, run_together
 from loadstone.sources.batches import REMOVED, BatchTable, UpsertTable
 from loadstone.sources.datasets import SCHEMAS
 from loadstone.sources.warehouse import TableSpec, Warehouse
@@ -86,12 +86,13 @@ class HourlyEvents(StreamJob):
         return self.inbox.stream(EVENTS.name).withColumn("time", parse_iso_time("timestamp"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        judged = materialize(self._judge(batch, batch_id))
+        judged = self._judge(batch.select("doc_seq", "event_type", "time"), batch_id)
+        reasons = judged.dropna(subset="reason").select("doc_seq", "reason")
         run_together(
             batch.sparkSession,
             [
                 lambda: self._counts.write(batch_id, self._updated_counts(judged, batch_id)),
-                lambda: self.stragglers.write(batch_id, judged.dropna(subset="reason")),
+                lambda: self.stragglers.write(batch_id, batch.join(reasons, "doc_seq")),
             ],
         )
 
@@ -102,8 +103,8 @@ class HourlyEvents(StreamJob):
         return [self._counts]
 
     def _judge(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        stored = self._counts.read(before=batch_id).agg(F.max("newest").cast("string")).first()[0]
-        newest = F.greatest("newest_in_batch", F.lit(stored).cast("timestamp_ntz"))
+        stored = self._counts.history(batch_id).agg(F.max("newest").cast("string")).first()[0]
+        newest = F.greatest("newest_in_batch", time_literal(stored))
         reason = F.when(F.col("time").isNull(), "undated").when(
             F.col("time") < newest - interval(LATENESS_LIMIT), "late"
         )
@@ -111,23 +112,20 @@ class HourlyEvents(StreamJob):
         return ordered.withColumn("reason", reason)
 
     def _updated_counts(self, judged: DataFrame, batch_id: int) -> DataFrame:
-        arrived = judged.dropna(subset="time").select(
+        def add_up(counts: DataFrame) -> DataFrame:
+            sums = (F.sum(name).alias(name) for name in ("on_time", "late"))
+            return counts.groupBy(*self._KEYS).agg(*sums, F.max("newest").alias("newest"))
+
+        each = judged.dropna(subset="time").select(
             hour_start("time").alias("hour_start"),
             "event_type",
-            F.col("reason").isNull().cast("bigint").alias("on_time"),
-            F.col("reason").isNotNull().cast("bigint").alias("late"),
+            F.col("reason").isNull().cast("int").alias("on_time"),
+            F.col("reason").isNotNull().cast("int").alias("late"),
             F.col("time").alias("newest"),
         )
+        arrived = materialize(add_up(each))
         stored = self._counts.lookup(arrived.select(*self._KEYS), before=batch_id)
-        return (
-            arrived.unionByName(stored)
-            .groupBy(*self._KEYS)
-            .agg(
-                F.sum("on_time").alias("on_time"),
-                F.sum("late").alias("late"),
-                F.max("newest").alias("newest"),
-            )
-        )
+        return add_up(arrived.unionByName(stored))
 
 
 class ErrorBursts(StreamJob):
@@ -153,15 +151,19 @@ class ErrorBursts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select(
-            "page",
-            "doc_seq",
-            F.col("time").alias("first_error"),
-            F.col("time").alias("last_error"),
-            F.lit(1).alias("errors"),
-            F.when(F.col("code") >= 500, 1).otherwise(0).alias("server_errors"),
+        arrived, times = materialize_measured(
+            batch.select(
+                "page",
+                "doc_seq",
+                F.col("time").alias("first_error"),
+                F.col("time").alias("last_error"),
+                F.lit(1).alias("errors"),
+                F.when(F.col("code") >= 500, 1).otherwise(0).alias("server_errors"),
+            ),
+            earliest=F.min("first_error").cast("string"),
         )
-        pieces = stack([arrived, self._bursts.lookup(batch.select("page"), before=batch_id)])
+        in_reach = F.col("last_error") >= time_literal(times["earliest"]) - interval(BURST_GAP)
+        pieces = stack([arrived, self._bursts.lookup(arrived.select("page"), batch_id, in_reach)])
         chained = materialize(
             chain_intervals(pieces, ["page"], "first_error", "last_error", BURST_GAP, ["doc_seq"])
         )
@@ -177,7 +179,7 @@ class ErrorBursts(StreamJob):
             .where("grew")
         )
         absorbed = chained.where(is_stored & (F.col("first_error") > F.col("chain_start")))
-        removed = absorbed.select("page", "first_error", F.lit(True).alias(REMOVED))
+        removed = absorbed.select("page", "first_error", "last_error", F.lit(True).alias(REMOVED))
         self._bursts.write(batch_id, stack([changed, removed]))
 
     def result(self) -> DataFrame:

@@ -1,6 +1,8 @@
 """What all streaming jobs share: their inbox, their checkpoint and how they are started."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,15 @@ from loadstone.sources.warehouse import Warehouse
 
 BATCHES_PER_COMPACTION = 100
 
+# Settings that keep a stream's state on disk and checkpoint only what a batch changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -42,6 +53,7 @@ class StreamJob(ABC):
 
     name: str
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, inbox: Inbox, warehouse: Warehouse) -> None:
         self.inbox = inbox
@@ -66,14 +78,15 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint and run ``every`` interval, or else until the inbox is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.stream()
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.warehouse.path(f"_checkpoints/{self.name}"))
-            .trigger(**trigger)
-            .foreachBatch(self._run_batch)
-            .start()
-        )
+        with _by_default(self.inbox.spark, self.settings):
+            return (
+                self.stream()
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", self.warehouse.path(f"_checkpoints/{self.name}"))
+                .trigger(**trigger)
+                .foreachBatch(self._run_batch)
+                .start()
+            )
 
     def catch_up(self) -> None:
         """Process everything that has arrived, and return."""
@@ -84,3 +97,16 @@ class StreamJob(ABC):
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             for table in self.upsert_tables():
                 table.compact()
+
+
+@contextmanager
+def _by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply the settings that the session lacks, for a stream to copy as it starts."""
+    absent = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in absent:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in absent:
+            spark.conf.unset(name)

@@ -7,6 +7,7 @@ would run it.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadstone.operators.splitting import split_by_hash, split_in_order
 from loadstone.plans.documents.collections import EVENTS, SESSIONS, TICKETS
@@ -80,4 +81,7 @@ def _replay(job: StreamJob, data_dir: str, *datasets: str) -> DataFrame:
 
 
 def _batches(rows: DataFrame) -> list[DataFrame]:
-    return split_in_order(rows, "doc_seq") if "doc_seq" in rows.columns else split_by_hash(rows)
+    """Documents in order of arrival. Readings have no order and come as whole days, in any."""
+    if "doc_seq" in rows.columns:
+        return split_in_order(rows, "doc_seq")
+    return split_by_hash(rows, F.substring_index("noted_date", " ", 1))

@@ -9,7 +9,7 @@ from loadstone.plans.sensors.cleaning import extreme_days_of_counts, indoor, tem
 from loadstone.plans.sensors.rooms import placed_readings
 from loadstone.sources.batches import BatchTable, UpsertTable
 from loadstone.sources.warehouse import TableSpec, Warehouse
-from loadstone.streaming.job import Inbox, StreamJob
+from loadstone.streaming.job import STATE_ON_DISK, Inbox, StreamJob
 
 READINGS = "sensor_readings"
 
@@ -50,11 +50,12 @@ class RoomTemperature(StreamJob):
     """Statistics per room and place over 24-hour windows that start every six hours.
 
     Any window may still get a late reading, so there is no watermark and the state grows by four
-    windows per room, place and day. Run it with the RocksDB state store.
+    windows per room, place and day. It is therefore kept on disk.
     """
 
     name = "room_temperature"
     output_mode = "update"
+    settings = STATE_ON_DISK
 
     def __init__(self, inbox: Inbox, warehouse: Warehouse) -> None:
         super().__init__(inbox, warehouse)

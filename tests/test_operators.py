@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadstone.operators import percentiles
-from loadstone.operators.checks import KeyViolation, require_primary_key
+from loadstone.operators.checks import KeyViolation, primary_key_audit
 from loadstone.operators.intervals import chain_intervals
 from loadstone.operators.joins import asof_join, spread_join, trailing_counts
 from loadstone.operators.percentiles import Bounds, group_percentiles, percentile_bounds
@@ -161,10 +161,14 @@ def test_stratified_samples_are_exact_repeatable_and_unbiased(spark):
 
 
 def test_primary_keys_must_be_filled_and_unique(spark):
-    require_primary_key(frame(spark, "id string", [("a",), ("a ",), ("A",), ("",)]), "id")
+    def stage(keys):
+        with primary_key_audit(frame(spark, "id string", zip(keys)), "id") as audited:
+            return audited.collect()
+
+    assert len(stage(["a", "a ", "A", ""])) == 4
     for keys in (["a", None], ["a", "b", "a"]):
         with pytest.raises(KeyViolation):
-            require_primary_key(frame(spark, "id string", zip(keys)), "id")
+            stage(keys)
 
 
 def test_reshaping_lifts_deep_fields_and_fills_absent_columns(spark):

@@ -82,7 +82,9 @@ def clean_readings(spark: SparkSession, csv: str, output: str) -> None:
     cleaning.write_cleaned_csv(cleaning.read_sensor_csv(spark, csv), output)
 
 
-def extreme_days(spark: SparkSession, csv: str, output: str, days: int = cleaning.RANKED_DAYS) -> None:
+def extreme_days(
+    spark: SparkSession, csv: str, output: str, days: int = cleaning.RANKED_DAYS
+) -> None:
     """Rank the hottest and coldest indoor days of a sensor export."""
     cleaning.write_extreme_days(cleaning.read_sensor_csv(spark, csv), output, days).show(2 * days)
 
@@ -185,7 +187,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    """A subcommand per function, whose parameters are arguments, or options if they have a default."""
+    """A subcommand per function. Its parameters are arguments, or options if they have defaults."""
     parser = argparse.ArgumentParser(prog="loadstone", description=__doc__)
     parser.add_argument(
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
@@ -199,7 +201,8 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             kind = date.fromisoformat if parameter.annotation is date else parameter.annotation
             if parameter.default is parameter.empty:
-                subparser.add_argument(parameter.name, type=kind, choices=choices.get(parameter.name))
+                allowed = choices.get(parameter.name)
+                subparser.add_argument(parameter.name, type=kind, choices=allowed)
             else:
                 flag = f"--{parameter.name.replace('_', '-')}"
                 subparser.add_argument(flag, type=kind, default=parameter.default)

@@ -45,7 +45,8 @@ def primary_key_audit(rows: DataFrame, key: str | None) -> Iterator[DataFrame]:
     )
     yield audited.drop("_copy_no")
     if findings.get["unsound"]:
-        raise KeyViolation(f"{key} has null or repeated values, such as {findings.get['example']!r}")
+        example = findings.get["example"]
+        raise KeyViolation(f"{key} has null or repeated values, such as {example!r}")
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

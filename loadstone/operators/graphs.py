@@ -106,7 +106,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = materialize(_relabel(merge, at_most, "label", labels))
     groups = labels.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size"))
     return nodes.join(spread_join(labels, groups, ["label"]), "node", "left").select(
-        "node", F.coalesce("least", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
+        "node",
+        F.coalesce("least", "node").alias("component"),
+        F.coalesce("size", F.lit(1)).alias("size"),
     )
 
 
@@ -182,5 +184,8 @@ def _relabel(rows: DataFrame, at_most: int, column: str, merge: DataFrame) -> Da
 
 def _undirected(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
-    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+    ends = (
+        F.least("source", "target").alias("source"),
+        F.greatest("source", "target").alias("target"),
+    )
     return edges.where(F.col("source") != F.col("target")).select(*ends).distinct()

@@ -15,13 +15,19 @@ from loadstone.functions.times import (
     parse_iso_time,
 )
 from loadstone.functions.xml_records import xml_records
-from loadstone.plans.documents.collections import EVENTS, RECOMMENDATIONS, REVIEWS, SESSIONS, TICKETS
+from loadstone.plans.documents.collections import (
+    EVENTS,
+    RECOMMENDATIONS,
+    REVIEWS,
+    SESSIONS,
+    TICKETS,
+)
 from loadstone.plans.documents.queries import documents
 from loadstone.plans.files import pets
 from loadstone.plans.sensors.loading import RELOAD_DAYS
 from loadstone.plans.sensors.queries import raw_readings
-from loadstone.sources.datasets import read_dataset
 from loadstone.session import fill_cores
+from loadstone.sources.datasets import read_dataset
 
 
 def str_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +105,8 @@ def duration_between(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session document's hours as a decimal, rounded half away from zero at two places."""
-    return duration_between(spark, data_dir).select("doc_seq", to_hundredths("hours").alias("hours"))
+    hours = to_hundredths("hours").alias("hours")
+    return duration_between(spark, data_dir).select("doc_seq", hours)
 
 
 def _food_fields(spark: SparkSession, data_dir: str, paths: dict[str, str]) -> DataFrame:

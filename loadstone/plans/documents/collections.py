@@ -61,7 +61,7 @@ class Collection:
         return keep_first(versions, [self.key], ["doc_seq"])
 
     def keep_latest(self, versions: DataFrame) -> DataFrame:
-        """The version per key with the greatest last time. Null is oldest; later arrivals win ties."""
+        """The version per key with the greatest last time. Null is oldest; ties go to the later."""
         newest_first = [F.desc_nulls_last(self.time_fields[-1]), F.desc("doc_seq")]
         return keep_first(versions, [self.key], newest_first)
 

@@ -40,7 +40,7 @@ def structure_summary(name: str, documents: DataFrame) -> DataFrame:
         F.count("*").alias("documents"),
         total([F.col(field).isNull() for field in nested]).alias("null_fields"),
         total([F.array_size(field) == 0 for field in lists]).alias("empty_lists"),
-        total([_leaves(F.col(field), shape) for field, shape in nested.items()]).alias("leaf_values"),
+        total([_leaves(F.col(field), nested[field]) for field in nested]).alias("leaf_values"),
     )
 
 
@@ -50,6 +50,6 @@ def _leaves(value: Column, shape: DataType) -> Column:
         return sum(_leaves(value[field.name], field.dataType) for field in shape)
     if isinstance(shape, ArrayType):
         return F.zeroifnull(
-            F.aggregate(value, F.lit(0), lambda sum_, entry: sum_ + _leaves(entry, shape.elementType))
+            F.aggregate(value, F.lit(0), lambda n, entry: n + _leaves(entry, shape.elementType))
         )
     return value.isNotNull().cast("int")

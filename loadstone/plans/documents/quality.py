@@ -49,7 +49,7 @@ def load_if_keyed(collection: Collection, documents: DataFrame, warehouse: Wareh
 
 
 def reconcile(replica: Replica, documents: DataFrame, table: DataFrame) -> DataFrame:
-    """One row that explains a table's row count by its collection's. ``unexplained`` should be 0."""
+    """One row that explains a table's size by its collection's. ``unexplained`` should be 0."""
     key = F.col(replica.collection.key)
     source = documents.agg(
         F.count("*").alias("source_documents"),
@@ -118,7 +118,9 @@ def validate(collection: Collection, documents: DataFrame, output: str) -> dict[
 
     rules = _rules(collection, documents.columns)
     counts = write_measured(
-        judged, write, **{rule: F.count_if(F.array_contains("broken_rules", rule)) for rule in rules}
+        judged,
+        write,
+        **{rule: F.count_if(F.array_contains("broken_rules", rule)) for rule in rules},
     )
     log.info("validated %d documents of %s: %s", counts.pop("rows"), collection.name, counts)
     return counts

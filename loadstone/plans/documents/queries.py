@@ -106,7 +106,7 @@ def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each collection's document count against its written table's, with the difference explained."""
+    """Each collection's size against its written table's, with the difference explained."""
     store, warehouse = _store(spark, data_dir), Warehouse.scratch(spark)
     refresh(store, warehouse, marts=[])
     return stack(

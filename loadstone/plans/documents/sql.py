@@ -138,10 +138,11 @@ PRIMARY_KEY_VIOLATIONS = " UNION ALL ".join(
 
 
 def _conflicts(name: str, key: str, fields: list[str]) -> str:
-    differs = {field: f'kept."{field}" IS DISTINCT FROM later."{field}"' for field in sorted(fields)}
+    differs = {each: f'kept."{each}" IS DISTINCT FROM later."{each}"' for each in sorted(fields)}
     changed = ", ".join(f"if(bool_or({test}), '{field}', NULL)" for field, test in differs.items())
     return f"""
-    SELECT '{name}' AS collection, {key} AS doc_key, kept.doc_seq AS kept_seq, count(*) AS documents,
+    SELECT '{name}' AS collection, {key} AS doc_key, kept.doc_seq AS kept_seq,
+        count(*) AS documents,
         count(*) FILTER ({" OR ".join(differs.values())}) AS differing_documents,
         concat_ws(', ', {changed}) AS changed_fields
     FROM (FROM {name} QUALIFY doc_seq = min(doc_seq) OVER (PARTITION BY {key})) AS kept

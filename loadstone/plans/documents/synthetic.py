@@ -27,7 +27,15 @@ DOCUMENTS_PER_TASK = 2_000_000
 # The shop's vocabulary: its fixed pages, session actions, clickable elements, HTTP error statuses
 # and review flags.
 FIXED_PAGES = ["/login", "/home", "/products", "/cart", "/checkout", "/order_confirm"]
-ACTIONS = ["login", "view_product", "add_to_cart", "remove_from_cart", "search", "checkout", "logout"]
+ACTIONS = [
+    "login",
+    "view_product",
+    "add_to_cart",
+    "remove_from_cart",
+    "search",
+    "checkout",
+    "logout",
+]
 ELEMENTS = ["button", "link", "image", "menu"]
 ERROR_CODES = [400, 403, 404, 500]
 FLAGS = ["spam", "offensive", "contains_images", "verified_purchase"]
@@ -102,7 +110,8 @@ class _Dice:
     def time(self, spare: timedelta = timedelta()) -> Column:
         """A whole second of the period, if possible at least ``spare`` before its end."""
         seconds = max((self.shop.end - spare - self.shop.start) // SECOND, 0)
-        return time_literal(self.shop.start) + F.make_dt_interval(secs=self.between("time", 0, seconds))
+        offset = F.make_dt_interval(secs=self.between("time", 0, seconds))
+        return time_literal(self.shop.start) + offset
 
     def numbers(self, name: str, fewest: int, most: int, out_of: int) -> Column:
         """A few different numbers from 1 to ``out_of``, in random order.
@@ -125,7 +134,8 @@ class _Dice:
 
     def several(self, name: str, fewest: int, most: int, values: Sequence[str]) -> Column:
         places = self.numbers(name, fewest, most, len(values))
-        return F.transform(places, lambda place: F.element_at(F.lit(list(values)), place)).alias(name)
+        options = F.lit(list(values))
+        return F.transform(places, lambda place: F.element_at(options, place)).alias(name)
 
 
 def sessions(spark: SparkSession, shop: Shop, count: int) -> DataFrame:

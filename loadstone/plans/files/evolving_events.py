@@ -14,13 +14,14 @@ from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadstone.functions.json_values import json_type
 from loadstone.plans.files.event_export import with_members
-from loadstone.session import cached
+from loadstone.session import cached, run_together
 from loadstone.sources.warehouse import Table, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -79,30 +80,24 @@ class EvolvingEvents:
 
     def append(self, lines: DataFrame) -> list[Field]:
         """Add the lines that are not stored yet, and return the fields that they brought."""
-        typed = F.transform(
-            "members",
-            lambda member: F.struct(
-                F.struct(member["keys"].alias("keys"), json_type(member["value"]).alias("json_type")),
-                member["value"].try_cast("string"),
-            ),
-        )
         unreadable = F.col("values").isNull()
-        parsed = (
-            with_members(lines, F.col("line"))
-            .select("line_id", "line", F.map_from_entries(typed).alias("values"))
-            .withColumn("line", F.when(unreadable, F.col("line")))
-        )
-        with cached(parsed) as batch:
+        with cached(_with_values(lines)) as batch:
             known = _collect_fields(self._seen.read())
-            sighted = self._seen.read().union(batch.select(F.inline(F.map_keys("values"))))
-            fields = _collect_fields(sighted)
-            if added := sorted(set(fields) - set(known)):
-                self._seen.replace(sighted.distinct())
+            sighted = _collect_fields(batch.select(F.inline(F.map_keys("values"))))
+            fields = sorted({*known, *sighted})
+            if len(fields) > MAX_FIELDS:
+                raise ValueError(f"over {MAX_FIELDS} fields: the export's keys seem to hold data")
+            if added := sorted(set(sighted) - set(known)):
+                self._remember(fields)
                 log.info("%s gains %s", self._name, [field.stored_name for field in added])
-            columns = (_extract(field) for field in _storable(fields))
-            rows = batch.where(~unreadable).select("line_id", *columns)
-            self._table(fields).append_new(rows, "line_id")
-            self.quarantine.append_new(batch.where(unreadable), "line_id")
+            rows = batch.where(~unreadable).select("line_id", *map(_extract, _storable(fields)))
+            run_together(
+                self._warehouse.spark,
+                [
+                    lambda: self._table(fields).append_new(rows, "line_id"),
+                    lambda: self.quarantine.append_new(batch.where(unreadable), "line_id"),
+                ],
+            )
         return added
 
     def read(self) -> DataFrame:
@@ -118,19 +113,40 @@ class EvolvingEvents:
         )
         return self._table(fields).read().select("line_id", *columns)
 
+    def _remember(self, fields: list[Field]) -> None:
+        listed = pa.Table.from_pylist([field._asdict() for field in fields])
+        self._seen.replace(self._warehouse.spark.createDataFrame(listed).coalesce(1))
+
     def _table(self, fields: Iterable[Field]) -> Table:
-        stored = (f"{each.stored_name} {STORED_TYPES[each.json_type]}" for each in _storable(fields))
+        stored = (f"{it.stored_name} {STORED_TYPES[it.json_type]}" for it in _storable(fields))
         spec = TableSpec(self._name, ", ".join(["line_id bigint", *stored]))
         table = self._warehouse.table(spec)
         table.add_columns(StructType.fromDDL(spec.columns))
         return table
 
 
+def _with_values(lines: DataFrame) -> DataFrame:
+    """Each line's ``values`` as text by field, or else its text if it is no JSON object."""
+
+    def entry(member: Column) -> Column:
+        field = _field(member["keys"], json_type(member["value"]))
+        return F.struct(field, member["value"].try_cast("string"))
+
+    values = F.map_from_entries(F.transform("members", entry))
+    return (
+        with_members(lines, F.col("line"))
+        .select("line_id", "line", values.alias("values"))
+        .withColumn("line", F.when(F.col("values").isNull(), F.col("line")))
+    )
+
+
+def _field(keys: Column, of_type: Column) -> Column:
+    return F.struct(keys.alias("keys"), of_type.alias("json_type"))
+
+
 def _collect_fields(sightings: DataFrame) -> list[Field]:
-    rows = sightings.distinct().take(MAX_FIELDS + 1)
-    if len(rows) > MAX_FIELDS:
-        raise ValueError(f"the export has over {MAX_FIELDS} fields; its keys seem to hold data")
-    return sorted(Field(tuple(keys), of_type) for keys, of_type in rows)
+    rows = sightings.distinct().orderBy("keys", "json_type").take(MAX_FIELDS + 1)
+    return [Field(tuple(keys), of_type) for keys, of_type in rows]
 
 
 def _storable(fields: Iterable[Field]) -> list[Field]:
@@ -138,8 +154,7 @@ def _storable(fields: Iterable[Field]) -> list[Field]:
 
 
 def _extract(field: Field) -> Column:
-    key = F.struct(F.lit(list(field.keys)).alias("keys"), F.lit(field.json_type).alias("json_type"))
-    text = F.try_element_at("values", key)
+    text = F.try_element_at("values", _field(F.lit(list(field.keys)), F.lit(field.json_type)))
     return text.cast(STORED_TYPES[field.json_type]).alias(field.stored_name)
 
 

@@ -34,7 +34,8 @@ def food_daily_value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maker_nutrition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foods summarised per manufacturer."""
-    return nutrition.maker_summary(nutrition.foods(read_dataset(spark, data_dir, "nutrition_files")))
+    foods = nutrition.foods(read_dataset(spark, data_dir, "nutrition_files"))
+    return nutrition.maker_summary(foods)
 
 
 def pet_favourite_foods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ POPULARITY_WEIGHT = 0.1
 def train_and_recommend(
     sessions: DataFrame, warehouse: Warehouse, store: DocumentStore, split_date: date
 ) -> DataFrame:
-    """Recommend products that each user has not viewed, learning from the sessions before the split.
+    """Recommend products that each user has not viewed, from the sessions before the split.
 
     The lists also replace the recommendations collection in ``store``.
     """
@@ -108,14 +108,16 @@ def _popular_unviewed(viewed: DataFrame, popular: DataFrame) -> DataFrame:
     """Each user's most popular unviewed products. A user who viewed n needs n more places."""
     places = F.explode(F.sequence(F.lit(0), F.col("count") + LIST_LENGTH - 1)).alias("place")
     wanted = viewed.groupBy("user_id").count().select("user_id", places)
-    unviewed = spread_join(wanted, popular, ["place"]).join(viewed, ["user_id", "page"], "left_anti")
+    offered = spread_join(wanted, popular, ["place"])
+    unviewed = offered.join(viewed, ["user_id", "page"], "left_anti")
     return top_k(unviewed, ["place"], LIST_LENGTH, per=["user_id"])
 
 
 def _recommend(
     viewed: DataFrame, neighbours: DataFrame, popular: DataFrame, fallback: DataFrame
 ) -> DataFrame:
-    neighbours = spread_join(neighbours, popular.withColumnRenamed("page", "neighbour"), ["neighbour"])
+    popular_neighbours = popular.withColumnRenamed("page", "neighbour")
+    neighbours = spread_join(neighbours, popular_neighbours, ["neighbour"])
     votes = spread_join(viewed, neighbours, ["page"]).select(
         "user_id",
         F.col("neighbour").alias("page"),
@@ -151,4 +153,6 @@ def _as_documents(lists: DataFrame, as_of: date) -> DataFrame:
 def _hits(lists: DataFrame, fallback: DataFrame, later: DataFrame) -> DataFrame:
     """How many recommendations were viewed later, beside those of popularity alone."""
     viewed_later = stack([lists, fallback]).join(later, ["user_id", "page"], "left_semi")
-    return viewed_later.agg(F.count("score").alias("hits"), F.count("place").alias("popularity_hits"))
+    return viewed_later.agg(
+        F.count("score").alias("hits"), F.count("place").alias("popularity_hits")
+    )

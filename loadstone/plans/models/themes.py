@@ -60,7 +60,9 @@ def train_and_assign(
         themed = assign(texts, model)
     else:
         nothing = F.lit(None)
-        themed = texts.withColumns({"theme": nothing.cast("int"), "key_words": nothing.cast("string")})
+        themed = texts.withColumns(
+            {"theme": nothing.cast("int"), "key_words": nothing.cast("string")}
+        )
     return warehouse.rebuild(NAME, themed.drop("tokens")).read()
 
 
@@ -76,7 +78,8 @@ def assign(texts: DataFrame, model: PipelineModel) -> DataFrame:
         model.transform(texts)
         .withColumn("weights", vector_to_array(F.col("topicDistribution")))
         .withColumn("theme", F.array_position("weights", heaviest).cast("int"))
-        .select(*texts.columns, "theme", F.element_at(F.lit(key_words), F.col("theme")).alias("key_words"))
+        .withColumn("key_words", F.element_at(F.lit(key_words), F.col("theme")))
+        .select(*texts.columns, "theme", "key_words")
     )
 
 

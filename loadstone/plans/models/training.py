@@ -19,7 +19,7 @@ HASHED_TOKENS = 2**16
 
 
 def split_of(label: ColumnOrName, time: ColumnOrName, split_date: date) -> Column:
-    """``train`` before the split date, ``test`` from it on, ``unlabelled`` without label or time."""
+    """``train`` before the split date, ``test`` from it on, ``unlabelled`` if either is null."""
     return (
         F.when(F.isnull(label) | F.isnull(time), "unlabelled")
         .when(day_of(time) < split_date, "train")
@@ -38,7 +38,7 @@ def category_token(name: str, value: ColumnOrName) -> Column:
 
 
 def hashed_tokens(binary: bool = True) -> HashingTF:
-    """The stage that turns ``tokens`` into ``features`` of a fixed size, whatever the vocabulary."""
+    """The stage that turns ``tokens`` into ``features`` of a fixed size, for any vocabulary."""
     return HashingTF(
         inputCol="tokens", outputCol="features", numFeatures=HASHED_TOKENS, binary=binary
     )

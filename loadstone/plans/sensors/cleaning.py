@@ -119,7 +119,7 @@ def rank_days(daily: DataFrame, days: int, per: Sequence[str] = ()) -> DataFrame
 
 
 def write_extreme_days(readings: DataFrame, output: str, days: int = RANKED_DAYS) -> DataFrame:
-    """Rank the days of raw readings into ``hottest_days`` and ``coldest_days`` CSVs in ``output``."""
+    """Rank raw readings' days into the CSVs ``<output>/hottest_days`` and ``coldest_days``."""
     ranking = materialize(extreme_days_of_counts(temperature_counts(readings), days).coalesce(1))
 
     def write(kind: str) -> None:
@@ -134,7 +134,8 @@ def run_metrics(readings: DataFrame) -> DataFrame:
     """One row that says what each stage of :func:`clean` does to these readings, in one scan."""
     inside = has_label("out_in", "in")
     day = F.when(inside, day_of(parse_day_first_time("noted_date")))
-    counts = materialize(readings.groupBy(inside.alias("inside"), day.alias("date"), "temp").count())
+    cells = readings.groupBy(inside.alias("inside"), day.alias("date"), "temp")
+    counts = materialize(cells.count())
     bounds = percentile_bounds(counts.where("inside"), "temp", weight="count")
     kept = F.col("inside") & bounds.contain("temp")
 

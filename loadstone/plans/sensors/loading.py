@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadstone.functions.numbers import sum_or_zero
 from loadstone.operators.filters import trailing_window
 from loadstone.operators.joins import spread_join
 from loadstone.operators.reshape import stack
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 RELOAD_DAYS = 3
 
 READINGS = TableSpec("temperature_readings", CLEANED_SCHEMA)
+PENDING_MERGE = TableSpec("temperature_readings_pending_merge", CLEANED_SCHEMA)
 LOAD_RUNS = TableSpec(
     "temperature_load_runs",
     "run_no bigint, max_date date, cutoff date, rows_before bigint, rows_deleted bigint, "
@@ -93,7 +95,9 @@ def begin_trailing_load(cleaned: DataFrame, warehouse: Warehouse, days: int) ->
     return _record(warehouse, LoadRun(last.run_no + 1 if last else 1, *window, *counts))
 
 
-def load_trailing_days(cleaned: DataFrame, warehouse: Warehouse, days: int = RELOAD_DAYS) -> LoadRun:
+def load_trailing_days(
+    cleaned: DataFrame, warehouse: Warehouse, days: int = RELOAD_DAYS
+) -> LoadRun:
     """Reload the table from ``days`` before the source's latest date, or finish a stopped load.
 
     All stored rows from the cutoff on go, even those dated after the source's last day. Older
@@ -134,35 +138,35 @@ def merge(cleaned: DataFrame, warehouse: Warehouse) -> Merge:
 
     Source rows without an id are skipped and exact copies count once. Differing rows with one id
     all stay, because the export has no order to choose by.
+
+    The rewritten days hold stored rows that exist nowhere else, so their new content is saved
+    before any of them is replaced. After a stop, run the merge again before any other load.
     """
-    table = readings_table(warehouse)
+    table, pending = readings_table(warehouse), warehouse.table(PENDING_MERGE)
+    if not pending.read().isEmpty():
+        table.overwrite_partitions(pending.read().hint("rebalance", "date"))
+
     stored = table.read()
     source = materialize(cleaned.where(F.col("id").isNotNull()).distinct())
-    id_days = materialize(
-        stack([_ids_by_day(source, "arriving"), _ids_by_day(stored, "stored")])
-        .groupBy("id", "date")
-        .agg(F.count("arriving").alias("arriving"), F.count("stored").alias("stored"))
-        .withColumn("arrives", F.max("arriving").over(Window.partitionBy("id")) > 0)
-        .withColumn("known", F.max("stored").over(Window.partitionBy("id")) > 0)
-        .where("arrives")
+    id_days, changes = materialize_measured(
+        _days_of_arriving_ids(source, stored),
+        days=F.collect_set("date"),
+        undated=F.bool_or(F.col("date").isNull()),
+        superseded=sum_or_zero("stored"),
+        replaced=sum_or_zero(F.when(F.col("outcome") == "replaced", F.col("arriving"))),
+        inserted=sum_or_zero(F.when(F.col("outcome") == "inserted", F.col("arriving"))),
     )
-    changes = id_days.agg(
-        F.collect_set("date").alias("days"),
-        F.bool_or(F.col("date").isNull()).alias("undated"),
-        F.zeroifnull(F.sum("stored")).alias("superseded"),
-        F.zeroifnull(F.sum(F.when(F.col("known"), F.col("arriving")))).alias("replaced"),
-        F.zeroifnull(F.sum(F.when(~F.col("known"), F.col("arriving")))).alias("inserted"),
-    ).first()
-    kept = stored.count() - changes.superseded
-
-    touched = F.col("date").isin(changes.days) | (F.col("date").isNull() & F.lit(changes.undated))
-    surviving = spread_join(stored.where(touched), id_days.select("id"), ["id"], "left_anti")
-    table.replace_where(surviving.unionByName(source), touched)
+    day = F.col("date")
+    touched = day.isin(changes["days"]) | (day.isNull() & F.lit(changes["undated"]))
+    outcomes = id_days.select("id", "outcome").distinct()
+    counts = stored.count() - changes["superseded"], changes["replaced"], changes["inserted"]
 
-    outcome = F.when(F.col("known"), "replaced").otherwise("inserted")
-    outcomes = id_days.select("id", outcome.alias("outcome")).distinct()
-    log.info("merge: %d kept, %d replaced, %d inserted", kept, changes.replaced, changes.inserted)
-    return Merge(kept, changes.replaced, changes.inserted, outcomes)
+    surviving = spread_join(stored.where(touched), id_days.select("id"), ["id"], "left_anti")
+    pending.replace(surviving.unionByName(source))
+    table.replace_where(pending.read(), touched)
+    pending.replace(source.limit(0))
+    log.info("merge into %s: %d kept, %d replaced, %d inserted", READINGS.name, *counts)
+    return Merge(*counts, outcomes)
 
 
 def drift(cleaned: DataFrame, stored: DataFrame, days: int = RELOAD_DAYS) -> DataFrame:
@@ -188,8 +192,21 @@ def drift(cleaned: DataFrame, stored: DataFrame, days: int = RELOAD_DAYS) -> Dat
     return daily.withColumn("in_window", in_window.eqNullSafe(True))
 
 
-def _ids_by_day(readings: DataFrame, side: str) -> DataFrame:
-    return readings.where(F.col("id").isNotNull()).select("id", "date", F.lit(True).alias(side))
+def _days_of_arriving_ids(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per source id and day: its ``arriving`` and ``stored`` rows, and the id's ``outcome``."""
+    sides = source.withColumn("arriving", F.lit(1)), stored.withColumn("stored", F.lit(1))
+
+    def anywhere(side: str) -> Column:
+        return F.max(side).over(Window.partitionBy("id")) > 0
+
+    outcome = F.when(anywhere("stored"), "replaced").otherwise("inserted")
+    return (
+        stack(sides)
+        .groupBy("id", "date")
+        .agg(F.count("arriving").alias("arriving"), F.count("stored").alias("stored"))
+        .withColumn("outcome", F.when(anywhere("arriving"), outcome))
+        .where(F.col("outcome").isNotNull())
+    )
 
 
 def _record(warehouse: Warehouse, run: LoadRun) -> LoadRun:

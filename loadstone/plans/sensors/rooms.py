@@ -192,7 +192,7 @@ def normal_ranges(readings: DataFrame, deviations: int = 3) -> DataFrame:
             squares = sum(temp * temp * count for temp, count in counts.items())
             # Both sides are scaled by n squared, so that the comparison is exact in integers.
             limit = deviations**2 * (n * squares - total**2)
-            near = {temp: count for temp, count in counts.items() if (n * temp - total) ** 2 <= limit}
+            near = {temp: counts[temp] for temp in counts if (n * temp - total) ** 2 <= limit}
             if len(near) == len(counts):
                 extremes = {"min_temp": min(counts), "max_temp": max(counts)}
                 return {"kept": n, "rounds": passes, **extremes, "mean_temp": total / n}

@@ -25,7 +25,8 @@ _CUTOFF = "(SELECT max(date) - 3 FROM cleaned)"
 
 EXTREME_DAYS = f"""
 {_CLEANED}, daily AS (
-    SELECT date, {half_even("avg(temp)")} AS avg_temp FROM cleaned WHERE date IS NOT NULL GROUP BY 1)
+    SELECT date, {half_even("avg(temp)")} AS avg_temp
+    FROM cleaned WHERE date IS NOT NULL GROUP BY 1)
 SELECT 'hottest' AS kind, (row_number() OVER (ORDER BY avg_temp DESC, date))::INT AS rank, *
 FROM daily QUALIFY rank <= 5
 UNION ALL

@@ -121,7 +121,7 @@ def weekly_visitor_sketches(sessions: DataFrame) -> DataFrame:
 
 
 def four_week_visitors(sketches: DataFrame) -> DataFrame:
-    """Estimate each page's visitors in a week, and in it and the three before, from sketches alone."""
+    """Estimate each page's visitors in a week, and in it and the three before, from sketches."""
     weeks = Window.partitionBy("page").orderBy(F.unix_date("week_start")).rangeBetween(-21, 0)
     return sketches.select(
         "page",

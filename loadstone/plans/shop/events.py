@@ -45,7 +45,9 @@ def revenue() -> Column:
 def daily_events(events: DataFrame) -> DataFrame:
     """Events, distinct pages, revenue and server errors per day and type, and per day in total."""
     per_page = events.groupBy(day_of("timestamp").alias("date"), "event_type", "page").agg(
-        F.count("*").alias("events"), revenue(), F.count_if(is_server_error()).alias("server_errors")
+        F.count("*").alias("events"),
+        revenue(),
+        F.count_if(is_server_error()).alias("server_errors"),
     )
     return per_page.groupingSets([["date", "event_type"], ["date"]], "date", "event_type").agg(
         (F.grouping("event_type") == 1).alias("is_total"),

@@ -18,7 +18,7 @@ HIT_PERIOD = timedelta(days=14)
 
 
 def co_viewed(sessions: DataFrame, top: int = 10) -> DataFrame:
-    """For each product page, the ``top`` others that the most sessions hold ``together`` with it."""
+    """For each product page, the ``top`` others that most sessions hold ``together`` with it."""
     partners = Baskets(sessions, product_pages()).top_partners(top)
     return partners.withColumnsRenamed({"item": "page", "other": "other_page"})
 

@@ -26,7 +26,8 @@ def iso_time(text: str) -> str:
     return rf"""CASE WHEN regexp_full_match({text}, '{form}') AND {text} NOT LIKE '0000%' THEN
         try_cast(regexp_replace({text}, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
         - to_minutes(CASE {text}[-6] WHEN '+' THEN 1 WHEN '-' THEN -1 ELSE 0 END
-            * coalesce(try_cast({text}[-5:-4] AS INT) * 60 + try_cast({text}[-2:] AS INT), 0)) END"""
+            * coalesce(try_cast({text}[-5:-4] AS INT) * 60 + try_cast({text}[-2:] AS INT), 0))
+        END"""
 
 
 def day_first_time(text: str) -> str:

@@ -40,5 +40,6 @@ def outcomes_by_flag(reviews: DataFrame) -> DataFrame:
 def audit_sample(reviews: DataFrame, seed: int, one_in: int = 20) -> DataFrame:
     """A repeatable sample of one in ``one_in`` reviews from each status and rating."""
     strata = ["moderation_status", "rating"]
-    drawn = stratified_sample(reviews.select(*strata, "review_id"), strata, "review_id", one_in, seed)
+    narrow = reviews.select(*strata, "review_id")
+    drawn = stratified_sample(narrow, strata, "review_id", one_in, seed)
     return drawn.select(*strata, "draw_no", "stratum_size", "review_id")

@@ -111,13 +111,14 @@ def response_times(documents: DataFrame) -> DataFrame:
         F.count_if(F.col("wait") <= 60).alias("within_hour"),
     )
     fractions = {"median_minutes": 0.5, "p95_minutes": 0.95}
-    return counts.join(group_percentiles(waits, ["group"], "wait", fractions), "group", "left").select(
+    percentiles = group_percentiles(waits, ["group"], "wait", fractions)
+    return counts.join(percentiles, "group", "left").select(
         "group.*", "tickets", "answered", "within_hour", *fractions
     )
 
 
 def backlog(documents: DataFrame) -> DataFrame:
-    """Per issue type and day: tickets opened, finished and still waiting, by their latest version."""
+    """Per issue type and day: tickets opened, finished and waiting, by their latest version."""
     finished_at = F.when(is_finished(), F.greatest("created_at", "updated_at"))
     milestones = F.create_map(F.lit("opened"), "created_at", F.lit("finished"), finished_at)
     so_far = Window.partitionBy("issue_type").orderBy("date")
@@ -127,14 +128,18 @@ def backlog(documents: DataFrame) -> DataFrame:
         .select("issue_type", F.explode(milestones).alias("milestone", "time"))
         .where(F.col("time").isNotNull())
         .groupBy("issue_type", day_of("time").alias("date"))
-        .agg(*(F.count_if(F.col("milestone") == name).alias(name) for name in ("opened", "finished")))
+        .agg(
+            F.count_if(F.col("milestone") == "opened").alias("opened"),
+            F.count_if(F.col("milestone") == "finished").alias("finished"),
+        )
         .withColumn("backlog", F.sum(F.col("opened") - F.col("finished")).over(so_far))
     )
 
 
 def with_last_session(documents: DataFrame, session_documents: DataFrame) -> DataFrame:
     """Each ticket with the session that its user started last before creating it, if any."""
-    tickets = TICKETS.first(documents).select("ticket_id", "user_id", F.col("created_at").alias("at"))
+    created = F.col("created_at").alias("at")
+    tickets = TICKETS.first(documents).select("ticket_id", "user_id", created)
     sessions = SESSIONS.keep_first(
         SESSIONS.versions(session_documents).withColumn("last_page", last_entry("pages_visited"))
     ).select("user_id", F.col("start_time").alias("at"), "session_id", "device", "last_page")

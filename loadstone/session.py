@@ -64,7 +64,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Metrics]:
-    """:func:`materialize`, with the number of ``rows`` and further aggregates from the same pass."""
+    """:func:`materialize`, with the number of ``rows`` and other aggregates from the same pass."""
     observed, observation = observe(rows, **aggregates)
     return materialize(observed), observation.get
 
@@ -95,7 +95,7 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 def fill_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows that are costly to process if their scan has too few splits to use the cluster."""
+    """Spread rows that are costly to process if their scan has too few splits for the cluster."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 

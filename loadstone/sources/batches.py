@@ -75,10 +75,15 @@ class UpsertTable(BatchTable):
         return _existing(self._latest(stored.join(probes, matches, "left_semi")))
 
     def compact(self) -> None:
-        """Drop superseded rows to keep reads fast. The last batch stays apart, to be repeatable."""
-        last = self.next_batch_id() - 1
-        folded = self._latest(self.history(last)).withColumn(BATCH, F.lit(last - 1))
-        self.table.replace_where(folded, F.col(BATCH) < last)
+        """Drop superseded rows to keep reads fast. The last batch stays apart, to be repeatable.
+
+        The current rows are copied into a new oldest batch before the others are emptied, oldest
+        first. The table therefore reads the same at every moment in between.
+        """
+        first, last = self.table.partitions().agg(F.min(BATCH), F.max(BATCH)).first()
+        if first != last:
+            folded = self.read(before=last).withColumn(BATCH, F.lit(first - 1))
+            self.table.replace_where(folded, F.col(BATCH) < last)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return keep_first(rows, self._keys, [F.desc(BATCH)])

@@ -196,7 +196,7 @@ class PartitionedTable(_CatalogTable):
         balanced = rows.where(condition).hint("rebalance", self.by)
         names = F.collect_set(F.coalesce(F.col(self.by).cast("string"), F.lit(_NULL_PARTITION)))
         written = self.overwrite_partitions(balanced, names=names)
-        self._empty(before - set(written["names"]))
+        self._empty(name for name in before if name not in written["names"])
         return written["rows"]
 
     def delete_where(self, condition: Column) -> int:
@@ -205,9 +205,11 @@ class PartitionedTable(_CatalogTable):
         self._empty(self._partition_names(condition))
         return deleted
 
-    def _partition_names(self, condition: Column) -> set[str]:
-        matching = self.partitions().where(condition).select(F.col(self.by).cast("string"))
-        return {name or _NULL_PARTITION for (name,) in matching.collect()}
+    def _partition_names(self, condition: Column) -> list[str]:
+        """The partitions that meet ``condition``, from the least to the greatest."""
+        matching = self.partitions().where(condition).coalesce(1).sortWithinPartitions(self.by)
+        names = matching.select(F.col(self.by).cast("string")).collect()
+        return [name or _NULL_PARTITION for (name,) in names]
 
     def _empty(self, names: Iterable[str]) -> None:
         # Dropping a partition of an external table leaves its rows, which would come back with it.

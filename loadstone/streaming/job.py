@@ -76,7 +76,7 @@ class StreamJob(ABC):
         return []
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint and run ``every`` interval, or else until the inbox is read."""
+        """Resume from the checkpoint and run ``every`` interval, or until the inbox is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _by_default(self.inbox.spark, self.settings):
             return (

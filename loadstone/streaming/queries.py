@@ -75,7 +75,8 @@ def _scratch(spark: SparkSession) -> tuple[Inbox, Warehouse]:
 def _replay(job: StreamJob, data_dir: str, *datasets: str) -> DataFrame:
     spark = job.inbox.spark
     for deliveries in zip(*(_batches(read_dataset(spark, data_dir, name)) for name in datasets)):
-        run_together(spark, [partial(job.inbox.deliver, *each) for each in zip(datasets, deliveries)])
+        sends = [partial(job.inbox.deliver, *delivery) for delivery in zip(datasets, deliveries)]
+        run_together(spark, sends)
         job.catch_up()
     return job.result()
 

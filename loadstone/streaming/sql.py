@@ -42,7 +42,8 @@ FROM judged GROUP BY 1, 2
 ERROR_BURSTS = f"""
 WITH errors AS (
     SELECT details.page, details.code, time,
-        time > lag(time) OVER (PARTITION BY details.page ORDER BY time) + INTERVAL 10 MINUTE AS opens
+        time - lag(time) OVER (PARTITION BY details.page ORDER BY time) > INTERVAL 10 MINUTE
+            AS opens
     FROM {_DATED_EVENTS} WHERE event_type = 'error' AND details.page IS NOT NULL),
 numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY page ORDER BY time) AS burst FROM errors)

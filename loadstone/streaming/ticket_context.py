@@ -13,9 +13,12 @@ from loadstone.sources.batches import BatchTable, UpsertTable
 from loadstone.sources.warehouse import TableSpec, Warehouse
 from loadstone.streaming.job import Inbox, StreamJob
 
-SEEN_TICKETS = TableSpec("ticket_context_tickets", "ticket_id string, user_id string, at timestamp_ntz")
+SEEN_TICKETS = TableSpec(
+    "ticket_context_tickets", "ticket_id string, user_id string, at timestamp_ntz"
+)
 SEEN_SESSIONS = TableSpec(
-    "ticket_context_sessions", "session_id string, user_id string, at timestamp_ntz, checkout boolean"
+    "ticket_context_sessions",
+    "session_id string, user_id string, at timestamp_ntz, checkout boolean",
 )
 CONTEXT = TableSpec(
     "ticket_context",

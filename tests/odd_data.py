@@ -8,7 +8,18 @@ import json
 import random
 from datetime import date, datetime, timedelta
 
-ODD_TEXTS = [None, "", " ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "back\\slash", "Ёж 🦔", "\uff5e"]
+ODD_TEXTS = [
+    None,
+    "",
+    " ",
+    "a,b",
+    'say "hi"',
+    "two\nlines",
+    "cr\r\nlf",
+    "back\\slash",
+    "Ёж 🦔",
+    "～",
+]
 ODD_ISO_TIMES = [
     None,
     "",
@@ -38,7 +49,8 @@ ODD_DAY_FIRST_TIMES = [
     "10-03-2024 02:30",
 ]
 PAGES = [
-    *("/home", "/home", "/cart", "/checkout", "/order_confirm", "/products", "/products/", "", None),
+    *("/home", "/home", "/cart", "/checkout", "/order_confirm"),
+    *("/products", "/products/", "", None),
     *(f"/products/{number}" for number in (1, 2, 3, 7, "07", "0007", 1234, "x", "٣")),
 ]
 PRODUCTS = ["prod_001", "prod_002", "prod_007", "prod_0007", "prod_1234", "PROD_001", "", None]
@@ -66,7 +78,8 @@ NUTRITION_BODIES = [
       <withdrawn><food><name>nested</name></food></withdrawn>
       <daily-values><protein>50</protein><total-fat>0</total-fat></daily-values>
       <daily-values><cholesterol>300</cholesterol></daily-values>
-      <food><name>b</name><calories total="9"/></food><food><name>a</name><calories total="9.0"/></food>
+      <food><name>b</name><calories total="9"/></food>
+      <food><name>a</name><calories total="9.0"/></food>
     </nutrition>""",
 ]
 PET_BODIES = [
@@ -144,13 +157,16 @@ def odd_datasets(seed: int) -> dict[str, list[tuple]]:
         if rng.random() < 0.2:
             return pick(ODD_ISO_TIMES)
         day = timedelta(days=pick([-20, -14, -3, 0, 0, 0, 0, 1, 2, 7]))
-        return f"{(datetime(2024, 3, 9, 22) + day + timedelta(minutes=10 * rng.randrange(30))):%FT%TZ}"
+        time = datetime(2024, 3, 9, 22) + day + timedelta(minutes=10 * rng.randrange(30))
+        return f"{time.isoformat()}Z"
 
     def reading_time() -> datetime:
         return datetime(2024, 2, 9) + timedelta(days=pick(range(12)), hours=pick([0, 1, 9, 23]))
 
     def day_first_time() -> str | None:
-        return pick(ODD_DAY_FIRST_TIMES) if rng.random() < 0.1 else f"{reading_time():%d-%m-%Y %H:%M}"
+        if rng.random() < 0.1:
+            return pick(ODD_DAY_FIRST_TIMES)
+        return f"{reading_time():%d-%m-%Y %H:%M}"
 
     def some(values: list, most: int) -> list | None:
         return None if rng.random() < 0.1 else [pick(values) for _ in range(rng.randint(0, most))]

@@ -43,7 +43,7 @@ def as_baskets(spark, baskets, **options) -> Baskets:
     return Baskets(frame(spark, "items array<string>", zip(baskets)), F.col("items"), **options)
 
 
-def move_counts(data_dir: str, until: str | None = None) -> tuple[list[str], np.ndarray, np.ndarray]:
+def move_counts(data_dir: str, until: str | None = None) -> tuple[list, np.ndarray, np.ndarray]:
     """The pages, the moves between them and their views."""
     lists = run_sql(data_dir, f"SELECT pages_visited FROM {FIRST_SESSIONS}")
     paths = [[page for page in pages or [] if page is not None] for (pages,) in lists]
@@ -62,7 +62,7 @@ def test_top_partners_count_long_baskets_in_full(spark, seed):
     pairs = pair_counts(baskets)
     expected = []
     for item in {item for item, _ in pairs}:
-        partners = sorted((-both, b, either) for (a, b), (both, either) in pairs.items() if a == item)
+        partners = sorted((-n, b, either) for (a, b), (n, either) in pairs.items() if a == item)
         for rank, (rarity, other, either) in enumerate(partners[:3], 1):
             expected.append((item, rank, other, -rarity, -rarity / either))
     assert_rows(as_baskets(spark, baskets, short_basket=4).top_partners(3), expected)

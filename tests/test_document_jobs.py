@@ -74,7 +74,8 @@ def test_preview_shows_a_few_real_rows_of_each_table(spark, data_dir):
 
 
 def test_keyed_load_is_refused_without_touching_its_target(spark, warehouse):
-    assert_rows(quality.load_if_keyed(REVIEWS, frame(spark, REVIEWS.name, [(1, "a")]), warehouse), [])
+    sound = frame(spark, REVIEWS.name, [(1, "a")])
+    assert_rows(quality.load_if_keyed(REVIEWS, sound, warehouse), [])
     violations = quality.load_if_keyed(REVIEWS, frame(spark, REVIEWS.name, [(2, None)]), warehouse)
     assert_rows(violations, [(REVIEWS.name, None, "null", 1, 2, 2)])
     assert_rows(warehouse.read(REVIEWS.name).select("review_id"), [("a",)])

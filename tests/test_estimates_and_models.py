@@ -111,7 +111,8 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir):
 
 
 def test_recommendation_lists_are_published_in_order(spark, warehouse, tmp_path):
-    visits = [("a", [1], "01"), ("b", [1, 7], "01"), ("c", [2], "01"), ("d", [2], "01"), ("a", [7], "04")]
+    earlier = [("a", [1], "01"), ("b", [1, 7], "01"), ("c", [2], "01"), ("d", [2], "01")]
+    visits = [*earlier, ("a", [7], "04")]
     sessions = [
         (n, f"s{n}", user, f"2024-{month}-01T00:00:00Z", None, [f"/products/{p}" for p in products])
         for n, (user, products, month) in enumerate(visits)
@@ -119,7 +120,8 @@ def test_recommendation_lists_are_published_in_order(spark, warehouse, tmp_path)
     store = DocumentStore(spark, str(tmp_path))
     first = SESSIONS.first(frame(spark, SESSIONS.name, sessions))
     recommender.train_and_recommend(first, warehouse, store, SPLIT_DATE)
-    lists = dict(store.read("recommendation_docs").select("user_id", "recommended_products").collect())
+    published = store.read("recommendation_docs")
+    lists = dict(published.select("user_id", "recommended_products").collect())
     assert (lists["a"], lists["b"], len(lists)) == (["prod_007", "prod_002"], ["prod_002"], 4)
     assert_rows(warehouse.read("learned_recommendations_quality"), [(1, 1)])
 
@@ -143,7 +145,10 @@ def test_later_decisions_do_not_leak_into_the_scores(spark, odd_dir, warehouse):
     reviews = first_documents(spark, odd_dir, REVIEWS)
     status = F.when(F.to_date("submitted_at") < SPLIT_DATE, F.col("moderation_status"))
     scores = [
-        dict(review_rejection.train_and_score(rows, warehouse, SPLIT_DATE).select("review_id", "score").collect())
+        {
+            row.review_id: row.score
+            for row in review_rejection.train_and_score(rows, warehouse, SPLIT_DATE).collect()
+        }
         for rows in (reviews, reviews.withColumn("moderation_status", status.otherwise("rejected")))
     ]
     assert scores[0] == pytest.approx(scores[1], abs=1e-4)
@@ -151,12 +156,15 @@ def test_later_decisions_do_not_leak_into_the_scores(spark, odd_dir, warehouse):
 
 def test_later_tickets_are_routed_by_their_text(spark, data_dir):
     routes = queries.route_tickets(spark, data_dir)
-    labels = f"SELECT ticket_id, {split('issue_type', 'created_at')}, issue_type FROM {FIRST_TICKETS}"
+    labels = f"""SELECT ticket_id, {split("issue_type", "created_at")}, issue_type
+        FROM {FIRST_TICKETS}"""
     assert_matches_sql(routes.drop("predicted_type"), data_dir, labels)
     rows = routes.collect()
-    assert {row.predicted_type for row in rows} <= {r.issue_type for r in rows if r.split == "train"}
+    learned_types = {row.issue_type for row in rows if row.split == "train"}
+    assert {row.predicted_type for row in rows} <= learned_types
     if has_signal(data_dir):
-        assert np.mean([r.predicted_type == r.issue_type for r in rows if r.split == "test"]) >= 0.75
+        right = [row.predicted_type == row.issue_type for row in rows if row.split == "test"]
+        assert np.mean(right) >= 0.8
 
 
 def test_a_stored_router_routes_new_tickets(spark, warehouse):
@@ -173,7 +181,8 @@ def test_a_stored_router_routes_new_tickets(spark, warehouse):
     arrivals = tickets((None, "где ПОСЫЛКА?"), (None, "my card..."))
     tokenized = arrivals.withColumn("tokens", ticket_routing.opening_words())
     routed = ticket_routing.route(tokenized, load_model(warehouse, ticket_routing.NAME))
-    assert_rows(routed.select("ticket_id", "predicted_type"), [("t0", "delivery"), ("t1", "payment")])
+    expected = [("t0", "delivery"), ("t1", "payment")]
+    assert_rows(routed.select("ticket_id", "predicted_type"), expected)
 
 
 def test_resolution_estimates_beat_the_median(spark, data_dir):
@@ -213,7 +222,8 @@ def test_segments_are_tight_clusters(spark, data_dir):
 
 def test_forecasts_beat_the_previous_day(spark, data_dir):
     forecasts = queries.forecast_room_temperature(spark, data_dir)
-    days = f"""WITH daily AS (SELECT room_id, date, avg(temp) AS temp FROM ({CLEAN_READINGS}) GROUP BY ALL)
+    days = f"""
+        WITH daily AS (SELECT room_id, date, avg(temp) AS temp FROM ({CLEAN_READINGS}) GROUP BY ALL)
         SELECT today.room_id, today.date, eve.temp AS previous_temp, today.temp AS actual_temp
         FROM daily AS today JOIN daily AS eve ON eve.room_id = today.room_id
         WHERE eve.date = today.date - 1 AND today.date >= '{SPLIT_DATE}'"""
@@ -253,7 +263,10 @@ def test_models_cope_with_a_single_bare_example(spark, tmp_path):
     folder = write_data_dir(
         tmp_path,
         review_docs=[(1, "a", *[None] * 4, "rejected", None, early), (2, "b")],
-        ticket_docs=[(1, "a", None, "closed", "refund", [], early, early), (2, "b", *[None] * 4, late)],
+        ticket_docs=[
+            (1, "a", None, "closed", "refund", [], early, early),
+            (2, "b", *[None] * 4, late),
+        ],
         session_docs=[(1, "s", "u", early, early)],
         sensor_readings=[("r", "Hall", f"{day} 0:0", 20, "In") for day in days],
     )

@@ -117,7 +117,8 @@ def members(document: dict, parents: tuple = ()) -> Iterator[tuple[tuple[str, ..
 
 
 def exported_objects(data_dir: str) -> dict[int, dict]:
-    parsed = {row["line_id"]: strict_json(row["line"]) for row in stored_rows(data_dir, "event_lines")}
+    lines = stored_rows(data_dir, "event_lines")
+    parsed = {row["line_id"]: strict_json(row["line"]) for row in lines}
     return {line_id: event for line_id, event in parsed.items() if isinstance(event, dict)}
 
 
@@ -252,7 +253,12 @@ def test_ingest_sensor_csv(spark, data_dir):
 
 
 def test_infer_csv_types(spark, data_dir):
-    kinds = {"empty": "", "integer": "[+-]?[0-9]{1,18}", "decimal": r"[+-]?[0-9]+\.[0-9]+", "text": ".*"}
+    kinds = {
+        "empty": "",
+        "integer": "[+-]?[0-9]{1,18}",
+        "decimal": r"[+-]?[0-9]+\.[0-9]+",
+        "text": ".*",
+    }
     counts = defaultdict(Counter)
     for _, header, lines in csv_files(data_dir):
         for name in set(csv_fields(header) or []):
@@ -345,7 +351,8 @@ def test_flat_csv_is_minimally_quoted_and_bad_files_are_kept(spark, tmp_path):
     files = frame(spark, "pet_files", bodies)
     for _ in range(2):
         assert write_flat(pets.flatten_files(files), str(tmp_path)) == FlatteningReport(1, 1)
-    lines = {line for part in Path(tmp_path, "rows").glob("*.csv") for line in part.read_text().splitlines()}
+    parts = Path(tmp_path, "rows").glob("*.csv")
+    lines = {line for part in parts for line in part.read_text().splitlines()}
     assert lines == {"name,species,birthYear,photo,favFoods", '" Rex, ""Jr""", Dog ,,,'}
     assert_rows(spark.read.parquet(f"{tmp_path}/rejected"), bodies[1:])
 
@@ -353,13 +360,15 @@ def test_flat_csv_is_minimally_quoted_and_bad_files_are_kept(spark, tmp_path):
 def test_xml_never_reads_external_entities(spark, tmp_path):
     secret = tmp_path / "private.txt"
     secret.write_text("made up for the test")
-    body = f'<!DOCTYPE n [<!ENTITY e SYSTEM "{secret.as_uri()}">]><n><food><name>&e;</name></food></n>'
+    entity = f'<!DOCTYPE n [<!ENTITY e SYSTEM "{secret.as_uri()}">]>'
+    body = f"{entity}<n><food><name>&e;</name></food></n>"
     assert_rows(nutrition.foods(frame(spark, "nutrition_files", [(1, body)])), [])
 
 
 def test_reading_the_same_uploads_again_adds_nothing(spark, warehouse):
     first, second = (1, "id,temp\na,20\nb,warm\n"), (2, "temp,id\n21,c\n")
-    assert sensor_uploads.ingest(frame(spark, "sensor_files", [first]), warehouse) == IngestReport(1, 1)
+    one = frame(spark, "sensor_files", [first])
+    assert sensor_uploads.ingest(one, warehouse) == IngestReport(1, 1)
     both = frame(spark, "sensor_files", [first, second])
     assert sensor_uploads.ingest(both, reopen(warehouse)) == IngestReport(1, 0)
     assert sensor_uploads.ingest(both, warehouse) == IngestReport(0, 0)

@@ -20,12 +20,12 @@ def check(spark, function, kind, cases):
 
 
 def test_strip_removes_unicode_white_space_only_at_the_ends(spark):
-    cases = [(" \t a b \n", "a b"), ("​a", "​a"), ("\x85", ""), (None, None)]
+    cases = [("\u00a0\t a b\u2003\n", "a b"), ("\u200ba", "\u200ba"), ("\x85", ""), (None, None)]
     check(spark, text.strip, "string", cases)
 
 
 def test_labels_match_in_any_case_and_padding(spark):
-    cases = [(" iN　", True), ("In\n", True), ("inside", False), ("İn", False), (None, None)]
+    cases = [(" iN\u3000", True), ("In\n", True), ("inside", False), ("İn", False), (None, None)]
     check(spark, lambda value: text.has_label(value, "in"), "string", cases)
     cases = [("ДА (1.5)", True), ("да (1x5)", False)]
     check(spark, lambda value: text.has_label(value, "Да (1.5)"), "string", cases)
@@ -60,7 +60,8 @@ def test_day_first_times_need_no_padding_but_a_real_moment(spark):
         ("8-2-2024 0:7", datetime(2024, 2, 8, 0, 7)),
     ]
     unreadable = ["31-04-2024 10:00", "1-13-2024 1:1", "01-01-2024 10:60", "01-01-2024 10:00:00"]
-    check(spark, times.parse_day_first_time, "string", readable + [(bad, None) for bad in unreadable])
+    cases = readable + [(bad, None) for bad in unreadable]
+    check(spark, times.parse_day_first_time, "string", cases)
 
 
 def test_calendar_arithmetic_ignores_daylight_saving(spark):
@@ -77,7 +78,8 @@ def test_calendar_arithmetic_ignores_daylight_saving(spark):
 
 def test_half_even_rounding_equals_numpy(spark):
     values = [0.125, 0.545, 1.015, -2.675, *(step / 200 for step in range(-300, 300))]
-    check(spark, numbers.round_half_even, "double", [(value, np.round(value, 2)) for value in values])
+    cases = [(value, np.round(value, 2)) for value in values]
+    check(spark, numbers.round_half_even, "double", cases)
 
 
 def test_hundredths_round_away_from_zero(spark):

@@ -146,7 +146,8 @@ def test_stratified_samples_are_exact_repeatable_and_unbiased(spark):
     rows = frame(spark, "stratum string, id string", members)
 
     def draw(source, seed):
-        return sorted(map(tuple, stratified_sample(source, ["stratum"], "id", 20, seed).collect()), key=str)
+        drawn = stratified_sample(source, ["stratum"], "id", 20, seed).collect()
+        return sorted(map(tuple, drawn), key=str)
 
     sample = draw(rows, seed=7)
     assert Counter((key, size) for key, _, size, _ in sample) == {
@@ -175,7 +176,8 @@ def test_reshaping_lifts_deep_fields_and_fills_absent_columns(spark):
     shape = "id int, details struct<page: string, client: struct<build: int>>"
     nested = frame(spark, shape, [(1, {"page": "/", "client": {"build": 9}}), (2, None)])
     schema = StructType.fromDDL("client_build string, absent date, id bigint")
-    assert_rows(conform(flatten_struct(nested, "details"), schema), [("9", None, 1), (None, None, 2)])
+    flat = conform(flatten_struct(nested, "details"), schema)
+    assert_rows(flat, [("9", None, 1), (None, None, 2)])
 
 
 def test_splits_hold_every_row_once(spark):

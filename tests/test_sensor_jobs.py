@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
@@ -106,14 +107,16 @@ def test_stopped_trailing_load_resumes_with_its_true_figures(source, warehouse,
 
 def test_backfill_empties_days_that_the_source_lacks(source, warehouse, table):
     others = files_of(table, 7, 8, 12)
-    assert loading.backfill(source, warehouse, date(2024, 1, 5), date(2024, 1, 6)) == RangeLoad(2, 1)
+    load = loading.backfill(source, warehouse, date(2024, 1, 5), date(2024, 1, 6))
+    assert load == RangeLoad(rows_deleted=2, rows_loaded=1)
     assert_rows(table.read(), [STORED[0], SOURCE[1], *STORED[3:]])
     assert files_of(table, 7, 8, 12) == others
 
 
 def test_merge_moves_corrected_rows_and_rewrites_only_their_days(spark, warehouse, table):
     corrected = [reading("old5", 6, 21), reading("old5", 6, 22), reading("undated", 6)]
-    arrivals = frame(spark, "stored_readings", [*corrected * 2, reading("new", 9), reading(None, 7)])
+    unknown = [reading("new", 9), reading(None, 7)]
+    arrivals = frame(spark, "stored_readings", corrected * 2 + unknown)
     others = files_of(table, 7, 8, 12)
     merged = loading.merge(arrivals, warehouse)
     assert (merged.kept, merged.replaced, merged.inserted) == (4, 3, 1)
@@ -128,3 +131,16 @@ def test_a_load_that_fails_while_writing_leaves_the_previous_rows(source, wareho
     with pytest.raises(Exception, match="simulated failure"):
         loading.merge(failing(source, "temp"), warehouse)
     assert_rows(loading.readings_table(reopen(warehouse)).read(), STORED)
+
+
+def test_a_merge_that_crashes_while_swapping_a_day_loses_no_row(spark, warehouse, table):
+    def delete_then_crash(target, rows, days):
+        target.delete_where(days)
+        raise Stopped
+
+    arrivals = frame(spark, "stored_readings", [reading("new", 5)])
+    with mock.patch.object(PartitionedTable, "replace_where", delete_then_crash):
+        with pytest.raises(Stopped):
+            loading.merge(arrivals, warehouse)
+    loading.merge(arrivals, reopen(warehouse))
+    assert_rows(table.read(), [*STORED, reading("new", 5)])

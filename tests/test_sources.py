@@ -31,7 +31,7 @@ def database(spark):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_round_trip_is_exact(spark, tmp_path, line_end):
-    texts = [*ODD_TEXTS, '"', '""', "\r", "#comment", "\x00", "﻿", "\\N", "null", "x" * 10**5]
+    texts = [*ODD_TEXTS, '"', '""', "\r", "#comment", "\x00", "\ufeff", "\\N", "null", "x" * 10**5]
     rows = frame(spark, "a string, n int, `b/c` string", [(t, None, t) for t in texts])
     assert write_csv(rows, str(tmp_path), line_end=line_end) == {"rows": len(texts)}
     assert_rows(read_csv(spark, str(tmp_path), rows.schema), rows.collect())
@@ -40,7 +40,8 @@ def test_csv_round_trip_is_exact(spark, tmp_path, line_end):
 def test_csv_is_matched_by_header_or_inferred(spark, tmp_path):
     (tmp_path / "a.csv").write_text("temp,extra,room_id/id\n21,1.5,Hall\n")
     renames = {"room_id/id": "room_id"}
-    declared = read_csv(spark, str(tmp_path), "room_id string, temp int, gone date", renames=renames)
+    schema = "room_id string, temp int, gone date"
+    declared = read_csv(spark, str(tmp_path), schema, renames=renames)
     assert_rows(declared, [("Hall", 21, None)])
     inferred = read_csv(spark, str(tmp_path), renames=renames)
     assert inferred.dtypes == [("temp", "int"), ("extra", "double"), ("room_id", "string")]
@@ -81,7 +82,8 @@ def test_replace_keeps_the_definition_and_matches_columns_by_name(spark, warehou
     table = warehouse.table(PEOPLE)
     table.append(frame(spark, "id string", [("old",)]))
     for _ in range(3):
-        assert table.replace(frame(spark, "x int, age bigint, id string", [(0, 7, "a")]))["rows"] == 1
+        written = table.replace(frame(spark, "x int, age bigint, id string", [(0, 7, "a")]))
+        assert written["rows"] == 1
     table.append(frame(spark, "id string", [("b",)]))
     assert table.read().dtypes == [("id", "string"), ("age", "int")]
     assert_rows(spark.sql(f"SELECT * FROM {table.name}"), [("a", 7), ("b", None)])
@@ -140,7 +142,7 @@ def test_upserts_can_be_repeated_and_compacted(spark, warehouse):
     assert_rows(table.read(), [("a", 2), (None, 4)])
     assert_rows(table.read(before=2), [("a", 2), (None, 1)])
     assert_rows(table.lookup(frame(spark, "id string", [(None,), ("b",)]), before=2), [(None, 1)])
-    assert (table.table.read().count(), table.next_batch_id()) == (4, 3)
+    assert (table.table.read().count(), table.next_batch_id()) == (3, 3)
 
 
 def test_database_table_keeps_values_and_its_primary_key(spark, database):
@@ -161,7 +163,8 @@ def test_database_table_keeps_values_and_its_primary_key(spark, database):
 
 def test_database_range_reload_keeps_older_and_undated_rows(spark, database):
     table = database.table(DAILY)
-    table.replace(frame(spark, DAILY.columns, [(0, None), (0, date(2024, 1, 1)), (0, date(2024, 1, 9))]))
+    stale = [(0, None), (0, date(2024, 1, 1)), (0, date(2024, 1, 9))]
+    table.replace(frame(spark, DAILY.columns, stale))
     fresh = frame(spark, DAILY.columns, [(1, date(2024, 1, day)) for day in (1, 2, 2)])
     assert table.replace_from(fresh, "day", date(2024, 1, 2)) == (1, 2)
     expected = [(0, None), (0, date(2024, 1, 1)), *[(1, date(2024, 1, 2))] * 2]

@@ -212,13 +212,15 @@ class PartitionedTable(_CatalogTable):
         return [name or _NULL_PARTITION for (name,) in names]
 
     def _empty(self, names: Iterable[str]) -> None:
+        values = ("NULL" if name == _NULL_PARTITION else _text(name) for name in names)
+        partitions = [f"PARTITION ({quoted(self.by)} = {value})" for value in values]
+        if not partitions:
+            return
         # Dropping a partition of an external table leaves its rows, which would come back with it.
         nulls = ", ".join("NULL" for _ in self.spark.table(self.name).columns[:-1])
-        for name in names:
-            value = "NULL" if name == _NULL_PARTITION else _text(name)
-            partition = f"PARTITION ({quoted(self.by)} = {value})"
+        for partition in partitions:
             self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(partitions)}")
 
 
 class _Slots:

@@ -21,7 +21,7 @@ from loadstone.plans.sensors import queries as sensor_queries
 from loadstone.plans.shop import queries as shop_queries
 from loadstone.plans.support import queries as support_queries
 from loadstone.session import build_session
-from loadstone.sources.documents import DocumentStore
+from loadstone.sources.documents import DocumentStore, FileStore, MongoStore
 from loadstone.sources.jdbc import Database
 from loadstone.sources.raw_files import read_lines, read_whole_files
 from loadstone.sources.warehouse import Warehouse
@@ -121,15 +121,15 @@ def merge_readings(spark: SparkSession, cleaned: str, warehouse: str) -> None:
 
 
 def generate(spark: SparkSession, store: str, scale: int = 1, seed: int = 0) -> None:
-    """Fill a document store with five synthetic collections."""
-    publishing.publish(synthetic.all_collections(spark, scale, seed), DocumentStore(spark, store))
+    """Fill a folder or a mongodb: URI with five synthetic collections."""
+    publishing.publish(synthetic.all_collections(spark, scale, seed), _store(spark, store))
 
 
 def refresh_warehouse(
     spark: SparkSession, store: str, warehouse: str, store_format: str = "json"
 ) -> None:
-    """Replicate the five collections and rebuild both marts."""
-    documents = DocumentStore(spark, store, store_format)
+    """Replicate the five collections of a folder or a mongodb: URI and rebuild both marts."""
+    documents = _store(spark, store, store_format)
     refresh(documents, _warehouse(spark, warehouse)).show(truncate=False)
 
 
@@ -227,5 +227,11 @@ def _is_query(member: object) -> bool:
     return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
+def _store(spark: SparkSession, location: str, file_format: str = "json") -> DocumentStore:
+    if location.startswith(("mongodb://", "mongodb+srv://")):
+        return MongoStore(spark, location)
+    return FileStore(spark, location, file_format)
+
+
 def _warehouse(spark: SparkSession, location: str) -> Warehouse:
     return Warehouse(spark, location, spark.conf.get("spark.loadstone.database", None))

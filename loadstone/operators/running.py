@@ -66,6 +66,12 @@ def with_running(
     return add_running(slice_in_order(rows, keys, order), keys, order, **columns).drop(SLICE)
 
 
+def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 in ``order``, without bringing them into one task."""
+    counted = with_running(rows, [], order, _earlier=sum_before(F.lit(1)))
+    return counted.withColumn(name, F.col("_earlier") + 1).drop("_earlier")
+
+
 def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Cut rows into ordered slices of similar size, for one or more calls of :func:`add_running`.
 

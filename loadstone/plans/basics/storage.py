@@ -18,7 +18,7 @@ from loadstone.plans.sensors.queries import (
 from loadstone.session import fill_cores, scratch_folder
 from loadstone.sources.csv_files import read_csv, write_csv
 from loadstone.sources.datasets import read_dataset
-from loadstone.sources.documents import DocumentStore
+from loadstone.sources.documents import FileStore
 from loadstone.sources.warehouse import Table, Warehouse
 
 
@@ -43,13 +43,13 @@ def scan_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session document of a store, with the lengths of its lists."""
-    sessions = DocumentStore(spark, data_dir, format="parquet").read(SESSIONS.name)
+    sessions = FileStore(spark, data_dir, format="parquet").read(SESSIONS.name)
     return sessions.withColumns({name: F.array_size(name) for name in ("pages_visited", "actions")})
 
 
 def sink_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event documents after they have replaced a JSON Lines collection."""
-    store = DocumentStore(spark, scratch_folder(spark))
+    store = FileStore(spark, scratch_folder(spark))
     store.replace(EVENTS.name, documents(spark, data_dir, EVENTS))
     return store.read(EVENTS.name).select("*", "details.*").drop("details")
 

@@ -44,6 +44,7 @@ class Collection:
 
         ``unreadable_times`` counts a document's times that were given but became null.
         """
+        # Evaluated on the texts first, and on the parsed times afterwards.
         filled = sum(F.col(name).isNotNull().cast("int") for name in self.time_fields)
         parsed = {name: parse_iso_time(name) for name in self.time_fields}
         return (

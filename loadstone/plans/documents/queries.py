@@ -32,7 +32,7 @@ from loadstone.plans.documents.replication import (
 )
 from loadstone.session import run_together, scratch_folder
 from loadstone.sources.datasets import read_dataset
-from loadstone.sources.documents import DocumentStore
+from loadstone.sources.documents import FileStore
 from loadstone.sources.jdbc import Database
 from loadstone.sources.warehouse import Warehouse
 
@@ -151,7 +151,7 @@ def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Structure counts of all collections, read back after publishing them as JSON Lines."""
-    store = DocumentStore(spark, scratch_folder(spark))
+    store = FileStore(spark, scratch_folder(spark))
     published = publishing.publish(
         {each.name: documents(spark, data_dir, each) for each in COLLECTIONS}, store
     )
@@ -213,8 +213,8 @@ def generate_moderation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stand_in(spark, data_dir, REVIEWS)
 
 
-def _store(spark: SparkSession, data_dir: str) -> DocumentStore:
-    return DocumentStore(spark, data_dir, format="parquet")
+def _store(spark: SparkSession, data_dir: str) -> FileStore:
+    return FileStore(spark, data_dir, format="parquet")
 
 
 def _mart(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:

@@ -17,7 +17,7 @@ from loadstone.plans.models import (
 )
 from loadstone.plans.sensors.queries import cleaned_readings
 from loadstone.session import scratch_folder
-from loadstone.sources.documents import DocumentStore
+from loadstone.sources.documents import FileStore
 from loadstone.sources.warehouse import Warehouse
 
 SPLIT_DATE = date(2024, 3, 11)
@@ -28,7 +28,7 @@ def learn_recommendations(
 ) -> DataFrame:
     """Ten product pages per user that only others have viewed, best first."""
     sessions = first_documents(spark, data_dir, SESSIONS)
-    store = DocumentStore(spark, scratch_folder(spark))
+    store = FileStore(spark, scratch_folder(spark))
     return recommender.train_and_recommend(sessions, Warehouse.scratch(spark), store, split_date)
 
 

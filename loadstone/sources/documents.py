@@ -1,44 +1,84 @@
-"""Collections of nested documents, kept as one folder per collection."""
+"""Stores of nested documents, with one collection per dataset name.
+
+Documents are read with ``doc_seq``, their place in the order of arrival, which decides between
+the copies of a key.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadstone.operators.running import with_row_number
 from loadstone.sources.counting import write_measured
 from loadstone.sources.datasets import SCHEMAS
 from loadstone.sources.raw_files import with_file_order
 
 
+class DocumentStore(Protocol):
+    """Somewhere to read and replace whole collections."""
+
+    spark: SparkSession
+
+    def read(self, name: str) -> DataFrame:
+        """A whole collection with its declared schema."""
+
+    def replace(self, name: str, documents: DataFrame) -> int:
+        """Put ``documents`` in place of a collection's content and return how many there are."""
+
+
 @dataclass(frozen=True)
-class DocumentStore:
+class FileStore:
     """Collections stored as ``<location>/<name>.<format>``, by default in JSON Lines.
 
-    Every document carries ``doc_seq``, its place in the order of arrival. For an export that
-    lacks it, set ``numbered`` to false and documents are numbered in file order as they are read.
+    For an export without ``doc_seq``, set ``numbered`` to false and documents are numbered in
+    file order. A document that breaks the schema fails the read.
     """
 
     spark: SparkSession
     location: str
     format: str = "json"
-    options: Mapping[str, str] = field(default_factory=dict)
     numbered: bool = True
 
     def read(self, name: str) -> DataFrame:
-        """A whole collection with its declared schema. A document that breaks it fails the read."""
         reader = self.spark.read.format(self.format).schema(SCHEMAS[name])
-        documents = reader.options(**{"mode": "FAILFAST", **self.address(name)}).load()
+        documents = reader.load(self._path(name), mode="FAILFAST")
         return documents if self.numbered else with_file_order(documents, "doc_seq")
 
     def replace(self, name: str, documents: DataFrame) -> int:
-        """Put ``documents`` in place of a collection's content and return how many there are."""
+        return _overwrite(documents, self.format, {"path": self._path(name)})
+
+    def _path(self, name: str) -> str:
+        return f"{self.location}/{name}.{self.format}"
+
+
+@dataclass(frozen=True)
+class MongoStore:
+    """The MongoDB database that ``uri`` names. Needs the MongoDB Spark connector, 10 or later.
+
+    ``collections`` gives the collection for a dataset whose name differs. Documents are numbered
+    by a stored ``doc_seq`` if they have one, and else by ``_id``, which begins with a time.
+    """
+
+    spark: SparkSession
+    uri: str = field(repr=False)
+    collections: Mapping[str, str] = field(default_factory=dict)
+
+    def read(self, name: str) -> DataFrame:
+        reader = self.spark.read.format("mongodb").schema(f"{SCHEMAS[name]}, _id string")
+        documents = reader.options(**self._options(name)).load()
+        return with_row_number(documents, ["doc_seq", "_id"], "doc_seq").drop("_id")
+
+    def replace(self, name: str, documents: DataFrame) -> int:
+        return _overwrite(documents, "mongodb", self._options(name))
+
+    def _options(self, name: str) -> dict[str, str]:
+        return {"connection.uri": self.uri, "collection": self.collections.get(name, name)}
 
-        def write(observed: DataFrame) -> None:
-            writer = observed.write.format(self.format).mode("overwrite")
-            writer.options(**self.address(name)).save()
 
-        return write_measured(documents, write)["rows"]
+def _overwrite(documents: DataFrame, source: str, options: Mapping[str, str]) -> int:
+    def write(observed: DataFrame) -> None:
+        observed.write.format(source).mode("overwrite").options(**options).save()
 
-    def address(self, name: str) -> dict[str, str]:
-        """The data source options that locate a collection. Override it for a connector."""
-        return {**self.options, "path": f"{self.location}/{name}.{self.format}"}
+    return write_measured(documents, write)["rows"]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstone.operators.running import sum_before, with_running
+from loadstone.operators.running import with_row_number
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
@@ -27,5 +27,4 @@ def with_file_order(scan: DataFrame, name: str) -> DataFrame:
         "_block": F.col("_metadata.file_block_start"),
         "_row": F.monotonically_increasing_id(),
     }
-    placed = with_running(scan.withColumns(places), [], list(places), _earlier=sum_before(F.lit(1)))
-    return placed.withColumn(name, F.col("_earlier") + 1).drop("_earlier", *places)
+    return with_row_number(scan.withColumns(places), list(places), name).drop(*places)

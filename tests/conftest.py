@@ -1,15 +1,14 @@
 """Fixtures that all tests share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
-from loadstone.operators import joins
 from loadstone.session import build_session
 from loadstone.sources.warehouse import Warehouse
 from tests.odd_data import odd_datasets
-from tests.support import sample_dir, write_data_dir
+from tests.support import FOLDER_KINDS, large_data_paths, sample_dir, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -38,42 +37,29 @@ def warehouse(spark: SparkSession) -> Warehouse:
 
 
 @pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
-    """Change session settings for one test."""
-    before = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_large(configure: Callable[[str, str], None], monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make small data take the paths of large data: many slices, salted keys, shuffled joins."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 5)
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_data_paths(spark):
+        yield
 
 
 @pytest.fixture(scope="session")
-def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_data_dir(tmp_path_factory.mktemp("odd"), **odd_datasets(seed=1))
+def folders(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """A data folder of each of the ``FOLDER_KINDS``."""
+    return {
+        "sample": sample_dir("sf0.01"),
+        "odd": write_data_dir(tmp_path_factory.mktemp("odd"), **odd_datasets(seed=1)),
+        "empty": write_data_dir(tmp_path_factory.mktemp("empty")),
+    }
 
 
-@pytest.fixture(scope="session")
-def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_data_dir(tmp_path_factory.mktemp("empty"))
+@pytest.fixture
+def odd_dir(folders: dict[str, str]) -> str:
+    return folders["odd"]
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request: pytest.FixtureRequest) -> str:
+@pytest.fixture(params=FOLDER_KINDS)
+def data_dir(request: pytest.FixtureRequest, folders: dict[str, str]) -> str:
     """Each kind of data folder in turn. The odd one is run as if it were large."""
-    if request.param == "sample":
-        return sample_dir("sf0.01")
     if request.param == "odd":
         request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_dir")
+    return folders[request.param]

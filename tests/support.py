@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loadstone.operators import joins
 from loadstone.sources.datasets import SCHEMAS
 from loadstone.sources.warehouse import Warehouse
 
+FOLDER_KINDS = ["sample", "odd", "empty"]
+
 # DuckDB's type names that Spark spells differently.
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -75,6 +78,30 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings within a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small data take the paths of large data: many slices, salted keys, shuffled joins."""
+    spread_out = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, spread_out), mock.patch.object(joins, "ROWS_PER_PIECE", 5):
+        yield
+
+
 def reopen(warehouse: Warehouse) -> Warehouse:
     """The warehouse as a new process without a metastore finds it: from its files alone."""
     warehouse.spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")

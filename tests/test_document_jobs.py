@@ -19,7 +19,7 @@ from loadstone.plans.documents.replication import (
     ReplicationReport,
 )
 from loadstone.sources.datasets import read_dataset
-from loadstone.sources.documents import DocumentStore
+from loadstone.sources.documents import FileStore
 from loadstone.sources.warehouse import Table
 from tests.support import Stopped, assert_matches_sql, assert_rows, frame, reopen, run_sql, stop_at
 
@@ -39,7 +39,7 @@ def test_replication_reports_and_sets_aside_what_it_cannot_use(spark, warehouse)
 
 
 def test_stopped_refresh_completes_on_restart_with_sorted_marts(spark, odd_dir, warehouse):
-    store = DocumentStore(spark, odd_dir, format="parquet")
+    store = FileStore(spark, odd_dir, format="parquet")
     with stop_at(Replica, "replicate"), pytest.raises(Stopped):
         refresh(store, warehouse)
     assert_matches_sql(refresh(store, reopen(warehouse)), odd_dir, sql.WAREHOUSE_ROW_COUNTS)
@@ -51,7 +51,7 @@ def test_stopped_refresh_completes_on_restart_with_sorted_marts(spark, odd_dir,
 
 
 def test_a_missing_collection_does_not_hold_up_the_others(spark, tmp_path, warehouse):
-    store = DocumentStore(spark, str(tmp_path))
+    store = FileStore(spark, str(tmp_path))
     store.replace(SESSIONS.name, frame(spark, SESSIONS.name, [(1, "s", "u")]))
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         refresh(store, warehouse)

@@ -26,7 +26,7 @@ from loadstone.plans.sql_fragments import (
     seconds,
 )
 from loadstone.plans.support.queries import sample_reviews_for_audit
-from loadstone.sources.documents import DocumentStore
+from loadstone.sources.documents import FileStore
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -117,7 +117,7 @@ def test_recommendation_lists_are_published_in_order(spark, warehouse, tmp_path)
         (n, f"s{n}", user, f"2024-{month}-01T00:00:00Z", None, [f"/products/{p}" for p in products])
         for n, (user, products, month) in enumerate(visits)
     ]
-    store = DocumentStore(spark, str(tmp_path))
+    store = FileStore(spark, str(tmp_path))
     first = SESSIONS.first(frame(spark, SESSIONS.name, sessions))
     recommender.train_and_recommend(first, warehouse, store, SPLIT_DATE)
     published = store.read("recommendation_docs")

@@ -13,18 +13,17 @@ from loadstone.plans.files import queries as files
 from loadstone.plans.sensors import queries as sensors
 from loadstone.plans.shop import queries as shop
 from loadstone.plans.support import queries as support
-from tests.support import sample_dir
+from tests.support import sample_dir, settings
 
 
 @pytest.fixture
-def explain(capsys, configure):
-    configure("spark.sql.maxMetadataStringLength", "2000")
-
+def explain(spark, capsys):
     def plan(rows):
         rows.explain()
         return capsys.readouterr().out
 
-    return plan
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield plan
 
 
 @pytest.fixture

@@ -6,19 +6,20 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from loadstone.operators.checks import KeyViolation
 from loadstone.session import run_together, scratch_folder, shared_folder
 from loadstone.sources.batches import UpsertTable
 from loadstone.sources.csv_files import read_csv, write_csv
 from loadstone.sources.datasets import read_dataset
-from loadstone.sources.documents import DocumentStore
+from loadstone.sources.documents import FileStore, MongoStore
 from loadstone.sources.folders import Folder
 from loadstone.sources.jdbc import Database
 from loadstone.sources.raw_files import read_lines, read_whole_files
 from loadstone.sources.warehouse import TableSpec, Warehouse
 from tests.odd_data import ODD_TEXTS
-from tests.support import assert_rows, failing, frame, reopen
+from tests.support import assert_rows, failing, frame, reopen, settings
 
 PEOPLE = TableSpec("people", "id string, age int", key="id")
 DAILY = TableSpec("daily", "value int, day date")
@@ -54,19 +55,19 @@ def test_csv_file_with_another_header_is_not_misread(spark, tmp_path):
         read_csv(spark, str(tmp_path), "id string, room string").collect()
 
 
-def test_files_are_read_whole_or_as_lines_in_order(spark, tmp_path, configure):
-    configure("spark.sql.files.maxPartitionBytes", "64")
+def test_files_are_read_whole_or_as_lines_in_order(spark, tmp_path):
     bodies = {name: "".join(f"{name} строка {n}\n" for n in range(20)) for name in ("b", "a")}
     for name, body in bodies.items():
         (tmp_path / name).write_text(body)
     assert_rows(read_whole_files(spark, str(tmp_path)).select("body"), zip(bodies.values()))
     lines = (bodies["a"] + bodies["b"]).splitlines()
-    assert_rows(read_lines(spark, str(tmp_path)), enumerate(lines, 1))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        assert_rows(read_lines(spark, str(tmp_path)), enumerate(lines, 1))
 
 
 @pytest.mark.parametrize("name", ["session_docs", "event_docs", "ticket_docs"])
 def test_documents_read_back_equal_those_written(spark, odd_dir, tmp_path, name):
-    documents, store = read_dataset(spark, odd_dir, name), DocumentStore(spark, str(tmp_path))
+    documents, store = read_dataset(spark, odd_dir, name), FileStore(spark, str(tmp_path))
     for _ in range(2):
         assert store.replace(name, documents) == documents.count()
     assert sorted(map(repr, store.read(name).collect())) == sorted(map(repr, documents.collect()))
@@ -74,10 +75,32 @@ def test_documents_read_back_equal_those_written(spark, odd_dir, tmp_path, name)
 
 def test_an_export_without_doc_seq_is_numbered_in_file_order(spark, tmp_path):
     (tmp_path / "recommendation_docs.json").write_text('{"user_id": "z"}\n{"user_id": "a"}\n')
-    documents = DocumentStore(spark, str(tmp_path), numbered=False).read("recommendation_docs")
+    documents = FileStore(spark, str(tmp_path), numbered=False).read("recommendation_docs")
     assert_rows(documents.select("doc_seq", "user_id"), [(1, "z"), (2, "a")])
 
 
+def test_mongo_documents_are_numbered_by_their_id(spark):
+    class Reader(DataSourceReader):
+        def read(self, partition):
+            for user, object_id in [("later", "65a2"), ("earlier", "65a1")]:
+                yield None, user, None, None, object_id
+
+    class StandInConnector(DataSource):
+        @classmethod
+        def name(cls):
+            return "mongodb"
+
+        def reader(self, schema):
+            address = self.options["connection.uri"], self.options["collection"]
+            return {("mongodb://db.invalid/shop", "Offers"): Reader()}[address]
+
+    # The address is made up for the test, and nothing connects to it.
+    spark.dataSource.register(StandInConnector)
+    store = MongoStore(spark, "mongodb://db.invalid/shop", {"recommendation_docs": "Offers"})
+    expected = [(1, "earlier", None, None), (2, "later", None, None)]
+    assert_rows(store.read("recommendation_docs"), expected)
+
+
 def test_replace_keeps_the_definition_and_matches_columns_by_name(spark, warehouse):
     table = warehouse.table(PEOPLE)
     table.append(frame(spark, "id string", [("old",)]))

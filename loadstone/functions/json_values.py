@@ -87,8 +87,9 @@ def json_paths(value: ColumnOrName, max_depth: Column) -> Column:
         )
 
     def descend(levels: Column, _: Column) -> Column:
-        below = F.flatten(F.array_compact(F.transform(F.element_at(levels, -1), children)))
-        return F.array_append(levels, below)
+        deepest = F.element_at(levels, -1)
+        below = F.flatten(F.array_compact(F.transform(deepest, children)))
+        return F.when(F.size(deepest) > 0, F.array_append(levels, below)).otherwise(levels)
 
     root = _member(F.array().cast("array<string>"), as_column(value))
     top = F.array(F.array(root)).cast("array<array<struct<keys:array<string>,value:variant>>>")

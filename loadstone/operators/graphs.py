@@ -21,6 +21,9 @@ STEPS_PER_CHECKPOINT = 4
 
 # A relative gain below this is taken for rounding noise.
 _NEGLIGIBLE = 1e-11
+# The share that sits out one step per checkpoint. Without it, a gain could circle a cycle of nodes
+# as a single pulse and never settle to a rate.
+_HELD_BACK = 0.25
 
 
 def page_rank(
@@ -163,12 +166,16 @@ def _advance(values: DataFrame, start: DataFrame, links: SpreadRows) -> DataFram
         carried = links.join(current.select(F.col("node").alias("source"), "value"))
         return start.union(carried.select("target", F.col("value") * F.col("share")))
 
+    def scaled(rows: DataFrame, factor: float) -> DataFrame:
+        return rows.select("node", (F.col("value") * factor).alias("value"))
+
+    parts = scaled(values, _HELD_BACK).union(scaled(inflow(values), 1 - _HELD_BACK))
     for _ in range(STEPS_PER_CHECKPOINT - 1):
-        values = inflow(values).groupBy("node").agg(F.sum("value").alias("value"))
+        parts = inflow(parts.groupBy("node").agg(F.sum("value").alias("value")))
     sums = (sum_or_zero(name).alias(name) for name in ("value", "before", "last_gain"))
     gain = F.col("value") - F.col("before")
     return (
-        stack([inflow(values), before])
+        stack([parts, before])
         .groupBy("node")
         .agg(*sums)
         .withColumn("gain", F.when(gain > F.col("value") * _NEGLIGIBLE, gain).otherwise(0.0))

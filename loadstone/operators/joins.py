@@ -134,9 +134,9 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
             F.struct(*keys).alias("_hot_key"),
             F.least(pieces, F.lit(MAX_PIECES)).cast("int").alias("_pieces"),
         )
-        .toArrow()
     )
-    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+    found = hot.toArrow()
+    return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
 def _look_back(

@@ -5,9 +5,9 @@ The percentile ``q`` of ``n`` sorted values lies at position ``q * (n - 1)``. Sp
 These operators count each distinct value and find the wanted positions in the running count.
 """
 
-import math
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -113,17 +113,24 @@ def _value_counts(
     return finite.groupBy(*keys, number.alias("_value")).agg(copies.alias("_copies"))
 
 
+def _as_ratio(fraction: float) -> tuple[int, int]:
+    """Positions are kept as ratios: in floating point, a bound of 26 can fall just short of it."""
+    return Fraction(fraction).limit_denominator().as_integer_ratio()
+
+
 def _percentile(fraction: float) -> Column:
-    position = (F.col("_total") - 1) * fraction
-    below = F.max(F.when(F.col("_before") <= F.floor(position), F.col("_value")))
-    above = F.max(F.when(F.col("_before") <= F.ceil(position), F.col("_value")))
-    return below + (above - below) * F.max(position - F.floor(position))
+    parts, whole = _as_ratio(fraction)
+    position, first_place = (F.col("_total") - 1) * parts, F.col("_before") * whole
+    below = F.max(F.when(first_place <= position, F.col("_value")))
+    above = F.max(F.when(first_place < position + whole, F.col("_value")))
+    return below + (above - below) * F.max(position % whole) / whole
 
 
 def _read_percentile(histogram: list[Row], fraction: float) -> float:
     values, copies = zip(*histogram)
     through = list(accumulate(copies))
-    position = (through[-1] - 1) * fraction
-    below = values[bisect_right(through, math.floor(position))]
-    above = values[bisect_right(through, math.ceil(position))]
-    return below + (above - below) * (position % 1)
+    parts, whole = _as_ratio(fraction)
+    place, rest = divmod((through[-1] - 1) * parts, whole)
+    below = values[bisect_right(through, place)]
+    above = values[bisect_right(through, place + 1)] if rest else below
+    return below + (above - below) * rest / whole

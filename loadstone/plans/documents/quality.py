@@ -15,6 +15,7 @@ from loadstone.plans.documents.replication import Replica
 from loadstone.session import materialize_measured
 from loadstone.sources.counting import write_measured
 from loadstone.sources.datasets import SCHEMAS
+from loadstone.sources.folders import overwriting
 from loadstone.sources.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -113,8 +114,8 @@ def validate(collection: Collection, documents: DataFrame, output: str) -> dict[
     judged = with_broken_rules(collection, documents).withColumn("verdict", verdict)
 
     def write(observed: DataFrame) -> None:
-        writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("verdict").parquet(f"{output}/{collection.name}")
+        writer = overwriting(observed, f"{output}/{collection.name}")
+        writer.partitionBy("verdict").format("parquet").save()
 
     rules = _rules(collection, documents.columns)
     counts = write_measured(

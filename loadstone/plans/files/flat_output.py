@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadstone.session import cached
 from loadstone.sources.counting import write_measured
 from loadstone.sources.csv_files import read_csv, write_csv
+from loadstone.sources.folders import overwriting
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +34,7 @@ def write_flat(flattened: DataFrame, output: str) -> FlatteningReport:
         written = write_csv(files.select(F.inline("rows")), f"{output}/rows", quote_empty=False)
         rejected = write_measured(
             files.where(unreadable).drop("rows"),
-            lambda observed: observed.write.mode("overwrite").parquet(f"{output}/rejected"),
+            lambda observed: overwriting(observed, f"{output}/rejected").format("parquet").save(),
         )
     report = FlatteningReport(written["rows"], rejected["rows"])
     log.info("flattened into %s: %s", output, report)

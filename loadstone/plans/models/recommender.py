@@ -30,6 +30,7 @@ LIST_LENGTH = 10
 CONTEXT_VIEWS = 6
 NEIGHBOURS = 30
 POPULARITY_WEIGHT = 0.1
+PLACES_PER_BLOCK = 50_000
 
 
 def train_and_recommend(
@@ -72,11 +73,12 @@ def nearest_products(browsing: DataFrame) -> DataFrame:
 
     ``affinity`` is a ``neighbour``'s share of these meetings.
     """
-    following = F.slice("pages", F.col("place") + 2, CONTEXT_VIEWS)
+    later_pages = F.slice("pages", F.col("distance") + 1, F.size("pages")).alias("later_page")
     both_ways = F.create_map("page", "later_page", "later_page", "page")
     meetings = (
-        browsing.select("pages", F.posexplode("pages").alias("place", "page"))
-        .select("page", F.explode(following).alias("later_page"))
+        browsing.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(CONTEXT_VIEWS))))
+        .select(F.inline(F.arrays_zip(F.col("pages").alias("page"), later_pages)))
+        .where(F.col("later_page").isNotNull())
         .select(F.explode(both_ways).alias("page", "neighbour"))
         .groupBy("page", "neighbour")
         .count()
@@ -106,8 +108,14 @@ def _viewed_and_popular(train: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _popular_unviewed(viewed: DataFrame, popular: DataFrame) -> DataFrame:
     """Each user's most popular unviewed products. A user who viewed n needs n more places."""
-    places = F.explode(F.sequence(F.lit(0), F.col("count") + LIST_LENGTH - 1)).alias("place")
-    wanted = viewed.groupBy("user_id").count().select("user_id", places)
+    block_end = F.least(F.col("block") + PLACES_PER_BLOCK - 1, "last")
+    wanted = (
+        viewed.groupBy("user_id")
+        .agg((F.count("*") + LIST_LENGTH - 1).alias("last"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), "last", F.lit(PLACES_PER_BLOCK))))
+        .repartition(shuffle_tasks(viewed.sparkSession), "user_id", "block")
+        .select("user_id", F.explode(F.sequence("block", block_end)).alias("place"))
+    )
     offered = spread_join(wanted, popular, ["place"])
     unviewed = offered.join(viewed, ["user_id", "page"], "left_anti")
     return top_k(unviewed, ["place"], LIST_LENGTH, per=["user_id"])

@@ -39,29 +39,32 @@ def recommendation_hit_rate(
     recommendations: DataFrame, sessions: DataFrame, period: timedelta = HIT_PERIOD
 ) -> DataFrame:
     """Per user, how many recommended products they viewed within ``period`` after the update."""
-    lists = materialize(
-        recommendations.select(
-            "user_id", "last_updated", distinct_entries("recommended_products").alias("products")
-        )
-    )
-    since = F.col("start_time") - F.col("last_updated")
-    hits = F.array_intersect("products", F.transform("pages", product_of))
+    lists = materialize(recommendations.select("user_id", "last_updated", "recommended_products"))
     browsing = materialize(sessions.select("user_id", "start_time", product_pages().alias("pages")))
-    # One row per hit of a later session, and one without a product for a session that has none.
-    later = (
-        spread_join(browsing, lists, ["user_id"])
-        .where((since > interval(timedelta())) & (since <= interval(period)))
-        .select("user_id", "start_time", F.posexplode_outer(hits).alias("hit_no", "product"))
+    since = F.col("start_time") - F.col("last_updated")
+    later = spread_join(browsing, lists.drop("recommended_products"), ["user_id"]).where(
+        (since > interval(timedelta())) & (since <= interval(period))
     )
-    is_session = F.col("start_time").isNotNull() & (F.zeroifnull("hit_no") == 0)
+    # A null product stands for the session itself, and keeps users who have nothing else.
+    products = F.array_append(distinct_entries(F.transform("pages", product_of)), F.lit(None))
+    shown = later.select("user_id", "start_time", F.explode_outer(products).alias("product"))
+    listed = lists.select("user_id", F.explode("recommended_products").alias("product"))
+    is_listed = F.col("start_time").isNull() & F.col("product").isNotNull()
+    hit_at = F.when(F.col("is_listed"), F.col("first_shown"))
     return (
-        stack([later, lists.select("user_id", F.array_size("products").alias("recommended"))])
+        stack([shown, listed, lists.select("user_id")])
+        .groupBy("user_id", "product")
+        .agg(
+            F.bool_or(is_listed).alias("is_listed"),
+            F.count("start_time").alias("sessions"),
+            F.min("start_time").alias("first_shown"),
+        )
         .groupBy("user_id")
         .agg(
-            F.zeroifnull(F.sum("recommended")).alias("recommended"),
-            F.count_if(is_session).alias("later_sessions"),
-            F.count_distinct("product").alias("hits"),
-            F.try_divide(F.count_distinct("product"), F.sum("recommended")).alias("hit_rate"),
-            F.min(F.when(F.col("product").isNotNull(), F.col("start_time"))).alias("first_hit_at"),
+            F.count_if("is_listed").alias("recommended"),
+            F.sum(F.when(F.col("product").isNull(), F.col("sessions"))).alias("later_sessions"),
+            F.count(hit_at).alias("hits"),
+            F.try_divide(F.count(hit_at), F.count_if("is_listed")).alias("hit_rate"),
+            F.min(hit_at).alias("first_hit_at"),
         )
     )

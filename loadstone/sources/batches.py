@@ -45,6 +45,8 @@ class BatchTable:
     def history(self, before: int | None = None) -> DataFrame:
         """Every stored row with its ``batch_id``, of all batches or those ``before`` one."""
         rows = self.table.read()
+        if before == 0:
+            return rows.limit(0)
         return rows if before is None else rows.where(F.col(BATCH) < before)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from loadstone.functions.columns import quoted
 from loadstone.operators.reshape import conform
 from loadstone.sources.counting import Metrics, write_measured
+from loadstone.sources.folders import overwriting
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
@@ -39,13 +40,13 @@ def write_csv(
         # A cast spells times as ``2024-01-31 09:30:00`` and keeps any fraction in full.
         times = [name for name, kind in observed.dtypes if kind == "timestamp_ntz"]
         spelled = observed.withColumns({name: F.col(quoted(name)).cast("string") for name in times})
-        spelled.write.mode("overwrite").options(
+        overwriting(spelled, path).format("csv").save(
             **_DIALECT,
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
             emptyValue='""' if quote_empty else "",
             lineSep=line_end,
-        ).csv(path)
+        )
 
     return write_measured(rows, write, **aggregates)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadstone.operators.running import with_row_number
 from loadstone.sources.counting import write_measured
 from loadstone.sources.datasets import SCHEMAS
+from loadstone.sources.folders import overwriting
 from loadstone.sources.raw_files import with_file_order
 
 
@@ -47,7 +48,10 @@ class FileStore:
         return documents if self.numbered else with_file_order(documents, "doc_seq")
 
     def replace(self, name: str, documents: DataFrame) -> int:
-        return _overwrite(documents, self.format, {"path": self._path(name)})
+        def write(observed: DataFrame) -> None:
+            overwriting(observed, self._path(name)).format(self.format).save()
+
+        return write_measured(documents, write)["rows"]
 
     def _path(self, name: str) -> str:
         return f"{self.location}/{name}.{self.format}"
@@ -71,14 +75,10 @@ class MongoStore:
         return with_row_number(documents, ["doc_seq", "_id"], "doc_seq").drop("_id")
 
     def replace(self, name: str, documents: DataFrame) -> int:
-        return _overwrite(documents, "mongodb", self._options(name))
+        def write(observed: DataFrame) -> None:
+            observed.write.format("mongodb").mode("overwrite").save(**self._options(name))
+
+        return write_measured(documents, write)["rows"]
 
     def _options(self, name: str) -> dict[str, str]:
         return {"connection.uri": self.uri, "collection": self.collections.get(name, name)}
-
-
-def _overwrite(documents: DataFrame, source: str, options: Mapping[str, str]) -> int:
-    def write(observed: DataFrame) -> None:
-        observed.write.format(source).mode("overwrite").options(**options).save()
-
-    return write_measured(documents, write)["rows"]

@@ -1,6 +1,13 @@
 """The few file-system calls that the DataFrame API lacks, on any Hadoop-compatible store."""
 
-from pyspark.sql import SparkSession
+import re
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# What Spark leaves in an output folder: part files, partition folders, markers and checksums.
+_SPARK_OUTPUT = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 
 
 class Folder:
@@ -38,5 +45,30 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The base names of the files that match a glob pattern relative to the folder."""
-        found = self._store.globStatus(self._new_path(self._path, pattern)) or []
-        return [status.getPath().getName() for status in found]
+        return [status.getPath().getName() for status in self._glob(pattern)]
+
+    def move_into(self, parent: "Folder") -> None:
+        """Move the folder, under its own name, into another one on the same store."""
+        parent.create()
+        if not self._store.rename(self._path, self._new_path(parent._path, self._path.getName())):
+            raise OSError(f"could not move {self.uri} into {parent.uri}")
+
+    def holds_only_output(self) -> bool:
+        """Whether this is a folder with nothing in it but what a Spark write leaves."""
+        is_folder = self._store.getFileStatus(self._path).isDirectory()
+        return is_folder and len(self._glob("*")) == len(self._glob(_SPARK_OUTPUT))
+
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
+        return self._store.globStatus(self._new_path(f"{literal}/{pattern}")) or []
+
+
+def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the earlier output at ``path``, and refuses to replace anything else.
+
+    Spark's overwrite would clear a mistyped path whatever it held.
+    """
+    folder = Folder(rows.sparkSession, path)
+    if folder.exists() and not folder.holds_only_output():
+        raise FileExistsError(f"{folder.uri} holds more than a job's output and is left alone")
+    return rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")

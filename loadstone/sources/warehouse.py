@@ -8,6 +8,7 @@ import atexit
 import hashlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from loadstone.operators.dedup import without_known_keys
 from loadstone.operators.reshape import conform
 from loadstone.session import scratch_folder
 from loadstone.sources.counting import Metrics, write_measured
-from loadstone.sources.folders import Folder
+from loadstone.sources.folders import Folder, overwriting
 
 _VERSION_MARK = "_version_"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -45,8 +46,11 @@ class Warehouse:
         self.location = Folder(spark, location).uri
         digest = hashlib.sha256(self.location.encode()).hexdigest()[:12]
         self.database = quoted(database or f"loadstone_{digest}")
-        home = _text(self.path("_managed"))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {home}")
+        home = self.path("_managed")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_text(home)}")
+        registered = spark.catalog.getDatabase(self.database).locationUri
+        if Folder(spark, unquote(registered)).uri != home:
+            raise ValueError(f"the database {self.database} belongs to another location")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -151,7 +155,9 @@ class Table(_CatalogTable):
 
     def append_new(self, rows: DataFrame, *keys: str, **aggregates: Column) -> Metrics:
         """Add the rows whose ``keys`` are not stored yet, so that a repeat adds nothing."""
-        return self.append(without_known_keys(rows, self.read(), keys), **aggregates)
+        stored = self.read()
+        unknown = rows if stored.isEmpty() else without_known_keys(rows, stored, keys)
+        return self.append(unknown, **aggregates)
 
     def _point_at_live_slot(self) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_text(self._slots.live())}")
@@ -241,7 +247,7 @@ class _Slots:
         return self._slot(self.version())
 
     def stage(self, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self._slot(self.version() + 1))
+        overwriting(rows, self._slot(self.version() + 1)).format("parquet").save()
 
     def publish(self) -> None:
         version = self.version() + 1

@@ -1,5 +1,6 @@
 """What all streaming jobs share: their inbox, their checkpoint and how they are started."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -35,13 +36,27 @@ class Inbox:
 
     def stream(self, dataset: str) -> DataFrame:
         """The arriving rows of a dataset, with its declared schema."""
-        folder = Folder(self.spark, f"{self.location}/{dataset}")
+        folder = self._folder(dataset)
         folder.create()
-        return self.spark.readStream.format(self.format).schema(SCHEMAS[dataset]).load(folder.uri)
+        reader = self.spark.readStream.format(self.format).schema(SCHEMAS[dataset])
+        return reader.load(folder.uri, recursiveFileLookup=True)
 
     def deliver(self, dataset: str, rows: DataFrame) -> None:
-        """Add rows to a dataset's folder."""
-        rows.write.format(self.format).mode("append").save(f"{self.location}/{dataset}")
+        """Add rows to a dataset all at once, so that no batch sees only their later files."""
+        self.release(dataset, self.pack(rows))
+
+    def pack(self, rows: DataFrame) -> Folder:
+        """Write a delivery where no stream sees it yet."""
+        parcel = self._folder(f"_packing/{uuid.uuid4().hex}")
+        rows.write.format(self.format).save(parcel.uri)
+        return parcel
+
+    def release(self, dataset: str, parcel: Folder) -> None:
+        """Hand a packed delivery to a dataset's streams."""
+        parcel.move_into(self._folder(dataset))
+
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.location}/{name}")
 
 
 class StreamJob(ABC):

@@ -13,6 +13,7 @@ from loadstone.operators.splitting import split_by_hash, split_in_order
 from loadstone.plans.documents.collections import EVENTS, SESSIONS, TICKETS
 from loadstone.session import run_together, scratch_folder
 from loadstone.sources.datasets import read_dataset
+from loadstone.sources.folders import Folder
 from loadstone.sources.warehouse import Warehouse
 from loadstone.streaming.events import ErrorBursts, EventLogs, HourlyEvents
 from loadstone.streaming.job import Inbox, StreamJob
@@ -73,10 +74,15 @@ def _scratch(spark: SparkSession) -> tuple[Inbox, Warehouse]:
 
 
 def _replay(job: StreamJob, data_dir: str, *datasets: str) -> DataFrame:
-    spark = job.inbox.spark
-    for deliveries in zip(*(_batches(read_dataset(spark, data_dir, name)) for name in datasets)):
-        sends = [partial(job.inbox.deliver, *delivery) for delivery in zip(datasets, deliveries)]
-        run_together(spark, sends)
+    inbox, spark = job.inbox, job.inbox.spark
+
+    def pack(dataset: str) -> list[Folder]:
+        batches = _batches(read_dataset(spark, data_dir, dataset))
+        return run_together(spark, [partial(inbox.pack, batch) for batch in batches])
+
+    for parcels in zip(*run_together(spark, [partial(pack, dataset) for dataset in datasets])):
+        for dataset, parcel in zip(datasets, parcels):
+            inbox.release(dataset, parcel)
         job.catch_up()
     return job.result()
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.times import HOUR, hour_start, interval
-from loadstone.operators.joins import trailing_counts
+from loadstone.operators.joins import spread_join, trailing_counts
 from loadstone.operators.reshape import stack
 from loadstone.plans.documents.collections import SESSIONS, TICKETS
 from loadstone.plans.shop.pages import visits_checkout
@@ -87,4 +87,4 @@ def _near(rows: DataFrame, others: DataFrame, shift: Column) -> DataFrame:
     hours = F.explode(F.array(hour_start("at"), hour_start("at") + shift))
     wanted = others.select("user_id", hours.alias("hour")).distinct()
     by_hour = rows.withColumn("hour", hour_start("at"))
-    return by_hour.join(wanted, ["user_id", "hour"], "left_semi").drop("hour")
+    return spread_join(by_hour, wanted, ["user_id", "hour"], "left_semi").drop("hour")

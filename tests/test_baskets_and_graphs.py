@@ -112,6 +112,14 @@ def test_arrival_chance_sees_past_long_paths_and_sticky_loops(spark):
     assert chances == pytest.approx(expected, rel=0.01, abs=0)
 
 
+def test_arrival_chance_settles_on_a_cycle_that_is_rarely_left(spark):
+    cycle = [("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 0.98), ("c", "goal", 0.01)]
+    edges = frame(spark, "source string, target string, share double", cycle)
+    chances = graphs.arrival_chance(edges.select(F.col("target").alias("node")), edges, "goal")
+    expected = {"a": 0.5, "b": 0.5, "c": 0.5, "goal": 1}
+    assert dict(chances.collect()) == pytest.approx(expected, rel=0.01)
+
+
 def test_page_rank_is_within_a_thousandth_of_the_exact_solution(spark, data_dir):
     pages, moves, _ = move_counts(data_dir)
     shares = moves / np.maximum(moves.sum(axis=1, keepdims=True), 1)

@@ -97,6 +97,12 @@ def test_bounds_do_not_depend_on_the_histogram_size(spark, monkeypatch, small_hi
         percentile_bounds(rows, "value", 5, 95)
 
 
+def test_a_whole_numbered_bound_has_no_rounding_error(spark):
+    rows = frame(spark, "value int, copies bigint", [(25, 206), (30, 11)])
+    assert percentile_bounds(rows, "value", weight="copies").high == 26
+    assert group_percentiles(rows, [], "value", {"p95": 0.95}, weight="copies").first().p95 == 26
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(spark, how):
     keys = (SKEWED_KEYS + ["unmatched"] * 4) * 9

@@ -55,6 +55,16 @@ def test_csv_file_with_another_header_is_not_misread(spark, tmp_path):
         read_csv(spark, str(tmp_path), "id string, room string").collect()
 
 
+def test_an_overwrite_spares_files_that_no_job_wrote(spark, tmp_path):
+    notes = tmp_path / "[2024]" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    for mistyped in (tmp_path, notes.parent, notes):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(mistyped))
+    assert notes.read_text() == "keep"
+
+
 def test_files_are_read_whole_or_as_lines_in_order(spark, tmp_path):
     bodies = {name: "".join(f"{name} строка {n}\n" for n in range(20)) for name in ("b", "a")}
     for name, body in bodies.items():
@@ -140,6 +150,8 @@ def test_a_warehouse_may_have_an_awkward_location_and_a_name(spark, tmp_path):
     daily = warehouse.partitioned_table(DAILY, by="day")
     daily.replace_where(frame(spark, DAILY.columns, [(1, date(2024, 1, 1))]), F.lit(True))
     assert (spark.table("sales.mart").count(), spark.table("sales.daily").count()) == (2, 1)
+    with pytest.raises(ValueError, match="another location"):
+        Warehouse(spark, str(tmp_path / "elsewhere"), database="sales")
 
 
 def test_deleted_partitions_do_not_come_back_after_a_restart(spark, warehouse):

@@ -85,7 +85,7 @@ def test_a_late_error_joins_two_bursts_of_a_running_stream(spark, inbox, warehou
 
     def errors_after(*minutes):
         errors = [(n, None, f"2024-01-01T10:{n}:00Z", "error", {"page": "/"}) for n in minutes]
-        inbox.deliver("event_docs", frame(spark, "event_docs", errors).coalesce(1))
+        inbox.deliver("event_docs", frame(spark, "event_docs", errors))
         running.processAllAvailable()
         return job.result().select("errors")
 

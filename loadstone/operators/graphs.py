@@ -7,6 +7,7 @@ checkpoint folder as it goes. The edges of a hub are salted over several tasks.
 
 import itertools
 import math
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from loadstone.functions.numbers import sum_or_zero
 from loadstone.operators.joins import SpreadRows, spread_join
 from loadstone.operators.reshape import stack
-from loadstone.session import materialize, materialize_as_table, materialize_measured
+from loadstone.session import materialize, materialize_as_table, materialize_measured, shuffle_tasks
 from loadstone.sources.counting import Metrics
 
 STEPS_PER_CHECKPOINT = 4
+MIN_PINNED_PER_TASK = 20_000
 
 # A relative gain below this is taken for rounding noise.
 _NEGLIGIBLE = 1e-11
@@ -69,7 +71,7 @@ def shortest_hops(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame:
     """
     route = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("parent"))
     found = nodes.where(F.col("node") == start).select("node", route.alias("route"))
-    with SpreadRows(edges.select("source", "target"), ["source"]).pinned() as links:
+    with _links(edges.select("source", "target")) as links:
         for depth in itertools.count(1):
             newest = found.where(F.col("route.depth") == depth - 1).select("node").toDF("source")
             offered = links.join(newest).select("target", F.struct(F.lit(depth), "source"))
@@ -115,6 +117,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _links(edges: DataFrame) -> AbstractContextManager[SpreadRows]:
+    """The edges, stored for many lookups by source, and pinned if there are enough of them."""
+    stored, count = materialize_as_table(edges)
+    links = SpreadRows(stored, ["source"], count)
+    fills_tasks = count >= MIN_PINNED_PER_TASK * shuffle_tasks(edges.sparkSession)
+    return links.pinned() if fills_tasks else nullcontext(links)
+
+
 def _spread_out(start: DataFrame, edges: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
     """Solve ``value = start + inflow``, where each edge carries its share of its source's value.
 
@@ -126,7 +136,6 @@ def _spread_out(start: DataFrame, edges: DataFrame, tolerance: float) -> tuple[D
     geometric series, which agree long before the gains themselves have died away.
     """
     start = materialize(start)
-    edges, count = materialize_as_table(edges)
     values, to_come = start.withColumn("gain", F.lit(0.0)), None
     rate = F.when(F.col("last_gain") > 0, F.col("gain") / F.col("last_gain")).when(
         F.col("gain") > 0, math.inf
@@ -138,7 +147,7 @@ def _spread_out(start: DataFrame, edges: DataFrame, tolerance: float) -> tuple[D
         "value": sum_or_zero("value"),
         "gain": sum_or_zero("gain"),
     }
-    with SpreadRows(edges, ["source"], count).pinned() as links:
+    with _links(edges) as links:
         while to_come is None:
             values, found = materialize_measured(_advance(values, start, links), **measures)
             to_come = _gains_to_come(found, tolerance)

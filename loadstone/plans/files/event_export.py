@@ -46,23 +46,27 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     A ``malformed`` line is not exactly one JSON object. ``bad_type`` means that a known key holds
     the wrong JSON type, such as a quoted number. Unknown keys are ignored.
     """
-    values, misfits = {}, [_is_given(F.col("event")["details"]) & F.col("details").isNull()]
-    for name, (parent, key, to) in DECLARED_FIELDS.items():
-        member = F.col(parent)[key]
-        values[name] = F.when(json_type(member).isin(ACCEPTED_JSON_TYPES[to]), member.try_cast(to))
-        misfits.append(_is_given(member) & F.col(name).isNull())
-    verdict = (
-        F.when(F.col("event").isNull(), "malformed")
-        .when(F.greatest(*misfits), "bad_type")
-        .otherwise("ok")
+    members = F.array(*(F.col(parent)[key] for parent, key, _ in DECLARED_FIELDS.values()))
+    accepted = F.lit([ACCEPTED_JSON_TYPES[to] for *_, to in DECLARED_FIELDS.values()])
+    fitting = F.zip_with(
+        "members", accepted, lambda member, types: F.when(_has_type(member, types), member)
     )
+    values = {
+        name: F.col("fitting")[place].try_cast(to)
+        for place, (name, (*_, to)) in enumerate(DECLARED_FIELDS.items())
+    }
+    given = F.size(F.filter(F.array_append("members", F.col("event")["details"]), _is_given))
+    taken = sum(F.col(name).isNotNull().cast("int") for name in (*values, "details"))
+    verdict = F.when(F.col("event").isNull(), "malformed").when(taken < given, "bad_type")
     if_ok = (F.when(F.col("verdict") == "ok", F.col(name)).alias(name) for name in values)
     return (
         with_parsed_json(fill_cores(lines), "line", "document")
         .withColumn("event", json_members("document"))
         .withColumn("details", json_members(F.col("event")["details"]))
+        .withColumn("members", members)
+        .withColumn("fitting", fitting)
         .withColumns(values)
-        .withColumn("verdict", verdict)
+        .withColumn("verdict", verdict.otherwise("ok"))
         .select("line_id", "verdict", *if_ok, "line")
     )
 
@@ -112,3 +116,7 @@ def field_census(lines: DataFrame) -> DataFrame:
 
 def _is_given(member: Column) -> Column:
     return member.isNotNull() & ~F.is_variant_null(member)
+
+
+def _has_type(member: Column, types: Column) -> Column:
+    return F.array_contains(types, json_type(member))

@@ -1,6 +1,6 @@
 """Who is on the site and when: active users, retention, concurrency, visits and reach."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -130,3 +130,10 @@ def four_week_visitors(sketches: DataFrame) -> DataFrame:
         F.hll_sketch_estimate("sketch").alias("week_visitors"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(weeks)).alias("four_week_visitors"),
     )
+
+
+def visitors_between(sketches: DataFrame, first_week: date, last_week: date) -> DataFrame:
+    """Estimate each page's visitors over any range of weeks, given by their Mondays."""
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    in_range = sketches.where(F.col("week_start").between(first_week, last_week))
+    return in_range.groupBy("page").agg(estimate.alias("visitors"))

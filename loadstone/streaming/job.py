@@ -93,7 +93,10 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint and run ``every`` interval, or until the inbox is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _by_default(self.inbox.spark, self.settings):
+        spark = self.inbox.spark
+        # State partitions are never coalesced, and each costs files in every batch.
+        per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with _by_default(spark, {**per_core, **self.settings}):
             return (
                 self.stream()
                 .writeStream.outputMode(self.output_mode)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loadstone.operators import joins
+from loadstone.operators import graphs, joins
+from loadstone.plans.models import recommender
 from loadstone.sources.datasets import SCHEMAS
 from loadstone.sources.warehouse import Warehouse
 
@@ -98,7 +99,12 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with settings(spark, spread_out), mock.patch.object(joins, "ROWS_PER_PIECE", 5):
+    with (
+        settings(spark, spread_out),
+        mock.patch.object(joins, "ROWS_PER_PIECE", 5),
+        mock.patch.object(graphs, "MIN_PINNED_PER_TASK", 0),
+        mock.patch.object(recommender, "PLACES_PER_BLOCK", 4),
+    ):
         yield
 
 

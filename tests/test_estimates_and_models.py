@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import groupby
 
 import numpy as np
@@ -16,6 +16,7 @@ from loadstone.plans.models import queries, recommender, review_rejection, theme
 from loadstone.plans.models.queries import SPLIT_DATE
 from loadstone.plans.models.training import load_model
 from loadstone.plans.sensors.sql import CLEAN_READINGS
+from loadstone.plans.shop import audience
 from loadstone.plans.shop import queries as shop
 from loadstone.plans.sql_fragments import (
     FIRST_REVIEWS,
@@ -77,6 +78,19 @@ def test_visitor_estimates_are_within_five_percent(spark, data_dir):
         assert in_four_weeks == pytest.approx(len(set.union(*weeks)), rel=0.05)
 
 
+def test_full_sketches_stay_small_and_combine_over_any_weeks(spark):
+    week = F.floor(F.col("id") / 100_000).cast("int")
+    sessions = spark.range(300_000).select(
+        (F.col("id") - week * 50_000).cast("string").alias("user_id"),
+        F.date_add(F.lit(date(2024, 1, 1)), week * 7).cast("timestamp_ntz").alias("start_time"),
+        F.lit(["/home"]).alias("pages_visited"),
+    )
+    sketches = audience.weekly_visitor_sketches(sessions)
+    assert all(len(row.sketch) < 17_000 for row in sketches.collect())
+    estimate = audience.visitors_between(sketches, date(2024, 1, 8), date(2024, 1, 15)).first()
+    assert estimate.visitors == pytest.approx(150_000, rel=0.03)
+
+
 def test_audit_sample_takes_a_twentieth_of_each_stratum(spark, data_dir):
     sample = sample_reviews_for_audit(spark, data_dir)
     draws = f"""SELECT moderation_status, rating, unnest(range(1, (n + 19) // 20 + 1)) AS draw_no,

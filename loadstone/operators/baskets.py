@@ -8,6 +8,9 @@ Long baskets still count in full, in two ways:
   of its rarer item.
 * For pairs that meet only in long baskets, items that share exactly the same long baskets are
   interchangeable, so a few delegates stand in for each such class.
+
+In the columns below, an item is in ``baskets`` baskets, of which ``long`` are long. A pair is in
+``short`` short baskets and ``shared`` long ones, ``together`` in all.
 """
 
 from functools import partial
@@ -24,6 +27,7 @@ from loadstone.session import materialize, materialize_as_table, run_together
 
 SHORT_BASKET = 32
 
+_FEW_ROWS = 500_000
 _PAIR = ["item", "other"]
 
 
@@ -71,16 +75,19 @@ class Baskets:
         best_short = materialize(top_k(short, [F.desc("short"), "other"], k, per=["item"]))
         # No partner can enter an item's list with less than the k-th count from short baskets.
         kth = best_short.where(F.col("rank") == k).select("item", F.col("short").alias("floor"))
-        floors = self._sizes.where(F.col("long") > 0).join(kth, "item", "left").fillna({"floor": 0})
+        floors, _ = materialize_as_table(
+            self._sizes.where(F.col("long") > 0).join(kth, "item", "left").fillna({"floor": 0})
+        )
 
         could_rise = spread_join(short, floors, ["item"], at_most=2 * self._pair_count).where(
             F.col("short") + F.col("long") >= F.col("floor")
         )
         # Behind the k + 1 least items of its class, an item is outranked by k of them.
-        long_only = self._meet_delegates(
+        met = self._meet_delegates(
             floors.where(F.col("long") >= F.col("floor")), self._delegates(["item"], k + 1)
         )
-        counted = self._count_exactly(stack([best_short, could_rise, long_only]))
+        best_long = top_k(met, [F.desc("shared"), "other"], k, per=["item"])
+        counted = self._count_exactly(stack([best_short, could_rise, best_long]))
         best = top_k(counted, [F.desc("together"), "other"], k, per=["item"])
         return best.select("item", "rank", "other", "together", _jaccard().alias("similarity"))
 
@@ -100,7 +107,8 @@ class Baskets:
         delegates = self._delegates(["baskets", "item"], 1).join(eligible, "item", "left_semi")
         sized = spread_join(self._short_pairs, self._sizes, ["item"], at_most=self._pair_count)
         possible = sized.where(links(F.col("short") + F.col("long"), F.col("baskets")))
-        counted = self._count_exactly(stack([possible, self._meet_delegates(eligible, delegates)]))
+        met = self._meet_delegates(eligible, delegates).where(F.col("shared") >= min_together)
+        counted = self._count_exactly(stack([possible, met]))
         return counted.where(links(F.col("together"), _either())).select(*_PAIR)
 
     def _delegates(self, order: list[str], count: int) -> DataFrame:
@@ -111,41 +119,44 @@ class Baskets:
         return top_k(classes.join(self._sizes, "item"), order, count, per=["class"])
 
     def _meet_delegates(self, items: DataFrame, delegates: DataFrame) -> DataFrame:
-        """Pair ``items`` with the delegates that share a long basket with them."""
-        left = self._long_memberships(items).select("basket", "item")
+        """The number of long baskets ``shared`` between each of ``items`` and each delegate."""
+        left = self._long_memberships(items)
         right = self._long_memberships(delegates).select("basket", F.col("item").alias("other"))
         met = spread_join(left, right, ["basket"], at_most=self._member_count)
-        return met.where(F.col("item") != F.col("other"))
+        counted = met.groupBy(*_PAIR).agg(F.sum("weight").alias("shared"))
+        return counted.where(F.col("item") != F.col("other"))
 
     def _long_memberships(self, items: DataFrame) -> DataFrame:
         wanted = items.select("item")
-        return spread_join(self._long_members, wanted, ["item"], "left_semi", self._member_count)
+        members = spread_join(self._long_members, wanted, ["item"], "left_semi", self._member_count)
+        return _before_fan_out(members, self._member_count, "item")
 
     def _count_exactly(self, candidates: DataFrame) -> DataFrame:
         """Give each candidate pair its full count ``together`` and both items' basket counts."""
         pairs, count = materialize_as_table(
-            candidates.groupBy(*_PAIR).agg(F.max("short").alias("short"))
+            candidates.groupBy(*_PAIR).agg(*(F.max(n).alias(n) for n in ("short", "shared")))
         )
         others = self._sizes.toDF("other", "other_baskets", "other_long")
         sized = spread_join(pairs, self._sizes, ["item"], at_most=count)
         sized = spread_join(sized, others, ["other"], at_most=count)
 
         item_is_rarer = F.col("long") <= F.col("other_long")
-        probes = sized.where(F.least("long", "other_long") > 0).select(
+        unknown = F.col("shared").isNull() & (F.least("long", "other_long") > 0)
+        probes = sized.where(unknown).select(
             *_PAIR,
             F.when(item_is_rarer, F.col("item")).otherwise(F.col("other")).alias("rarer"),
             F.when(item_is_rarer, F.col("other")).otherwise(F.col("item")).alias("commoner"),
         )
         of_rarer = self._long_members.withColumnRenamed("item", "rarer")
         of_commoner = self._long_members.withColumnRenamed("item", "commoner")
-        shared = (
-            spread_join(probes, of_rarer, ["rarer"], at_most=count)
+        probed = (
+            spread_join(_before_fan_out(probes, count, *_PAIR), of_rarer, ["rarer"], at_most=count)
             .join(of_commoner, ["basket", "commoner"], "left_semi")
             .groupBy(*_PAIR)
-            .agg(F.sum("weight").alias("shared"))
+            .agg(F.sum("weight").alias("probed"))
         )
-        together = F.zeroifnull("short") + F.zeroifnull("shared")
-        return sized.join(shared, _PAIR, "left").withColumn("together", together)
+        together = F.zeroifnull("short") + F.zeroifnull(F.coalesce("shared", "probed"))
+        return sized.join(probed, _PAIR, "left").withColumn("together", together)
 
 
 def _count_pairs(short_baskets: DataFrame) -> DataFrame:
@@ -159,6 +170,15 @@ def _count_pairs(short_baskets: DataFrame) -> DataFrame:
     )
 
 
+def _before_fan_out(rows: DataFrame, at_most: int, *by: str) -> DataFrame:
+    """Give every core a share of a few rows that a join will multiply; Spark would use one task.
+
+    By range, because a hash repartition that repeats the previous join's is optimized away.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(cores, *by) if at_most <= _FEW_ROWS else rows
+
+
 def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.union(pairs.select("other", "item", "short"))
 

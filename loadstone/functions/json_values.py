@@ -1,7 +1,7 @@
 """JSON values that keep their own types, on top of Spark's ``variant`` type.
 
 ``from_json`` turns numbers into strings and drops a whole record for one bad field. A variant
-lets each field be judged by the type it was written with.
+lets each field be checked by the type it was written with.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -111,7 +111,7 @@ def validate(collection: Collection, documents: DataFrame, output: str) -> dict[
     The two folders lie under ``<output>/<collection>``. Returns the documents per broken rule.
     """
     verdict = F.when(F.size("broken_rules") > 0, "quarantined").otherwise("passed")
-    judged = with_broken_rules(collection, documents).withColumn("verdict", verdict)
+    checked = with_broken_rules(collection, documents).withColumn("verdict", verdict)
 
     def write(observed: DataFrame) -> None:
         writer = overwriting(observed, f"{output}/{collection.name}")
@@ -119,7 +119,7 @@ def validate(collection: Collection, documents: DataFrame, output: str) -> dict[
 
     rules = _rules(collection, documents.columns)
     counts = write_measured(
-        judged,
+        checked,
         write,
         **{rule: F.count_if(F.array_contains("broken_rules", rule)) for rule in rules},
     )
@@ -130,8 +130,8 @@ def validate(collection: Collection, documents: DataFrame, output: str) -> dict[
 def read_quarantine(spark: SparkSession, collection: Collection, output: str) -> DataFrame:
     """The documents that :func:`validate` quarantined, with their ``broken_rules``."""
     columns = f"{SCHEMAS[collection.name]}, broken_rules array<string>, verdict string"
-    judged = spark.read.schema(columns).parquet(f"{output}/{collection.name}")
-    return judged.where(F.col("verdict") == "quarantined").drop("verdict")
+    checked = spark.read.schema(columns).parquet(f"{output}/{collection.name}")
+    return checked.where(F.col("verdict") == "quarantined").drop("verdict")
 
 
 def _rules(collection: Collection, fields: list[str]) -> dict[str, Column]:

@@ -40,7 +40,7 @@ EXPORTED_EVENTS = TableSpec(
 QUARANTINE = TableSpec("exported_events_quarantine", "line_id bigint, verdict string, line string")
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``verdict``, and for an ``ok`` line its declared fields.
 
     A ``malformed`` line is not exactly one JSON object. ``bad_type`` means that a known key holds
@@ -74,10 +74,10 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 def ingest(lines: DataFrame, warehouse: Warehouse) -> IngestReport:
     """Replace ``exported_events`` by the good lines and its quarantine by the others, as text."""
     is_ok = F.col("verdict") == "ok"
-    with cached(judge_lines(lines).withColumn("line", F.when(~is_ok, F.col("line")))) as judged:
+    with cached(check_lines(lines).withColumn("line", F.when(~is_ok, F.col("line")))) as checked:
         report = IngestReport(
-            warehouse.table(EXPORTED_EVENTS).replace(judged.where(is_ok))["rows"],
-            warehouse.table(QUARANTINE).replace(judged.where(~is_ok))["rows"],
+            warehouse.table(EXPORTED_EVENTS).replace(checked.where(is_ok))["rows"],
+            warehouse.table(QUARANTINE).replace(checked.where(~is_ok))["rows"],
         )
     log.info("ingested the event export: %s", report)
     return report

@@ -32,7 +32,7 @@ class IngestReport:
     quarantined: int
 
 
-def judge_lines(files: DataFrame) -> DataFrame:
+def check_lines(files: DataFrame) -> DataFrame:
     """Every data line with its ``verdict``, and for an ``ok`` line its typed fields.
 
     ``bad_shape`` means an open quote or a field count unlike the header's; ``bad_temp`` a temp
@@ -59,7 +59,7 @@ def ingest(files: DataFrame, warehouse: Warehouse) -> IngestReport:
     A line is known by its file and number, so reading the same files again adds nothing.
     """
     is_ok, key = F.col("verdict") == "ok", ("file_id", "line_no")
-    with cached(judge_lines(files).withColumn("line", F.when(~is_ok, F.col("line")))) as lines:
+    with cached(check_lines(files).withColumn("line", F.when(~is_ok, F.col("line")))) as lines:
         report = IngestReport(
             warehouse.table(UPLOADS).append_new(lines.where(is_ok), *key)["rows"],
             warehouse.table(QUARANTINE).append_new(lines.where(~is_ok), *key)["rows"],

@@ -34,12 +34,12 @@ LOAD_RUNS = TableSpec(
 
 @dataclass(frozen=True)
 class LoadRun:
-    """The record of one trailing-window load. The last two counts are None until it finishes."""
+    """The record of one trailing-window load. ``rows_loaded`` is None until it finishes."""
 
     run_no: int
     max_date: date | None
     cutoff: date | None
-    rows_before: int
+    rows_before: int | None
     rows_deleted: int
     rows_loaded: int | None = None
     rows_after: int | None = None
@@ -79,34 +79,43 @@ def load_full(cleaned: DataFrame, warehouse: Warehouse) -> int:
     return loaded
 
 
-def begin_trailing_load(cleaned: DataFrame, warehouse: Warehouse, days: int) -> LoadRun:
+def begin_trailing_load(
+    cleaned: DataFrame, warehouse: Warehouse, days: int = RELOAD_DAYS, audit: bool = False
+) -> LoadRun:
     """Record a load's cutoff and counts before the table changes, or find an unfinished load.
 
     After a stop the table no longer shows what was deleted; only this record does.
     """
     runs = warehouse.table(LOAD_RUNS).read()
-    last = runs.orderBy(F.desc("run_no"), F.desc("rows_after")).first()
-    if last and last.rows_after is None:
+    last = runs.orderBy(F.desc("run_no"), F.desc("rows_loaded")).first()
+    if last and last.rows_loaded is None:
         log.info("resuming load %d from its stored cutoff %s", last.run_no, last.cutoff)
         return LoadRun(**last.asDict())
     window = trailing_window(cleaned, "date", days)
-    in_window = F.col("date") >= F.lit(window.cutoff)
-    counts = readings_table(warehouse).read().agg(F.count("*"), F.count_if(in_window)).first()
-    return _record(warehouse, LoadRun(last.run_no + 1 if last else 1, *window, *counts))
+    stored = readings_table(warehouse).read()
+    run = LoadRun(
+        last.run_no + 1 if last else 1,
+        *window,
+        rows_before=stored.count() if audit else None,
+        rows_deleted=stored.where(F.col("date") >= F.lit(window.cutoff)).count(),
+    )
+    return _record(warehouse, run)
 
 
 def load_trailing_days(
-    cleaned: DataFrame, warehouse: Warehouse, days: int = RELOAD_DAYS
+    cleaned: DataFrame, warehouse: Warehouse, days: int = RELOAD_DAYS, audit: bool = False
 ) -> LoadRun:
     """Reload the table from ``days`` before the source's latest date, or finish a stopped load.
 
     All stored rows from the cutoff on go, even those dated after the source's last day. Older
-    and undated rows are not touched.
+    and undated rows are not even read, unless ``audit`` asks to count the whole table before and
+    after.
     """
     table = readings_table(warehouse)
-    run = begin_trailing_load(cleaned, warehouse, days)
+    run = begin_trailing_load(cleaned, warehouse, days, audit)
     loaded = table.replace_where(cleaned, run.window())
-    finished = _record(warehouse, replace(run, rows_loaded=loaded, rows_after=table.read().count()))
+    after = table.read().count() if audit else None
+    finished = _record(warehouse, replace(run, rows_loaded=loaded, rows_after=after))
     log.info("trailing load of %s: %s", READINGS.name, finished)
     return finished
 

@@ -71,11 +71,11 @@ def load_readings_incremental(
 def resume_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a trailing load after its delete, restart it, return its record."""
     cleaned, warehouse = _source_and_target(spark, data_dir)
-    stopped = loading.begin_trailing_load(cleaned, warehouse, loading.RELOAD_DAYS)
+    stopped = loading.begin_trailing_load(cleaned, warehouse, audit=True)
     loading.readings_table(warehouse).delete_where(stopped.window())
 
     reopened = Warehouse(spark, warehouse.location)
-    loading.load_trailing_days(cleaned, reopened)
+    loading.load_trailing_days(cleaned, reopened, audit=True)
     runs = reopened.table(loading.LOAD_RUNS).read()
     return runs.where(F.col("rows_after").isNotNull()).drop("run_no")
 

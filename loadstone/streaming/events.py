@@ -70,7 +70,7 @@ class HourlyEvents(StreamJob):
     """On-time and late documents per hour and type. Batches come in ``doc_seq`` order.
 
     A document is late if it is over 72 hours behind the newest one that arrived before it. A
-    watermark would judge by whole batches and drop such documents; here they are counted, and
+    watermark would decide by whole batches and drop such documents; here they are counted, and
     kept with the undated ones in a side table.
     """
 
@@ -86,12 +86,12 @@ class HourlyEvents(StreamJob):
         return self.inbox.stream(EVENTS.name).withColumn("time", parse_iso_time("timestamp"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        judged = self._judge(batch.select("doc_seq", "event_type", "time"), batch_id)
-        reasons = judged.dropna(subset="reason").select("doc_seq", "reason")
+        checked = self._with_reason(batch.select("doc_seq", "event_type", "time"), batch_id)
+        reasons = checked.dropna(subset="reason").select("doc_seq", "reason")
         run_together(
             batch.sparkSession,
             [
-                lambda: self._counts.write(batch_id, self._updated_counts(judged, batch_id)),
+                lambda: self._counts.write(batch_id, self._updated_counts(checked, batch_id)),
                 lambda: self.stragglers.write(batch_id, batch.join(reasons, "doc_seq")),
             ],
         )
@@ -102,7 +102,7 @@ class HourlyEvents(StreamJob):
     def upsert_tables(self) -> list[UpsertTable]:
         return [self._counts]
 
-    def _judge(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _with_reason(self, batch: DataFrame, batch_id: int) -> DataFrame:
         stored = self._counts.history(batch_id).agg(F.max("newest").cast("string")).first()[0]
         newest = F.greatest("newest_in_batch", time_literal(stored))
         reason = F.when(F.col("time").isNull(), "undated").when(
@@ -111,12 +111,12 @@ class HourlyEvents(StreamJob):
         ordered = with_running(batch, [], ["doc_seq"], newest_in_batch=max_before("time"))
         return ordered.withColumn("reason", reason)
 
-    def _updated_counts(self, judged: DataFrame, batch_id: int) -> DataFrame:
+    def _updated_counts(self, checked: DataFrame, batch_id: int) -> DataFrame:
         def add_up(counts: DataFrame) -> DataFrame:
             sums = (F.sum(name).alias(name) for name in ("on_time", "late"))
             return counts.groupBy(*self._KEYS).agg(*sums, F.max("newest").alias("newest"))
 
-        each = judged.dropna(subset="time").select(
+        each = checked.dropna(subset="time").select(
             hour_start("time").alias("hour_start"),
             "event_type",
             F.col("reason").isNull().cast("int").alias("on_time"),

@@ -108,8 +108,8 @@ class ReadingAlerts(StreamJob):
             .when(F.col("temp") < F.col("p5"), "low")
             .when(F.col("temp") > F.col("p95"), "high")
         )
-        judged = spread_join(batch, self._ranges.read(), ["room_id"], "left")
-        self._alerts.write(batch_id, judged.withColumn("alert", alert).dropna(subset="alert"))
+        checked = spread_join(batch, self._ranges.read(), ["room_id"], "left")
+        self._alerts.write(batch_id, checked.withColumn("alert", alert).dropna(subset="alert"))
 
     def result(self) -> DataFrame:
         return self._alerts.read()

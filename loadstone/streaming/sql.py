@@ -31,12 +31,12 @@ WHERE temp IS NOT NULL AND alert IS NOT NULL
 SUPPORT_BOARD = support_efficiency_of(LATEST_SUPPORT_TICKETS)
 
 HOURLY_EVENTS = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, time < max(time) OVER (ORDER BY doc_seq) - INTERVAL 72 HOUR AS is_late
     FROM {_DATED_EVENTS})
 SELECT date_trunc('hour', time) AS hour_start, event_type,
     count(*) FILTER (NOT is_late) AS on_time, count(*) FILTER (is_late) AS late
-FROM judged GROUP BY 1, 2
+FROM checked GROUP BY 1, 2
 """
 
 ERROR_BURSTS = f"""

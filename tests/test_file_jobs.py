@@ -19,6 +19,8 @@ from loadstone.plans.files.flat_output import FlatteningReport, write_flat
 from loadstone.plans.files.sensor_uploads import IngestReport
 from tests.support import assert_rows, frame, reopen, stored_rows
 
+# The files and lines written out below are made up for the tests, and some are broken on purpose.
+
 INVALID = object()
 NUTRIENTS = ["total-fat", "saturated-fat", "cholesterol", "sodium", "carb", "fiber", "protein"]
 JSON_TYPES = {
@@ -235,7 +237,7 @@ def test_pet_favourite_foods(spark, data_dir):
 
 
 def test_ingest_sensor_csv(spark, data_dir):
-    def judge(record):
+    def verdict_on(record):
         if record is None:
             return "bad_shape", *[None] * 5
         temp = record.get("temp")
@@ -245,7 +247,7 @@ def test_ingest_sensor_csv(spark, data_dir):
         return "ok", *texts, int(temp) if temp else None, record.get("out/in") or None
 
     expected = [
-        (file_id, line_no, *judge(csv_record(header, line)))
+        (file_id, line_no, *verdict_on(csv_record(header, line)))
         for file_id, header, lines in csv_files(data_dir)
         for line_no, line in lines
     ]
@@ -280,7 +282,7 @@ def test_infer_csv_types(spark, data_dir):
 
 
 def test_ingest_event_export(spark, data_dir):
-    def judge(event):
+    def verdict_on(event):
         if not isinstance(event, dict):
             return "malformed", *[None] * 9
         details = {} if event.get("details") is None else event["details"]
@@ -298,7 +300,7 @@ def test_ingest_event_export(spark, data_dir):
         return "ok", *texts[:6], None if amount is None else float(amount), texts[6], code
 
     lines = stored_rows(data_dir, "event_lines")
-    expected = [(row["line_id"], *judge(strict_json(row["line"]))) for row in lines]
+    expected = [(row["line_id"], *verdict_on(strict_json(row["line"]))) for row in lines]
     assert_rows(queries.ingest_event_export(spark, data_dir), expected)
 
 

@@ -10,6 +10,8 @@ from loadstone.functions import lists, numbers, text, times
 from loadstone.functions.csv_lines import split_fields
 from tests.support import frame
 
+# All inputs are made up for the tests, and the unreadable ones are so on purpose.
+
 NAN, INFINITY = float("nan"), float("inf")
 
 

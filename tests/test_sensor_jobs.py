@@ -78,15 +78,23 @@ def test_full_load_leaves_no_earlier_row(source, warehouse, table):
 
 def test_trailing_load_covers_four_days_and_leaves_older_files_alone(source, warehouse, table):
     older = files_of(table, 5, 6)
-    assert loading.load_trailing_days(source, warehouse) == TRAILING_LOAD
+    assert loading.load_trailing_days(source, warehouse, audit=True) == TRAILING_LOAD
     assert loading.load_trailing_days(source, warehouse).run_no == 2
     assert_rows(table.read(), AFTER_TRAILING_LOAD)
     assert files_of(table, 5, 6) == older
 
 
+def test_trailing_load_does_not_open_older_files(source, warehouse, table):
+    for path in files_of(table, 5, 6):
+        Path(urlparse(path).path).write_text("made unreadable for the test")
+    run = loading.load_trailing_days(source, warehouse)
+    assert (run.rows_deleted, run.rows_loaded) == (3, 3)
+
+
 def test_trailing_load_of_an_undated_source_changes_nothing(source, warehouse, table):
     undated = source.where(F.col("date").isNull())
-    assert loading.load_trailing_days(undated, warehouse) == LoadRun(1, None, None, 6, 0, 0, 6)
+    run = loading.load_trailing_days(undated, warehouse, audit=True)
+    assert run == LoadRun(1, None, None, 6, 0, 0, 6)
     assert_rows(table.read(), STORED)
 
 
@@ -100,8 +108,8 @@ def test_trailing_load_of_an_undated_source_changes_nothing(source, warehouse, t
 )
 def test_stopped_trailing_load_resumes_with_its_true_figures(source, warehouse, table, owner, step):
     with stop_at(owner, step), pytest.raises(Stopped):
-        loading.load_trailing_days(source, warehouse)
-    assert loading.load_trailing_days(source, reopen(warehouse)) == TRAILING_LOAD
+        loading.load_trailing_days(source, warehouse, audit=True)
+    assert loading.load_trailing_days(source, reopen(warehouse), audit=True) == TRAILING_LOAD
     assert_rows(table.read(), AFTER_TRAILING_LOAD)
 
 

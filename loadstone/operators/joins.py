@@ -9,14 +9,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.functions.numbers import sum_or_zero
 from loadstone.functions.times import interval
 from loadstone.operators.reshape import stack
 from loadstone.operators.running import Running, max_before, sum_before, with_running
-from loadstone.session import cached, shuffle_tasks
+from loadstone.session import cached, materialize_measured, shuffle_tasks
 
 ROWS_PER_PIECE = 50_000
 MAX_PIECES = 4096
 MAX_HOT_KEYS = 1000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 class SpreadRows:
@@ -74,6 +76,17 @@ def spread_join(
     return SpreadRows(rows, keys, at_most).join(lookup, how)
 
 
+def sized_lookup(lookup: DataFrame) -> DataFrame:
+    """Store a flat lookup, and mark it for a broadcast if it measures small, else for a shuffle.
+
+    For joins with exploded rows, which the optimizer takes to be few and would broadcast instead.
+    """
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(8 * len(lookup.columns)))
+    stored, size = materialize_measured(lookup, bytes=sum_or_zero(row_bytes))
+    return stored.hint("broadcast" if size["bytes"] <= MAX_BROADCAST_BYTES else "merge")
+
+
 def asof_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Add ``match``: the latest ``history`` row of the same key at or before each row's time.
 

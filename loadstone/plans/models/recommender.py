@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstone.functions.times import day_of
-from loadstone.operators.joins import spread_join
+from loadstone.operators.joins import sized_lookup, spread_join
 from loadstone.operators.ranking import top_k
 from loadstone.operators.reshape import stack
 from loadstone.operators.running import max_before, sum_before, with_running
@@ -103,7 +103,7 @@ def _viewed_and_popular(train: DataFrame) -> tuple[DataFrame, DataFrame]:
         counts, [], ["rarity", "page"], place=sum_before(F.lit(1)), most=max_before("count")
     )
     popularity = F.col("count") / F.greatest("most", "count")
-    return viewed, materialize(placed.select("page", "place", popularity.alias("popularity")))
+    return viewed, sized_lookup(placed.select("page", "place", popularity.alias("popularity")))
 
 
 def _popular_unviewed(viewed: DataFrame, popular: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def _recommend(
     viewed: DataFrame, neighbours: DataFrame, popular: DataFrame, fallback: DataFrame
 ) -> DataFrame:
     popular_neighbours = popular.withColumnRenamed("page", "neighbour")
-    neighbours = spread_join(neighbours, popular_neighbours, ["neighbour"])
+    neighbours = sized_lookup(spread_join(neighbours, popular_neighbours, ["neighbour"]))
     votes = spread_join(viewed, neighbours, ["page"]).select(
         "user_id",
         F.col("neighbour").alias("page"),

@@ -102,6 +102,7 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
     with (
         settings(spark, spread_out),
         mock.patch.object(joins, "ROWS_PER_PIECE", 5),
+        mock.patch.object(joins, "MAX_BROADCAST_BYTES", 0),
         mock.patch.object(graphs, "MIN_PINNED_PER_TASK", 0),
         mock.patch.object(recommender, "PLACES_PER_BLOCK", 4),
     ):

@@ -60,8 +60,9 @@ def arrival_chance(
         F.col("target").alias("source"), F.col("source").alias("target"), "share"
     )
     certain = nodes.where(F.col("node") == goal).select("node", F.lit(1.0).alias("value"))
-    chances, _ = _spread_out(certain, backwards, tolerance)
-    return nodes.join(chances.toDF("node", "chance"), "node", "left").fillna({"chance": 0.0})
+    estimates, _ = _spread_out(certain, backwards, tolerance)
+    chances = estimates.select("node", F.least("value", F.lit(1.0)).alias("chance"))
+    return nodes.join(chances, "node", "left").fillna({"chance": 0.0})
 
 
 def shortest_hops(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame:
@@ -106,7 +107,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges, count = materialize_as_table(_undirected(edges))
 
     # Following the merges from the last to the first keeps all but the final joins small.
-    labels = edges.toDF("node", "label")
+    labels = edges.limit(0).toDF("node", "label")
     for merge, at_most in reversed(merges):
         labels = materialize(_relabel(merge, at_most, "label", labels))
     groups = labels.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size"))

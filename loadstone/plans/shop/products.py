@@ -45,7 +45,7 @@ def recommendation_hit_rate(
     later = spread_join(browsing, lists.drop("recommended_products"), ["user_id"]).where(
         (since > interval(timedelta())) & (since <= interval(period))
     )
-    # A null product stands for the session itself, and keeps users who have nothing else.
+    # Under the null product, every user has a row and every later session is counted once.
     products = F.array_append(distinct_entries(F.transform("pages", product_of)), F.lit(None))
     shown = later.select("user_id", "start_time", F.explode_outer(products).alias("product"))
     listed = lists.select("user_id", F.explode("recommended_products").alias("product"))

@@ -8,6 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from loadstone.functions.numbers import sum_or_zero
 from loadstone.functions.times import interval
@@ -16,24 +17,33 @@ from loadstone.operators.running import Running, max_before, sum_before, with_ru
 from loadstone.session import cached, materialize_measured, shuffle_tasks
 
 ROWS_PER_PIECE = 50_000
-MAX_PIECES = 4096
-MAX_HOT_KEYS = 1000
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_PIECES = 250_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 class SpreadRows:
     """Rows prepared for lookups by key, with each hot key salted into several pieces.
 
-    The keys are counted once. Of those with over ``ROWS_PER_PIECE`` rows, the ``MAX_HOT_KEYS``
-    heaviest are split, so any other key holds at most a thousandth of the rows. Only the lookup
-    rows of those keys are copied, and the list of those keys is all that is broadcast.
+    Every key with more rows than a piece holds is split, into as many pieces as it fills. A piece
+    is ``ROWS_PER_PIECE`` rows, or one in ``MAX_PIECES`` of the rows of such keys if that is more.
+    That also bounds the table of hot keys, which is all that is broadcast. Only the lookup rows of
+    hot keys are copied.
 
-    A caller that knows there are ``at_most`` so many rows spares a small input the count.
+    The keys are counted once, unless the caller passes their ``counts`` (the keys and ``count``)
+    or knows that there are ``at_most`` so few rows that none can be hot.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        at_most: float = math.inf,
+        counts: DataFrame | None = None,
+    ) -> None:
         self._rows, self._keys, self._on = rows, keys, list(keys)
-        self._hot = _hot_keys(rows, keys) if at_most > ROWS_PER_PIECE else None
+        if counts is None:
+            counts = rows.groupBy(*keys).count()
+        self._hot = _hot_keys(counts, keys) if at_most > ROWS_PER_PIECE else None
         if self._hot is not None:
             # The input partition parts exact copies of a row; a retried task salts the same way.
             salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), "_pieces")
@@ -71,20 +81,41 @@ def spread_join(
     keys: Sequence[str],
     how: str = "inner",
     at_most: float = math.inf,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` that has few rows per key. See :class:`SpreadRows`."""
-    return SpreadRows(rows, keys, at_most).join(lookup, how)
+    return SpreadRows(rows, keys, at_most, counts).join(lookup, how)
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Store the lookup and broadcast it if it measures small; else :func:`spread_join`.
+
+    With a small lookup, the rows are neither counted nor shuffled.
+    """
+    stored, is_small = _measured(lookup)
+    if is_small:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return spread_join(rows, stored, keys, how, counts=counts)
 
 
 def sized_lookup(lookup: DataFrame) -> DataFrame:
-    """Store a flat lookup, and mark it for a broadcast if it measures small, else for a shuffle.
+    """Store a lookup, and mark it for a broadcast if it measures small, else for a shuffle.
 
     For joins with exploded rows, which the optimizer takes to be few and would broadcast instead.
     """
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string")
-    row_bytes = sum(texts, F.lit(8 * len(lookup.columns)))
-    stored, size = materialize_measured(lookup, bytes=sum_or_zero(row_bytes))
-    return stored.hint("broadcast" if size["bytes"] <= MAX_BROADCAST_BYTES else "merge")
+    stored, is_small = _measured(lookup)
+    return stored.hint("broadcast" if is_small else "merge")
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each row takes in a broadcast."""
+    return _value_bytes(F.struct("*"), rows.schema)
 
 
 def asof_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -134,22 +165,37 @@ def trailing_counts(
     return counted.withColumn("latest", F.when(in_range, F.col("latest")))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored lookup, and whether it is small enough to broadcast."""
+    stored, size = materialize_measured(
+        lookup.withColumn("_bytes", row_bytes(lookup)), bytes=sum_or_zero("_bytes")
+    )
+    return stored.drop("_bytes"), size["bytes"] <= MAX_BROADCAST_BYTES
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, slot, lambda seen, x: seen + _value_bytes(x, kind.elementType))
+        return F.coalesce(total, slot)
+    return slot
+
+
+def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hot keys with the number of pieces for each, or None if no key is hot."""
-    pieces = F.ceil(F.col("count") / ROWS_PER_PIECE)
-    hot = (
-        rows.groupBy(*keys)
-        .count()
-        .where(pieces > 1)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .select(
-            F.struct(*keys).alias("_hot_key"),
-            F.least(pieces, F.lit(MAX_PIECES)).cast("int").alias("_pieces"),
-        )
+    heavy, found = materialize_measured(
+        counts.where(F.col("count") > ROWS_PER_PIECE), total=sum_or_zero("count")
+    )
+    if not found["rows"]:
+        return None
+    pieces = F.ceil(F.col("count") / max(ROWS_PER_PIECE, found["total"] / MAX_PIECES))
+    return heavy.where(pieces > 1).select(
+        F.struct(*keys).alias("_hot_key"), pieces.cast("int").alias("_pieces")
     )
-    found = hot.toArrow()
-    return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
 def _look_back(

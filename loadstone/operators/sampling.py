@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.functions.columns import quoted
 from loadstone.operators.running import group_sum, sum_before, with_running
 
 
@@ -30,3 +31,13 @@ def stratified_sample(
         .withColumn("draw_no", F.col("_earlier") + 1)
         .drop("_lot", "_earlier")
     )
+
+
+def bounded_sample(rows: DataFrame, bound: int) -> DataFrame:
+    """All the rows if there are at most ``bound``, else that many, drawn by a hash of their values.
+
+    Rows whose hash has no realistic chance are left out before the tasks' draws are merged.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(*map(quoted, rows.columns)), 1) / 2.0**63
+    in_reach = lot * rows.count() <= 2 * bound + 100
+    return rows.where(in_reach).orderBy(lot).limit(bound)

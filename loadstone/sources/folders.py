@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -39,9 +40,10 @@ class Folder:
         self.create()
         self._store.deleteOnExit(self._path)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file in the folder; fails if the file exists."""
-        self._store.create(self._new_path(self._path, name), False).close()
+    def touch(self, name: str, content: bytes = b"") -> None:
+        """Create a small file in the folder, empty by default; fails if the file exists."""
+        with closing(self._store.create(self._new_path(self._path, name), False)) as stream:
+            stream.write(content)
 
     def names(self, pattern: str) -> list[str]:
         """The base names of the files that match a glob pattern relative to the folder."""

@@ -25,7 +25,7 @@ ITEMS_PER_GROUP = 16_384
 FAN_IN = 8
 NEARLY_FULL = 0.998
 
-_PLACED = "item bigint, lot bigint, bin bigint, offset bigint, fill bigint"
+_PLACED = "item bigint, lot bigint, bin bigint, offset bigint, fill bigint, loose boolean"
 
 
 def pack(pieces: DataFrame, capacity: int, keys: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
@@ -107,29 +107,36 @@ def _pack_levels(items: DataFrame, count: int, capacity: int) -> list[DataFrame]
         needed = 2 ** math.ceil(math.log2(max(count / ITEMS_PER_GROUP, 1)))
         groups = max(needed, groups // FAN_IN)
         grouped = items.groupBy(F.pmod("lot", F.lit(groups)))
+        reopen = groups > 1 and not levels
         placed, found = materialize_measured(
-            grouped.applyInArrow(lambda group: _pack_group(group, capacity), _PLACED),
+            grouped.applyInArrow(lambda group: _pack_group(group, capacity, reopen), _PLACED),
             underfull=F.count_if(is_underfull),
+            loose=F.count_if("loose"),
         )
         levels.append(placed)
         count = found["underfull"]
         # Leftovers too many for fewer groups would only meet the bins they already failed to join.
-        if groups == 1 or count < 2 or count > groups // 2 * ITEMS_PER_GROUP:
+        if not (found["loose"] or 1 < count <= groups // 2 * ITEMS_PER_GROUP):
             return levels
         items = placed.where(is_underfull).select("item", "lot", F.col("fill").alias("size"))
 
 
-def _pack_group(items: pa.Table, capacity: int) -> pa.Table:
+def _pack_group(items: pa.Table, capacity: int, reopen: bool) -> pa.Table:
+    """Pack one group. With ``reopen``, the emptiest bin's items go up loose, to fill small gaps."""
     items = items.sort_by([("size", "descending"), ("lot", "ascending"), ("item", "ascending")])
     sizes = items["size"].to_numpy()
-    openers, offsets = best_fit(sizes.tolist(), capacity)
+    openers, offsets = map(np.array, best_fit(sizes.tolist(), capacity))
+    fills = np.bincount(openers, sizes).astype(np.int64)[openers]
+    loose = openers == openers[fills.argmin()]
+    loose &= reopen and loose.sum() > 1
     return pa.table(
         {
             "item": items["item"],
             "lot": items["lot"],
-            "bin": items["item"].take(openers),
-            "offset": offsets,
-            "fill": np.bincount(openers, sizes).astype(np.int64)[openers],
+            "bin": items["item"].take(np.where(loose, np.arange(len(items)), openers)),
+            "offset": np.where(loose, 0, offsets),
+            "fill": np.where(loose, sizes, fills),
+            "loose": loose,
         }
     )
 
@@ -139,7 +146,7 @@ def _compose(levels: list[DataFrame]) -> DataFrame:
 
     def follow(above: DataFrame, below: DataFrame) -> DataFrame:
         moved = below.join(above.toDF("bin", "merged", "shift"), "bin", "left")
-        offset = F.col("offset") + F.zeroifnull("shift")
-        return moved.select("item", F.coalesce("merged", "bin").alias("bin"), offset.alias("offset"))
+        offset = (F.col("offset") + F.zeroifnull("shift")).alias("offset")
+        return moved.select("item", F.coalesce("merged", "bin").alias("bin"), offset)
 
     return functools.reduce(follow, (x.select("item", "bin", "offset") for x in reversed(levels)))

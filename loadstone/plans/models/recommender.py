@@ -1,18 +1,20 @@
-"""Product recommendations from browsing, by item-to-item nearest neighbours.
+"""Product recommendations from browsing, by communities of taste.
 
-Two products are similar if sessions view them close together. A product's score for a user is
-its similarity to what the user viewed, plus a share of its general popularity. A product that is
-no neighbour scores by popularity alone, so the user's neighbours and the most popular products
-hold the best of all products, and no user is ever paired with the whole catalogue.
+Labels are passed back and forth between users and the products they viewed until users with similar
+interests share one. A product's score for a user is the share of that community who viewed it, plus
+a little of its general popularity. Every view counts, at a cost that is linear in the views.
+
+A user who viewed n products finds the ten best new ones among the first n + 10 of the community and
+the n + 10 most popular, so no user is ever paired with the whole catalogue.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.times import day_of
-from loadstone.operators.joins import sized_lookup, spread_join
+from loadstone.operators.joins import lookup_join
 from loadstone.operators.ranking import top_k
 from loadstone.operators.reshape import stack
 from loadstone.operators.running import max_before, sum_before, with_running
@@ -27,8 +29,7 @@ from loadstone.sources.warehouse import Warehouse
 NAME = "learned_recommendations"
 
 LIST_LENGTH = 10
-CONTEXT_VIEWS = 6
-NEIGHBOURS = 30
+LABEL_PASSES = 3
 POPULARITY_WEIGHT = 0.1
 PLACES_PER_BLOCK = 50_000
 
@@ -47,16 +48,22 @@ def train_and_recommend(
             F.array_distinct(product_pages()).alias("pages"),
         )
     )
-    train = browsing.where("is_train")
-    (viewed, popular), neighbours = run_together(
+    viewed, _ = materialize_as_table(_viewed(browsing.where("is_train")))
+    users, popular = run_together(
         warehouse.spark,
         [
-            lambda: _viewed_and_popular(train),
-            lambda: warehouse.rebuild(f"{NAME}_neighbours", nearest_products(train)).read(),
+            lambda: warehouse.rebuild(f"{NAME}_communities", communities(viewed)).read(),
+            lambda: materialize(_popular(viewed)),
         ],
     )
-    fallback = materialize(_popular_unviewed(viewed, popular))
-    lists = warehouse.rebuild(NAME, _recommend(viewed, neighbours, popular, fallback)).read()
+    fallback, favourites = run_together(
+        warehouse.spark,
+        [
+            lambda: _best_unviewed(users, viewed, popular, []),
+            lambda: _best_unviewed(users, viewed, _tastes(users, viewed, popular), ["community"]),
+        ],
+    )
+    lists = warehouse.rebuild(NAME, _best_of(favourites.union(fallback))).read()
     later = _viewed(browsing.where(~F.col("is_train")))
     run_together(
         warehouse.spark,
@@ -68,24 +75,31 @@ def train_and_recommend(
     return lists
 
 
-def nearest_products(browsing: DataFrame) -> DataFrame:
-    """Each ``page`` with the products viewed most often within a few views of it.
+def communities(viewed: DataFrame) -> DataFrame:
+    """Each ``user_id`` with its ``community`` and its number of ``products``, by label propagation.
 
-    ``affinity`` is a ``neighbour``'s share of these meetings.
+    Products start with a label each. A user takes the label of most of their views, and a product
+    that of most of its viewers, each of whom has one vote to spread. A crawler so counts as one.
     """
-    later_pages = F.slice("pages", F.col("distance") + 1, F.size("pages")).alias("later_page")
-    both_ways = F.create_map("page", "later_page", "later_page", "page")
-    meetings = (
-        browsing.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(CONTEXT_VIEWS))))
-        .select(F.inline(F.arrays_zip(F.col("pages").alias("page"), later_pages)))
-        .where(F.col("later_page").isNotNull())
-        .select(F.explode(both_ways).alias("page", "neighbour"))
-        .groupBy("page", "neighbour")
-        .count()
+    totals = viewed.groupBy("user_id").agg(
+        F.count("*").alias("products"), F.sum("sessions").alias("views")
     )
-    nearest = top_k(meetings, [F.desc("count"), "neighbour"], NEIGHBOURS, per=["page"])
-    affinity = F.col("count") / F.sum("count").over(Window.partitionBy("page"))
-    return nearest.select("page", "neighbour", affinity.alias("affinity"))
+    # Decimals add up the same in any order, so ties do not depend on the partitioning.
+    share = (F.col("sessions") / F.col("views")).cast("decimal(16,15)")
+    views = materialize(lookup_join(viewed, totals, ["user_id"]).withColumn("share", share))
+
+    def elect(labelled: DataFrame, voter: list[str], weight: str) -> DataFrame:
+        tally = labelled.groupBy(*voter, "community").agg(F.sum(weight).alias("votes"))
+        winner = F.max(F.struct("votes", "community"))["community"]
+        return tally.groupBy(*voter).agg(winner.alias("community"))
+
+    # Ties go to the greater label, so a product with a single viewer gets a negative one.
+    label = F.shiftrightunsigned(F.xxhash64("page"), 1) * F.when(F.count("*") > 1, 1).otherwise(-1)
+    pages, user = views.groupBy("page").agg(label.alias("community")), ["user_id", "products"]
+    for _ in range(LABEL_PASSES):
+        users = elect(lookup_join(views, pages, ["page"]), user, "sessions")
+        pages = elect(lookup_join(views, users, user), ["page"], "share")
+    return elect(lookup_join(views, pages, ["page"]), user, "sessions")
 
 
 def _viewed(browsing: DataFrame) -> DataFrame:
@@ -93,57 +107,46 @@ def _viewed(browsing: DataFrame) -> DataFrame:
     return views.groupBy("user_id", "page").agg(F.count("*").alias("sessions"))
 
 
-def _viewed_and_popular(train: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each user's products, and all products by ``place`` and ``popularity`` (1 for the first)."""
-    # With a user's products side by side, most votes are added up before they are shuffled.
-    tasks = shuffle_tasks(train.sparkSession)
-    viewed, _ = materialize_as_table(_viewed(train).repartitionByRange(tasks, "user_id", "page"))
+def _popular(viewed: DataFrame) -> DataFrame:
+    """All products by ``place``, with the ``score`` that their popularity alone gives them."""
     counts = viewed.groupBy("page").count().withColumn("rarity", -F.col("count"))
     placed = with_running(
         counts, [], ["rarity", "page"], place=sum_before(F.lit(1)), most=max_before("count")
     )
-    popularity = F.col("count") / F.greatest("most", "count")
-    return viewed, sized_lookup(placed.select("page", "place", popularity.alias("popularity")))
+    score = POPULARITY_WEIGHT * F.col("count") / F.greatest("most", "count")
+    return placed.select("page", "place", score.alias("score"))
 
 
-def _popular_unviewed(viewed: DataFrame, popular: DataFrame) -> DataFrame:
-    """Each user's most popular unviewed products. A user who viewed n needs n more places."""
+def _tastes(users: DataFrame, viewed: DataFrame, popular: DataFrame) -> DataFrame:
+    """The products that each ``community`` viewed, by ``place`` and with their ``score`` there."""
+    sizes = users.groupBy("community").agg(F.count("*").alias("members"))
+    counts = lookup_join(viewed, users, ["user_id"]).groupBy("community", "page").count()
+    known = lookup_join(lookup_join(counts, sizes, ["community"]), popular.drop("place"), ["page"])
+    score = F.col("count") / F.col("members") + F.col("score")
+    scored = known.select("community", "page", score.alias("score"), (-score).alias("lack"))
+    return with_running(scored, ["community"], ["lack", "page"], place=sum_before(F.lit(1)))
+
+
+def _best_unviewed(
+    users: DataFrame, viewed: DataFrame, ranking: DataFrame, per: list[str]
+) -> DataFrame:
+    """Each user's first unviewed products in a ranking. A user who viewed n needs n more places."""
     block_end = F.least(F.col("block") + PLACES_PER_BLOCK - 1, "last")
     wanted = (
-        viewed.groupBy("user_id")
-        .agg((F.count("*") + LIST_LENGTH - 1).alias("last"))
+        users.withColumn("last", F.col("products") + LIST_LENGTH - 1)
         .withColumn("block", F.explode(F.sequence(F.lit(0), "last", F.lit(PLACES_PER_BLOCK))))
         .repartition(shuffle_tasks(viewed.sparkSession), "user_id", "block")
-        .select("user_id", F.explode(F.sequence("block", block_end)).alias("place"))
+        .select("user_id", *per, F.explode(F.sequence("block", block_end)).alias("place"))
     )
-    offered = spread_join(wanted, popular, ["place"])
+    offered = lookup_join(wanted, ranking, [*per, "place"])
     unviewed = offered.join(viewed, ["user_id", "page"], "left_anti")
-    return top_k(unviewed, ["place"], LIST_LENGTH, per=["user_id"])
+    first = top_k(unviewed, ["place"], LIST_LENGTH, per=["user_id"])
+    return materialize(first.select("user_id", "page", "score"))
 
 
-def _recommend(
-    viewed: DataFrame, neighbours: DataFrame, popular: DataFrame, fallback: DataFrame
-) -> DataFrame:
-    popular_neighbours = popular.withColumnRenamed("page", "neighbour")
-    neighbours = sized_lookup(spread_join(neighbours, popular_neighbours, ["neighbour"]))
-    votes = spread_join(viewed, neighbours, ["page"]).select(
-        "user_id",
-        F.col("neighbour").alias("page"),
-        "popularity",
-        (F.col("sessions") * F.col("affinity")).alias("vote"),
-    )
-    candidates = (
-        stack([votes, fallback.select("user_id", "page", "popularity"), viewed])
-        .groupBy("user_id", "page")
-        .agg(
-            F.zeroifnull(F.sum("vote")).alias("votes"),
-            F.max("popularity").alias("popularity"),
-            F.count("sessions").alias("seen"),
-        )
-        .where(F.col("seen") == 0)
-        .withColumn("score", F.round(F.col("votes") + POPULARITY_WEIGHT * F.col("popularity"), 9))
-    )
-    best = top_k(candidates, [F.desc("score"), "page"], LIST_LENGTH, per=["user_id"])
+def _best_of(candidates: DataFrame) -> DataFrame:
+    distinct = candidates.groupBy("user_id", "page").agg(F.max("score").alias("score"))
+    best = top_k(distinct, [F.desc("score"), "page"], LIST_LENGTH, per=["user_id"])
     return best.select("user_id", "rank", "page", "score")
 
 
@@ -162,5 +165,5 @@ def _hits(lists: DataFrame, fallback: DataFrame, later: DataFrame) -> DataFrame:
     """How many recommendations were viewed later, beside those of popularity alone."""
     viewed_later = stack([lists, fallback]).join(later, ["user_id", "page"], "left_semi")
     return viewed_later.agg(
-        F.count("score").alias("hits"), F.count("place").alias("popularity_hits")
+        F.count("rank").alias("hits"), F.count_if(F.isnull("rank")).alias("popularity_hits")
     )

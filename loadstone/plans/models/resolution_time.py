@@ -4,6 +4,7 @@ The hours have a long tail, so a ridge regression is fitted to their logarithm.
 near the median, which is what keeps the absolute error low.
 """
 
+import sys
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -32,7 +33,6 @@ NAME = "resolution_hours"
 # they let the type set the level, while a word needs many tickets before it moves an estimate.
 PENALTY = 100.0
 ISSUE_TYPE_WEIGHT = 8
-LONGEST_ESTIMATE = 24.0 * 365
 
 
 def train_and_estimate(tickets: DataFrame, warehouse: Warehouse, split_date: date) -> DataFrame:
@@ -74,8 +74,8 @@ def with_tokens(tickets: DataFrame) -> DataFrame:
 
 
 def estimate(tokenized: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``predicted_hours`` to rows from :func:`with_tokens`."""
-    hours = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(LONGEST_ESTIMATE))
+    """Add finite ``predicted_hours`` of 0 or more to rows from :func:`with_tokens`."""
+    hours = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(sys.float_info.max))
     return model.transform(tokenized).select(*tokenized.columns, hours.alias("predicted_hours"))
 
 

@@ -1,30 +1,29 @@
 """Recurring themes in what customers complain about, and their weekly course.
 
-Themes are the topics of a latent Dirichlet allocation. Very common and very rare words are left
-out by their frequency alone, so any language works without a list of stop words.
+Themes are the topics of a latent Dirichlet allocation, whose every update sees every complaint.
+All words are hashed into the model, and common ones only weigh less when a theme is named. So any
+language works without a list of stop words, and an incident that fills most complaints still shows.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstone.functions.text import words
 from loadstone.functions.times import week_start
-from loadstone.plans.models.training import fit_and_store
-from loadstone.session import fill_cores, materialize_measured
+from loadstone.operators.ranking import top_k
+from loadstone.plans.models.training import fit_and_store, hashed_tokens
+from loadstone.session import fill_cores, materialize, materialize_measured
 from loadstone.sources.warehouse import Warehouse
 
 NAME = "complaint_themes"
 
-VOCABULARY = 20_000
 KEY_WORDS = 6
-MIN_COMPLAINTS_PER_WORD = 3
-MAX_SHARE_PER_WORD = 0.1
 UPDATES = 20
-MIN_COMPLAINTS_PER_UPDATE = 2000
+# Most slots of the hashed vocabulary are empty. Any real weight on them would drown the words.
+WEAK_PRIOR = 1e-3
 
 
 def complaints(tickets: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -43,46 +42,37 @@ def train_and_assign(
     texts: DataFrame, warehouse: Warehouse, themes: int = 12, seed: int = 0
 ) -> DataFrame:
     """Find themes in the rows from :func:`complaints`, and store each row's main theme."""
-    texts, counts = materialize_measured(fill_cores(texts))
-    vocabulary = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        binary=True,
-        vocabSize=VOCABULARY,
-        minDF=MIN_COMPLAINTS_PER_WORD,
-        maxDF=max(MAX_SHARE_PER_WORD * counts["rows"], MIN_COMPLAINTS_PER_WORD),
-    ).fit(texts)
-    if vocabulary.vocabulary:
-        # The updates' mini-batches add up to at least one pass over the complaints.
-        share = max(1 / UPDATES, min(1, MIN_COMPLAINTS_PER_UPDATE / counts["rows"]))
-        topics = LDA(k=themes, seed=seed, maxIter=UPDATES, subsamplingRate=share, learningOffset=1)
-        model = fit_and_store(Pipeline(stages=[vocabulary, topics]), texts, warehouse, NAME)
-        themed = assign(texts, model)
+    texts, counts = materialize_measured(fill_cores(texts), worded=F.count_if(F.size("tokens") > 0))
+    if counts["worded"]:
+        model = fit_and_store(_pipeline(themes, seed), texts, warehouse, NAME)
+        themed = materialize(assign(texts, model))
     else:
-        nothing = F.lit(None)
-        themed = texts.withColumns(
-            {"theme": nothing.cast("int"), "key_words": nothing.cast("string")}
-        )
-    return warehouse.rebuild(NAME, themed.drop("tokens")).read()
+        themed = texts.withColumn("theme", F.lit(None).cast("int"))
+    named = themed.join(F.broadcast(key_words(themed, counts["rows"])), "theme", "left")
+    return warehouse.rebuild(NAME, named.drop("tokens")).read()
 
 
 def assign(texts: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add each complaint's main ``theme`` and its ``key_words``; null if no word is known."""
-    vocabulary, topics = model.stages[0].vocabulary, model.stages[1]
-    key_words = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(topics.describeTopics(KEY_WORDS).collect())
-    ]
+    """Add each complaint's main ``theme``; null if it has no words."""
     heaviest = F.nullifzero(F.array_max("weights"))
     return (
         model.transform(texts)
         .withColumn("weights", vector_to_array(F.col("topicDistribution")))
-        .withColumn("theme", F.array_position("weights", heaviest).cast("int"))
-        .withColumn("key_words", F.element_at(F.lit(key_words), F.col("theme")))
-        .select(*texts.columns, "theme", "key_words")
+        .select(*texts.columns, F.array_position("weights", heaviest).cast("int").alias("theme"))
     )
 
 
+def key_words(themed: DataFrame, total: int) -> DataFrame:
+    """One row per theme with its ``key_words``: frequent in it, and rare among all ``total``."""
+    uses = themed.select("theme", F.explode(F.array_distinct("tokens")).alias("word"))
+    counts = uses.dropna().groupBy("theme", "word").count()
+    rarity = F.log((total + 1) / F.sum("count").over(Window.partitionBy("word")))
+    weighed = counts.withColumn("weight", F.col("count") * rarity)
+    best = top_k(weighed, [F.desc("weight"), "word"], KEY_WORDS, per=["theme"])
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return best.groupBy("theme").agg(F.array_join(in_order, ", ").alias("key_words"))
+
+
 def by_week(themed: DataFrame) -> DataFrame:
     """Per week and theme: the complaints, their ``share`` of the week's, and that share's ``lift``
     over the theme's mean share in its earlier weeks."""
@@ -100,3 +90,17 @@ def by_week(themed: DataFrame) -> DataFrame:
         .withColumn("share", total / F.sum(total).over(Window.partitionBy("week_start")))
         .withColumn("lift", F.col("share") / F.avg(dated_share).over(earlier))
     )
+
+
+def _pipeline(themes: int, seed: int) -> Pipeline:
+    topics = LDA(
+        k=themes,
+        seed=seed,
+        maxIter=UPDATES,
+        subsamplingRate=1.0,
+        docConcentration=[1.0],
+        optimizeDocConcentration=False,
+        topicConcentration=WEAK_PRIOR,
+        learningOffset=WEAK_PRIOR,
+    )
+    return Pipeline(stages=[hashed_tokens(), topics])

@@ -1,29 +1,26 @@
 """A ticket's issue type from the text of its first message.
 
 The model is complement naive Bayes, which is fitted in one pass and does not favour the issue
-types that have the most tickets.
+types that have the most tickets. It is a table of weights per word and type, and scoring is a join,
+so neither the words nor the spellings of the types have to fit on one machine.
 """
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadstone.functions.numbers import sum_or_zero
 from loadstone.functions.text import words
-from loadstone.plans.models.training import (
-    fit_and_store,
-    hashed_tokens,
-    in_split,
-    report_quality,
-    split_of,
-)
-from loadstone.session import materialize_measured
+from loadstone.operators.joins import lookup_join
+from loadstone.operators.ranking import top_k
+from loadstone.operators.reshape import stack
+from loadstone.plans.models.training import in_split, report_quality, split_of
+from loadstone.session import materialize, materialize_measured
 from loadstone.sources.warehouse import Warehouse
 
 NAME = "ticket_routing"
+MODEL = f"{NAME}_model"
 
 
 def opening_words() -> Column:
@@ -33,19 +30,16 @@ def opening_words() -> Column:
 
 def train_and_route(tickets: DataFrame, warehouse: Warehouse, split_date: date) -> DataFrame:
     """Learn from the earlier tickets and give every ticket a ``predicted_type``."""
-    examples, counts = materialize_measured(
+    examples = materialize(
         tickets.select(
             "ticket_id",
             split_of("issue_type", "created_at", split_date).alias("split"),
             "issue_type",
             opening_words().alias("tokens"),
-        ),
-        train=F.count_if(in_split("train")),
+        )
     )
-    if counts["train"]:
-        routed = route(examples, _fit(examples.where(in_split("train")), warehouse))
-    else:
-        routed = examples.withColumn("predicted_type", F.lit(None).cast("string"))
+    model = warehouse.rebuild(MODEL, _fit(examples.where(in_split("train")))).read()
+    routed = route(examples, model)
     routes = warehouse.rebuild(NAME, routed.drop("tokens")).read()
     right = (F.col("predicted_type") == F.col("issue_type")).cast("int")
     measures = F.count("*").alias("test_rows"), F.avg(right).alias("accuracy")
@@ -53,16 +47,51 @@ def train_and_route(tickets: DataFrame, warehouse: Warehouse, split_date: date)
     return routes
 
 
-def route(tokenized: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``predicted_type`` to rows whose ``tokens`` are their :func:`opening_words`."""
-    return model.transform(tokenized).select(*tokenized.columns, "predicted_type")
+def route(tokenized: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``predicted_type`` to tickets whose ``tokens`` are their :func:`opening_words`.
+
+    Only types that share a word with a ticket compete for it. A ticket without a known word gets
+    the most frequent type.
+    """
+    evidence = (
+        lookup_join(tokenized.select("ticket_id", _each_word()), model, ["word"])
+        .groupBy("ticket_id", "type", "per_word")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("shared"))
+    )
+    known_words = F.max("shared").over(Window.partitionBy("ticket_id"))
+    scored = evidence.withColumn("score", F.col("weight") + F.col("per_word") * known_words)
+    best = top_k(scored, [F.desc("score"), "type"], 1, per=["ticket_id"])
+    usual = model.where(F.isnull("word")).agg(F.max("type")).first()[0]
+    predicted = F.coalesce("type", F.lit(usual)).alias("predicted_type")
+    routed = tokenized.join(best.select("ticket_id", "type"), "ticket_id", "left")
+    return routed.select(*tokenized.columns, predicted)
+
+
+def _fit(train: DataFrame) -> DataFrame:
+    """A ``weight`` per ``word`` and ``type``, and the most frequent type in a row without a word.
+
+    A word speaks for a type the less the other types use it. ``per_word`` is what every word costs
+    a type for its share of all text.
+    """
+    uses = train.select(F.col("issue_type").alias("type"), _each_word())
+    counts, found = materialize_measured(
+        uses.groupBy("word", "type").count(), total=sum_or_zero("count")
+    )
+    placed = counts
+    for key in ("word", "type"):
+        totals = counts.groupBy(key).agg(F.sum("count").alias(f"of_{key}"))
+        placed = lookup_join(placed, totals, [key])
+    weight = F.log((F.col("of_word") + 1) / (F.col("of_word") - F.col("count") + 1))
+    weights = placed.select(
+        "word",
+        "type",
+        # Decimals add up the same in any order, so equal texts get equal scores.
+        weight.cast("decimal(12,9)").alias("weight"),
+        F.log1p(-F.col("of_type") / (found["total"] + 1)).alias("per_word"),
+    )
+    usual = train.groupBy("issue_type").count().orderBy(F.desc("count"), "issue_type").limit(1)
+    return stack([weights, usual.select(F.col("issue_type").alias("type"))])
 
 
-def _fit(train: DataFrame, warehouse: Warehouse) -> PipelineModel:
-    types = StringIndexer(inputCol="issue_type", outputCol="label").fit(train)
-    stages = [
-        hashed_tokens(),
-        NaiveBayes(modelType="complement"),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels),
-    ]
-    return fit_and_store(Pipeline(stages=stages), types.transform(train), warehouse, NAME)
+def _each_word() -> Column:
+    return F.explode(F.array_distinct("tokens")).alias("word")

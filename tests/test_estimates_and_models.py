@@ -14,7 +14,6 @@ from loadstone.plans.documents.queries import first_documents
 from loadstone.plans.documents.sql import EVENT_LOGS
 from loadstone.plans.models import queries, recommender, review_rejection, themes, ticket_routing
 from loadstone.plans.models.queries import SPLIT_DATE
-from loadstone.plans.models.training import load_model
 from loadstone.plans.sensors.sql import CLEAN_READINGS
 from loadstone.plans.shop import audience
 from loadstone.plans.shop import queries as shop
@@ -194,7 +193,7 @@ def test_a_stored_router_routes_new_tickets(spark, warehouse):
     ticket_routing.train_and_route(history, warehouse, SPLIT_DATE)
     arrivals = tickets((None, "где ПОСЫЛКА?"), (None, "my card..."))
     tokenized = arrivals.withColumn("tokens", ticket_routing.opening_words())
-    routed = ticket_routing.route(tokenized, load_model(warehouse, ticket_routing.NAME))
+    routed = ticket_routing.route(tokenized, warehouse.read(ticket_routing.MODEL))
     expected = [("t0", "delivery"), ("t1", "payment")]
     assert_rows(routed.select("ticket_id", "predicted_type"), expected)
 
@@ -246,6 +245,13 @@ def test_forecasts_beat_the_previous_day(spark, data_dir):
     assert np.isfinite(forecast).all()
     if has_signal(data_dir):
         assert np.linalg.norm(actual - forecast) <= 0.95 * np.linalg.norm(actual - previous)
+        usual = f"""SELECT room_id, avg(temp) FROM (SELECT room_id, date, avg(temp) AS temp
+            FROM ({CLEAN_READINGS}) WHERE date < '{SPLIT_DATE}' GROUP BY ALL) GROUP BY ALL"""
+        means = dict(run_sql(data_dir, usual))
+        known = [row for row in forecasts.collect() if row.room_id in means]
+        errors = [(x.actual_temp - x.forecast_temp, x.actual_temp - means[x.room_id]) for x in known]
+        of_model, of_means = np.linalg.norm(errors, axis=0)
+        assert of_model <= 0.95 * of_means
 
 
 def test_weekly_themes_cover_every_complaint(spark, data_dir):
@@ -271,6 +277,35 @@ def test_themes_recover_the_issue_types_that_they_never_saw(spark, warehouse):
     assert in_main_issue >= 1.5 * max(Counter(issues.values()).values())
 
 
+def test_a_word_of_most_complaints_names_a_theme_and_no_words_name_none(spark, warehouse):
+    rare = [[f"w{number}x{word}" for word in range(600)] for number in range(5)]
+    tokens = [["outage", "again"]] * 30 + [["parcel", "late"]] * 10 + rare + [[]]
+    rows = [("ticket", str(number), None, each) for number, each in enumerate(tokens)]
+    schema = "source string, source_id string, week_start date, tokens array<string>"
+    themed = themes.train_and_assign(frame(spark, schema, rows), warehouse, themes=3)
+    found = {int(row.source_id): (row.theme, row.key_words) for row in themed.collect()}
+    assert "outage" in found[0][1] and found.pop(45) == (None, None)
+    assert all(theme and key_words for theme, key_words in found.values())
+
+
+def test_resolution_estimates_may_exceed_a_year(spark, tmp_path):
+    ticket = 1, "a", None, "closed", "refund", [], "2021-01-01T00:00:00Z", "2023-01-01T00:00:00Z"
+    estimates = queries.predict_resolution_hours(spark, write_data_dir(tmp_path, ticket_docs=[ticket]))
+    assert_rows(estimates.select("predicted_hours"), [(2 * 365 * 24.0,)])
+
+
+def test_products_far_apart_in_a_session_are_recommended_for_each_other(spark, tmp_path):
+    niche, crowd = list(range(100, 140)), list(range(12))
+    visits = [niche] * 3 + [niche[:30]] + [crowd] * 9
+    sessions = [
+        (n, f"s{n}", f"u{n}", "2024-01-01T00:00:00Z", None, [f"/products/{p}" for p in products])
+        for n, products in enumerate(visits)
+    ]
+    lists = queries.learn_recommendations(spark, write_data_dir(tmp_path, session_docs=sessions))
+    expected = [(f"/products/{product}",) for product in niche[30:]]
+    assert_rows(lists.where("user_id = 'u3'").select("page"), expected)
+
+
 def test_models_cope_with_a_single_bare_example(spark, tmp_path):
     early, late = "2024-01-01T00:00:00Z", "2024-04-01T00:00:00Z"
     days = ["1-1-2024", "2-1-2024", "1-4-2024", "2-4-2024"]

@@ -21,6 +21,7 @@ _JSON_TYPES = {
     "ARR": "array",
 }
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+_HUGE_INTEGER = r"-?[1-9]\d{38,}+(?=\s*+[,}])"
 
 
 def with_parsed_json(rows: DataFrame, text: ColumnOrName, name: str) -> DataFrame:
@@ -97,15 +98,26 @@ def json_paths(value: ColumnOrName, max_depth: Column) -> Column:
     return F.flatten(F.slice(levels, 2, max_depth))
 
 
-def shorten_numbers(text: ColumnOrName) -> Column:
-    """Cut the digit runs of a JSON text's numbers so that every integer fits in 64 bits.
+def shorten_numbers(text: ColumnOrName, digits: int = 18) -> Column:
+    """Cut the digit runs of a JSON text's numbers, by default so that integers fit in 64 bits.
 
     Values change, but strings, validity and the way each number is written do not. After this,
     :func:`json_type` says ``integer`` exactly for numbers without a fraction or exponent.
     """
     text = as_column(text)
-    shortened = F.regexp_replace(text, rf"({_STRING_TOKEN})|(\d{{18}})\d++", "$1$2")
-    return F.when(text.rlike(r"\d{19}"), shortened).otherwise(text)
+    shortened = F.regexp_replace(text, rf"({_STRING_TOKEN})|(\d{{{digits}}})\d++", "$1$2")
+    return F.when(text.rlike(rf"\d{{{digits + 1}}}"), shortened).otherwise(text)
+
+
+def quote_huge_integers(text: ColumnOrName) -> Column:
+    """Turn the members of a JSON text that are integers of over 38 digits into strings.
+
+    A variant would round them to doubles. Whether the text is valid does not change.
+    """
+    text = as_column(text)
+    outside_strings = rf'\G((?:{_STRING_TOKEN}|[^":]++|:(?!\s*+{_HUGE_INTEGER}))*+:\s*+)'
+    quoted = F.regexp_replace(text, f"{outside_strings}({_HUGE_INTEGER})", '$1"$2"')
+    return F.when(text.rlike(r"\d{39}"), quoted).otherwise(text)
 
 
 def _member(keys: Column, value: Column) -> Column:

@@ -1,11 +1,12 @@
 """Extracting flat records from whole XML files.
 
-``from_xml`` keeps the last of a repeated child, merges the text around child elements and
-accepts rubbish after the root. Flattening needs the first child, its leading text and a strict
-verdict on each file, so the parse runs in an Arrow-batched UDF around the C parser in Python's
-standard library. That parser never fetches external entities.
+Both functions here take the same paths. :func:`xml_fields` stays in the JVM and suits plain field
+extraction. Spark's parser stops at the end of the root, though, and cannot tell an element's
+leading text from later text. Where a job needs that, or a strict verdict on each file,
+:func:`xml_records` runs Python's C parser in an Arrow UDF. Neither fetches external entities.
 """
 
+import re
 from collections.abc import Collection, Mapping
 from xml.etree import ElementTree
 
@@ -16,7 +17,35 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from loadstone.functions.columns import ColumnOrName
-from loadstone.functions.text import WHITE_SPACE
+from loadstone.functions.text import WHITE_SPACE, strip, text_or_empty
+
+_TEXT = "_VALUE"
+_CORRUPT = "#corrupt"
+
+
+def xml_fields(body: ColumnOrName, tag: str, paths: Mapping[str, str]) -> Column:
+    """An array of the root's children with ``tag``, read by ``from_xml``; null if that fails.
+
+    Each is a struct as in :func:`xml_records`, where an element's text is its first run of text.
+    """
+    routes = {name: _steps(path) for name, path in paths.items()}
+    root = _element_type([[tag, *steps] for steps in routes.values()]).add(_CORRUPT, StringType())
+    tags = {tag, *(name for path in paths.values() for name in path.partition("@")[0].split("/"))}
+    parsed = F.from_xml(_plain(body, tags), root, {"columnNameOfCorruptRecord": _CORRUPT})
+
+    def text_at(element: Column, steps: list[str]) -> Column:
+        for step in steps:
+            element = element[step] if _is_attribute(step) else F.get(element[step], 0)
+        return strip(text_or_empty(element))
+
+    def record(element: Column) -> Column:
+        return F.struct(*(text_at(element, steps).alias(name) for name, steps in routes.items()))
+
+    def records(document: Column) -> Column:
+        found = F.coalesce(F.transform(document[tag], record), F.array())
+        return F.when(document[_CORRUPT].isNull(), found)
+
+    return F.when(strip(body).endswith(">"), F.transform(F.array(parsed), records)[0])
 
 
 def xml_records(body: ColumnOrName, tags: Collection[str], paths: Mapping[str, str]) -> Column:
@@ -57,3 +86,33 @@ def xml_records(body: ColumnOrName, tags: Collection[str], paths: Mapping[str, s
         return pa.array((read_file(text.as_py()) for text in bodies), arrow_records)
 
     return parse_xml(body)
+
+
+def _plain(body: ColumnOrName, tags: Collection[str]) -> Column:
+    """XML without comments, which would split a text, and without ``tags`` in another case.
+
+    Spark ignores the case of tags, so such a tag's name is written twice to set it apart.
+    """
+    names = "|".join(map(re.escape, sorted(tags)))
+    other_case = rf"(</?)(?!(?:{names})[\s/>])((?i:{names}))(?=[\s/>])"
+    return F.regexp_replace(body, rf"(?s)(<!\[CDATA\[.*?]]>)|<!--.*?-->|{other_case}", "$1$2$3$3")
+
+
+def _steps(path: str) -> list[str]:
+    """A path in the names that ``from_xml`` gives to elements, attributes and text."""
+    elements, _, attribute = path.partition("@")
+    return [*elements.split("/"), f"_{attribute}" if attribute else _TEXT]
+
+
+def _is_attribute(step: str) -> bool:
+    return step.startswith("_") and step != _TEXT
+
+
+def _element_type(routes: list[list[str]]) -> StructType:
+    """Children and texts are arrays, or ``from_xml`` would keep only the last of each."""
+    element = StructType()
+    for step in dict.fromkeys(route[0] for route in routes):
+        onward = [rest for first, *rest in routes if first == step and rest]
+        kind = _element_type(onward) if onward else StringType()
+        element.add(step, kind if _is_attribute(step) else ArrayType(kind))
+    return element

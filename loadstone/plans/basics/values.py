@@ -14,7 +14,7 @@ from loadstone.functions.times import (
     parse_day_first_time,
     parse_iso_time,
 )
-from loadstone.functions.xml_records import xml_records
+from loadstone.functions.xml_records import xml_fields
 from loadstone.plans.documents.collections import (
     EVENTS,
     RECOMMENDATIONS,
@@ -111,4 +111,4 @@ def round_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _food_fields(spark: SparkSession, data_dir: str, paths: dict[str, str]) -> DataFrame:
     files = fill_cores(read_dataset(spark, data_dir, "nutrition_files"))
-    return files.select("file_id", F.inline(xml_records("body", ["food"], paths)["food"]))
+    return files.select("file_id", F.inline(xml_fields("body", "food", paths)))

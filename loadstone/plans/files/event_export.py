@@ -32,6 +32,8 @@ DECLARED_FIELDS = {
 }
 # The JSON types that each declared type accepts, besides null.
 ACCEPTED_JSON_TYPES = {"string": ["string"], "double": ["integer", "number"], "int": ["integer"]}
+# The parser refuses numbers of over 1,000 digits. No double depends on more than these.
+DOUBLE_DIGITS = 330
 
 EXPORTED_EVENTS = TableSpec(
     "exported_events",
@@ -59,8 +61,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
     taken = sum(F.col(name).isNotNull().cast("int") for name in (*values, "details"))
     verdict = F.when(F.col("event").isNull(), "malformed").when(taken < given, "bad_type")
     if_ok = (F.when(F.col("verdict") == "ok", F.col(name)).alias(name) for name in values)
+    readable = fill_cores(lines).withColumn("document", shorten_numbers("line", DOUBLE_DIGITS))
     return (
-        with_parsed_json(fill_cores(lines), "line", "document")
+        with_parsed_json(readable, "document", "document")
         .withColumn("event", json_members("document"))
         .withColumn("details", json_members(F.col("event")["details"]))
         .withColumn("members", members)

@@ -1,9 +1,13 @@
 """An event table that follows the export: it gains columns and widens types as documents change.
 
 Each path is stored in one column per JSON type that it has been seen with. A new key or a new
-type then only adds a column, so stored files are never rewritten and no value loses its original
-form. Reading folds a path's columns into the narrowest type that holds them all: integers with
-other numbers give ``double``, and any other mix gives ``string``.
+type then only adds a column, so stored files are never rewritten. Reading folds a path's columns
+into the narrowest type that holds them all: integers with other numbers give ``double``, and any
+other mix gives ``string``. An integer beyond 64 bits is kept as a string of its digits.
+
+A table can only be so wide, and keys may hold data such as ids. The fields that the most lines have
+get the ``MAX_COLUMNS`` columns, and every other value goes into the map ``_other_values``, under
+its field as JSON. So no value is lost, and no line stops a load.
 """
 
 import hashlib
@@ -15,18 +19,19 @@ from collections.abc import Iterable
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadstone.functions.json_values import json_type
+from loadstone.functions.json_values import json_type, quote_huge_integers
 from loadstone.plans.files.event_export import with_members
 from loadstone.session import cached, run_together
 from loadstone.sources.warehouse import Table, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
-MAX_FIELDS = 2000
+MAX_COLUMNS = 1000
+OTHER_VALUES = "_other_values"
 
 # The column type that stores each JSON type. Arrays are kept as their JSON text.
 STORED_TYPES = {
@@ -37,6 +42,7 @@ STORED_TYPES = {
     "array": "string",
 }
 
+_FIELD = "struct<keys: array<string>, json_type: string>"
 _PLAIN_KEY = re.compile(r"[a-z][a-z0-9]*(_[a-z0-9]+)*")
 
 
@@ -65,6 +71,10 @@ class Field(NamedTuple):
         return f"{self.json_type}_{self.name}"
 
 
+# Listed among a table's fields once it holds any ``OTHER_VALUES``.
+_OVERFLOW = Field((), "other")
+
+
 class EvolvingEvents:
     """The table ``name``, with ``<name>_fields`` and ``<name>_quarantine`` beside it."""
 
@@ -79,18 +89,22 @@ class EvolvingEvents:
         )
 
     def append(self, lines: DataFrame) -> list[Field]:
-        """Add the lines that are not stored yet, and return the fields that they brought."""
+        """Add the lines that are not stored yet, and return the fields that gained a column."""
         unreadable = F.col("values").isNull()
         with cached(_with_values(lines)) as batch:
-            known = _collect_fields(self._seen.read())
-            sighted = _collect_fields(batch.select(F.inline(F.map_keys("values"))))
-            fields = sorted({*known, *sighted})
-            if len(fields) > MAX_FIELDS:
-                raise ValueError(f"over {MAX_FIELDS} fields: the export's keys seem to hold data")
-            if added := sorted(set(sighted) - set(known)):
+            known = self._fields()
+            added = _new_fields(batch, known)
+            fields = sorted([*known, *added])
+            has_others = not batch.where(F.size(_others(fields)) > 0).isEmpty()
+            if has_others and _OVERFLOW not in fields:
+                fields.insert(0, _OVERFLOW)
+            if fields != known:
                 self._remember(fields)
                 log.info("%s gains %s", self._name, [field.stored_name for field in added])
-            rows = batch.where(~unreadable).select("line_id", *map(_extract, _storable(fields)))
+            others = F.transform_keys(_others(fields), lambda field, _: F.to_json(field))
+            rows = batch.where(~unreadable).select(
+                "line_id", others.alias(OTHER_VALUES), *map(_extract, _storable(fields))
+            )
             run_together(
                 self._warehouse.spark,
                 [
@@ -102,16 +116,21 @@ class EvolvingEvents:
 
     def read(self) -> DataFrame:
         """One row per stored line and one column per path, in its widest type so far."""
-        fields = _collect_fields(self._seen.read())
+        fields = self._fields()
+        parents = {field.keys[:-1] for field in fields}
         by_path = defaultdict(list)
         for field in fields:
-            by_path[field.name].append(field)
-        columns = (
-            _widen(_storable(variants)).alias(name)
-            for name, variants in by_path.items()
-            if _storable(variants) or all(field.json_type == "null" for field in variants)
-        )
-        return self._table(fields).read().select("line_id", *columns)
+            by_path[field.keys].append(field)
+        columns = [
+            _widen(_storable(variants)).alias(variants[0].name)
+            for keys, variants in by_path.items()
+            if _storable(variants) or keys not in parents
+        ]
+        others = [OTHER_VALUES] if _OVERFLOW in fields else []
+        return self._table(fields).read().select("line_id", *columns, *others)
+
+    def _fields(self) -> list[Field]:
+        return _as_fields(self._seen.read().collect())
 
     def _remember(self, fields: list[Field]) -> None:
         listed = pa.Table.from_pylist([field._asdict() for field in fields])
@@ -119,7 +138,8 @@ class EvolvingEvents:
 
     def _table(self, fields: Iterable[Field]) -> Table:
         stored = (f"{it.stored_name} {STORED_TYPES[it.json_type]}" for it in _storable(fields))
-        spec = TableSpec(self._name, ", ".join(["line_id bigint", *stored]))
+        others = f"{OTHER_VALUES} map<string, string>"
+        spec = TableSpec(self._name, ", ".join(["line_id bigint", others, *stored]))
         table = self._warehouse.table(spec)
         table.add_columns(StructType.fromDDL(spec.columns))
         return table
@@ -129,12 +149,14 @@ def _with_values(lines: DataFrame) -> DataFrame:
     """Each line's ``values`` as text by field, or else its text if it is no JSON object."""
 
     def entry(member: Column) -> Column:
-        field = _field(member["keys"], json_type(member["value"]))
-        return F.struct(field, member["value"].try_cast("string"))
+        of_type, text = json_type(member["value"]), member["value"].try_cast("string")
+        is_huge_integer = text.rlike(r"\A-?\d{19,}\z") & (of_type == "number")
+        field = _field(member["keys"], F.when(is_huge_integer, "string").otherwise(of_type))
+        return F.struct(field, text)
 
     values = F.map_from_entries(F.transform("members", entry))
     return (
-        with_members(lines, F.col("line"))
+        with_members(lines, quote_huge_integers("line"))
         .select("line_id", "line", values.alias("values"))
         .withColumn("line", F.when(F.col("values").isNull(), F.col("line")))
     )
@@ -144,9 +166,25 @@ def _field(keys: Column, of_type: Column) -> Column:
     return F.struct(keys.alias("keys"), of_type.alias("json_type"))
 
 
-def _collect_fields(sightings: DataFrame) -> list[Field]:
-    rows = sightings.distinct().orderBy("keys", "json_type").take(MAX_FIELDS + 1)
-    return [Field(tuple(keys), of_type) for keys, of_type in rows]
+def _new_fields(batch: DataFrame, known: list[Field]) -> list[Field]:
+    """The most frequent fields without a column, as far as there is room.
+
+    A line that could fill half the table by itself has no say, or later keys would find no room.
+    """
+    ordinary = batch.where(F.size("values") <= MAX_COLUMNS // 2)
+    sightings = ordinary.select(F.inline(F.map_keys(_others(known))))
+    ranked = sightings.groupBy(*Field._fields).count().orderBy(F.desc("count"), *Field._fields)
+    return _as_fields(ranked.take(max(MAX_COLUMNS - len(known), 0)))
+
+
+def _as_fields(rows: Iterable[Row]) -> list[Field]:
+    return sorted(Field(tuple(row["keys"]), row["json_type"]) for row in rows)
+
+
+def _others(fields: list[Field]) -> Column:
+    """A line's ``values`` that are of none of the fields."""
+    listed = F.from_json(F.lit(json.dumps([x._asdict() for x in fields])), f"array<{_FIELD}>")
+    return F.map_filter("values", lambda field, _: ~F.array_contains(listed, field))
 
 
 def _storable(fields: Iterable[Field]) -> list[Field]:

@@ -9,6 +9,7 @@ from loadstone.functions.json_values import (
     json_members,
     json_string,
     json_strings,
+    quote_huge_integers,
     with_parsed_json,
 )
 from loadstone.functions.lists import join_entries_or_empty
@@ -53,7 +54,8 @@ def favourite_foods(files: DataFrame, top: int = 5) -> DataFrame:
 
 
 def _parse(files: DataFrame) -> DataFrame:
-    return with_parsed_json(fill_cores(files), "body", "document")
+    exact = fill_cores(files).withColumn("document", quote_huge_integers("body"))
+    return with_parsed_json(exact, "document", "document")
 
 
 def _pets() -> Column:

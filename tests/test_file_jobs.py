@@ -347,6 +347,32 @@ def test_evolving_table_gains_columns_and_widens_across_restarts(spark, warehous
     assert_rows(events.quarantine.read(), [(3, "not json")])
 
 
+def test_a_line_with_thousands_of_keys_loses_no_value_and_takes_no_column(spark, warehouse):
+    wide = {"n": 2} | {f"key{number}": number for number in range(5000)}
+    lines = enumerate(['{"n": 1, "none": {}}', json.dumps(wide), '{"n": 3}'], 1)
+    events = EvolvingEvents(warehouse)
+    events.append(frame(spark, "event_lines", lines))
+    assert events.read().columns == ["line_id", "n", "none", "_other_values"]
+    first, second, third = events.read().orderBy("line_id").collect()
+    assert (first[:], second.n, third.n) == ((1, 1, None, {}), 2, 3)
+    others = {json.loads(x)["keys"][0]: int(value) for x, value in second._other_values.items()}
+    assert others | {"n": 2} == wide
+
+
+def test_long_numbers_keep_their_digits_and_spoil_no_line(spark, warehouse):
+    digits = "1234567890" * 4
+    body = f'{{"pets": [{{"name": "a\\": {digits}, ", "birthYear" : {digits}}}]}}'
+    flat = pets.flatten_files(frame(spark, "pet_files", [(1, body)])).first().rows[0]
+    assert (flat.name, flat.birthYear) == (f'a": {digits}, ', digits)
+
+    line = f'{{"event_id": "e", "big": -{digits[:25]}, "huge": {digits * 30}}}'
+    lines = frame(spark, "event_lines", [(1, line)])
+    assert event_export.check_lines(lines).first().verdict == "ok"
+    events = EvolvingEvents(warehouse)
+    events.append(lines)
+    assert_rows(events.read(), [(1, f"-{digits[:25]}", "e", digits * 30)])
+
+
 def test_flat_csv_is_minimally_quoted_and_bad_files_are_kept(spark, tmp_path):
     # The second body is cut off on purpose.
     bodies = [(1, '{"pets": [{"name": " Rex, \\"Jr\\"", "species": " Dog "}]}'), (2, '{"pets": [')]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstone.functions.columns import ColumnOrName
+from loadstone.operators.filters import where_near
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -21,8 +22,9 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
 def without_known_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``stored``. Keys are unique on both sides.
 
-    A plain anti join would shuffle every stored key for each small batch. Narrowing the stored
-    keys to those of the batch first lets Spark stream past them when the batch is small.
+    A plain anti join would read and shuffle every stored key for each small batch. Here only the
+    stored keys near the batch's are read, and Spark can stream past those if the batch is small.
     """
-    known = stored.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
+    near = where_near(stored.select(*keys), rows, keys[0])
+    known = near.join(rows.select(*keys), list(keys), "left_semi")
     return rows.join(known, list(keys), "left_anti")

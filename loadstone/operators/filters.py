@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from loadstone.functions.text import has_label
 
+NEAR_RANGES = 16
+
 
 class TrailingWindow(NamedTuple):
     """A table's latest date and the first date to reload; both None if it has no dates."""
@@ -35,3 +37,20 @@ def trailing_window(rows: DataFrame, column: str, days: int) -> TrailingWindow:
 def where_trailing_days(rows: DataFrame, column: str, days: int) -> DataFrame:
     """Keep the rows in the :func:`trailing_window`. The literal cutoff reaches the scan."""
     return rows.where(F.col(column) >= F.lit(trailing_window(rows, column, days).cutoff))
+
+
+def where_near(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Narrow rows to a few ranges of ``column`` that cover all its values in ``wanted``.
+
+    Use it before a join on that column. The ranges are constants that reach the scan, which then
+    skips the files, row groups and pages whose statistics lie outside them.
+    """
+    value, kind = F.col(column), rows.schema[column].dataType
+    # Text carries a value of any type back into the plan unchanged, whatever the time zone.
+    ends = F.min(value).cast("string"), F.max(value).cast("string"), F.bool_or(value.isNull())
+    parts = wanted.select(column).repartitionByRange(NEAR_RANGES, column)
+    is_near = F.lit(False)
+    for _, low, high, has_null in parts.groupBy(F.spark_partition_id()).agg(*ends).collect():
+        is_near |= value.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+        is_near |= value.isNull() & F.lit(has_null)
+    return rows.where(is_near)

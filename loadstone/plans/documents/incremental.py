@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadstone.plans.documents.collections import TICKETS
 from loadstone.plans.documents.replication import SUPPORT_TICKETS, Replica
 from loadstone.session import materialize, run_together
-from loadstone.sources.batches import UpsertTable
+from loadstone.sources.batches import BATCHES_PER_COMPACTION, UpsertTable
 from loadstone.sources.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -71,7 +71,10 @@ class LatestTickets:
 
         An older version never overwrites a newer one, so replaying a batch changes nothing.
         """
-        batch_id = self.table.next_batch_id() if batch_id is None else batch_id
+        if batch_id is None:
+            batch_id = self.table.next_batch_id()
+            if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+                self.table.compact()
         offered = materialize(TICKETS.keep_latest(SUPPORT_TICKETS.flat_versions(documents)))
         stored = self.table.lookup(offered.select(TICKETS.key), before=batch_id)
         previous = stored.select(TICKETS.key, F.struct(*stored.columns).alias("previous"))

@@ -1,4 +1,10 @@
-"""Tables that grow by numbered batches, so that writing a batch again doubles nothing."""
+"""Tables that grow by numbered batches, so that writing a batch again doubles nothing.
+
+Each batch is a partition. Compaction folds a run of batches into one partition, sorted by the
+table's key, so that a lookup of a few keys skips most of its files. A folded partition has a
+negative number that names its run, and it hides the partitions that it covers from the moment it
+exists. A stop in mid-compaction therefore changes no result.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -7,15 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.operators.dedup import keep_first, without_known_keys
+from loadstone.operators.filters import where_near
 from loadstone.sources.counting import Metrics
 from loadstone.sources.warehouse import TableSpec, Warehouse
 
 BATCH = "batch_id"
 REMOVED = "is_removed"
+BATCHES_PER_COMPACTION = 32
+
+_MAX_BATCHES = 10**9
 
 
 class BatchTable:
-    """An append-only table with one partition per batch."""
+    """An append-only table with one partition per batch, looked up mostly by its first column."""
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
         numbered = replace(spec, columns=f"{spec.columns}, {BATCH} bigint")
@@ -27,27 +37,72 @@ class BatchTable:
         return self.table.overwrite_partitions(numbered, **aggregates)
 
     def write_new(self, batch_id: int, rows: DataFrame, key: str) -> Metrics:
-        """:meth:`write` the rows whose ``key`` no earlier batch has stored."""
-        return self.write(batch_id, without_known_keys(rows, self.history(batch_id), [key]))
+        """:meth:`write` the :meth:`unseen` rows."""
+        return self.write(batch_id, self.unseen(rows, key, before=batch_id))
+
+    def unseen(self, rows: DataFrame, key: str, before: int) -> DataFrame:
+        """The rows whose ``key`` no batch ``before`` this one has stored."""
+        return without_known_keys(rows, self.history(before), [key]) if before else rows
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was ``before`` a batch: what a repeat of that batch must see."""
         return self.history(before).drop(BATCH)
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch wrote."""
+        """The rows that one batch wrote, unless it has been folded."""
         return self.table.read().where(F.col(BATCH) == batch_id).drop(BATCH)
 
     def next_batch_id(self) -> int:
         """A number above that of every stored batch."""
-        return self.table.partitions().agg(F.zeroifnull(F.max(BATCH) + 1)).first()[0]
+        return max((run.stop for run in self._runs().values()), default=0)
 
     def history(self, before: int | None = None) -> DataFrame:
-        """Every stored row with its ``batch_id``, of all batches or those ``before`` one."""
-        rows = self.table.read()
+        """Every stored row, of all batches or those ``before`` one, with its ``batch_id``.
+
+        A folded row has that of the last batch of its run.
+        """
         if before == 0:
-            return rows.limit(0)
-        return rows if before is None else rows.where(F.col(BATCH) < before)
+            return self.table.read().limit(0)
+        runs = self._runs()
+        return self._rows_of([x for x in runs if before is None or runs[x].stop <= before])
+
+    def compact(self) -> None:
+        """Fold the recent batches. The last one stays apart, to be repeatable.
+
+        An earlier fold joins in only if its run is under twice as long. Each row is so rewritten
+        a logarithmic number of times, and as few folds remain.
+        """
+        settled = list(self._runs().items())[:-1]
+        folding, run = [], None
+        for number, earlier in reversed(settled):
+            if run and len(earlier) >= 2 * len(run):
+                break
+            folding.append(number)
+            run = range(earlier.start, (run or earlier).stop)
+        if len(folding) > 1:
+            rows = self._folded(self._rows_of(folding), is_oldest=len(folding) == len(settled))
+            key = rows.columns[0]
+            in_order = rows.repartitionByRange(key).sortWithinPartitions(key)
+            self.write(-(run.stop * _MAX_BATCHES + run.start), in_order)
+        self.table.drop_where(~F.col(BATCH).isin(list(self._runs())))
+
+    def _folded(self, rows: DataFrame, is_oldest: bool) -> DataFrame:
+        return rows
+
+    def _runs(self) -> dict[int, range]:
+        """The partitions that no fold covers, each with its run of batches, the oldest first."""
+        stored = {number: _run_of(number) for (number,) in self.table.partitions().collect()}
+        visible, reached = {}, 0
+        for number, run in sorted(stored.items(), key=lambda x: (x[1].start, -x[1].stop)):
+            if run.stop > reached:
+                visible[number], reached = run, run.stop
+        return visible
+
+    def _rows_of(self, partitions: list[int]) -> DataFrame:
+        number = F.col(BATCH)
+        last = F.when(number < 0, F.call_function("div", -number, F.lit(_MAX_BATCHES)) - 1)
+        rows = self.table.read().where(number.isin(partitions))
+        return rows.withColumn(BATCH, last.otherwise(number))
 
 
 class UpsertTable(BatchTable):
@@ -72,24 +127,24 @@ class UpsertTable(BatchTable):
         never change for a key, and ``only`` must hold for a key's rows once it has held for one.
         """
         stored = self.history(before) if only is None else self.history(before).where(only)
+        if before:
+            stored = where_near(stored, wanted, wanted.columns[0])
         probes = wanted.select(F.struct(*wanted.columns).alias("_wanted")).distinct()
         matches = F.struct(*wanted.columns) == F.col("_wanted")
         return _existing(self._latest(stored.join(probes, matches, "left_semi")))
 
-    def compact(self) -> None:
-        """Drop superseded rows to keep reads fast. The last batch stays apart, to be repeatable.
-
-        The current rows are copied into a new oldest batch before the others are emptied, oldest
-        first. The table therefore reads the same at every moment in between.
-        """
-        first, last = self.table.partitions().agg(F.min(BATCH), F.max(BATCH)).first()
-        if first != last:
-            folded = self.read(before=last).withColumn(BATCH, F.lit(first - 1))
-            self.table.replace_where(folded, F.col(BATCH) < last)
+    def _folded(self, rows: DataFrame, is_oldest: bool) -> DataFrame:
+        """Superseded rows go, and so do removals if no older row is left for them to hide."""
+        return _existing(self._latest(rows)) if is_oldest else self._latest(rows)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return keep_first(rows, self._keys, [F.desc(BATCH)])
 
 
+def _run_of(partition: int) -> range:
+    stop, start = divmod(-partition, _MAX_BATCHES) if partition < 0 else (partition + 1, partition)
+    return range(start, stop)
+
+
 def _existing(latest: DataFrame) -> DataFrame:
     return latest.where(~F.col(REMOVED).eqNullSafe(True)).drop(BATCH, REMOVED)

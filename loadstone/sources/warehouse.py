@@ -63,6 +63,10 @@ class Warehouse:
         """The location of a table or of another output that belongs with the tables."""
         return f"{self.location}/{name}"
 
+    def holds(self, name: str) -> bool:
+        """Whether a table of this name has ever been created here."""
+        return Folder(self.spark, self.path(name)).exists()
+
     def qualified(self, name: str) -> str:
         """A table's name as SQL must spell it."""
         return f"{self.database}.{quoted(name)}"
@@ -208,9 +212,13 @@ class PartitionedTable(_CatalogTable):
     def delete_where(self, condition: Column) -> int:
         """Delete the rows of the partitions that meet ``condition`` and return their number."""
         deleted = self.read().where(condition).count()
-        self._empty(self._partition_names(condition))
+        self.drop_where(condition)
         return deleted
 
+    def drop_where(self, condition: Column) -> None:
+        """:meth:`delete_where` without the count, so without reading anything."""
+        self._empty(self._partition_names(condition))
+
     def _partition_names(self, condition: Column) -> list[str]:
         """The partitions that meet ``condition``, from the least to the greatest."""
         matching = self.partitions().where(condition).coalesce(1).sortWithinPartitions(self.by)

@@ -44,6 +44,7 @@ class EventLogs(StreamJob):
     """
 
     name = "event_logs"
+    needs_arrival_order = True
 
     def __init__(self, inbox: Inbox, warehouse: Warehouse) -> None:
         super().__init__(inbox, warehouse)
@@ -65,6 +66,9 @@ class EventLogs(StreamJob):
     def result(self) -> DataFrame:
         return self._events.read()
 
+    def batch_tables(self) -> list[BatchTable]:
+        return [self._events, self.unkeyed]
+
 
 class HourlyEvents(StreamJob):
     """On-time and late documents per hour and type. Batches come in ``doc_seq`` order.
@@ -75,6 +79,7 @@ class HourlyEvents(StreamJob):
     """
 
     name = "hourly_events"
+    needs_arrival_order = True
     _KEYS = ("hour_start", "event_type")
 
     def __init__(self, inbox: Inbox, warehouse: Warehouse) -> None:
@@ -99,8 +104,8 @@ class HourlyEvents(StreamJob):
     def result(self) -> DataFrame:
         return self._counts.read().drop("newest")
 
-    def upsert_tables(self) -> list[UpsertTable]:
-        return [self._counts]
+    def batch_tables(self) -> list[BatchTable]:
+        return [self._counts, self.stragglers]
 
     def _with_reason(self, batch: DataFrame, batch_id: int) -> DataFrame:
         stored = self._counts.history(batch_id).agg(F.max("newest").cast("string")).first()[0]
@@ -185,5 +190,5 @@ class ErrorBursts(StreamJob):
     def result(self) -> DataFrame:
         return self._bursts.read()
 
-    def upsert_tables(self) -> list[UpsertTable]:
+    def batch_tables(self) -> list[BatchTable]:
         return [self._bursts]

@@ -9,13 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loadstone.sources.batches import UpsertTable
+from loadstone.sources.batches import BATCHES_PER_COMPACTION, BatchTable
 from loadstone.sources.datasets import SCHEMAS
 from loadstone.sources.folders import Folder
 from loadstone.sources.warehouse import Warehouse
 
-BATCHES_PER_COMPACTION = 100
-
 # Settings that keep a stream's state on disk and checkpoint only what a batch changes.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,18 +26,24 @@ STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder per dataset, ``<location>/<dataset>``, into which complete files arrive."""
+    """A folder per dataset, ``<location>/<dataset>``, into which complete files arrive.
+
+    ``batch_bytes`` cuts a backlog into batches of about that size. A cut may fall inside a
+    delivery, so only jobs that take their input in any order accept it.
+    """
 
     spark: SparkSession
     location: str
     format: str = "parquet"
+    batch_bytes: int | None = None
 
     def stream(self, dataset: str) -> DataFrame:
         """The arriving rows of a dataset, with its declared schema."""
         folder = self._folder(dataset)
         folder.create()
         reader = self.spark.readStream.format(self.format).schema(SCHEMAS[dataset])
-        return reader.load(folder.uri, recursiveFileLookup=True)
+        size = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
+        return reader.load(folder.uri, recursiveFileLookup=True, **size)
 
     def deliver(self, dataset: str, rows: DataFrame) -> None:
         """Add rows to a dataset all at once, so that no batch sees only their later files."""
@@ -68,9 +72,12 @@ class StreamJob(ABC):
 
     name: str
     output_mode = "append"
+    needs_arrival_order = False
     settings: Mapping[str, str] = {}
 
     def __init__(self, inbox: Inbox, warehouse: Warehouse) -> None:
+        if self.needs_arrival_order and inbox.batch_bytes:
+            raise ValueError(f"{self.name} needs whole deliveries, so its batches cannot be cut")
         self.inbox = inbox
         self.warehouse = warehouse
 
@@ -86,8 +93,8 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's stored result, as of the last batch."""
 
-    def upsert_tables(self) -> list[UpsertTable]:
-        """The tables whose superseded rows are cleared away from time to time."""
+    def batch_tables(self) -> list[BatchTable]:
+        """The tables that gain a partition per batch, and are compacted from time to time."""
         return []
 
     def start(self, every: str | None = None) -> StreamingQuery:
@@ -113,7 +120,7 @@ class StreamJob(ABC):
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.apply(batch, batch_id)
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            for table in self.upsert_tables():
+            for table in self.batch_tables():
                 table.compact()
 
 

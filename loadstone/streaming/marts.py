@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.operators.dedup import without_known_keys
 from loadstone.plans.documents.collections import SESSIONS, TICKETS
 from loadstone.plans.documents.incremental import LatestTickets
 from loadstone.plans.documents.marts import (
@@ -50,6 +49,7 @@ class UserActivity(StreamJob):
     """
 
     name = "user_activity"
+    needs_arrival_order = True
 
     def __init__(self, inbox: Inbox, warehouse: Warehouse) -> None:
         super().__init__(inbox, warehouse)
@@ -62,8 +62,7 @@ class UserActivity(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         offered = USER_SESSIONS.first_rows(batch).drop("pages_visited_list", "actions_list")
-        seen = self._seen.read(before=batch_id)
-        fresh = materialize(without_known_keys(offered, seen, [SESSIONS.key]))
+        fresh = materialize(self._seen.unseen(offered, SESSIONS.key, before=batch_id))
         stored = self._totals.lookup(fresh.select("user_id"), before=batch_id)
         totals = materialize(totals_per_device(session_totals(fresh).unionByName(stored)))
         run_together(
@@ -78,8 +77,8 @@ class UserActivity(StreamJob):
     def result(self) -> DataFrame:
         return self._mart.read()
 
-    def upsert_tables(self) -> list[UpsertTable]:
-        return [self._totals, self._mart]
+    def batch_tables(self) -> list[BatchTable]:
+        return [self._seen, self._totals, self._mart]
 
 
 class SupportBoard(StreamJob):
@@ -118,5 +117,5 @@ class SupportBoard(StreamJob):
     def result(self) -> DataFrame:
         return self._board.read()
 
-    def upsert_tables(self) -> list[UpsertTable]:
+    def batch_tables(self) -> list[BatchTable]:
         return [self._tickets.table, self._counts]

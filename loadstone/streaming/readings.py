@@ -79,7 +79,7 @@ class RoomTemperature(StreamJob):
     def result(self) -> DataFrame:
         return self._windows.read()
 
-    def upsert_tables(self) -> list[UpsertTable]:
+    def batch_tables(self) -> list[BatchTable]:
         return [self._windows]
 
 
@@ -113,3 +113,6 @@ class ReadingAlerts(StreamJob):
 
     def result(self) -> DataFrame:
         return self._alerts.read()
+
+    def batch_tables(self) -> list[BatchTable]:
+        return [self._alerts]

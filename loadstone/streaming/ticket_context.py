@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.times import HOUR, hour_start, interval
-from loadstone.operators.joins import spread_join, trailing_counts
+from loadstone.operators.filters import where_near
+from loadstone.operators.joins import lookup_join, trailing_counts
 from loadstone.operators.reshape import stack
 from loadstone.plans.documents.collections import SESSIONS, TICKETS
 from loadstone.plans.shop.pages import visits_checkout
@@ -14,11 +15,12 @@ from loadstone.sources.warehouse import TableSpec, Warehouse
 from loadstone.streaming.job import Inbox, StreamJob
 
 SEEN_TICKETS = TableSpec(
-    "ticket_context_tickets", "ticket_id string, user_id string, at timestamp_ntz"
+    "ticket_context_tickets",
+    "ticket_id string, user_id string, at timestamp_ntz, hour timestamp_ntz",
 )
 SEEN_SESSIONS = TableSpec(
     "ticket_context_sessions",
-    "session_id string, user_id string, at timestamp_ntz, checkout boolean",
+    "session_id string, user_id string, at timestamp_ntz, hour timestamp_ntz, checkout boolean",
 )
 CONTEXT = TableSpec(
     "ticket_context",
@@ -36,6 +38,7 @@ class TicketContext(StreamJob):
     """
 
     name = "ticket_context"
+    needs_arrival_order = True
 
     def __init__(self, inbox: Inbox, warehouse: Warehouse) -> None:
         super().__init__(inbox, warehouse)
@@ -54,7 +57,7 @@ class TicketContext(StreamJob):
             F.col("start_time").alias("at"),
             visits_checkout().alias("checkout"),
         )
-        return stack([tickets, sessions])
+        return stack([tickets, sessions]).withColumn("hour", hour_start("at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         tickets = TICKETS.keep_first(batch.where(F.col(TICKETS.key).isNotNull()))
@@ -78,13 +81,13 @@ class TicketContext(StreamJob):
     def result(self) -> DataFrame:
         return self._context.read()
 
-    def upsert_tables(self) -> list[UpsertTable]:
-        return [self._context]
+    def batch_tables(self) -> list[BatchTable]:
+        return [self._tickets, self._sessions, self._context]
 
 
 def _near(rows: DataFrame, others: DataFrame, shift: Column) -> DataFrame:
     """The rows that share a user and a clock hour with one of ``others``, as it is or shifted."""
-    hours = F.explode(F.array(hour_start("at"), hour_start("at") + shift))
-    wanted = others.select("user_id", hours.alias("hour")).distinct()
-    by_hour = rows.withColumn("hour", hour_start("at"))
-    return spread_join(by_hour, wanted, ["user_id", "hour"], "left_semi").drop("hour")
+    hours = F.explode(F.array("hour", F.col("hour") + shift))
+    wanted = others.dropna(subset="hour").select("user_id", hours.alias("hour"))
+    in_reach = where_near(rows, wanted, "hour")
+    return lookup_join(in_reach, wanted.distinct(), ["user_id", "hour"], "left_semi")

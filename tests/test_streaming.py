@@ -94,3 +94,15 @@ def test_a_late_error_joins_two_bursts_of_a_running_stream(spark, inbox, warehou
         assert_rows(errors_after(20), [(4,)])
     finally:
         running.stop()
+
+
+def test_a_backlog_is_cut_into_batches_only_where_order_does_not_matter(spark, tmp_path, warehouse):
+    inbox = Inbox(spark, str(tmp_path), batch_bytes=1)
+    for name in "ab":
+        readings = frame(spark, "sensor_readings", [(name, "Hall", None, 20, "In")])
+        inbox.deliver("sensor_readings", readings.coalesce(1))
+    job = ReadingAlerts(inbox, warehouse)
+    job.catch_up()
+    assert (job.result().count(), job.batch_tables()[0].next_batch_id()) == (2, 2)
+    with pytest.raises(ValueError, match="whole deliveries"):
+        EventLogs(inbox, warehouse)

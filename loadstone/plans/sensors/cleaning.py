@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from loadstone.functions.columns import once
 from loadstone.functions.numbers import round_half_even, sum_or_zero
-from loadstone.functions.text import has_label
+from loadstone.functions.text import has_label, text_or_empty
 from loadstone.functions.times import day_of, parse_day_first_time
-from loadstone.operators.filters import where_label
+from loadstone.operators.filters import TrailingWindow, trailing_window, where_label
 from loadstone.operators.percentiles import Bounds, percentile_bounds
 from loadstone.operators.ranking import top_k
 from loadstone.session import fill_cores, materialize, run_together
@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 RAW_SCHEMA = SCHEMAS["sensor_readings"]
 CLEANED_SCHEMA = SCHEMAS["stored_readings"]
 RANKED_DAYS = 5
+REJECTED = "_rejected"
 
 # The sensor CSV's header names that differ from the column names.
 COLUMN_OF_HEADER = {"room_id/id": "room_id", "out/in": "out_in"}
@@ -42,14 +43,27 @@ class CleaningReport:
     last_date: date | None
 
 
-def read_sensor_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read a raw sensor export by its header."""
-    return read_csv(spark, path, RAW_SCHEMA, renames=COLUMN_OF_HEADER, multiline=multiline)
+def read_sensor_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a raw sensor export by its header. Temps may have a fraction, and values line breaks.
+
+    Lines that do not fit the header or the types are left to :func:`write_rejected_lines`.
+    """
+    return _read_lines(spark, path, RAW_SCHEMA, "misfit").where(F.isnull("misfit")).drop("misfit")
+
+
+def write_rejected_lines(spark: SparkSession, path: str, output: str) -> int:
+    """Keep the lines that :func:`read_sensor_csv` leaves out in ``<output>/_rejected``."""
+    misfits = _read_lines(spark, path, RAW_SCHEMA, "misfit").select("misfit").dropna()
+    rejected = write_csv(misfits, f"{output}/{REJECTED}")["rows"]
+    if rejected:
+        log.warning("%d lines of %s do not fit; see %s/%s", rejected, path, output, REJECTED)
+    return rejected
 
 
 def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the folder that :func:`write_cleaned_csv` wrote."""
-    return read_csv(spark, path, CLEANED_SCHEMA, renames=COLUMN_OF_HEADER)
+    """Read what :func:`write_cleaned_csv` wrote, with temps rounded to whole degrees."""
+    rows = _read_lines(spark, path, CLEANED_SCHEMA)
+    return rows.withColumn("temp", F.round("temp").cast("int"))
 
 
 def indoor(readings: DataFrame) -> DataFrame:
@@ -72,11 +86,22 @@ def clean(readings: DataFrame, bounds: Bounds | None = None) -> DataFrame:
     )
 
 
+def clean_with_window(readings: DataFrame, days: int) -> tuple[DataFrame, TrailingWindow]:
+    """:func:`clean`, and the window of its trailing days, both decided by a single scan."""
+    counts = materialize(temperature_counts(readings))
+    bounds = percentile_bounds(counts, "temp", weight="readings")
+    window = trailing_window(counts.where(bounds.contain("temp")), "date", days)
+    return clean(readings, bounds), window
+
+
 def write_cleaned_csv(readings: DataFrame, path: str) -> CleaningReport:
     """Clean raw readings and overwrite a CSV folder with them, under the export's header names."""
     bounds = percentile_bounds(indoor(readings), "temp")
+    whole = F.col("temp").try_cast("long")
+    temp = F.when(whole == F.col("temp"), whole.cast("string")).otherwise(text_or_empty("temp"))
+    cleaned = clean(fill_cores(readings), bounds).withColumn("temp", temp)
     written = write_csv(
-        clean(fill_cores(readings), bounds).withColumnsRenamed(HEADER_OF_COLUMN),
+        cleaned.withColumnsRenamed(HEADER_OF_COLUMN),
         path,
         undated_rows=F.count_if(F.col("date").isNull()),
         first_date=F.min("date"),
@@ -152,3 +177,10 @@ def run_metrics(readings: DataFrame) -> DataFrame:
         F.min(F.when(kept, F.col("date"))).alias("first_date"),
         F.max(F.when(kept, F.col("date"))).alias("last_date"),
     )
+
+
+def _read_lines(
+    spark: SparkSession, path: str, schema: str, misfits: str | None = None
+) -> DataFrame:
+    with_fractions = schema.replace("temp int", "temp double")
+    return read_csv(spark, path, with_fractions, renames=COLUMN_OF_HEADER, misfits=misfits)

@@ -11,20 +11,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstone.functions.numbers import sum_or_zero
-from loadstone.operators.filters import trailing_window
+from loadstone.operators.filters import TrailingWindow, trailing_window
 from loadstone.operators.joins import spread_join
 from loadstone.operators.reshape import stack
 from loadstone.plans.sensors.cleaning import CLEANED_SCHEMA
 from loadstone.session import materialize, materialize_measured
 from loadstone.sources.jdbc import Database
-from loadstone.sources.warehouse import PartitionedTable, TableSpec, Warehouse
+from loadstone.sources.warehouse import PartitionedTable, Table, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
 RELOAD_DAYS = 3
 
 READINGS = TableSpec("temperature_readings", CLEANED_SCHEMA)
-PENDING_MERGE = TableSpec("temperature_readings_pending_merge", CLEANED_SCHEMA)
+# The new rows of the days that a merge rewrites, and a marker row for each of those days.
+PENDING_MERGE = TableSpec("temperature_readings_pending_merge", f"{CLEANED_SCHEMA}, marker boolean")
 LOAD_RUNS = TableSpec(
     "temperature_load_runs",
     "run_no bigint, max_date date, cutoff date, rows_before bigint, rows_deleted bigint, "
@@ -68,8 +69,15 @@ class Merge:
 
 
 def readings_table(warehouse: Warehouse) -> PartitionedTable:
-    """The readings table, created if it is absent."""
-    return warehouse.partitioned_table(READINGS, by="date")
+    """The readings table, created if it is absent.
+
+    A merge that was stopped is finished first. Every load opens the table here, so such a merge can
+    neither lose its rows nor be replayed over a later load.
+    """
+    table = warehouse.partitioned_table(READINGS, by="date")
+    if warehouse.holds(PENDING_MERGE.name):
+        _apply_pending_merge(table, warehouse.table(PENDING_MERGE))
+    return table
 
 
 def load_full(cleaned: DataFrame, warehouse: Warehouse) -> int:
@@ -80,7 +88,7 @@ def load_full(cleaned: DataFrame, warehouse: Warehouse) -> int:
 
 
 def begin_trailing_load(
-    cleaned: DataFrame, warehouse: Warehouse, days: int = RELOAD_DAYS, audit: bool = False
+    window: TrailingWindow, warehouse: Warehouse, audit: bool = False
 ) -> LoadRun:
     """Record a load's cutoff and counts before the table changes, or find an unfinished load.
 
@@ -91,7 +99,6 @@ def begin_trailing_load(
     if last and last.rows_loaded is None:
         log.info("resuming load %d from its stored cutoff %s", last.run_no, last.cutoff)
         return LoadRun(**last.asDict())
-    window = trailing_window(cleaned, "date", days)
     stored = readings_table(warehouse).read()
     run = LoadRun(
         last.run_no + 1 if last else 1,
@@ -105,19 +112,31 @@ def begin_trailing_load(
 def load_trailing_days(
     cleaned: DataFrame, warehouse: Warehouse, days: int = RELOAD_DAYS, audit: bool = False
 ) -> LoadRun:
-    """Reload the table from ``days`` before the source's latest date, or finish a stopped load.
+    """Reload the table from ``days`` before the source's latest date.
 
     All stored rows from the cutoff on go, even those dated after the source's last day. Older
     and undated rows are not even read, unless ``audit`` asks to count the whole table before and
     after.
     """
+    return load_window(cleaned, warehouse, trailing_window(cleaned, "date", days), audit)
+
+
+def load_window(
+    cleaned: DataFrame, warehouse: Warehouse, window: TrailingWindow, audit: bool = False
+) -> LoadRun:
+    """:func:`load_trailing_days` for a window that the caller knows.
+
+    A stopped load is finished first, from its stored cutoff. If that was this window, it is all.
+    """
     table = readings_table(warehouse)
-    run = begin_trailing_load(cleaned, warehouse, days, audit)
-    loaded = table.replace_where(cleaned, run.window())
-    after = table.read().count() if audit else None
-    finished = _record(warehouse, replace(run, rows_loaded=loaded, rows_after=after))
-    log.info("trailing load of %s: %s", READINGS.name, finished)
-    return finished
+    while True:
+        run = begin_trailing_load(window, warehouse, audit)
+        loaded = table.replace_where(cleaned, run.window())
+        after = table.read().count() if audit else None
+        finished = _record(warehouse, replace(run, rows_loaded=loaded, rows_after=after))
+        log.info("trailing load of %s: %s", READINGS.name, finished)
+        if run.cutoff == window.cutoff:
+            return finished
 
 
 def load_trailing_days_to_database(
@@ -149,12 +168,9 @@ def merge(cleaned: DataFrame, warehouse: Warehouse) -> Merge:
     all stay, because the export has no order to choose by.
 
     The rewritten days hold stored rows that exist nowhere else, so their new content is saved
-    before any of them is replaced. After a stop, run the merge again before any other load.
+    before any of them is replaced. After a stop, whatever opens the table next finishes the job.
     """
     table, pending = readings_table(warehouse), warehouse.table(PENDING_MERGE)
-    if not pending.read().isEmpty():
-        table.overwrite_partitions(pending.read().hint("rebalance", "date"))
-
     stored = table.read()
     source = materialize(cleaned.where(F.col("id").isNotNull()).distinct())
     id_days, changes = materialize_measured(
@@ -165,15 +181,14 @@ def merge(cleaned: DataFrame, warehouse: Warehouse) -> Merge:
         replaced=sum_or_zero(F.when(F.col("outcome") == "replaced", F.col("arriving"))),
         inserted=sum_or_zero(F.when(F.col("outcome") == "inserted", F.col("arriving"))),
     )
-    day = F.col("date")
-    touched = day.isin(changes["days"]) | (day.isNull() & F.lit(changes["undated"]))
+    touched = _on_days([*changes["days"], None] if changes["undated"] else changes["days"])
     outcomes = id_days.select("id", "outcome").distinct()
     counts = stored.count() - changes["superseded"], changes["replaced"], changes["inserted"]
 
     surviving = spread_join(stored.where(touched), id_days.select("id"), ["id"], "left_anti")
-    pending.replace(surviving.unionByName(source))
-    table.replace_where(pending.read(), touched)
-    pending.replace(source.limit(0))
+    markers = id_days.select("date", F.lit(True).alias("marker")).distinct()
+    pending.replace(stack([surviving, source, markers]))
+    _apply_pending_merge(table, pending)
     log.info("merge into %s: %d kept, %d replaced, %d inserted", READINGS.name, *counts)
     return Merge(*counts, outcomes)
 
@@ -201,6 +216,17 @@ def drift(cleaned: DataFrame, stored: DataFrame, days: int = RELOAD_DAYS) -> Dat
     return daily.withColumn("in_window", in_window.eqNullSafe(True))
 
 
+def _apply_pending_merge(table: PartitionedTable, pending: Table) -> None:
+    saved = pending.read()
+    if days := [day for (day,) in saved.where("marker").select("date").collect()]:
+        table.replace_where(saved.where(F.isnull("marker")), _on_days(days))
+        pending.replace(saved.limit(0))
+
+
+def _on_days(days: list[date | None]) -> Column:
+    return F.col("date").isin(days) | (F.isnull("date") & F.lit(None in days))
+
+
 def _days_of_arriving_ids(source: DataFrame, stored: DataFrame) -> DataFrame:
     """Per source id and day: its ``arriving`` and ``stored`` rows, and the id's ``outcome``."""
     sides = source.withColumn("arriving", F.lit(1)), stored.withColumn("stored", F.lit(1))

@@ -1,6 +1,9 @@
 """The sensor jobs, run end to end on a data folder with their outputs in scratch space."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,8 @@ from loadstone.sources.csv_files import write_csv
 from loadstone.sources.datasets import read_dataset
 from loadstone.sources.warehouse import Warehouse
 
+Source = TypeVar("Source")
+
 
 def raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor export as it is stored."""
@@ -34,7 +39,7 @@ def sensor_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor export, written in its CSV form and read by its header."""
     readings, folder = fill_cores(raw_readings(spark, data_dir)), scratch_folder(spark)
     write_csv(readings.withColumnsRenamed(cleaning.HEADER_OF_COLUMN), folder)
-    return cleaning.read_sensor_csv(spark, folder, multiline=True)
+    return cleaning.read_sensor_csv(spark, folder)
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +59,7 @@ def sensor_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_readings_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after a full reload from the cleaned CSV."""
-    cleaned, warehouse = _source_and_target(spark, data_dir)
+    cleaned, warehouse = _source_and_target(spark, data_dir, _through_cleaned_csv)
     loading.load_full(cleaned, warehouse)
     return loading.readings_table(warehouse).read()
 
@@ -63,19 +68,21 @@ def load_readings_incremental(
     spark: SparkSession, data_dir: str, days: int = loading.RELOAD_DAYS
 ) -> DataFrame:
     """The stored table after a reload of its trailing days."""
-    cleaned, warehouse = _source_and_target(spark, data_dir)
-    loading.load_trailing_days(cleaned, warehouse, days)
+    clean = partial(cleaning.clean_with_window, days=days)
+    (cleaned, window), warehouse = _source_and_target(spark, data_dir, clean)
+    loading.load_window(cleaned, warehouse, window)
     return loading.readings_table(warehouse).read()
 
 
 def resume_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a trailing load after its delete, restart it, return its record."""
-    cleaned, warehouse = _source_and_target(spark, data_dir)
-    stopped = loading.begin_trailing_load(cleaned, warehouse, audit=True)
+    clean = partial(cleaning.clean_with_window, days=loading.RELOAD_DAYS)
+    (cleaned, window), warehouse = _source_and_target(spark, data_dir, clean)
+    stopped = loading.begin_trailing_load(window, warehouse, audit=True)
     loading.readings_table(warehouse).delete_where(stopped.window())
 
     reopened = Warehouse(spark, warehouse.location)
-    loading.load_trailing_days(cleaned, reopened, audit=True)
+    loading.load_window(cleaned, reopened, window, audit=True)
     runs = reopened.table(loading.LOAD_RUNS).read()
     return runs.where(F.col("rows_after").isNotNull()).drop("run_no")
 
@@ -87,14 +94,14 @@ def backfill_readings(
     last: date = date(2024, 2, 18),
 ) -> DataFrame:
     """The stored table after a reload of the days from ``first`` to ``last``."""
-    cleaned, warehouse = _source_and_target(spark, data_dir)
+    cleaned, warehouse = _source_and_target(spark, data_dir, cleaning.clean)
     loading.backfill(cleaned, warehouse, first, last)
     return loading.readings_table(warehouse).read()
 
 
 def merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after an upsert by id, with the ``outcome`` for each row."""
-    cleaned, warehouse = _source_and_target(spark, data_dir)
+    cleaned, warehouse = _source_and_target(spark, data_dir, cleaning.clean)
     outcomes = loading.merge(cleaned, warehouse).outcomes
     merged = loading.readings_table(warehouse).read()
     return spread_join(merged, outcomes, ["id"], "left").fillna({"outcome": "kept"})
@@ -153,13 +160,12 @@ def _through_cleaned_csv(readings: DataFrame) -> DataFrame:
     return cleaning.read_cleaned_csv(readings.sparkSession, folder)
 
 
-def _source_and_target(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Warehouse]:
-    """The cleaned CSV and a copy of the stored table, prepared side by side."""
-    cleaned, warehouse = run_together(
+def _source_and_target(
+    spark: SparkSession, data_dir: str, prepare: Callable[[DataFrame], Source]
+) -> tuple[Source, Warehouse]:
+    """A load's source, from the raw readings, and a copy of the stored table, made side by side."""
+    source, warehouse = run_together(
         spark,
-        [
-            lambda: _through_cleaned_csv(raw_readings(spark, data_dir)),
-            lambda: stored_warehouse(spark, data_dir),
-        ],
+        [lambda: prepare(raw_readings(spark, data_dir)), lambda: stored_warehouse(spark, data_dir)],
     )
-    return cleaned, warehouse
+    return source, warehouse

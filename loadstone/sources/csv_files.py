@@ -58,6 +58,7 @@ def read_csv(
     *,
     renames: Mapping[str, str] | None = None,
     multiline: bool = True,
+    misfits: str | None = None,
 ) -> DataFrame:
     """Read CSV files that share one header, matching ``schema`` to it by name.
 
@@ -66,6 +67,9 @@ def read_csv(
     being misread. Without a schema the types are inferred, which costs an extra pass.
 
     Turn ``multiline`` off if no value holds a line break: large files can then be split.
+
+    A value that does not fit its type becomes null. To tell such lines, and those with too few or
+    too many fields, name a column ``misfits``: it holds their text and what could be read, as JSON.
     """
     renames = dict(renames or {})
     options = {**_DIALECT, "multiLine": multiline, "nullValue": _UNUSED_NULL_SPELLING}
@@ -79,5 +83,12 @@ def read_csv(
     in_file_order = StructType(
         [StructField(name, types.get(renames.get(name, name), StringType())) for name in header]
     )
+    if misfits:
+        in_file_order.add(misfits, StringType())
+        declared = StructType([*declared, in_file_order[misfits]])
+        options["columnNameOfCorruptRecord"] = misfits
     rows = spark.read.schema(in_file_order).options(**options, enforceSchema=False).csv(path)
+    if misfits:
+        # Spark checks only the fields that a query uses. This uses all, so every query agrees.
+        rows = rows.withColumn(misfits, F.when(F.isnotnull(misfits), F.to_json(F.struct("*"))))
     return conform(rows.withColumnsRenamed(renames), declared)

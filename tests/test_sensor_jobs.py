@@ -1,6 +1,7 @@
 """What the sensor jobs write and report, and how the loads behave when run again or stopped."""
 
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from loadstone.operators.percentiles import Bounds
 from loadstone.plans.sensors import cleaning, loading
 from loadstone.plans.sensors.loading import LoadRun, RangeLoad
-from loadstone.sources.warehouse import PartitionedTable
+from loadstone.sources.warehouse import PartitionedTable, Table
 from tests.support import Stopped, assert_rows, failing, frame, reopen, stop_at
 
 
@@ -152,3 +153,36 @@ def test_a_merge_that_crashes_while_swapping_a_day_loses_no_row(spark, warehouse
             loading.merge(arrivals, warehouse)
     loading.merge(arrivals, reopen(warehouse))
     assert_rows(table.read(), [*STORED, reading("new", 5)])
+
+
+@pytest.mark.parametrize(
+    "load",
+    [
+        loading.load_full,
+        partial(loading.load_trailing_days, days=9),
+        partial(loading.backfill, first=date(2024, 1, 1), last=date(2024, 1, 31)),
+    ],
+    ids=["full", "trailing", "backfill"],
+)
+def test_a_stopped_merge_is_never_replayed_over_a_later_load(spark, warehouse, table, load):
+    arrivals, fresh = (frame(spark, "stored_readings", [reading(x, 5)]) for x in ("new", "fresh"))
+    with stop_at(Table, "replace"), pytest.raises(Stopped):
+        loading.merge(arrivals, warehouse)
+    load(fresh, warehouse)
+    loading.merge(arrivals, warehouse)
+    assert_rows(table.read().dropna(), [reading("fresh", 5), reading("new", 5)])
+
+
+def test_finishing_a_stopped_merge_empties_the_day_that_a_row_left(spark, warehouse, table):
+    with stop_at(Table, "replace"), pytest.raises(Stopped):
+        loading.merge(frame(spark, "stored_readings", [reading("undated", 9)]), warehouse)
+    finished = loading.readings_table(reopen(warehouse))
+    assert_rows(finished.read(), [*STORED[1:], reading("undated", 9)])
+
+
+def test_a_stopped_trailing_load_does_not_override_the_next_window(source, warehouse, table):
+    with stop_at(loading, "begin_trailing_load"), pytest.raises(Stopped):
+        loading.load_trailing_days(source, warehouse, days=3)
+    run = loading.load_trailing_days(source, warehouse, days=15)
+    assert (run.run_no, run.cutoff) == (2, date(2023, 12, 26))
+    assert_rows(table.read(), [STORED[0], *SOURCE[1:]])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadstone.plans.basics import rows, storage, values
 from loadstone.plans.documents import publishing, synthetic
 from loadstone.plans.documents import queries as document_queries
+from loadstone.plans.documents.collections import COLLECTIONS
 from loadstone.plans.documents.refresh import export, refresh
 from loadstone.plans.files import event_export, nutrition, pets, sensor_uploads
 from loadstone.plans.files import queries as file_queries
@@ -80,6 +81,7 @@ def ingest_events(spark: SparkSession, files: str, warehouse: str) -> None:
 def clean_readings(spark: SparkSession, csv: str, output: str) -> None:
     """Keep the indoor readings of a sensor export, trim outliers and add dates."""
     cleaning.write_cleaned_csv(cleaning.read_sensor_csv(spark, csv), output)
+    cleaning.write_rejected_lines(spark, csv, output)
 
 
 def extreme_days(
@@ -87,6 +89,7 @@ def extreme_days(
 ) -> None:
     """Rank the hottest and coldest indoor days of a sensor export."""
     cleaning.write_extreme_days(cleaning.read_sensor_csv(spark, csv), output, days).show(2 * days)
+    cleaning.write_rejected_lines(spark, csv, output)
 
 
 def load_full(spark: SparkSession, cleaned: str, target: str) -> None:
@@ -126,11 +129,22 @@ def generate(spark: SparkSession, store: str, scale: int = 1, seed: int = 0) ->
 
 
 def refresh_warehouse(
-    spark: SparkSession, store: str, warehouse: str, store_format: str = "json"
+    spark: SparkSession,
+    store: str,
+    warehouse: str,
+    store_format: str = "json",
+    collections: str = "",
+    allow_empty: bool = False,
 ) -> None:
-    """Replicate the five collections of a folder or a mongodb: URI and rebuild both marts."""
-    documents = _store(spark, store, store_format)
-    refresh(documents, _warehouse(spark, warehouse)).show(truncate=False)
+    """Replicate the five collections of a folder or a mongodb: URI and rebuild both marts.
+
+    Give other collection names as in 'session_docs=Visits,event_docs=Log'.
+    """
+    names = dict(pair.split("=", 1) for pair in collections.split(",") if pair)
+    if unknown := names.keys() - {collection.name for collection in COLLECTIONS}:
+        raise ValueError(f"no such collections: {sorted(unknown)}")
+    documents = _store(spark, store, store_format, **names)
+    refresh(documents, _warehouse(spark, warehouse), allow_empty=allow_empty).show(truncate=False)
 
 
 def export_warehouse(spark: SparkSession, warehouse: str, jdbc_url: str) -> None:
@@ -138,10 +152,12 @@ def export_warehouse(spark: SparkSession, warehouse: str, jdbc_url: str) -> None
     export(_warehouse(spark, warehouse), Database(spark, jdbc_url))
 
 
-def stream(spark: SparkSession, job: str, inbox: str, warehouse: str, every: str = "") -> None:
+def stream(
+    spark: SparkSession, job: str, inbox: str, warehouse: str, every: str = "", batch_bytes: int = 0
+) -> None:
     """Run a streaming job at an interval such as '1 minute', or else until its inbox is read."""
     tables = _warehouse(spark, warehouse)
-    chosen = _choices()["job"][job](Inbox(spark, inbox), tables)
+    chosen = _choices()["job"][job](Inbox(spark, inbox, batch_bytes=batch_bytes), tables)
     if isinstance(chosen, ReadingAlerts):
         chosen.learn_ranges(loading.readings_table(tables).read())
     chosen.start(every).awaitTermination()
@@ -205,7 +221,8 @@ def _parser() -> argparse.ArgumentParser:
                 subparser.add_argument(parameter.name, type=kind, choices=allowed)
             else:
                 flag = f"--{parameter.name.replace('_', '-')}"
-                subparser.add_argument(flag, type=kind, default=parameter.default)
+                form = {"action": "store_true"} if kind is bool else {"type": kind}
+                subparser.add_argument(flag, default=parameter.default, **form)
     return parser
 
 
@@ -227,10 +244,12 @@ def _is_query(member: object) -> bool:
     return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
-def _store(spark: SparkSession, location: str, file_format: str = "json") -> DocumentStore:
+def _store(
+    spark: SparkSession, location: str, file_format: str = "json", **collections: str
+) -> DocumentStore:
     if location.startswith(("mongodb://", "mongodb+srv://")):
-        return MongoStore(spark, location)
-    return FileStore(spark, location, file_format)
+        return MongoStore(spark, location, collections)
+    return FileStore(spark, location, file_format, numbered=None, collections=collections)
 
 
 def _warehouse(spark: SparkSession, location: str) -> Warehouse:

@@ -23,6 +23,7 @@ def refresh(
     warehouse: Warehouse,
     replicas: Sequence[Replica] = REPLICAS,
     marts: Sequence[Mart] = MARTS,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Replicate the collections side by side, build each mart once its table is complete, and
     return the rows per written table.
@@ -32,7 +33,7 @@ def refresh(
     """
 
     def refresh_one(replica: Replica) -> list[str]:
-        replica.replicate(store.read(replica.collection.name), warehouse)
+        replica.replicate(store.read(replica.collection.name), warehouse, allow_empty)
         dependants = [mart for mart in marts if mart.source is replica]
         for mart in dependants:
             mart.rebuild(warehouse)
@@ -56,11 +57,14 @@ def preview(warehouse: Warehouse, table: str, key: str, rows: int) -> DataFrame:
 
 
 def export(warehouse: Warehouse, database: Database) -> dict[str, int]:
-    """Reload the replicated tables and the marts in a relational database; rows per table."""
-    mart_specs = (TableSpec(mart.name, warehouse.read(mart.name).schema.toDDL()) for mart in MARTS)
+    """Reload the replicated tables in a relational database and swap in the marts.
+
+    Returns the rows per table. A failure leaves each mart complete, old or new.
+    """
     loaded = {
         spec.name: database.table(spec).replace(warehouse.read(spec.name))
-        for spec in (*(replica.table for replica in REPLICAS), *mart_specs)
+        for spec in (replica.table for replica in REPLICAS)
     }
+    loaded |= {mart.name: database.rebuild(mart.name, warehouse.read(mart.name)) for mart in MARTS}
     log.info("exported the warehouse: %s", loaded)
     return loaded

@@ -26,6 +26,10 @@ from loadstone.sources.warehouse import TableSpec, Warehouse
 log = logging.getLogger(__name__)
 
 
+class EmptySource(ValueError):
+    """A collection without documents was about to replace a table that has rows."""
+
+
 @dataclass(frozen=True)
 class ReplicationReport:
     """What one replication loaded, set aside and could not read."""
@@ -53,9 +57,17 @@ class Replica:
         """The first of each key's :meth:`flat_versions`. Nested fields are never shuffled."""
         return self.collection.keep_first(self.flat_versions(documents))
 
-    def replicate(self, documents: DataFrame, warehouse: Warehouse) -> ReplicationReport:
-        """Replace the table's rows, and put documents without a key in ``<table>_unkeyed``."""
+    def replicate(
+        self, documents: DataFrame, warehouse: Warehouse, allow_empty: bool = False
+    ) -> ReplicationReport:
+        """Replace the table's rows, and put documents without a key in ``<table>_unkeyed``.
+
+        An empty collection is more often a wrong name than the truth, so it empties a filled table
+        only with ``allow_empty``.
+        """
         table = warehouse.table(self.table)
+        if not (allow_empty or table.read().isEmpty()) and documents.isEmpty():
+            raise EmptySource(f"{self.collection.name} is empty; {self.table.name} is left alone")
         aside = warehouse.table(self.collection.unkeyed_table(self.table.name))
         unreadable = sum_or_zero("unreadable_times")
         loaded, unkeyed = run_together(

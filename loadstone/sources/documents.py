@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadstone.operators.running import with_row_number
 from loadstone.sources.counting import write_measured
@@ -33,19 +34,27 @@ class DocumentStore(Protocol):
 class FileStore:
     """Collections stored as ``<location>/<name>.<format>``, by default in JSON Lines.
 
-    For an export without ``doc_seq``, set ``numbered`` to false and documents are numbered in
-    file order. A document that breaks the schema fails the read.
+    ``collections`` gives the file name for a dataset whose name differs. For an export without
+    ``doc_seq``, set ``numbered`` to false and documents are numbered in file order. If it is None,
+    the first document decides, and a later one that lacks its number fails the read. So does a
+    document that breaks the schema.
     """
 
     spark: SparkSession
     location: str
     format: str = "json"
-    numbered: bool = True
+    numbered: bool | None = True
+    collections: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
         reader = self.spark.read.format(self.format).schema(SCHEMAS[name])
         documents = reader.load(self._path(name), mode="FAILFAST")
-        return documents if self.numbered else with_file_order(documents, "doc_seq")
+        if self.numbered:
+            return documents
+        if self.numbered is False or documents.limit(1).dropna(subset="doc_seq").isEmpty():
+            return with_file_order(documents, "doc_seq")
+        unordered = F.raise_error(F.lit(f"only some documents of {name} have a doc_seq"))
+        return documents.withColumn("doc_seq", F.coalesce("doc_seq", unordered))
 
     def replace(self, name: str, documents: DataFrame) -> int:
         def write(observed: DataFrame) -> None:
@@ -54,7 +63,7 @@ class FileStore:
         return write_measured(documents, write)["rows"]
 
     def _path(self, name: str) -> str:
-        return f"{self.location}/{name}.{self.format}"
+        return f"{self.location}/{self.collections.get(name, name)}.{self.format}"
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,13 @@
 """The command line runs the jobs on real files."""
 
+import json
 import uuid
 
 import pytest
 
 from loadstone.cli import main
+from loadstone.plans.documents.collections import COLLECTIONS
+from loadstone.plans.documents.replication import EmptySource
 from loadstone.plans.sensors import loading
 from loadstone.sources.jdbc import Database
 from loadstone.sources.warehouse import Warehouse
@@ -65,6 +68,38 @@ def test_sensor_export_is_cleaned_ranked_and_loaded(spark, tmp_path, run, jdbc_u
         assert table.read().count() == rows
 
 
+def test_line_breaks_and_fractions_count_and_misfits_are_kept(spark, tmp_path, run, capsys):
+    good = 'In,a,"Hall\nEast",1-1-2024 9:30,21.5\nIn,b,Hall,1-1-2024 9:30,22.0\n' * 10
+    bad = "In,c,Hall,1-1-2024 9:30,warm\nIn,d,Hall,1-1-2024 9:30,22,one too many\n"
+    (tmp_path / "export.csv").write_text(SENSOR_CSV.splitlines(True)[0] + good + bad)
+    run("extreme-days ~/export.csv ~/days")
+    assert "|2024-01-01|   21.75|" in capsys.readouterr().out
+
+    for _ in range(2):
+        run("clean-readings ~/export.csv ~/cleaned")
+    run("load-full ~/cleaned ~/tables")
+    stored = loading.readings_table(Warehouse(spark, f"{tmp_path}/tables")).read()
+    assert_rows(stored.select("room_id", "temp"), [("Hall\nEast", 22), ("Hall", 22)] * 10)
+    rejected = "".join(part.read_text() for part in tmp_path.glob("cleaned/_rejected/*.csv"))
+    assert "warm" in rejected and "one too many" in rejected and "East" not in rejected
+
+
+def test_a_renamed_export_without_numbers_is_read_in_file_order(spark, tmp_path, run):
+    offers = tmp_path / "store" / "Offers.json"
+    offers.mkdir(parents=True)
+    for collection in COLLECTIONS:
+        (offers.parent / f"{collection.name}.json").touch()
+    for name, product in [("1.json", "first"), ("2.json", "a later and longer copy")]:
+        (offers / name).write_text(json.dumps({"user_id": "u", "recommended_products": [product]}))
+    run("refresh-warehouse ~/store ~/tables --collections recommendation_docs=Offers")
+    with pytest.raises(EmptySource):
+        run("refresh-warehouse ~/store ~/tables")
+    warehouse = Warehouse(spark, f"{tmp_path}/tables")
+    assert warehouse.read("user_recommendations").first().recommended_products_list == "first"
+    run("refresh-warehouse ~/store ~/tables --allow-empty")
+    assert warehouse.read("user_recommendations").isEmpty()
+
+
 def test_generated_documents_reach_the_marts_and_a_database(spark, run, jdbc_url):
     run("generate ~/store --scale 2")
     run("refresh-warehouse ~/store ~/tables")

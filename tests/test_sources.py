@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from loadstone.operators.checks import KeyViolation
+from loadstone.operators.filters import where_near
 from loadstone.session import run_together, scratch_folder, shared_folder
-from loadstone.sources.batches import UpsertTable
+from loadstone.sources.batches import BatchTable, UpsertTable
 from loadstone.sources.csv_files import read_csv, write_csv
 from loadstone.sources.datasets import read_dataset
 from loadstone.sources.documents import FileStore, MongoStore
 from loadstone.sources.folders import Folder
-from loadstone.sources.jdbc import Database
+from loadstone.sources.jdbc import Database, DatabaseTable
 from loadstone.sources.raw_files import read_lines, read_whole_files
 from loadstone.sources.warehouse import TableSpec, Warehouse
 from tests.odd_data import ODD_TEXTS
-from tests.support import assert_rows, failing, frame, reopen, settings
+from tests.support import Stopped, assert_rows, failing, frame, reopen, settings, stop_at
 
 PEOPLE = TableSpec("people", "id string, age int", key="id")
 DAILY = TableSpec("daily", "value int, day date")
@@ -180,6 +181,43 @@ def test_upserts_can_be_repeated_and_compacted(spark, warehouse):
     assert (table.table.read().count(), table.next_batch_id()) == (3, 3)
 
 
+def test_compaction_bounds_the_partitions_and_survives_a_stop(spark, warehouse):
+    table = BatchTable(warehouse, TableSpec("seen", "id bigint"))
+    for batch_id in range(12):
+        table.write(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
+        if batch_id == 5:
+            with stop_at(BatchTable, "write"), pytest.raises(Stopped):
+                table.compact()
+            assert_rows(table.read(), zip(range(6)))
+        elif batch_id % 3 == 2:
+            table.compact()
+            assert table.table.partitions().count() <= 3
+    assert_rows(table.read(), zip(range(12)))
+    assert_rows(table.unseen(spark.range(9, 13), "id", before=11), [(11,), (12,)])
+
+
+def test_a_small_batch_skips_most_of_a_compacted_table(spark, warehouse, as_if_large):
+    table = BatchTable(warehouse, TableSpec("seen", "id bigint"))
+    for batch_id in range(3):
+        table.write(batch_id, spark.range(batch_id, 30_000, 3))
+    table.compact()
+    near = where_near(table.read(before=2), spark.range(7, 30_000, 25_000), "id")
+    assert_rows(near, [(7,)])
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 20_000 / 3
+
+
+def test_a_database_mart_is_swapped_whole_or_not_at_all(spark, database):
+    assert database.rebuild("mart", spark.range(3)) == 3
+    with stop_at(DatabaseTable, "replace"), pytest.raises(Stopped):
+        database.rebuild("mart", spark.range(5))
+    with pytest.raises(Exception, match="Syntax error"):
+        database.execute_together('DROP TABLE "mart"', "no statement")
+    assert database.fetch_text('SELECT COUNT(*) FROM "mart"') == "3"
+    database.rebuild("mart", spark.range(4).toDF("n"))
+    assert database.fetch_text('SELECT COUNT("n") FROM "mart"') == "4"
+
+
 def test_database_table_keeps_values_and_its_primary_key(spark, database):
     spec = TableSpec("notes", "id string, text string, at timestamp_ntz, hours double", key="id")
     keys = ["a", "a ", "A", "", "it's", *map(str, range(20))]

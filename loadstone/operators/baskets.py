@@ -7,12 +7,14 @@ Long baskets still count in full, in two ways:
 * A pair that also meets in a short basket, and could matter, is looked up in the long baskets
   of its rarer item.
 * For pairs that meet only in long baskets, items that share exactly the same long baskets are
-  interchangeable, so a few delegates stand in for each such class.
+  interchangeable, so a few delegates stand in for each such class. For links, two items
+  must moreover meet in one of the smallest baskets of both, as in a prefix-filtered set join.
 
 In the columns below, an item is in ``baskets`` baskets, of which ``long`` are long. A pair is in
 ``short`` short baskets and ``shared`` long ones, ``together`` in all.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -54,7 +56,8 @@ class Baskets:
         members = (
             baskets.where(is_long)
             .withColumn("basket", F.monotonically_increasing_id())
-            .select("basket", "weight", F.explode("items").alias("item"))
+            .withColumn("size", F.size("items"))
+            .select("basket", "size", "weight", F.explode("items").alias("item"))
         )
         parts = (sizes, members, _count_pairs(baskets.where(~is_long)))
         stored = run_together(rows.sparkSession, [partial(materialize_as_table, p) for p in parts])
@@ -83,9 +86,8 @@ class Baskets:
             F.col("short") + F.col("long") >= F.col("floor")
         )
         # Behind the k + 1 least items of its class, an item is outranked by k of them.
-        met = self._meet_delegates(
-            floors.where(F.col("long") >= F.col("floor")), self._delegates(["item"], k + 1)
-        )
+        delegates = self._delegates(["item"], k + 1)
+        met = self._meet_delegates(floors.where(F.col("long") >= F.col("floor")), delegates)
         best_long = top_k(met, [F.desc("shared"), "other"], k, per=["item"])
         counted = self._count_exactly(stack([best_short, could_rise, best_long]))
         best = top_k(counted, [F.desc("together"), "other"], k, per=["item"])
@@ -107,7 +109,7 @@ class Baskets:
         delegates = self._delegates(["baskets", "item"], 1).join(eligible, "item", "left_semi")
         sized = spread_join(self._short_pairs, self._sizes, ["item"], at_most=self._pair_count)
         possible = sized.where(links(F.col("short") + F.col("long"), F.col("baskets")))
-        met = self._meet_delegates(eligible, delegates).where(F.col("shared") >= min_together)
+        met = self._meet_in_prefixes(eligible, delegates, links)
         counted = self._count_exactly(stack([possible, met]))
         return counted.where(links(F.col("together"), _either())).select(*_PAIR)
 
@@ -126,6 +128,32 @@ class Baskets:
         counted = met.groupBy(*_PAIR).agg(F.sum("weight").alias("shared"))
         return counted.where(F.col("item") != F.col("other"))
 
+    def _meet_in_prefixes(
+        self, items: DataFrame, delegates: DataFrame, links: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        """The pairs of one of ``items`` and a delegate that long baskets alone might link.
+
+        Each item's baskets are taken smallest first. Two items share at most what is ``left`` of
+        either's baskets from the first one that they meet in. Where that is too little for a link,
+        a basket need not be searched, which spares above all the largest ones.
+        """
+        members = spread_join(self._long_members, items, ["item"], at_most=self._member_count)
+        placed = with_running(members, ["item"], ["size", "basket"], passed=sum_before("weight"))
+        left = F.col("long") - F.col("passed")
+        prefixes = placed.where(links(left, F.col("baskets"))).select(
+            "basket", "item", "baskets", left.alias("left")
+        )
+        others = prefixes.join(delegates, "item", "left_semi").select(prefixes.columns)
+        met = spread_join(
+            _before_fan_out(prefixes, self._member_count, "item"),
+            others.toDF("basket", "other", "other_baskets", "other_left"),
+            ["basket"],
+            at_most=self._member_count,
+        )
+        at_best = met.withColumn("together", F.least("left", "other_left"))
+        could_link = links(F.col("together"), _either()) & (F.col("item") != F.col("other"))
+        return at_best.where(could_link).select(*_PAIR, F.lit(None).cast("long").alias("shared"))
+
     def _long_memberships(self, items: DataFrame) -> DataFrame:
         wanted = items.select("item")
         members = spread_join(self._long_members, wanted, ["item"], "left_semi", self._member_count)

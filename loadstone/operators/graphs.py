@@ -5,9 +5,9 @@ its result is proven close enough, with no fixed limit, and cuts its lineage in
 checkpoint folder as it goes. The edges of a hub are salted over several tasks.
 """
 
-import itertools
 import math
 from contextlib import AbstractContextManager, nullcontext
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,21 +68,24 @@ def arrival_chance(
 def shortest_hops(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame:
     """Add each node's ``depth`` from ``start`` and its least ``parent`` one step nearer.
 
-    Both are null for a node that cannot be reached. Each step expands only the newest nodes.
+    Both are null for a node that cannot be reached. Each step expands and stores only the newest
+    nodes. The earlier ones are read to rule out a second visit, and are not written again.
     """
-    route = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("parent"))
-    found = nodes.where(F.col("node") == start).select("node", route.alias("route"))
+    origin = F.lit(0).alias("depth"), F.lit(None).cast("string").alias("parent")
+    first = nodes.where(F.col("node") == start).select("node", *origin)
+    newest, count = materialize_as_table(first)
+    found = newest
     with _links(edges.select("source", "target")) as links:
-        for depth in itertools.count(1):
-            newest = found.where(F.col("route.depth") == depth - 1).select("node").toDF("source")
-            offered = links.join(newest).select("target", F.struct(F.lit(depth), "source"))
-            found, step = materialize_measured(
-                found.union(offered).groupBy("node").agg(F.min("route").alias("route")),
-                added=F.count_if(F.col("route.depth") == depth),
+        while count:
+            offered = (
+                links.join(newest.select(F.col("node").alias("source"), "depth"))
+                .groupBy(F.col("target").alias("node"))
+                .agg((F.min("depth") + 1).alias("depth"), F.min("source").alias("parent"))
             )
-            if not step["added"]:
-                break
-    return nodes.join(found, "node", "left").select(*nodes.columns, "route.*")
+            visited = found.select("node").join(offered, "node", "left_semi")
+            newest, count = materialize_as_table(offered.join(visited, "node", "left_anti"))
+            found = _read_together(found, newest)
+    return nodes.join(found, "node", "left").select(*nodes.columns, "depth", "parent")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -118,6 +121,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _read_together(*tables: DataFrame) -> DataFrame:
+    """Stored tables of one schema as a single scan. A union would add to the plan with each."""
+    files = [file for table in tables for file in table.inputFiles()]
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*map(unquote, files))
+
+
 def _links(edges: DataFrame) -> AbstractContextManager[SpreadRows]:
     """The edges, stored for many lookups by source, and pinned if there are enough of them."""
     stored, count = materialize_as_table(edges)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.times import interval
-from loadstone.operators.running import SLICE, add_running, max_before, slice_in_order
+from loadstone.operators.ordered import AddRunning, in_key_order
+from loadstone.operators.running import max_before
 
 
 def chain_intervals(
@@ -25,9 +26,11 @@ def chain_intervals(
     Rows must be unique in the keys, start, end and ``tiebreak`` columns. A key may hold any
     share of the rows, and so may a single chain.
     """
-    order = [start, end, *tiebreak]
-    reaching = add_running(slice_in_order(rows, keys, order), keys, order, reached=max_before(end))
     continues = F.col(start) <= F.col("reached") + interval(gap)
     opened = F.when(continues, None).otherwise(F.col(start))
-    chained = add_running(reaching, keys, order, chain_start=max_before(opened))
-    return chained.withColumn("chain_start", F.coalesce(opened, "chain_start")).drop(SLICE)
+
+    def chain(part: DataFrame, add: AddRunning) -> DataFrame:
+        return add(add(part, reached=max_before(end)), chain_start=max_before(opened))
+
+    chained = in_key_order(rows, keys, [start, end, *tiebreak], chain)
+    return chained.withColumn("chain_start", F.coalesce(opened, "chain_start"))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from loadstone.functions.lists import join_entries, names_where
 from loadstone.functions.times import parse_iso_time
 from loadstone.operators.checks import key_violations
-from loadstone.operators.joins import spread_join
+from loadstone.operators.joins import lookup_join
 from loadstone.operators.reshape import stack
 from loadstone.plans.documents.collections import CATEGORIES, Collection
 from loadstone.plans.documents.replication import Replica
-from loadstone.session import materialize_measured
+from loadstone.session import materialize, materialize_measured
 from loadstone.sources.counting import write_measured
 from loadstone.sources.datasets import SCHEMAS
 from loadstone.sources.folders import overwriting
@@ -75,9 +75,9 @@ def duplicate_conflicts(collection: Collection, documents: DataFrame) -> DataFra
     key = collection.key
     fields = sorted(set(documents.columns) - {key, "doc_seq"})
     keyed = documents.where(F.col(key).isNotNull())
-    repeated = key_violations(keyed, key).select(key)
+    repeated = materialize(keyed.groupBy(key).count().where(F.col("count") > 1))
     variants = (
-        spread_join(keyed, repeated, [key], "left_semi")
+        lookup_join(keyed, repeated.select(key), [key], "left_semi", counts=repeated)
         .groupBy(key, *fields)
         .agg(F.count("*").alias("copies"), F.min("doc_seq").alias("doc_seq"))
     )

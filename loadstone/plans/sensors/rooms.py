@@ -22,10 +22,10 @@ from loadstone.functions.times import (
     parse_day_first_time,
     time_literal,
 )
-from loadstone.operators.joins import spread_join
+from loadstone.operators.joins import lookup_join
 from loadstone.operators.percentiles import TRIM_FRACTIONS, group_percentiles
 from loadstone.plans.sensors.cleaning import RANKED_DAYS, indoor, rank_days
-from loadstone.session import materialize_measured
+from loadstone.session import materialize, materialize_measured
 
 OUTAGE = timedelta(hours=24)
 BRIDGED_HOURS = 6
@@ -71,9 +71,12 @@ def trim_per_room(readings: DataFrame) -> DataFrame:
     """
     # Wrapped in a struct, a null room joins like any other.
     inside = indoor(readings).drop("out_in").withColumn("room", F.struct("room_id"))
-    bounds = group_percentiles(inside, ["room"], "temp", TRIM_FRACTIONS, few_values=True)
+    bounds = materialize(
+        group_percentiles(inside, ["room"], "temp", TRIM_FRACTIONS, few_values=True)
+    )
+    sizes = bounds.select("room", F.col("value_count").alias("count"))
     return (
-        spread_join(inside, bounds, ["room"])
+        lookup_join(inside.dropna(subset="temp"), bounds, ["room"], counts=sizes)
         .where(F.col("temp").between(F.col("p5"), F.col("p95")))
         .select("id", "room_id", "noted_date", "temp", "p5", "p95")
     )

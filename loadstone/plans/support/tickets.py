@@ -7,14 +7,9 @@ from loadstone.functions.lists import last_entry
 from loadstone.functions.times import MINUTE, day_of, elapsed, parse_iso_time, week_start
 from loadstone.operators.dedup import keep_first
 from loadstone.operators.joins import asof_join
+from loadstone.operators.ordered import AddRunning, in_key_order
 from loadstone.operators.percentiles import group_percentiles
-from loadstone.operators.running import (
-    add_running,
-    max_before,
-    min_after,
-    slice_in_order,
-    sum_before,
-)
+from loadstone.operators.running import max_before, min_after, sum_before
 from loadstone.plans.documents.collections import SESSIONS, TICKETS
 from loadstone.session import materialize
 from loadstone.sources.warehouse import TableSpec
@@ -39,21 +34,13 @@ def status_history(documents: DataFrame) -> DataFrame:
     """
     keys, order = ["ticket_id"], ["updated_at", "doc_seq"]
     versions = TICKETS.versions(documents).select(*keys, *order, "status").dropna(subset=order)
-    versions = add_running(
-        slice_in_order(versions, keys, order),
-        keys,
-        order,
-        previous=max_before(F.struct(*order, "status")),
-    )
     changed = F.col("previous").isNull() | ~F.col("previous.status").eqNullSafe(F.col("status"))
-    periods = add_running(
-        versions.where(changed),
-        keys,
-        order,
-        earlier=sum_before(F.lit(1)),
-        valid_to=min_after("updated_at"),
-    )
-    return periods.select(
+
+    def periods(part: DataFrame, add: AddRunning) -> DataFrame:
+        changes = add(part, previous=max_before(F.struct(*order, "status"))).where(changed)
+        return add(changes, earlier=sum_before(F.lit(1)), valid_to=min_after("updated_at"))
+
+    return in_key_order(versions, keys, order, periods).select(
         "ticket_id",
         (F.col("earlier") + 1).cast("int").alias("version"),
         "status",

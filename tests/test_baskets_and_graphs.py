@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import pairwise, permutations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -90,6 +91,21 @@ def test_crawlers_cost_no_square(spark):
     assert_rows(best.select("rank", "other", "together"), [(1, "i00001", 3), (2, "i00002", 3)])
 
 
+def test_unrelated_crawlers_form_few_of_their_pairs(spark):
+    rng = random.Random(4)
+    items = [f"i{number:03}" for number in range(900)]
+    crawls = [rng.sample(items, rng.randint(40, 160)) for _ in range(16)]
+    pairs = pair_counts(crawls)
+    links = {pair for pair, (n, either) in pairs.items() if n >= 3 and n * 100 >= either * 15}
+    baskets = as_baskets(spark, crawls)
+    with mock.patch.object(baskets, "_count_exactly", wraps=baskets._count_exactly) as count:
+        found = baskets.spanning_links(3, 15).collect()
+    assert links and components(items, found) == components(items, links)
+    sizes = Counter(item for crawl in crawls for item in crawl)
+    meetings = sum(n for pair, (n, _) in pairs.items() if min(map(sizes.get, pair)) >= 3)
+    assert count.call_args.args[0].count() < meetings / 3
+
+
 def test_components_of_a_long_chain_a_star_and_a_loner(spark, as_if_large):
     chain = [(f"c{number:03}", f"c{number + 1:03}") for number in range(120)]
     star = [("s99", f"s{number:02}") for number in range(40)]

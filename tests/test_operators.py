@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadstone.operators import percentiles
+from loadstone.operators import joins, percentiles
 from loadstone.operators.checks import KeyViolation, primary_key_audit
 from loadstone.operators.intervals import chain_intervals
-from loadstone.operators.joins import asof_join, spread_join, trailing_counts
+from loadstone.operators.joins import asof_join, lookup_join, spread_join, trailing_counts
 from loadstone.operators.percentiles import Bounds, group_percentiles, percentile_bounds
 from loadstone.operators.reshape import conform, flatten_struct
 from loadstone.operators.running import (
@@ -24,7 +24,7 @@ from loadstone.operators.running import (
     sum_before,
     with_running,
 )
-from loadstone.operators.sampling import stratified_sample
+from loadstone.operators.sampling import bounded_sample, stratified_sample
 from loadstone.operators.splitting import split_by_hash, split_in_order
 from tests.support import assert_rows, frame
 
@@ -117,6 +117,28 @@ def test_spread_join_splits_even_exact_copies_of_one_row(spark):
     assert largest_share(joined, F.spark_partition_id()) < 0.35
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10**3, "SortMerge")])
+def test_a_lookup_is_broadcast_only_if_its_nested_values_are_small(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    lookup = frame(spark, "id bigint, words array<string>", [(1, ["x" * 500] * 3)])
+    joined = lookup_join(spark.range(3), lookup, ["id"])
+    assert_rows(joined, lookup.collect())
+    assert join in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    rows = spark.range(60_000).select((F.col("id") % 1500).alias("key"), "id")
+    joined = spread_join(rows, spark.range(1500).toDF("key"), ["key"])
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks.where("count > 1").count() == 1500
+
+
+def test_a_bounded_sample_is_exact_and_does_not_depend_on_the_partitioning(spark):
+    first, second = (bounded_sample(spark.range(0, 9000, 1, n), 50).collect() for n in (1, 7))
+    assert first == second and len(first) == 50
+    assert bounded_sample(spark.range(30), 50).count() == 30
+
+
 def test_asof_join_and_trailing_counts_equal_a_range_join(spark):
     rng = random.Random(3)
     times = [None, *(minute(10 * step) for step in range(40))]

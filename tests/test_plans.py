@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadstone.operators.joins import SpreadRows
+from loadstone.plans.basics.rows import sort_rows
 from loadstone.plans.documents.collections import TICKETS
 from loadstone.plans.documents.queries import documents
 from loadstone.plans.documents.replication import SUPPORT_TICKETS
@@ -13,6 +14,7 @@ from loadstone.plans.files import queries as files
 from loadstone.plans.sensors import queries as sensors
 from loadstone.plans.shop import queries as shop
 from loadstone.plans.support import queries as support
+from loadstone.plans.support.tickets import status_history
 from tests.support import sample_dir, settings
 
 
@@ -86,3 +88,22 @@ def test_pinned_rows_are_not_shuffled_again(spark, explain):
     with SpreadRows(rows, ["key"]).pinned() as pinned:
         plan = explain(pinned.join(spark.range(7).toDF("key")))
     assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_ordinary_keys_take_one_window_shuffle_and_no_checkpoint(spark, explain, plan_of):
+    history = explain(status_history(documents(spark, sample_dir("sf0.001"), TICKETS)))
+    # Visits need one more, to find each session's first document.
+    for plan, shuffles in [(history, 1), (plan_of(shop.merge_sessions_into_visits), 2)]:
+        assert plan.count("Exchange") == shuffles
+        assert plan.count("Scan ") == plan.count("FileScan ") == 1
+
+
+def test_rooms_are_trimmed_without_shuffling_the_readings(plan_of):
+    plan = plan_of(sensors.trim_readings_per_room)
+    assert plan.count("FileScan") == 1 and "partitioning" not in plan
+
+
+def test_sorted_rows_come_in_order_with_nulls_last(spark, odd_dir):
+    keys = [row[:2] for row in sort_rows(spark, odd_dir).collect()]
+    assert keys == sorted(keys, key=lambda key: [(part is None, part or "") for part in key])
+    assert len(keys) > 5 and keys[-1][0] is None

@@ -118,7 +118,7 @@ def agg_count_if(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first review document per id, with all null ids taken as one."""
-    return keep_first(documents(spark, data_dir, REVIEWS).drop("flags"), ["review_id"], ["doc_seq"])
+    return keep_first(documents(spark, data_dir, REVIEWS), ["review_id"], ["doc_seq"])
 
 
 def hottest_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,8 @@ _CUTOFF = f"(SELECT max(date) - 3 FROM ({CLEAN_READINGS}))"
 
 SENSOR_EXPORT = "SELECT * FROM sensor_readings"
 STORED_READINGS = "SELECT * FROM stored_readings"
-SESSIONS_WITH_LIST_LENGTHS = """
-SELECT * REPLACE (len(pages_visited)::INT AS pages_visited, len(actions)::INT AS actions)
-FROM session_docs
-"""
-REVIEWS_WITHOUT_FLAGS = "SELECT * EXCLUDE (flags) FROM review_docs"
+SESSION_DOCUMENTS = "SELECT * FROM session_docs"
+REVIEW_DOCUMENTS = "SELECT * FROM review_docs"
 STORED_AND_CLEANED_READINGS = f"{STORED_READINGS} UNION ALL SELECT * FROM ({CLEAN_READINGS})"
 READINGS_BEFORE_CUTOFF = f"{STORED_READINGS} WHERE (date >= {_CUTOFF}) IS NOT TRUE"
 TEMPERATURE_COUNTS = f"""
@@ -78,7 +75,7 @@ OPEN_TICKETS = f"""
 SELECT issue_type, count(*) FILTER (status = 'open') AS open_tickets FROM {FIRST_TICKETS} GROUP BY 1
 """
 FIRST_REVIEW_DOCUMENTS = f"""
-{REVIEWS_WITHOUT_FLAGS} QUALIFY doc_seq = min(doc_seq) OVER (PARTITION BY review_id)
+{REVIEW_DOCUMENTS} QUALIFY doc_seq = min(doc_seq) OVER (PARTITION BY review_id)
 """
 DATASET_ROW_COUNTS = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SCHEMAS

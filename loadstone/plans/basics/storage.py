@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstone.functions.json_values import json_field, json_items, json_type, with_parsed_json
-from loadstone.functions.xml_records import xml_records
+from loadstone.functions.xml_records import xml_fields
 from loadstone.operators.filters import trailing_window
 from loadstone.plans.documents.collections import EVENTS, REVIEWS, SESSIONS
 from loadstone.plans.documents.queries import documents
@@ -24,14 +24,15 @@ from loadstone.sources.warehouse import Table, Warehouse
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor export, read from CSV by its header."""
-    return sensor_export(spark, data_dir)
+    return sensor_export(spark, data_dir).withColumn("temp", F.col("temp").cast("int"))
 
 
 def scan_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each nutrition file is well-formed, and how many foods lie under its root."""
     files = fill_cores(read_dataset(spark, data_dir, "nutrition_files"))
-    foods = F.array_size(xml_records("body", ["food"], {"name": "name"})["food"])
-    return files.select("file_id", foods.isNotNull().alias("well_formed"), foods.alias("foods"))
+    foods = F.array_size(xml_fields("body", "food", {"name": "name"}))
+    counted = files.withColumn("foods", foods)
+    return counted.select("file_id", F.isnotnull("foods").alias("well_formed"), "foods")
 
 
 def scan_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +43,10 @@ def scan_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every session document of a store, with the lengths of its lists."""
-    sessions = FileStore(spark, data_dir, format="parquet").read(SESSIONS.name)
-    return sessions.withColumns({name: F.array_size(name) for name in ("pages_visited", "actions")})
+    """Every session document, whole, read from a JSON Lines export of its collection."""
+    store = FileStore(spark, scratch_folder(spark))
+    store.replace(SESSIONS.name, documents(spark, data_dir, SESSIONS))
+    return store.read(SESSIONS.name)
 
 
 def sink_collection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +58,11 @@ def sink_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews, whose texts hold quotes, commas and line breaks, after a CSV overwrite."""
-    reviews, folder = documents(spark, data_dir, REVIEWS).drop("flags"), scratch_folder(spark)
-    write_csv(reviews, folder)
-    return read_csv(spark, folder, reviews.schema)
+    reviews, folder = documents(spark, data_dir, REVIEWS), scratch_folder(spark)
+    flat = reviews.withColumn("flags", F.to_json("flags"))
+    write_csv(flat, folder)
+    flags = F.from_json("flags", reviews.schema["flags"].dataType)
+    return read_csv(spark, folder, flat.schema).withColumn("flags", flags)
 
 
 def create_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,16 +9,8 @@ from pyspark.sql import functions as F
 
 from loadstone.operators.reshape import stack
 from loadstone.operators.splitting import split_in_order
-from loadstone.plans.documents import incremental, publishing, quality, synthetic
-from loadstone.plans.documents.collections import (
-    COLLECTIONS,
-    EVENTS,
-    RECOMMENDATIONS,
-    REVIEWS,
-    SESSIONS,
-    TICKETS,
-    Collection,
-)
+from loadstone.plans.documents import incremental, publishing, quality
+from loadstone.plans.documents.collections import COLLECTIONS, REVIEWS, TICKETS, Collection
 from loadstone.plans.documents.marts import SUPPORT_EFFICIENCY, USER_ACTIVITY, Mart
 from loadstone.plans.documents.refresh import preview, refresh
 from loadstone.plans.documents.replication import (
@@ -188,31 +180,6 @@ def upsert_support_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickets.table.read()
 
 
-def generate_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A synthetic stand-in for the sessions, with as many keys and users and the same period."""
-    return _stand_in(spark, data_dir, SESSIONS)
-
-
-def generate_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A synthetic stand-in for the events, with as many keys and the same period."""
-    return _stand_in(spark, data_dir, EVENTS)
-
-
-def generate_support_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A synthetic stand-in for the tickets, with as many keys and users and the same period."""
-    return _stand_in(spark, data_dir, TICKETS)
-
-
-def generate_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A synthetic stand-in for the recommendations, with as many users and the same period."""
-    return _stand_in(spark, data_dir, RECOMMENDATIONS)
-
-
-def generate_moderation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A synthetic stand-in for the reviews, with as many keys and users and the same period."""
-    return _stand_in(spark, data_dir, REVIEWS)
-
-
 def _store(spark: SparkSession, data_dir: str) -> FileStore:
     return FileStore(spark, data_dir, format="parquet")
 
@@ -221,8 +188,3 @@ def _mart(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
     warehouse = replicated(spark, data_dir, mart.source)
     mart.rebuild(warehouse)
     return mart.read_sorted(warehouse)
-
-
-def _stand_in(spark: SparkSession, data_dir: str, collection: Collection) -> DataFrame:
-    products = documents(spark, data_dir, REVIEWS).agg(F.count_distinct("product_id")).first()[0]
-    return synthetic.stand_in(collection, documents(spark, data_dir, collection), products)

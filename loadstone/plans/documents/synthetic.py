@@ -1,4 +1,4 @@
-"""Synthetic shop documents of any size, for demos, load tests and privacy-safe stand-ins.
+"""Synthetic shop documents of any size, for demos and load tests.
 
 Every value is drawn from a hash of the seed, the field and the document's number, so the output
 is the same under any partitioning and after any task retry.
@@ -19,7 +19,6 @@ from loadstone.plans.documents.collections import (
     REVIEWS,
     SESSIONS,
     TICKETS,
-    Collection,
 )
 
 DOCUMENTS_PER_TASK = 2_000_000
@@ -252,22 +251,6 @@ def all_collections(spark: SparkSession, scale: int = 1, seed: int = 0) -> dict[
     }
 
 
-def stand_in(
-    collection: Collection, documents: DataFrame, products: int, seed: int = 0
-) -> DataFrame:
-    """A collection with as many keys and users as a real one, over its period, with none of its
-    content."""
-    time = collection.time_fields[0]
-    user = F.col("user_id") if "user_id" in documents.columns else F.lit(None)
-    count, users, start, end = (
-        collection.first(documents)
-        .agg(F.count("*"), F.count_distinct(user), F.min(time), F.max(time))
-        .first()
-    )
-    shop = Shop(max(users, 1), max(products, 1), start or Shop.start, end or Shop.end, seed)
-    return GENERATORS[collection.name](documents.sparkSession, shop, count)
-
-
 GENERATORS: dict[str, Callable[[SparkSession, Shop, int], DataFrame]] = {
     SESSIONS.name: sessions,
     EVENTS.name: events,

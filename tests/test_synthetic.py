@@ -7,18 +7,10 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from loadstone.plans.documents import quality, queries, synthetic
+from loadstone.plans.documents import quality, synthetic
 from loadstone.plans.documents.collections import COLLECTIONS
 from loadstone.plans.documents.synthetic import Shop
-from tests.support import frame, run_sql
-
-STAND_INS = [
-    queries.generate_user_sessions,
-    queries.generate_event_logs,
-    queries.generate_support_tickets,
-    queries.generate_user_recommendations,
-    queries.generate_moderation_queue,
-]
+from tests.support import frame
 
 
 def minutes(start: str, end: str) -> float:
@@ -31,13 +23,11 @@ def lengths_of_distinct(lists) -> set[int]:
     return set(map(len, lists))
 
 
-@pytest.mark.parametrize(("collection", "stand_in"), list(zip(COLLECTIONS, STAND_INS)))
-def test_stand_ins_are_sound_and_as_large_as_the_real_collection(
-    spark, data_dir, collection, stand_in
-):
-    documents = stand_in(spark, data_dir)
+@pytest.mark.parametrize("collection", COLLECTIONS, ids=lambda collection: collection.name)
+def test_collections_are_sound_and_grow_with_the_scale(spark, collection):
+    documents = synthetic.all_collections(spark, scale=2)[collection.name]
     assert documents.dtypes == frame(spark, collection.name, []).dtypes
-    [(keys,)] = run_sql(data_dir, f"SELECT count(DISTINCT {collection.key}) FROM {collection.name}")
+    keys = 2 * synthetic.DEFAULT_COUNTS[collection.name]
     counts = F.count("*"), F.count_distinct(collection.key), F.count_if(F.size("broken_rules") > 0)
     assert quality.with_broken_rules(collection, documents).agg(*counts).first() == (keys, keys, 0)
 

@@ -31,6 +31,7 @@ READ_BYTES = 4 * 2**20
 RECORDED = "index"
 
 _FILE_DIGITS = 32
+_NO_BYTES = hashlib.sha256().digest()
 _HASHED = pa.schema(
     {"replica": "string", "address": "string", "sha256": "binary", "found_length": "int64"}
 )
@@ -85,7 +86,7 @@ def indexed_ranges(index: DataFrame) -> DataFrame:
         F.max("ordinal") + 1,
         F.max(F.col("offset") + F.col("length")),
         F.lit(0),
-        F.lit(hashlib.sha256().digest()),
+        F.lit(_NO_BYTES),
     )
     digits = len(f"{(index.agg(F.max('ordinal')).first()[0] or 0) + 1:x}")
     address = F.concat(F.md5("file"), F.lpad(F.hex("ordinal"), digits, "0"))
@@ -152,13 +153,14 @@ def _hash_stretch(ranges: pa.Table, uris: Mapping[str, str]) -> pa.Table:
         archive = Archive(uri)
         info = archive.store.get_file_info(archive.path(in_order[0]["file"]))
         if not info.is_file:
-            found += [(replica, row["address"], hashlib.sha256().digest(), None) for row in in_order]
+            found += [(replica, row["address"], _NO_BYTES, None) for row in in_order]
             continue
         with io.BufferedReader(archive.store.open_input_file(info.path), READ_BYTES) as stream:
             for row in in_order:
                 start = min(row["offset"], info.size)
                 end = info.size if row["is_tail"] else min(start + row["length"], info.size)
-                found.append((replica, row["address"], _hash_range(stream, start, end), end - start))
+                sha256 = _hash_range(stream, start, end)
+                found.append((replica, row["address"], sha256, end - start))
     return pa.Table.from_struct_array(pa.array(found, pa.struct(_HASHED)))
 
 

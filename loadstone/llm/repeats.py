@@ -261,7 +261,8 @@ class _Steps:
         for lead in range(self._parser.reach + 1):
             has_lead = (notes["near"] <= lead) & (lead <= notes["far"])
             start = notes["copy"][has_lead].astype(np.int64) - lead
-            starts[start] = notes["is_later"][has_lead] | starts[start + notes["distance"][has_lead]]
+            original = start + notes["distance"][has_lead]
+            starts[start] = notes["is_later"][has_lead] | starts[original]
         covering = np.cumsum(starts, dtype=np.int32)
         covering[self._parser.depth :] -= covering[: -self._parser.depth].copy()
         removed = covering > 0

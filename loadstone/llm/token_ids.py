@@ -43,7 +43,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
     null or repeated. Other columns are ignored.
     """
     ending = F.lit(np.array(end_id, ID_TYPE).tobytes())
-    encoded = docs.select("doc_id", F.concat(token_ids("text", tokenizer_path), ending).alias("ids"))
+    ids = F.concat(token_ids("text", tokenizer_path), ending)
+    encoded = docs.select("doc_id", ids.alias("ids"))
     piece_bytes = max_length * ID_TYPE.itemsize
     pieces = F.transform(
         F.sequence(F.lit(1), F.octet_length("ids"), F.lit(piece_bytes)),

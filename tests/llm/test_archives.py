@@ -39,7 +39,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     expected = [*rows, (None, "", ""), (3, "u%0D%0AContent-Length: 0", "")]
     assert_rows(records.selectExpr("page_id", "url", "string(payload)"), expected)
     assert_rows(records.select(INDEX), index.select(INDEX).collect())
-    assert records.where("date = '2024-05-06T07:08:09Z'").select("record_id").distinct().count() == 5
+    dated = records.where("date = '2024-05-06T07:08:09Z'")
+    assert dated.select("record_id").distinct().count() == 5
 
 
 def test_http_responses_of_other_writers_are_read(spark, tmp_path):

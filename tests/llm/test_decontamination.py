@@ -25,8 +25,9 @@ ITEM = " ".join(f"w{number}" for number in range(20))
 @pytest.fixture
 def odd_corpus(tmp_path):
     rng, words = random.Random(1), ITEM.split()
-    items = [(10, ITEM), (9, f"{ITEM} more"), (9, ITEM), (None, "Same, ROW!"), (3, "grüße\u00a0aus")]
-    items += [(4, None), (5, " ?! "), (6, "la " * 14), (7, "köln 😀 οδυσσευς"), (8, "an id at all")]
+    items = [(10, ITEM), (9, f"{ITEM} more"), (9, ITEM), (None, "Same, ROW!")]
+    items += [(3, "grüße\u00a0aus"), (7, "köln 😀 οδυσσευς")]
+    items += [(4, None), (5, " ?! "), (6, "la " * 14), (8, "an id at all")]
     texts = [
         ITEM.upper().replace(" ", " -\n"),
         " ".join(words[:12]),

@@ -9,7 +9,7 @@ from loadstone.llm.tables import SCHEMAS
 from tests.llm.corpus import executed_plan, with_clashing_columns
 from tests.support import assert_rows, frame, sample_dir, stored_rows
 
-LONG = [f"Paragraph {n}, which goes on, and on, " + "and on " * 20 + "to its end." for n in range(6)]
+LONG = [f"Paragraph {n}, which goes on, and on, {'and on ' * 20}to its end." for n in range(6)]
 P = [f"<p>{text}</p>" for text in LONG]
 LINKS = "".join(f'<li><a href="/{n}">{text}</a>' for n, text in enumerate(LONG * 3))
 SURROUNDINGS = (

@@ -109,7 +109,8 @@ def test_assembled_sequences_give_back_every_piece(spark):
 def test_query_packs_every_piece_tightly(spark):
     folder = sample_dir("sf0.01")
     docs = [(row["doc_id"], row["text"]) for row in stored_rows(folder, "documents")]
-    expected = [(*x[:4], zlib.crc32(x[4])) for x in expected_pieces(docs, "word_bpe_49k.json", 2048)]
+    pieces = expected_pieces(docs, "word_bpe_49k.json", 2048)
+    expected = [(*place, zlib.crc32(ids)) for *place, ids in pieces]
     result = queries.packing_plan(spark, folder)
     assert_rows(result.drop("sequence_id", "offset"), expected)
     assert len(sequences(result, 2048)) <= 1.005 * math.ceil(sum(x[3] for x in expected) / 2048)

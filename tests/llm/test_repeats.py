@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import math
 import random
+import re
 from unittest import mock
 
 import numpy as np
@@ -37,9 +38,8 @@ def brute_force(docs, depth=50):
         for start in range(len(data) - depth + 1):
             if first[data[start : start + depth]] < rank:
                 gone[start : start + depth] = b"\x01" * depth
-        runs = (list(run) for hit, run in itertools.groupby(range(len(data)), gone.__getitem__) if hit)
-        kept = bytes(byte for byte, hit in zip(data, gone) if not hit)
-        yield doc_id, [(run[0], len(run)) for run in runs], kept
+        spans = [(run.start(), len(run[0])) for run in re.finditer(b"\x01+", gone)]
+        yield doc_id, spans, bytes(byte for byte, hit in zip(data, gone) if not hit)
 
 
 def assert_exact(spark, docs, depth=50):
@@ -52,7 +52,8 @@ def repetitive_docs():
     rng = random.Random(1)
     passage, original = prose(rng, 60), prose(rng, 300)
     texts = [original] * 40 + [edited(rng, original, 6) for _ in range(10)]
-    texts += [f"{prose(rng, 9)}#{passage[: rng.randint(20, 90)]}#{prose(rng, 9)}" for _ in range(99)]
+    for _ in range(99):
+        texts.append(f"{prose(rng, 9)}#{passage[: rng.randint(20, 90)]}#{prose(rng, 9)}")
     texts += ["a" * 49, "a" * 49, "a" * 50, "a" * 3000, "ab" * 900, "\0" * 70, "x" + "\0" * 60]
     texts += ["".join(rng.choices("aaaaaaaaab", k=400)) for _ in range(20)]
     texts += [prose(rng, 20) * 5, f"{prose(rng, 40_000)} {passage}"]
@@ -89,7 +90,7 @@ def test_the_two_suffix_arrays_combine_into_corpus_order(texts, depth):
     phrases = parser.parse(array, offsets_of(np.array([len(text) for text in texts], int)))
     context, lead, equals_previous = parser.suffix_order(parser.contexts(array, phrases))
     ordered = [data[start : start + depth] for start in phrases.at[context] - lead]
-    every = [x[start : start + depth].encode() for x in texts for start in range(len(x) - depth + 1)]
+    every = [x[at : at + depth].encode() for x in texts for at in range(len(x) - depth + 1)]
     assert ordered == sorted(every)
     assert equals_previous[1:].tolist() == [a == b for a, b in itertools.pairwise(ordered)]
 

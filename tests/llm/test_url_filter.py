@@ -37,7 +37,7 @@ def test_rules_match_sql_and_decide_the_verdict(spark, tmp_path):
     pages = stored_rows(sample_dir("sf0.01"), "pages") + [(None, url) for url in ODD_URLS * 2]
     folder = write_corpus_dir(tmp_path, pages=pages)
     result = queries.url_verdicts(spark, folder)
-    assert_rows(result.select("page_id", "host", "path", "rule"), corpus_sql(folder, URL_RULE_MATCHES))
+    assert_rows(result.drop("verdict", "block_probability"), corpus_sql(folder, URL_RULE_MATCHES))
     by_rules = [(str(rule), rule.verdict) for rule in queries.URL_RULES]
     by_model = [(None, "allow"), (None, "block")]
     assert set(by_rules) < set(result.select("rule", "verdict").collect()) <= {*by_rules, *by_model}
@@ -54,7 +54,8 @@ def test_trees_tell_unseen_urls_apart(spark, as_if_large):
         name = "".join(rng.choices("abcdefgh0123456789" if sign() else "aeilnst", k=10))
         ending = rng.choice(["invalid", "test"] if sign() else ["example"])
         query = "?" + "&".join(f"p{n}=1" for n in range(rng.randint(2, 5))) if sign() else ""
-        return f"http://{name}.{ending}/{'x/' * rng.randint(0, 3)}a.{'exe' if sign() else 'htm'}{query}"
+        path = "x/" * rng.randint(0, 3) + ("a.exe" if sign() else "a.htm")
+        return f"http://{name}.{ending}/{path}{query}"
 
     rows = [(number, url(number % 3 == 0), number % 3 == 0) for number in range(2400)]
     train = with_clashing_columns(frame(spark, LABELLED, [*rows[600:], (None, None, None)]))

@@ -248,8 +248,8 @@ def test_forecasts_beat_the_previous_day(spark, data_dir):
         usual = f"""SELECT room_id, avg(temp) FROM (SELECT room_id, date, avg(temp) AS temp
             FROM ({CLEAN_READINGS}) WHERE date < '{SPLIT_DATE}' GROUP BY ALL) GROUP BY ALL"""
         means = dict(run_sql(data_dir, usual))
-        known = [row for row in forecasts.collect() if row.room_id in means]
-        errors = [(x.actual_temp - x.forecast_temp, x.actual_temp - means[x.room_id]) for x in known]
+        rows = [x for x in forecasts.collect() if x.room_id in means]
+        errors = [(x.actual_temp - x.forecast_temp, x.actual_temp - means[x.room_id]) for x in rows]
         of_model, of_means = np.linalg.norm(errors, axis=0)
         assert of_model <= 0.95 * of_means
 
@@ -290,7 +290,8 @@ def test_a_word_of_most_complaints_names_a_theme_and_no_words_name_none(spark, w
 
 def test_resolution_estimates_may_exceed_a_year(spark, tmp_path):
     ticket = 1, "a", None, "closed", "refund", [], "2021-01-01T00:00:00Z", "2023-01-01T00:00:00Z"
-    estimates = queries.predict_resolution_hours(spark, write_data_dir(tmp_path, ticket_docs=[ticket]))
+    folder = write_data_dir(tmp_path, ticket_docs=[ticket])
+    estimates = queries.predict_resolution_hours(spark, folder)
     assert_rows(estimates.select("predicted_hours"), [(2 * 365 * 24.0,)])
 
 

@@ -23,7 +23,12 @@ from loadstone.sources.warehouse import Warehouse
 FOLDER_KINDS = ["sample", "odd", "empty"]
 
 # DuckDB's type names that Spark spells differently.
-_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+_SPARK_TYPES = {
+    "varchar": "string",
+    "varchar[]": "array<string>",
+    "integer": "int",
+    "timestamp": "timestamp_ntz",
+}
 
 
 def sample_dir(scale: str) -> str:

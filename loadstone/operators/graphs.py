@@ -6,20 +6,23 @@ checkpoint folder as it goes. The edges of a hub are salted over several tasks.
 """
 
 import math
+from collections.abc import Iterator
 from contextlib import AbstractContextManager, nullcontext
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.numbers import sum_or_zero
-from loadstone.operators.joins import SpreadRows, spread_join
+from loadstone.operators.joins import SpreadRows, lookup_join, spread_join
 from loadstone.operators.reshape import stack
 from loadstone.session import materialize, materialize_as_table, materialize_measured, shuffle_tasks
 from loadstone.sources.counting import Metrics
 
 STEPS_PER_CHECKPOINT = 4
 MIN_PINNED_PER_TASK = 20_000
+EDGES_PER_TASK = 200_000
 
 # A relative gain below this is taken for rounding noise.
 _NEGLIGIBLE = 1e-11
@@ -89,15 +92,27 @@ def shortest_hops(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``node`` with the least node of its ``component`` and the component's ``size``.
+    """Each ``node`` with the least node of its ``component`` and the component's ``size``."""
+    labels = component_labels(edges)
+    groups = labels.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    return nodes.join(lookup_join(labels, groups, ["label"]), "node", "left").select(
+        "node",
+        F.coalesce("least", "node").alias("component"),
+        F.coalesce("size", F.lit(1)).alias("size"),
+    )
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that an edge joins to another, with one node of its component as ``label``.
 
     Edges have no direction. This is randomised contraction (Boegeholz, Brand and Todor, 2020):
     every node merges into the neighbour with the least hash, which shrinks the graph by a
-    constant factor per pass even if it is one long chain.
+    constant factor per pass even if it is one long chain. The last ``EDGES_PER_TASK`` edges would
+    take many more passes that do almost nothing, so a union-find in one task merges those.
     """
     merges = []
     edges, count = materialize_as_table(_undirected(edges))
-    while count:
+    while count > EDGES_PER_TASK:
         lots = (
             F.struct(F.xxhash64(F.lit(len(merges)), end).alias("lot"), F.col(end).alias("node"))
             for end in ("source", "target")
@@ -110,15 +125,32 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges, count = materialize_as_table(_undirected(edges))
 
     # Following the merges from the last to the first keeps all but the final joins small.
-    labels = edges.limit(0).toDF("node", "label")
+    labels = materialize(_union_find(edges))
     for merge, at_most in reversed(merges):
         labels = materialize(_relabel(merge, at_most, "label", labels))
-    groups = labels.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    return nodes.join(spread_join(labels, groups, ["label"]), "node", "left").select(
-        "node",
-        F.coalesce("least", "node").alias("component"),
-        F.coalesce("size", F.lit(1)).alias("size"),
-    )
+    return labels.select("node", "label")
+
+
+def _union_find(edges: DataFrame) -> DataFrame:
+    """:func:`component_labels` for a bounded number of edges."""
+
+    # Nested, so that it travels with the task and executors need not import it.
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node: object) -> object:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node], node = parents[parent], parent
+            return node
+
+        for batch in batches:
+            for source, target in zip(*(ends.to_pylist() for ends in batch.columns)):
+                parents[root(source)] = root(target)
+        if parents:
+            labels = {"source": list(parents), "target": list(map(root, parents))}
+            yield pa.RecordBatch.from_pydict(labels, batch.schema)
+
+    return edges.coalesce(1).mapInArrow(label, edges.schema).toDF("node", "label")
 
 
 def _read_together(*tables: DataFrame) -> DataFrame:

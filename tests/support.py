@@ -110,6 +110,7 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
         mock.patch.object(joins, "MAX_BROADCAST_BYTES", 0),
         mock.patch.object(ordered, "ROWS_PER_WINDOW", 5),
         mock.patch.object(graphs, "MIN_PINNED_PER_TASK", 0),
+        mock.patch.object(graphs, "EDGES_PER_TASK", 10),
         mock.patch.object(recommender, "PLACES_PER_BLOCK", 4),
     ):
         yield

@@ -1,32 +1,25 @@
 """A Jaccard self-join on word shingles, and the removal of the near copies that it finds.
 
 Exact copies are collapsed first. The chosen-path search then gathers the distinct texts into groups
-of candidates, and each group is checked exactly on whole texts. A group of any size is cut into
-tiles of bounded size for that. A tile reports counts and a spanning forest, never its pairs.
+of candidates, and each group is checked exactly on whole texts. No step lists a group's pairs.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.text import text_or_empty
-from loadstone.llm.arrays import least_connected
 from loadstone.llm.chosen_path import Search, candidate_links
+from loadstone.llm.exact_links import exact_links
 from loadstone.llm.identity import text_digest
-from loadstone.llm.shingles import jaccard_matrix, signature
+from loadstone.llm.shingles import signature
 from loadstone.operators.dedup import keep_first
-from loadstone.operators.graphs import connected_components
+from loadstone.operators.graphs import component_labels
 from loadstone.operators.joins import lookup_join
-from loadstone.session import materialize_as_table, shuffle_tasks
+from loadstone.session import materialize_as_table
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.9999
-CHUNK_BYTES = 4 * 2**20
-CHUNK_TEXTS = 1024
-
-_CHECKED = "node bigint, least bigint, n_links bigint"
 
 
 def similarity_classes(
@@ -77,46 +70,19 @@ class _Classes:
         search = Search.for_recall(threshold, recall)
         texts = _distinct_texts(docs, width)
         self._counts = texts.select("digest", F.col("copies").alias("count"))
-        links, _ = materialize_as_table(
-            candidate_links(texts.select("node", "tokens", "sketch"), search)
-        )
-        tiles = self._tiles(docs, texts.join(_components(links), "node"))
-        checked, _ = materialize_as_table(
-            tiles.repartition(shuffle_tasks(docs.sparkSession), "component", "low", "high")
-            .groupBy("component", "low", "high")
-            .applyInArrow(lambda tile: _check_tile(tile, threshold, width), _CHECKED)
-        )
+        links = candidate_links(texts.select("node", "tokens", "sketch"), search)
+        groups = component_labels(links).toDF("node", "group")
+        grouped = texts.select("node", "digest", "copies").join(groups, "node")
+        whole = docs.select(text_digest(), F.make_valid_utf8(text_or_empty("text")).alias("text"))
+        every_copy = lookup_join(whole, grouped, ["digest"], counts=self._counts)
+        candidates = keep_first(every_copy, ["node"], ["group"]).drop("digest")
+        checked, _ = materialize_as_table(exact_links(candidates, threshold, width))
         self._members = _class_members(texts, checked)
 
     def of(self, rows: DataFrame) -> DataFrame:
         """Add ``leader``, ``class_size`` and ``n_links`` by ``digest``; null for a row alone."""
         return lookup_join(rows, self._members, ["digest"], "left", self._counts)
 
-    def _tiles(self, docs: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Deal each group's texts into chunks, and put every two chunks together in a tile."""
-        share = F.col("bytes") / CHUNK_BYTES + 1 / CHUNK_TEXTS
-        candidates, _ = materialize_as_table(
-            candidates.select("digest", "node", "component", "copies", share.alias("share"))
-        )
-        chunks = F.ceil(F.sum(F.least("share", F.lit(1)))).alias("chunks")
-        sized = lookup_join(candidates, candidates.groupBy("component").agg(chunks), ["component"])
-        whole = docs.select(text_digest(), F.make_valid_utf8(text_or_empty("text")).alias("text"))
-        with_text = lookup_join(whole, sized, ["digest"], counts=self._counts)
-        chunk = F.pmod(F.xxhash64("digest"), "chunks")
-        return (
-            keep_first(with_text, ["digest"], ["node"])
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-            .select(
-                "component",
-                F.least(chunk, "other").alias("low"),
-                F.greatest(chunk, "other").alias("high"),
-                chunk.alias("chunk"),
-                "node",
-                "copies",
-                "text",
-            )
-        )
-
 
 def _distinct_texts(docs: DataFrame, width: int) -> DataFrame:
     """A stored table of the distinct texts, each with a ``node`` number and its signature."""
@@ -132,35 +98,17 @@ def _distinct_texts(docs: DataFrame, width: int) -> DataFrame:
     return materialize_as_table(distinct.withColumn("node", F.monotonically_increasing_id()))[0]
 
 
-def _components(edges: DataFrame) -> DataFrame:
-    """The ``component`` of each ``node`` that has an edge."""
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    return connected_components(nodes, edges).select("node", "component")
-
-
-def _check_tile(tile: pa.Table, threshold: float, width: int) -> pa.Table:
-    """Each linked text's number of linked rows in a tile, and the least node that it reaches."""
-    nodes, chunks = tile["node"].to_numpy(), tile["chunk"].to_numpy()
-    linked = jaccard_matrix(tile["text"].combine_chunks(), width) >= threshold
-    # A pair within a chunk belongs to that chunk's own tile, so every pair counts once.
-    sides = nodes if tile["low"][0] == tile["high"][0] else chunks
-    linked &= sides[:, None] != sides
-    least = nodes[least_connected(len(nodes), *np.nonzero(np.triu(linked)))]
-    n_links = linked @ tile["copies"].to_numpy()
-    return pa.table({"node": nodes, "least": least, "n_links": n_links}).filter(n_links > 0)
-
-
 def _class_members(texts: DataFrame, checked: DataFrame) -> DataFrame:
     linked = checked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     forest = checked.select(F.col("node").alias("source"), F.col("least").alias("target"))
-    linked = linked.join(connected_components(linked.select("node"), forest), "node")
+    linked = linked.join(component_labels(forest), "node")
     members, _ = materialize_as_table(
         texts.join(linked, "node", "left")
         .select(
             "digest",
             "doc_id",
             "copies",
-            F.coalesce("component", "node").alias("component"),
+            F.coalesce("label", "node").alias("component"),
             (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
         )
         .where(F.col("n_links") > 0)

@@ -7,7 +7,7 @@ import xxhash
 from pyspark.sql import Column
 
 from loadstone.functions.columns import ColumnOrName
-from loadstone.llm.arrays import as_binaries, mix, offsets_of, split_words
+from loadstone.llm.arrays import as_binaries, mix, offsets_of, run_starts, split_words
 from loadstone.llm.tasks import map_texts
 
 TOKENS = 128
@@ -51,11 +51,8 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
 
 def jaccard_matrix(texts: pa.Array, width: int) -> np.ndarray:
     """The exact similarity of every two of a bounded number of texts."""
-    hashes, counts = shingle_hashes(texts, width)
     count = len(texts)
-    shingle = pa.array(hashes).dictionary_encode().indices.to_numpy()
-    entries = np.unique(shingle.astype(np.int64) * count + np.repeat(np.arange(count), counts))
-    shingle, text_no = np.divmod(entries, count)
+    _, shingle, text_no = _shingle_sets(texts, width)
     holders = np.bincount(shingle)[shingle]
     is_rare, is_common = (1 < holders) & (holders <= _FEW_TEXTS), holders > _FEW_TEXTS
     shared = _count_pairs(shingle[is_rare], text_no[is_rare], count)
@@ -65,6 +62,29 @@ def jaccard_matrix(texts: pa.Array, width: int) -> np.ndarray:
     return shared / (sizes[:, None] + sizes - shared)
 
 
+def jaccard_with(shingles: np.ndarray, texts: pa.Array, width: int) -> np.ndarray:
+    """The exact similarity of each text to one set of shingles."""
+    hashes, shingle, text_no = _shingle_sets(texts, width)
+    shared = np.bincount(text_no, np.isin(hashes, shingles)[shingle], len(texts))
+    return shared / (np.bincount(text_no) + len(shingles) - shared)
+
+
+def majority_shingles(texts: pa.Array, width: int) -> np.ndarray:
+    """The shingles that over half of the texts have."""
+    hashes, shingle, _ = _shingle_sets(texts, width)
+    return hashes[2 * np.bincount(shingle) > len(texts)]
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes, and each pair of a hash's index and a text that has it, in order."""
+    hashes, counts = shingle_hashes(texts, width)
+    encoded = pa.array(hashes).dictionary_encode()
+    shingle = encoded.indices.to_numpy().astype(np.int64)
+    entries = np.sort(shingle << 32 | np.repeat(np.arange(len(texts)), counts))
+    entries = entries[run_starts(entries)]
+    return encoded.dictionary.to_numpy(), *np.divmod(entries, 2**32)
+
+
 def _signatures(texts: pa.Array, width: int) -> pa.StructArray:
     hashes, counts = shingle_hashes(texts, width)
     starts, shuffled = offsets_of(counts)[:-1], np.empty_like(hashes)

@@ -6,11 +6,11 @@ from unittest import mock
 import pyarrow as pa
 import pytest
 
-from loadstone.llm import chosen_path, near_duplicates, queries
+from loadstone.llm import chosen_path, exact_links, near_duplicates, queries
 from loadstone.llm.chosen_path import Search
 from loadstone.llm.shingles import jaccard_matrix
 from tests.llm.corpus import ODD_DOCS, assert_extra_columns_survive, documents, edited, prose
-from tests.support import assert_rows, sample_dir, stored_rows
+from tests.support import assert_rows, frame, sample_dir, stored_rows
 
 
 def shingles(text):
@@ -55,11 +55,22 @@ def test_split_buckets_dense_buckets_and_tiles_change_nothing(spark, as_if_large
     docs = clustered_docs()
     with (
         mock.patch.multiple(chosen_path, SMALL_BUCKET=12, SIGNATURES_PER_SHARD=200),
-        mock.patch.object(near_duplicates, "CHUNK_TEXTS", 16),
+        mock.patch.object(exact_links, "CHUNK_TEXTS", 16),
     ):
         assert_rows(near_duplicates.similarity_classes(documents(spark, docs)), brute_force(docs))
 
 
+def test_a_large_group_of_close_copies_is_counted_without_comparing_its_pairs(spark):
+    rng = random.Random(6)
+    template = prose(rng, 200)
+    rows = [(0, node, 2, edited(rng, template, 1)) for node in range(400)]
+    group = frame(spark, "group bigint, node bigint, copies bigint, text string", rows)
+    with mock.patch.object(exact_links, "CHUNK_TEXTS", 16):
+        links = exact_links.exact_links(group, 0.8, 5)
+    # A text that went through tiles would have a row from each of them.
+    assert_rows(links, [(node, 0, 798) for node in range(400)])
+
+
 def test_pairs_at_the_threshold_are_found(spark):
     rng = random.Random(4)
     originals = [prose(rng, 54) for _ in range(1000)]

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import copy
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from loadstone.functions.columns import quoted
 from loadstone.functions.numbers import sum_or_zero
 from loadstone.functions.times import interval
 from loadstone.operators.reshape import stack
@@ -46,7 +48,7 @@ class SpreadRows:
         self._hot = _hot_keys(counts, keys) if at_most > ROWS_PER_PIECE else None
         if self._hot is not None:
             # The input partition parts exact copies of a row; a retried task salts the same way.
-            salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), "_pieces")
+            salt = F.pmod(F.hash(F.spark_partition_id(), *_hashable(rows)), "_pieces")
             self._rows, self._on = self._with_salt(rows, F.zeroifnull(salt)), [*keys, "_salt"]
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -165,6 +167,11 @@ def trailing_counts(
     return counted.withColumn("latest", F.when(in_range, F.col("latest")))
 
 
+def _hashable(rows: DataFrame) -> list[str]:
+    """The columns that Spark can hash, which are all without maps or variants in them."""
+    return [quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+
+
 def _measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
     """The stored lookup, and whether it is small enough to broadcast."""
     stored, size = materialize_measured(

@@ -113,6 +113,7 @@ def test_spread_join_equals_a_plain_join(spark, how):
 
 def test_spread_join_splits_even_exact_copies_of_one_row(spark):
     copies = spark.range(8000, numPartitions=40).select((F.col("id") * 0).alias("key"))
+    copies = copies.withColumns({"a.b": F.lit(1), "tags": F.create_map("key", "key")})
     joined = spread_join(copies, spark.range(3).toDF("key"), ["key"])
     assert largest_share(joined, F.spark_partition_id()) < 0.35
 

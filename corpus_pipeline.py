@@ -7,13 +7,15 @@ Any column may be null, texts may be empty or very long, rows may repeat, and fu
 through whatever their names. No rows in give no rows out. Each stage says what becomes of odd rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstone.llm import decontamination, near_duplicates, packing, quality, repeats
 from loadstone.llm.queries import SEQUENCE_TOKENS, training_pieces
 from loadstone.llm.tables import read_table
-from loadstone.session import materialize_as_table
+from loadstone.session import build_session, materialize_as_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs, _ = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Turn the documents of a data folder into a Parquet table of training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    arguments = parser.parse_args(argv)
+    pieces = run(build_session("corpus pipeline"), arguments.data_dir)
+    packing.assemble_sequences(pieces).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -99,7 +99,7 @@ def _grow(examples: Examples) -> Rule:
     """Add the most informative threshold until no negative example is covered or none helps."""
     thresholds = []
     while not examples.positive.all():
-        gain, best = max(_best_threshold(examples, name) for name in examples.features)
+        gain, _, best = max(_best_threshold(examples, name) for name in examples.features)
         if gain <= 0:
             break
         thresholds.append(best)
@@ -107,19 +107,24 @@ def _grow(examples: Examples) -> Rule:
     return Rule(thresholds)
 
 
-def _best_threshold(examples: Examples, feature: str) -> tuple[float, Threshold]:
-    """The cut of one feature with the greatest FOIL gain, halfway between two of its values."""
+def _best_threshold(examples: Examples, feature: str) -> tuple[float, float, Threshold]:
+    """The cut of one feature with the greatest FOIL gain, halfway between two of its values.
+
+    Returns the gain, the relative gap between those values and the cut. Of cuts that gain the same,
+    the one in the widest gap is the likeliest to hold on other examples.
+    """
     values, value_no = np.unique(examples.features[feature], return_inverse=True)
     total = np.cumsum(np.bincount(value_no))
     right = np.cumsum(np.bincount(value_no, examples.positive))
-    best = 0.0, Threshold(feature, True, 0.0)
+    best = 0.0, 0.0, Threshold(feature, True, 0.0)
     sides = {False: (right, total), True: (right[-1] - right, total[-1] - total)}
     for above, (kept_right, kept) in sides.items() if len(values) > 1 else ():
         lift = np.maximum(kept_right[:-1], 1) * total[-1] / (kept[:-1] * right[-1])
         gains = kept_right[:-1] * np.log2(lift)
         cut = gains.argmax()
-        threshold = Threshold(feature, above, float(values[cut : cut + 2].mean()))
-        best = max(best, (float(gains[cut]), threshold))
+        low, high = values[cut : cut + 2].tolist()
+        gap = (high - low) / (abs(high) + abs(low))
+        best = max(best, (float(gains[cut]), gap, Threshold(feature, above, (low + high) / 2)))
     return best
 
 

@@ -31,9 +31,9 @@ def similarity_classes(
     """One row per input row: ``doc_id``, ``class_id``, ``class_size`` and ``n_links``.
 
     Two rows are linked if their sets of shingles have a Jaccard similarity of ``threshold`` or
-    more. No link is false, and each is found with at least the chance ``recall``. A class is all
-    that links connect, and is named after its least id. ``n_links`` counts a row's partners, exact
-    copies included.
+    more. Every link is checked on 64-bit hashes of all shingles, and is found with at least the
+    chance ``recall``. A class is all that links connect, and is named after its least id.
+    ``n_links`` counts a row's partners, exact copies included.
 
     Words are lower-cased and split at ASCII white space. A text with too few words for a shingle is
     one shingle, so null, empty and blank texts form one class. Rows count singly whether their ids
@@ -86,13 +86,8 @@ class _Classes:
 
 def _distinct_texts(docs: DataFrame, width: int) -> DataFrame:
     """A stored table of the distinct texts, each with a ``node`` number and its signature."""
-    signed = docs.select(
-        "doc_id",
-        text_digest(),
-        F.zeroifnull(F.octet_length("text")).alias("bytes"),
-        signature("text", width).alias("signature"),
-    )
-    distinct = signed.groupBy("digest", "bytes", "signature.tokens", "signature.sketch").agg(
+    signed = docs.select("doc_id", text_digest(), signature("text", width).alias("signature"))
+    distinct = signed.groupBy("digest", "signature.tokens", "signature.sketch").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
     return materialize_as_table(distinct.withColumn("node", F.monotonically_increasing_id()))[0]

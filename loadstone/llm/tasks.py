@@ -2,6 +2,7 @@
 
 import io
 import itertools
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -23,20 +24,17 @@ SLICE_BYTES = 2 * 2**20
 
 _LIBRARY = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_LIBRARY.name}-sources.zip"
+_SHIPPING = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on executors where it is not installed, once per application."""
     context = spark.sparkContext
-    if not _LIBRARY.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for source in _LIBRARY.rglob("*.py"):
-            archive.write(source, source.relative_to(_LIBRARY.parent))
-    folder = Folder(spark, shared_folder(spark))
-    folder.touch(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.uri}/{_ARCHIVE}")
+    with _SHIPPING:
+        if _LIBRARY.is_dir() and not any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            folder = Folder(spark, shared_folder(spark))
+            folder.touch(_ARCHIVE, _zipped_library())
+            context.addPyFile(f"{folder.uri}/{_ARCHIVE}")
 
 
 def map_texts(text: ColumnOrName, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
@@ -55,6 +53,14 @@ def map_texts(text: ColumnOrName, function: Callable[[pa.Array], pa.Array], retu
     return over_slices(F.make_valid_utf8(text_or_empty(text)))
 
 
+def _zipped_library() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for source in _LIBRARY.rglob("*.py"):
+            archive.write(source, source.relative_to(_LIBRARY.parent))
+    return content.getvalue()
+
+
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Runs of whole texts of about ``SLICE_BYTES``, so that working memory stays small."""
     slice_no = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES

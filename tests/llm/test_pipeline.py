@@ -3,11 +3,13 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loadstone.llm.tables import read_table
+from loadstone.llm.tables import SCHEMAS, read_table
 from loadstone.session import materialize_as_table
 from tests.llm.corpus import ODD_DOCS, edited, prose, with_clashing_columns, write_corpus_dir
+from tests.support import assert_rows, frame
 
 
 @pytest.fixture(scope="module")
@@ -44,5 +46,24 @@ def test_run_packs_what_the_stages_keep(spark, planted):
     assert all(len(row.ids) == 4 * row.length <= 4 * (2048 - row.offset) for row in pieces)
 
 
-def test_no_documents_give_no_sequences(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus_dir(tmp_path)).collect() == []
+def test_no_documents_give_an_empty_table_of_sequences(spark, tmp_path):
+    corpus_pipeline.main([write_corpus_dir(tmp_path), f"{tmp_path}/sequences"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences")
+    assert (sequences.columns, sequences.collect()) == (["sequence_id", "ids", "pieces"], [])
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", []),
+        ("near_duplicates", [0, 3, 5, 7, 8]),
+        ("repeated_passages", [2, 3, 5, 6, 7, 8]),
+        ("decontamination", range(9)),
+        ("packing", range(9)),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, planted, name, kept):
+    given = with_clashing_columns(frame(spark, SCHEMAS["documents"], ODD_DOCS))
+    given = given.withColumn("meta", F.create_map(F.lit("id"), "doc_id"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, given, planted[0])
+    assert_rows(result.select("doc_id"), [ODD_DOCS[place][:1] for place in kept])

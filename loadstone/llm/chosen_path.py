@@ -29,7 +29,7 @@ from loadstone.operators.joins import lookup_join, sized_lookup
 from loadstone.session import materialize_as_table, materialize_measured
 
 SMALL_BUCKET = 256
-SIGNATURES_PER_SHARD = 20_000
+SIGNATURES_PER_SHARD = 8192
 
 
 class Search(NamedTuple):

@@ -17,8 +17,8 @@ from loadstone.llm.shingles import jaccard_matrix, jaccard_with, majority_shingl
 from loadstone.operators.joins import lookup_join
 from loadstone.session import materialize_as_table, materialize_measured, shuffle_tasks
 
-CHUNK_BYTES = 4 * 2**20
-CHUNK_TEXTS = 1024
+CHUNK_BYTES = 2 * 2**20
+CHUNK_TEXTS = 512
 
 _LINKS = "node bigint, least bigint, n_links bigint"
 _TILE = ("group", "low", "high")

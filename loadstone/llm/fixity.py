@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from loadstone.llm.tasks import ship_library
+from loadstone.llm.tasks import prepare_workers
 from loadstone.llm.warc import Archive
 from loadstone.operators.joins import sized_lookup
 from loadstone.session import materialize_as_table, shuffle_tasks
@@ -99,7 +99,7 @@ def build_forest(ranges: DataFrame, replicas: Mapping[str, str]) -> Forest:
     if RECORDED in replicas:
         raise ValueError(f"a replica cannot be named {RECORDED!r}")
     spark = ranges.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     uris = {name: Folder(spark, folder).uri for name, folder in replicas.items()}
     readers = ranges.withColumn("reader", F.floor(F.col("offset") / BYTES_PER_READER))
     hashed = (

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.columns import quoted
-from loadstone.llm.tasks import ship_library
+from loadstone.llm.tasks import prepare_workers
 from loadstone.operators.joins import sized_lookup
 from loadstone.session import materialize_as_table, materialize_measured
 
@@ -37,7 +37,7 @@ def pack(pieces: DataFrame, capacity: int, keys: Sequence[str] = ("doc_id", "pie
     null or repeated: every row is placed once. Columns named like the two results are replaced,
     and all others kept.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     length = F.zeroifnull("length").cast("long")
     too_long = F.raise_error(F.lit(f"a piece's length must be from 0 to {capacity}"))
     stored, count = materialize_as_table(

@@ -29,7 +29,7 @@ from loadstone.functions.text import text_or_empty
 from loadstone.llm.arrays import group_minimum, joined_bytes, offsets_of, run_starts
 from loadstone.llm.packets import Packets, bundle, schema_of
 from loadstone.llm.prefix_free import Parser, Phrases, fingerprints, first_equal_row
-from loadstone.llm.tasks import ship_library
+from loadstone.llm.tasks import prepare_workers
 from loadstone.operators.joins import sized_lookup
 from loadstone.session import materialize_measured, shuffle_tasks
 
@@ -71,7 +71,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFr
 
 
 def _search(rows: DataFrame, min_bytes: int, whole_characters: bool) -> DataFrame:
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     parser = Parser(min_bytes)
     placed, count = _in_blocks(rows)
     steps = _Steps(parser, count, whole_characters)

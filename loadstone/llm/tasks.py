@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -17,18 +18,29 @@ from pyspark.sql.types import DataType
 
 from loadstone.functions.columns import ColumnOrName
 from loadstone.functions.text import text_or_empty
+from loadstone.llm.arrays import offsets_of
 from loadstone.session import shared_folder
 from loadstone.sources.folders import Folder
 
 SLICE_BYTES = 2 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _LIBRARY = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_LIBRARY.name}-sources.zip"
 _SHIPPING = threading.Lock()
 
+# Workers are reused, and each allocator holds on to its own peak. So Arrow shares NumPy's there.
+if TaskContext.get():
+    pa.set_memory_pool(pa.system_memory_pool())
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on executors where it is not installed, once per application."""
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on executors, and keep the batches that they get small.
+
+    Spark's default batch of 10,000 rows suits numbers, not documents. A session's own limit stays.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 2 * SLICE_BYTES)
     context = spark.sparkContext
     with _SHIPPING:
         if _LIBRARY.is_dir() and not any(path.endswith(_ARCHIVE) for path in context.listFiles):
@@ -42,7 +54,7 @@ def map_texts(text: ColumnOrName, function: Callable[[pa.Array], pa.Array], retu
 
     ``function`` sees valid UTF-8 only, and an empty text in place of a null.
     """
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -63,6 +75,6 @@ def _zipped_library() -> bytes:
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Runs of whole texts of about ``SLICE_BYTES``, so that working memory stays small."""
-    slice_no = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
+    slice_no = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(slice_no)) + 1), len(texts)]
     return (texts[start:end] for start, end in itertools.pairwise(cuts))

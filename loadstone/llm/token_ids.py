@@ -1,7 +1,6 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
 import functools
-import itertools
 import os
 
 import numpy as np
@@ -20,6 +19,7 @@ REMEMBERED_WORDS = 1_000_000
 
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\x01"
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -70,34 +70,38 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._by_word = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
         self._separator = self._ids(_SEPARATOR)
-        self._known: dict[bytes, bytes] = {}
+        self._known = _KNOWN.empty_table()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
             return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
         words = split_words(texts)
-        of_distinct = pa.array(self._look_up(words.spellings()), pa.binary())
+        of_words = self._look_up(words.distinct.cast(pa.string())).take(words.codes)
         bounds = offsets_of(np.bincount(words.text_no, minlength=len(texts)))
-        return pc.binary_join(pa.ListArray.from_arrays(bounds, of_distinct.take(words.codes)), b"")
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        # Frequent words turn up early, so it is the latest that are forgotten.
-        while len(self._known) > REMEMBERED_WORDS:
-            self._known.popitem()
-        unknown = list(itertools.filterfalse(self._known.__contains__, words))
-        for batch in itertools.batched(unknown, _WORDS_PER_CALL):
-            self._known.update(zip(batch, self._encode_words(batch)))
-        return list(map(self._known.__getitem__, words))
-
-    def _encode_words(self, words: tuple[bytes, ...]) -> list[bytes]:
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, of_words), b"")
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. They are kept in Arrow, at a fifth of the size of a dict."""
+        found = self._known.filter(pc.is_in(self._known["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, found["word"])))
+        starts = range(0, len(unknown), _WORDS_PER_CALL)
+        ids = [self._encode_words(unknown.slice(start, _WORDS_PER_CALL)) for start in starts]
+        new = pa.table([unknown, pa.chunked_array(ids, pa.binary())], _KNOWN)
+        # Frequent words turn up early, so it is the later ones that are not remembered.
+        if len(self._known) < REMEMBERED_WORDS:
+            self._known = pa.concat_tables([self._known, new]).combine_chunks()
+        both = pa.concat_tables([found, new])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words in one call, which halves the cost, and part them at a separator."""
-        ids = self._ids(f" {_SEPARATOR} ".encode().join(words).decode())
+        spellings = words.to_numpy(zero_copy_only=False)
+        ids = self._ids(f" {_SEPARATOR} ".join(spellings))
         between = np.flatnonzero(np.isin(ids, self._separator))
         if len(self._separator) != 1 or len(between) != len(words) - 1:
-            return [self._ids(word.decode()).tobytes() for word in words]
+            return pa.array([self._ids(word).tobytes() for word in spellings], pa.binary())
         ids = np.delete(ids, between)
-        bounds = np.concatenate([[0], between - np.arange(len(between)), [len(ids)]])
-        return as_binaries(ids, bounds).to_numpy(zero_copy_only=False).tolist()
+        return as_binaries(ids, np.hstack([0, between - np.arange(len(between)), len(ids)]))
 
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadstone.functions.text import text_or_empty
-from loadstone.llm.tasks import ship_library
+from loadstone.llm.tasks import prepare_workers
 from loadstone.session import materialize_as_table, shuffle_tasks
 from loadstone.sources.folders import Folder
 
@@ -62,7 +62,7 @@ def write_warc(
     breaks in a url are percent-encoded, and a null id is left out. Other columns are ignored.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     target = Folder(spark, folder)
     target.create()
     uri, schema = target.uri, StructType.fromDDL(_WRITTEN)
@@ -83,7 +83,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     Adds ``type``, ``record_id``, ``date``, ``url``, ``page_id`` and ``payload``, which is the body
     without HTTP headers. An absent header is null, and a damaged file is an error.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     uri, schema = Folder(spark, folder).uri, StructType.fromDDL(_READ)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

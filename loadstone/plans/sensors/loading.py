@@ -69,12 +69,16 @@ class Merge:
 
 
 def readings_table(warehouse: Warehouse) -> PartitionedTable:
-    """The readings table, created if it is absent.
+    """The readings table, created if it is absent."""
+    return warehouse.partitioned_table(READINGS, by="date")
 
-    A merge that was stopped is finished first. Every load opens the table here, so such a merge can
-    neither lose its rows nor be replayed over a later load.
+
+def open_for_load(warehouse: Warehouse) -> PartitionedTable:
+    """The readings table, after finishing any merge into it that was stopped.
+
+    Every load starts here, so such a merge can neither lose rows nor be replayed over a later load.
     """
-    table = warehouse.partitioned_table(READINGS, by="date")
+    table = readings_table(warehouse)
     if warehouse.holds(PENDING_MERGE.name):
         _apply_pending_merge(table, warehouse.table(PENDING_MERGE))
     return table
@@ -82,7 +86,7 @@ def readings_table(warehouse: Warehouse) -> PartitionedTable:
 
 def load_full(cleaned: DataFrame, warehouse: Warehouse) -> int:
     """Replace all rows of the table, keeping its definition, and return the number loaded."""
-    loaded = readings_table(warehouse).replace_where(cleaned, F.lit(True))
+    loaded = open_for_load(warehouse).replace_where(cleaned, F.lit(True))
     log.info("full load of %s: %d rows", READINGS.name, loaded)
     return loaded
 
@@ -99,7 +103,7 @@ def begin_trailing_load(
     if last and last.rows_loaded is None:
         log.info("resuming load %d from its stored cutoff %s", last.run_no, last.cutoff)
         return LoadRun(**last.asDict())
-    stored = readings_table(warehouse).read()
+    stored = open_for_load(warehouse).read()
     run = LoadRun(
         last.run_no + 1 if last else 1,
         *window,
@@ -128,7 +132,7 @@ def load_window(
 
     A stopped load is finished first, from its stored cutoff. If that was this window, it is all.
     """
-    table = readings_table(warehouse)
+    table = open_for_load(warehouse)
     while True:
         run = begin_trailing_load(window, warehouse, audit)
         loaded = table.replace_where(cleaned, run.window())
@@ -154,7 +158,7 @@ def backfill(cleaned: DataFrame, warehouse: Warehouse, first: date, last: date)
     """Reload the days from ``first`` to ``last``. A day that the source lacks ends up empty."""
     if first > last:
         raise ValueError(f"the first day {first} is after the last day {last}")
-    table = readings_table(warehouse)
+    table = open_for_load(warehouse)
     in_range = F.col("date").between(first, last)
     load = RangeLoad(table.read().where(in_range).count(), table.replace_where(cleaned, in_range))
     log.info("backfill of %s from %s to %s: %s", READINGS.name, first, last, load)
@@ -168,9 +172,9 @@ def merge(cleaned: DataFrame, warehouse: Warehouse) -> Merge:
     all stay, because the export has no order to choose by.
 
     The rewritten days hold stored rows that exist nowhere else, so their new content is saved
-    before any of them is replaced. After a stop, whatever opens the table next finishes the job.
+    before any of them is replaced. After a stop, the next load of any kind finishes the job.
     """
-    table, pending = readings_table(warehouse), warehouse.table(PENDING_MERGE)
+    table, pending = open_for_load(warehouse), warehouse.table(PENDING_MERGE)
     stored = table.read()
     source = materialize(cleaned.where(F.col("id").isNotNull()).distinct())
     id_days, changes = materialize_measured(

@@ -176,7 +176,7 @@ def test_a_stopped_merge_is_never_replayed_over_a_later_load(spark, warehouse, t
 def test_finishing_a_stopped_merge_empties_the_day_that_a_row_left(spark, warehouse, table):
     with stop_at(Table, "replace"), pytest.raises(Stopped):
         loading.merge(frame(spark, "stored_readings", [reading("undated", 9)]), warehouse)
-    finished = loading.readings_table(reopen(warehouse))
+    finished = loading.open_for_load(reopen(warehouse))
     assert_rows(finished.read(), [*STORED[1:], reading("undated", 9)])
 
 

@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 
 from loadstone.functions.numbers import nan_to_null
 from loadstone.operators.dedup import keep_first
-from loadstone.operators.joins import spread_join
+from loadstone.operators.joins import sized_lookup, spread_join
 from loadstone.session import materialize_as_table
 
 
 def as_reply_trees(turns: DataFrame) -> DataFrame:
     """Messages from plain conversations, where each row replies to the one before it by ``turn``.
 
-    Every row is kept, repeated or not. Null turns come last, and ties go by role and then text.
+    Every row is kept, repeated or not. Null turns come last, and ties go by role and then by a hash
+    of the text, so that the shape of the trees can be worked out without moving the texts.
     """
-    order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    place = F.row_number().over(order)
+    order = map(F.asc_nulls_last, ("turn", "role", F.md5("text")))
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
     return turns.select(
         "conv_id",
         place.alias("message_id"),
@@ -44,23 +45,36 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     messages in or under a cycle. Of rows with the same id, the one with the best score counts.
     Other columns are ignored.
     """
-    keyed = messages.where(F.isnotnull("message_id")).select(
-        # Unlike a bare column, a struct joins on null.
+    # Unlike bare columns, structs join on null.
+    message = F.struct(
         F.struct("conv_id").alias("tree"),
         F.col("message_id").alias("node"),
         F.col("parent_id").alias("parent"),
         nan_to_null(F.col("score").cast("double")).alias("score"),
-        "role",
-        "text",
     )
-    unique = keep_first(keyed, ["tree", "node"], [F.desc("score"), "parent", "role", "text"])
-    nodes, count = materialize_as_table(unique)
-    steps = _paths(nodes.select("tree", "node", "parent"), count)
+    keyed = messages.where(F.isnotnull("message_id")).select(
+        message.alias("message"), "conv_id", "message_id", "role", "text"
+    )
+    unique = keep_first(keyed.select("message.*"), ["tree", "node"], [F.desc("score"), "parent"])
+    turns = keyed.join(sized_lookup(_chosen_turns(unique, per_tree)), "message")
+    in_order = Window.partitionBy("conv_id", "branch").orderBy("position", "role", "text")
+    is_repeat = F.lag("position").over(in_order).eqNullSafe(F.col("position"))
+    return (
+        turns.withColumn("is_repeat", is_repeat)
+        .where(~F.col("is_repeat"))
+        .select("conv_id", "branch", "branch_score", "position", "message_id", "role", "text")
+    )
+
 
-    scored = spread_join(steps, nodes.select("tree", "node", "score"), ["tree", "node"])
+def _chosen_turns(nodes: DataFrame, per_tree: int | None) -> DataFrame:
+    """Each ``message`` on a chosen path with its branch and position. No text is involved."""
+    nodes, count = materialize_as_table(nodes)
+    steps, count = materialize_as_table(
+        spread_join(_paths(nodes.drop("score"), count), nodes, ["tree", "node"])
+    )
     # Decimals add up the same in any order, so ties do not depend on the partitioning.
     mean = F.avg(F.col("score").try_cast("decimal(28,9)")).cast("double")
-    paths = scored.groupBy("tree", "leaf").agg(
+    paths = steps.groupBy("tree", "leaf").agg(
         mean.alias("branch_score"), F.max("height").alias("root_height")
     )
     ranking = Window.partitionBy("tree").orderBy(
@@ -68,15 +82,11 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     )
     ranked = paths.withColumn("branch", F.row_number().over(ranking))
     chosen = ranked if per_tree is None else ranked.where(F.col("branch") <= per_tree)
-    turns, count = materialize_as_table(spread_join(steps, chosen, ["tree", "leaf"]))
-    return spread_join(turns, nodes, ["tree", "node"], at_most=count).select(
-        "tree.conv_id",
+    return spread_join(steps, chosen, ["tree", "leaf"], at_most=count).select(
+        F.struct(*nodes.columns).alias("message"),
         "branch",
         "branch_score",
         (F.col("root_height") - F.col("height")).alias("position"),
-        F.col("node").alias("message_id"),
-        "role",
-        "text",
     )
 
 

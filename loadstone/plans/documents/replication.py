@@ -65,8 +65,9 @@ class Replica:
         An empty collection is more often a wrong name than the truth, so it empties a filled table
         only with ``allow_empty``.
         """
+        guarded = not allow_empty and warehouse.holds(self.table.name)
         table = warehouse.table(self.table)
-        if not (allow_empty or table.read().isEmpty()) and documents.isEmpty():
+        if guarded and documents.isEmpty() and not table.read().isEmpty():
             raise EmptySource(f"{self.collection.name} is empty; {self.table.name} is left alone")
         aside = warehouse.table(self.collection.unkeyed_table(self.table.name))
         unreadable = sum_or_zero("unreadable_times")

@@ -1,13 +1,16 @@
 """Finding benchmark passages in documents by a prefix-filtered set join, all in Spark SQL.
 
-A window of a benchmark item is a set of word shingles, and a document can contain the window only
-if it has every one of them. With the shingles ordered by their rarity in the corpus, the prefix
-that must match for full containment is just the rarest. Documents are joined to those prefixes
-alone. The place of the shingle in the window then fixes where the window would start, which must
-leave room for its length, and the words there are compared exactly.
-
-The corpus is never shuffled. The benchmark's windows are broadcast in blocks of measured size, and
-each block costs two scans: one to count its shingles and one to join.
+A window of a benchmark item is a set of word shingles. A passage that lacks at most k of them must
+have one of the k + 1 that are rarest in the corpus, so documents are joined to those prefixes alone.
+
+* For a verbatim passage k is 0. The place of that one shingle fixes where the window would start,
+  which must leave room for its length, and the words there are compared.
+* For an edited passage, the text must be long enough for the shingles that are needed, and that
+  many must lie within one window's length. The distinct ones among them are then counted.
+
+Hashes only find candidates, so both are exact. The corpus is never shuffled, only the words around
+the candidates for an edited passage. The benchmark's windows are broadcast in blocks of measured
+size, and each block costs two scans: one to count its shingles and one to join.
 """
 
 import functools
@@ -15,7 +18,7 @@ import math
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstone.functions.columns import once
@@ -30,12 +33,16 @@ SHINGLE_WORDS = 3
 MIN_HIT_PERCENT = 5
 BLOCK_BYTES = 128 * 2**20
 
+_PREFIX_SHINGLE_BYTES = 32
 # Runs of digits, lower-case ASCII letters and characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def contamination_report(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int | None = WINDOW_WORDS,
+    min_percent: int | None = None,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_words``, ``n_hit``, ``items`` and ``contaminated``.
 
@@ -45,11 +52,15 @@ def contamination_report(
     ids of the items that occur, as sorted distinct strings, with ``''`` for a null id. A document
     is contaminated if at least a twentieth of its words, and at least one, are hit.
 
+    With ``window_words=None``, each whole item is one window. With ``min_percent``, a window need
+    not occur verbatim: it is enough that a run of no more words holds that share of its distinct
+    shingles, in any order. The occurrence then reaches from the first of them to the last.
+
     Null and empty texts have no words. The result depends on the text alone, so document ids may be
     null or repeated. Other columns are ignored.
     """
     rows = docs.select("doc_id", text_digest(), F.size(_words()).alias("n_words"))
-    hits = _hit_texts(docs, benchmark, window_words).drop("n_words")
+    hits = _hit_texts(docs, benchmark, window_words, min_percent).drop("n_words")
     report = lookup_join(rows, hits, ["digest"], "left").select(
         "doc_id",
         F.col("n_words").cast("long"),
@@ -60,27 +71,34 @@ def contamination_report(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int | None = WINDOW_WORDS,
+    min_percent: int | None = None,
 ) -> DataFrame:
     """The rows that :func:`contamination_report` finds clean, with all their columns unchanged."""
-    contaminated = _hit_texts(docs, benchmark, window_words).where(_is_contaminated())
+    contaminated = _hit_texts(docs, benchmark, window_words, min_percent).where(_is_contaminated())
     rows = docs.select(text_digest(), F.struct("*").alias("row"))
     return lookup_join(rows, contaminated.select("digest"), ["digest"], "left_anti").select("row.*")
 
 
-def _hit_texts(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+def _hit_texts(
+    docs: DataFrame, benchmark: DataFrame, window_words: int | None, min_percent: int | None
+) -> DataFrame:
     """The ``digest``, ``n_words``, ``n_hit`` and ``items`` of each distinct text with a hit."""
-    windows = _windows(benchmark, window_words)
+    windows = _with_prefix_length(_windows(benchmark, window_words), min_percent)
+    size = row_bytes(windows) + _PREFIX_SHINGLE_BYTES * F.col("prefix_length")
     windows, found = materialize_measured(
-        windows.withColumn("bytes", row_bytes(windows)),
+        windows.withColumn("bytes", size),
         bytes=sum_or_zero("bytes"),
         widths=F.collect_set("width"),
     )
     blocks = max(math.ceil(found["bytes"] / BLOCK_BYTES), 1)
     shingles = _corpus_shingles(docs, sorted(found["widths"]) or [SHINGLE_WORDS])
     block_no = F.pmod(F.xxhash64("window"), F.lit(blocks))
+    occurrences = _verbatim_occurrences if min_percent is None else _edited_occurrences
     per_block = (
-        materialize_as_table(_occurrences(shingles, windows.where(block_no == block)))[0]
+        materialize_as_table(occurrences(shingles, windows.where(block_no == block)))[0]
         for block in range(blocks)
     )
     hit_places = F.flatten(
@@ -96,20 +114,33 @@ def _hit_texts(docs: DataFrame, benchmark: DataFrame, window_words: int) -> Data
     )
 
 
-def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each distinct ``window``, the ``items`` that have it and the ``width`` of its shingles."""
+def _windows(benchmark: DataFrame, window_words: int | None) -> DataFrame:
+    """Each distinct ``window``, numbered, with its ``items`` and the ``width`` of its shingles."""
+    if window_words is not None and window_words < 1:
+        raise ValueError(f"a window needs at least one word, got {window_words}")
     items = benchmark.select(text_or_empty("item_id").alias("item"), once(_words()).alias("words"))
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    window = F.explode(F.transform(firsts, lambda first: F.slice("words", first, window_words)))
+    length = F.size("words") if window_words is None else F.lit(window_words)
     return (
         items.where(F.size("words") > 0)
-        .select("item", window.alias("window"))
+        .select("item", F.explode(_runs("words", length)).alias("window"))
         .groupBy("window")
         .agg(F.collect_set("item").alias("items"))
         .withColumn("width", F.least(F.size("window"), F.lit(SHINGLE_WORDS)))
+        .withColumn("window_no", F.monotonically_increasing_id())
     )
 
 
+def _with_prefix_length(windows: DataFrame, min_percent: int | None) -> DataFrame:
+    """Add ``prefix_length`` and, for edited passages, the number of shingles ``needed``."""
+    if min_percent is None:
+        return windows.withColumn("prefix_length", F.lit(1))
+    if not 0 < min_percent <= 100:
+        raise ValueError(f"min_percent must be above 0 and at most 100, got {min_percent}")
+    distinct = F.size(F.array_distinct(_spelt_shingles("window"))).cast("long")
+    needed = F.ceil(distinct * min_percent / 100).cast("int")
+    return windows.withColumns({"needed": needed, "prefix_length": distinct - needed + 1})
+
+
 def _corpus_shingles(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The ``shingle`` of each width at each ``place`` of each text, beside all of its ``words``.
 
@@ -123,35 +154,102 @@ def _corpus_shingles(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
 
 
 def _prefixes(shingles: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each window with its ``shingle`` that is rarest in the corpus, and that one's ``offset``."""
+    """Each ``window_no`` with its rarest ``shingle`` values and their first ``offset`` in it.
+
+    Shingles that no document has take their place in a prefix, but need not be searched for.
+    """
     offsets = windows.withColumn(
         "offset", F.explode(F.sequence(F.lit(0), F.size("window") - F.col("width")))
     )
     members = offsets.withColumn("shingle", _shingle(F.col("window"), F.col("offset")))
     wanted = F.broadcast(members.select("shingle").distinct())
-    counts = shingles.join(wanted, "shingle", "left_semi").groupBy("shingle").count()
-    rarest = F.min(F.struct(F.zeroifnull("count"), "shingle", "offset"))
+    # Stored first, so that no broadcast has to wait for a scan of the corpus.
+    counts, _ = materialize_as_table(
+        shingles.join(wanted, "shingle", "left_semi").groupBy("shingle").count()
+    )
+    by_rarity = Window.partitionBy("window_no").orderBy(F.asc_nulls_first("count"), "shingle")
     return (
-        members.join(counts, "shingle", "left")
-        .groupBy("window", "items")
-        .agg(rarest.alias("rarest"))
-        .select("window", "items", "rarest.shingle", "rarest.offset")
+        members.groupBy("window_no", "prefix_length", "shingle")
+        .agg(F.min("offset").alias("offset"))
+        .join(F.broadcast(counts), "shingle", "left")
+        .withColumn("rank", F.row_number().over(by_rarity))
+        .where((F.col("rank") <= F.col("prefix_length")) & F.isnotnull("count"))
+        .select("window_no", "shingle", "offset")
     )
 
 
-def _occurrences(shingles: DataFrame, windows: DataFrame) -> DataFrame:
+def _verbatim_occurrences(shingles: DataFrame, windows: DataFrame) -> DataFrame:
     """Each occurrence of a window: the text, the ``span`` of words and the window's ``items``."""
     first, length = F.col("place") - F.col("offset"), F.size("window")
     has_room = (first >= 0) & (first + length <= F.size("words"))
     occurs = F.when(has_room, F.slice("words", F.greatest(first, F.lit(0)) + 1, length))
-    span = F.struct(first.alias("first"), (first + length - 1).alias("last"))
+    prefixes = _prefixes(shingles, windows).join(windows, "window_no")
     return (
-        shingles.join(F.broadcast(_prefixes(shingles, windows)), "shingle")
+        shingles.join(F.broadcast(prefixes), "shingle")
         .where(occurs == F.col("window"))
-        .select("digest", F.size("words").alias("n_words"), span.alias("span"), "items")
+        .select("digest", F.size("words").alias("n_words"), _span(first, length), "items")
+    )
+
+
+def _edited_occurrences(shingles: DataFrame, windows: DataFrame) -> DataFrame:
+    """Like :func:`_verbatim_occurrences`, for runs with the ``needed`` shingles of a window."""
+    start, needed = F.col("start"), F.col("needed")
+    last_in_reach = start + F.size("window") - F.col("width")
+    places = F.transform("nearby", lambda x, place: F.when(F.array_contains("members", x), place))
+    last = F.array_max(F.filter("matches", lambda place: place <= last_in_reach))
+    in_run = F.slice("nearby", start + 1, last_in_reach - start + 1)
+    span = _span(F.col("base") + start, last - start + F.col("width"))
+    return (
+        _surroundings(shingles, windows)
+        .join(F.broadcast(windows), "window_no")
+        .withColumn("members", once(_spelt_shingles("window")))
+        .withColumn("nearby", once(_spelt_shingles("words")))
+        .where(F.size(F.array_intersect("nearby", "members")) >= needed)
+        .withColumn("matches", once(F.array_compact(places)))
+        .select("*", F.posexplode("matches").alias("match_no", "start"))
+        .where(F.get("matches", F.col("match_no") + needed - 1) <= last_in_reach)
+        .where(F.size(F.array_intersect(in_run, "members")) >= needed)
+        .select("digest", "n_words", span, "items")
     )
 
 
+def _surroundings(shingles: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``words`` from ``base`` on that hold every window-sized run around a prefix shingle.
+
+    They start at multiples of the window's length, so that neighbouring matches and copies of a
+    text give equal rows, which are checked once.
+    """
+    length = F.size("window")
+    base = F.greatest(F.col("place") - F.col("place") % length - length, F.lit(0))
+    return (
+        shingles.join(F.broadcast(_prefixes(shingles, windows)), "shingle")
+        .join(F.broadcast(windows), "window_no")
+        .where(F.size("words") - F.col("width") + 1 >= F.col("needed"))
+        .select(
+            "digest",
+            F.size("words").alias("n_words"),
+            "window_no",
+            base.alias("base"),
+            F.slice("words", base + 1, 3 * length).alias("words"),
+        )
+        .distinct()
+    )
+
+
+def _span(first: Column, length: Column) -> Column:
+    return F.struct(first.alias("first"), (first + length - 1).alias("last")).alias("span")
+
+
+def _runs(words: str, length: Column) -> Column:
+    """All runs of ``length`` consecutive words, or the words themselves if they are fewer."""
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
+    return F.transform(firsts, lambda first: F.slice(words, first, length))
+
+
+def _spelt_shingles(words: str) -> Column:
+    return F.transform(_runs(words, F.col("width")), lambda run: F.array_join(run, " "))
+
+
 def _shingle(words: Column, first: Column, width: int = SHINGLE_WORDS) -> Column:
     """A hash of ``width`` words. Words past the end are skipped, which gives a narrower shingle."""
     return F.xxhash64(*(F.get(words, first + step) for step in range(width)))

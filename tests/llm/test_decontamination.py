@@ -72,3 +72,74 @@ def test_a_twentieth_of_the_words_is_contamination(spark):
     result = decontamination.drop_contaminated(documents(spark, docs), benchmark)
     assert_rows(result.select("doc_id", "text"), [docs[1], docs[3]])
     assert_extra_columns_survive(result)
+
+
+def contained_by_brute_force(text, items, window_words, min_percent):
+    """The number of hit words and the ids of the items, from trying every window at every place."""
+    words, hit, found = (text or "").split(), set(), set()
+    for item_id, item in items:
+        item = (item or "").split()
+        length = min(window_words or len(item), len(item))
+        width = min(length, decontamination.SHINGLE_WORDS)
+        shingles = list(zip(*(words[step:] for step in range(width))))
+        for window in zip(*(item[step:] for step in range(length))):
+            members = set(zip(*(window[step:] for step in range(width))))
+            for start in range(max(len(words) - length, 0) + 1):
+                run = range(start, min(start + length - width + 1, len(shingles)))
+                places = [place for place in run if shingles[place] in members]
+                if 100 * len({shingles[place] for place in places}) >= min_percent * len(members):
+                    hit.update(range(places[0], places[-1] + width))
+                    found.add(str(item_id))
+    return len(hit), sorted(found)
+
+
+def edited_copies(seed):
+    """Made-up items of few distinct words, and documents that quote them with random edits."""
+    rng = random.Random(seed)
+
+    def babble(count):
+        return rng.choices("abcdefghijkl", k=count)
+
+    def edited(words):
+        words = list(words)
+        for _ in range(rng.randint(0, 3)):
+            place = rng.randrange(len(words))
+            words[place : place + rng.randint(0, 1)] = babble(rng.randint(0, 2))
+        return babble(rng.choice([0, 5, 90])) + words + babble(rng.choice([0, 40]))
+
+    items = [babble(rng.randint(8, 45)) for _ in range(8)] + [["la"] * 20]
+    texts = [" ".join(edited(rng.choice(items))) for _ in range(70)]
+    texts += [" ".join(texts[:20]), *texts[:3], " ".join(items[0][:-1]), "a b", "la", "", None]
+    items = [*map(" ".join, items), "a b", "la", "", None]
+    return list(enumerate(texts)), list(enumerate(items))
+
+
+@pytest.mark.parametrize(("window_words", "min_percent"), [(None, 80), (None, 100), (13, 50)])
+def test_edited_passages_match_brute_force(spark, window_words, min_percent):
+    docs, items = edited_copies(min_percent)
+    benchmark = with_clashing_columns(frame(spark, "item_id int, text string", items))
+    report = decontamination.contamination_report(
+        documents(spark, docs), benchmark, window_words, min_percent
+    )
+    assert {row.doc_id: (row.n_hit, row["items"]) for row in report.collect()} == {
+        doc_id: contained_by_brute_force(text, items, window_words, min_percent)
+        for doc_id, text in docs
+    }
+
+
+def test_a_changed_word_hides_an_item_from_the_verbatim_search_only(spark):
+    rows = [(1, ITEM.replace("w10", "changed")), (2, " ".join(reversed(ITEM.split())))]
+    docs, benchmark = documents(spark, rows), frame(spark, "item_id int, text string", [(1, ITEM)])
+    assert decontamination.drop_contaminated(docs, benchmark).count() == 2
+    clean = decontamination.drop_contaminated(docs, benchmark, window_words=None, min_percent=80)
+    assert_rows(clean.select("doc_id", "text"), rows[1:])
+    assert_extra_columns_survive(clean)
+    assert decontamination.drop_contaminated(docs, benchmark.limit(0), None, 80).count() == 2
+    assert decontamination.drop_contaminated(docs.limit(0), benchmark, None, 80).isEmpty()
+
+
+@pytest.mark.parametrize("option", [{"window_words": 0}, {"min_percent": 0}, {"min_percent": 101}])
+def test_impossible_options_are_refused(spark, option):
+    benchmark = frame(spark, "item_id int, text string", [(1, ITEM)])
+    with pytest.raises(ValueError):
+        decontamination.contamination_report(documents(spark, []), benchmark, **option)

@@ -9,6 +9,8 @@ Long baskets still count in full, in two ways:
 * For pairs that meet only in long baskets, items that share exactly the same long baskets are
   interchangeable, so a few delegates stand in for each such class. For links, two items
   must moreover meet in one of the smallest baskets of both, as in a prefix-filtered set join.
+  For top partners, a few likely ones set a bar, and a bitmap of each item's baskets tells which
+  pairs cannot reach it and need no count.
 
 In the columns below, an item is in ``baskets`` baskets, of which ``long`` are long. A pair is in
 ``short`` short baskets and ``shared`` long ones, ``together`` in all.
@@ -26,11 +28,14 @@ from loadstone.operators.joins import spread_join
 from loadstone.operators.ranking import top_k
 from loadstone.operators.reshape import stack
 from loadstone.operators.running import sum_before, with_running
-from loadstone.session import materialize, materialize_as_table, run_together
+from loadstone.session import materialize, materialize_as_table, materialize_measured, run_together
 
 SHORT_BASKET = 32
+# Up to this many pairs in long baskets are counted sooner than they are ruled out.
+FEW_MEETINGS = 10_000_000
 
 _FEW_ROWS = 500_000
+_BITMAP = [f"bits_{word}" for word in range(8)]
 _PAIR = ["item", "other"]
 
 
@@ -38,13 +43,16 @@ class Baskets:
     """The array column ``items`` of ``rows``, taken as one set of items per row."""
 
     def __init__(self, rows: DataFrame, items: Column, short_basket: int = SHORT_BASKET) -> None:
+        length = F.size("items").cast("long")
+        is_long = length > short_basket
         # Equal baskets are handled once, with a weight.
-        baskets = materialize(
+        baskets, found = materialize_measured(
             rows.groupBy(F.sort_array(distinct_entries(items)).alias("items")).agg(
                 F.count("*").alias("weight")
-            )
+            ),
+            meetings=sum_or_zero(F.when(is_long, length * length)),
         )
-        is_long = F.size("items") > short_basket
+        self._meeting_count = found["meetings"]
         sizes = (
             baskets.withColumn("is_long", is_long)
             .select(F.explode("items").alias("item"), "weight", "is_long")
@@ -88,7 +96,7 @@ class Baskets:
         )
         # Behind the k + 1 least items of its class, an item is outranked by k of them.
         delegates = self._delegates(["item"], k + 1)
-        met = self._meet_delegates(floors.where(F.col("long") >= F.col("floor")), delegates)
+        met = self._meet_contenders(floors.where(F.col("long") >= F.col("floor")), delegates, k)
         best_long = top_k(met, [F.desc("shared"), "other"], k, per=["item"])
         counted = self._count_exactly(stack([best_short, could_rise, best_long]))
         best = top_k(counted, [F.desc("together"), "other"], k, per=["item"])
@@ -121,13 +129,60 @@ class Baskets:
         classes = self._long_members.groupBy("item").agg(F.array(*halves).alias("class"))
         return top_k(classes.join(self._sizes, "item"), order, count, per=["class"])
 
-    def _meet_delegates(self, items: DataFrame, delegates: DataFrame) -> DataFrame:
-        """The number of long baskets ``shared`` between each of ``items`` and each delegate."""
-        left = self._long_memberships(items)
-        right = self._long_memberships(delegates).select("basket", F.col("item").alias("other"))
-        met = spread_join(left, right, ["basket"], at_most=self._member_count)
-        counted = met.groupBy(*_PAIR).agg(F.sum("weight").alias("shared"))
-        return counted.where(F.col("item") != F.col("other"))
+    def _meet_contenders(self, items: DataFrame, delegates: DataFrame, k: int) -> DataFrame:
+        """The long baskets ``shared`` by ``items`` and the delegates that could be their best."""
+        if self._meeting_count > FEW_MEETINGS:
+            meetings = self._promising_meetings(items, delegates, k)
+        else:
+            others = self._long_memberships(delegates).withColumnRenamed("item", "other")
+            meetings = self._meet(self._long_memberships(items), others.select("basket", "other"))
+        return meetings.groupBy(*_PAIR).agg(F.sum("weight").alias("shared"))
+
+    def _promising_meetings(self, items: DataFrame, delegates: DataFrame, k: int) -> DataFrame:
+        """A row for every long basket of each pair that could reach its item's floor and bar.
+
+        Each bit in which two bitmaps differ stands for a basket that only one of the items is in.
+        """
+        bitmaps, traits = self._bitmaps(), ["long", *_BITMAP]
+        seekers = items.join(bitmaps, "item").join(self._bars(items, k), "item", "left")
+        offered = delegates.join(bitmaps, "item").select("item", *traits)
+        others = self._long_memberships(offered).select(
+            "basket", F.col("item").alias("other"), *(F.col(x).alias(f"other_{x}") for x in traits)
+        )
+        met = self._meet(self._long_memberships(seekers), others)
+
+        apart = sum(F.bit_count(F.col(x).bitwiseXOR(F.col(f"other_{x}"))) for x in _BITMAP)
+        at_best = F.least(
+            "long", "other_long", F.shiftright(F.col("long") + F.col("other_long") - apart, 1)
+        )
+        loses_ties = (F.col("other") > F.col("bar_holder")).cast("int")
+        return met.where(at_best >= F.greatest("floor", F.col("bar") + loses_ties))
+
+    def _bars(self, items: DataFrame, k: int) -> DataFrame:
+        """Per item, a number of long baskets (``bar``) that ``k`` partners are known to share.
+
+        Only each basket's most widespread items are tried, and its least, which win ties. The last
+        of the ``k`` is the ``bar_holder``. Items with fewer partners have no row.
+        """
+        sized = self._long_memberships(self._sizes.select("item", "long"))
+        widespread = top_k(sized, [F.desc("long"), "item"], 2 * k, per=["basket"])
+        least = top_k(self._long_members, ["item"], k + 1, per=["basket"])
+        likely = stack([widespread, least]).select("basket", F.col("item").alias("other"))
+        met = self._meet(self._long_memberships(items.select("item")), likely.distinct())
+        known = met.groupBy(*_PAIR).agg(F.sum("weight").alias("bar"))
+        best = top_k(known, [F.desc("bar"), "other"], k, per=["item"])
+        bars = best.where(F.col("rank") == k).withColumnRenamed("other", "bar_holder")
+        return materialize_as_table(bars.drop("rank"))[0]
+
+    def _bitmaps(self) -> DataFrame:
+        """Per item, the ``_BITMAP`` columns, in which each of its long baskets sets one bit."""
+        word_no = F.pmod(F.hash("basket"), F.lit(len(_BITMAP)))
+        bit = F.expr("shiftleft(1L, int(pmod(xxhash64(basket), 64)))")
+        words = (
+            F.bit_or(F.when(word_no == number, bit).otherwise(0)).alias(name)
+            for number, name in enumerate(_BITMAP)
+        )
+        return self._long_members.groupBy("item").agg(*words)
 
     def _meet_in_prefixes(
         self, items: DataFrame, delegates: DataFrame, links: Callable[[Column, Column], Column]
@@ -138,27 +193,30 @@ class Baskets:
         either's baskets from the first one that they meet in. Where that is too little for a link,
         a basket need not be searched, which spares above all the largest ones.
         """
-        members = spread_join(self._long_members, items, ["item"], at_most=self._member_count)
+        members = self._long_memberships(items)
         placed = with_running(members, ["item"], ["size", "basket"], passed=sum_before("weight"))
         left = F.col("long") - F.col("passed")
         prefixes = placed.where(links(left, F.col("baskets"))).select(
             "basket", "item", "baskets", left.alias("left")
         )
         others = prefixes.join(delegates, "item", "left_semi").select(prefixes.columns)
-        met = spread_join(
-            _before_fan_out(prefixes, self._member_count, "item"),
-            others.toDF("basket", "other", "other_baskets", "other_left"),
-            ["basket"],
-            at_most=self._member_count,
-        )
+        met = self._meet(prefixes, others.toDF("basket", "other", "other_baskets", "other_left"))
         at_best = met.withColumn("together", F.least("left", "other_left"))
-        could_link = links(F.col("together"), _either()) & (F.col("item") != F.col("other"))
+        could_link = links(F.col("together"), _either())
         return at_best.where(could_link).select(*_PAIR, F.lit(None).cast("long").alias("shared"))
 
+    def _meet(self, members: DataFrame, others: DataFrame) -> DataFrame:
+        """Pair different items by ``basket``. Spark may broadcast either side, so both fan out."""
+        return spread_join(
+            _before_fan_out(members, self._member_count, "item"),
+            _before_fan_out(others, self._member_count, "other"),
+            ["basket"],
+            at_most=self._member_count,
+        ).where(F.col("item") != F.col("other"))
+
     def _long_memberships(self, items: DataFrame) -> DataFrame:
-        wanted = items.select("item")
-        members = spread_join(self._long_members, wanted, ["item"], "left_semi", self._member_count)
-        return _before_fan_out(members, self._member_count, "item")
+        """Each of ``items``, with its columns, once for every long basket that holds it."""
+        return spread_join(self._long_members, items, ["item"], at_most=self._member_count)
 
     def _count_exactly(self, candidates: DataFrame) -> DataFrame:
         """Give each candidate pair its full count ``together`` and both items' basket counts."""

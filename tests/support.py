@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loadstone.operators import graphs, joins, ordered
+from loadstone.operators import baskets, graphs, joins, ordered
 from loadstone.plans.models import recommender
 from loadstone.sources.datasets import SCHEMAS
 from loadstone.sources.warehouse import Warehouse
@@ -109,6 +109,7 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
         mock.patch.object(joins, "ROWS_PER_PIECE", 5),
         mock.patch.object(joins, "MAX_BROADCAST_BYTES", 0),
         mock.patch.object(ordered, "ROWS_PER_WINDOW", 5),
+        mock.patch.object(baskets, "FEW_MEETINGS", 0),
         mock.patch.object(graphs, "MIN_PINNED_PER_TASK", 0),
         mock.patch.object(graphs, "EDGES_PER_TASK", 10),
         mock.patch.object(recommender, "PLACES_PER_BLOCK", 4),

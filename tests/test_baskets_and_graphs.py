@@ -1,7 +1,7 @@
 """Co-occurrence and the graph algorithms agree with brute force and with linear algebra."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise, permutations
 from unittest import mock
 
@@ -32,6 +32,17 @@ def pair_counts(baskets: list[list[str]]) -> dict[tuple[str, str], tuple[int, in
     return {(a, b): (both, sizes[a] + sizes[b] - both) for (a, b), both in together.items()}
 
 
+def best_partners(baskets: list[list[str]], k: int) -> list[tuple]:
+    partners = defaultdict(list)
+    for (item, other), (both, either) in pair_counts(baskets).items():
+        partners[item].append((-both, other, either))
+    return [
+        (item, rank, other, -rarity, -rarity / either)
+        for item, met in partners.items()
+        for rank, (rarity, other, either) in enumerate(sorted(met)[:k], 1)
+    ]
+
+
 def components(nodes, links) -> set[frozenset]:
     groups = {node: frozenset([node]) for node in nodes}
     for a, b in links:
@@ -60,13 +71,26 @@ def move_counts(data_dir: str, until: str | None = None) -> tuple[list, np.ndarr
 @pytest.mark.parametrize("seed", [1, 2])
 def test_top_partners_count_long_baskets_in_full(spark, seed):
     baskets = random_baskets(seed)
-    pairs = pair_counts(baskets)
-    expected = []
-    for item in {item for item, _ in pairs}:
-        partners = sorted((-n, b, either) for (a, b), (n, either) in pairs.items() if a == item)
-        for rank, (rarity, other, either) in enumerate(partners[:3], 1):
-            expected.append((item, rank, other, -rarity, -rarity / either))
-    assert_rows(as_baskets(spark, baskets, short_basket=4).top_partners(3), expected)
+    found = as_baskets(spark, baskets, short_basket=4).top_partners(3)
+    assert_rows(found, best_partners(baskets, 3))
+
+
+def test_ruling_out_pairs_respects_repeated_baskets_and_short_ones(spark, as_if_large):
+    baskets = random_baskets(3)
+    found = as_baskets(spark, baskets, short_basket=4).top_partners(3)
+    assert_rows(found, best_partners(baskets, 3))
+
+
+@mock.patch("loadstone.operators.baskets.FEW_MEETINGS", 0)
+@pytest.mark.parametrize("catalogue", [300, 3000])
+def test_top_partners_count_few_of_the_pairs_of_unrelated_crawlers(spark, catalogue):
+    rng = random.Random(catalogue)
+    crawls = [[f"i{n:04}" for n in rng.sample(range(catalogue), 150)] for _ in range(16)]
+    baskets = as_baskets(spark, crawls)
+    meet = baskets._promising_meetings
+    with mock.patch.object(baskets, "_promising_meetings", wraps=meet) as met:
+        assert_rows(baskets.top_partners(3), best_partners(crawls, 3))
+    assert meet(*met.call_args.args).count() < 16 * 150 * 149 / 4
 
 
 @pytest.mark.parametrize(("seed", "percent"), [(1, 15), (2, 40), (3, 70)])

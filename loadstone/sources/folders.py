@@ -49,6 +49,11 @@ class Folder:
         """The base names of the files that match a glob pattern relative to the folder."""
         return [status.getPath().getName() for status in self._glob(pattern)]
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files under the folder, and their bytes."""
+        summary = self._store.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def move_into(self, parent: "Folder") -> None:
         """Move the folder, under its own name, into another one on the same store."""
         parent.create()

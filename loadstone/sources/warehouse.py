@@ -6,7 +6,8 @@ them again from that folder alone. A table takes one writer at a time.
 
 import atexit
 import hashlib
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -22,6 +23,10 @@ from loadstone.session import scratch_folder
 from loadstone.sources.counting import Metrics, write_measured
 from loadstone.sources.folders import Folder, overwriting
 
+FILE_BYTES = 128 * 2**20
+SMALL_FILE_BYTES = 8 * 2**20
+SPARE_FILES = 128
+
 _VERSION_MARK = "_version_"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -158,11 +163,28 @@ class Table(_CatalogTable):
         return self._write(rows, lambda typed: typed.write.insertInto(self.name), aggregates)
 
     def append_new(self, rows: DataFrame, *keys: str, **aggregates: Column) -> Metrics:
-        """Add the rows whose ``keys`` are not stored yet, so that a repeat adds nothing."""
+        """Add the rows whose ``keys`` are not stored yet, so that a repeat adds nothing.
+
+        The table is compacted first if earlier appends have left too many small files.
+        """
+        self._compact_if_scattered(keys)
         stored = self.read()
         unknown = rows if stored.isEmpty() else without_known_keys(rows, stored, keys)
         return self.append(unknown, **aggregates)
 
+    def _compact_if_scattered(self, keys: Sequence[str]) -> None:
+        """Rewrite the rows as large files in key order, of which a lookup can skip the most.
+
+        A larger table may have more files, so each small file pays for a bounded share of a
+        rewrite. Readers see the old files until the new ones are complete.
+        """
+        files, size = Folder(self.spark, self._slots.live()).usage()
+        if files > SPARE_FILES + size / SMALL_FILE_BYTES:
+            ranges = self.read().repartitionByRange(math.ceil(size / FILE_BYTES), *keys)
+            self._slots.stage(ranges.sortWithinPartitions(*keys))
+            self._slots.publish()
+            self._point_at_live_slot()
+
     def _point_at_live_slot(self) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_text(self._slots.live())}")
 

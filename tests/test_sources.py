@@ -3,6 +3,7 @@
 import uuid
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -254,3 +255,29 @@ def test_one_failing_job_does_not_stop_the_others(spark, tmp_path):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: spark.range(1).write.csv(f"{tmp_path}/done")])
     assert Path(tmp_path, "done", "_SUCCESS").exists()
+
+
+@mock.patch("loadstone.sources.warehouse.SPARE_FILES", 5)
+def test_small_appends_leave_a_bounded_number_of_files(spark, warehouse):
+    people = [(f"p{number}", number) for number in range(10)]
+    table = warehouse.table(PEOPLE)
+    for end in range(1, len(people) + 1):
+        delivered_again = frame(spark, PEOPLE.columns, people[:end]).coalesce(1)
+        assert table.append_new(delivered_again, "id")["rows"] == 1
+        assert len(table.read().inputFiles()) <= 5
+    assert_rows(reopen(warehouse).table(PEOPLE).read(), people)
+
+
+@pytest.mark.parametrize("step", ["stage", "publish"])
+def test_a_stopped_compaction_loses_and_doubles_nothing(spark, warehouse, step):
+    people = [("c", 1), ("a", None), ("b", 3)]
+    table, everyone = warehouse.table(PEOPLE), frame(spark, PEOPLE.columns, people)
+    for person in people[:2]:
+        table.append(frame(spark, PEOPLE.columns, [person]))
+    with mock.patch("loadstone.sources.warehouse.SPARE_FILES", 2):
+        with stop_at(table._slots, step), pytest.raises(Stopped):
+            table.append_new(everyone, "id")
+        table = reopen(warehouse).table(PEOPLE)
+        assert_rows(table.read(), people[:2])
+        assert table.append_new(everyone, "id")["rows"] == 1
+    assert_rows(table.read(), people)

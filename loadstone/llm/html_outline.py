@@ -71,7 +71,8 @@ def outline(html: ColumnOrName) -> Column:
 class _Open(NamedTuple):
     tag: str
     container: dict
-    skipped: bool
+    unseen: bool = False
+    surrounding: bool = False
 
 
 class _Outliner(HTMLParser):
@@ -79,7 +80,7 @@ class _Outliner(HTMLParser):
         super().__init__()
         page = {"number": 0, "tag": "", "parent": -1, "depth": 0, "first": 0, "end": 0}
         self._blocks, self._containers = [], [page]
-        self._open, self._open_tags = [_Open("", page, False)], Counter()
+        self._open, self._open_tags = [_Open("", page)], Counter()
         self._parts, self._link_parts = [], []
 
     def read(self, html: str) -> tuple[list[tuple], list[dict]]:
@@ -99,9 +100,13 @@ class _Outliner(HTMLParser):
             self._pop()
         if tag in _VOID:
             return
-        _, container, skipped = self._open[-1]
-        skipped = skipped or self._is_skipped(tag, dict(attrs))
-        if tag in _CONTAINERS and not skipped and container["depth"] < MAX_DEPTH:
+        _, container, unseen, surrounding = self._open[-1]
+        named = dict(attrs)
+        unseen = unseen or tag in _NOT_PROSE or "hidden" in named
+        # Whatever holds the main content is layout, such as a form around the whole page.
+        is_main = tag == "main" or named.get("role") == "main"
+        surrounding = not is_main and (surrounding or self._is_surrounding(tag, named))
+        if tag in _CONTAINERS and not (unseen or surrounding) and container["depth"] < MAX_DEPTH:
             container = {
                 "number": len(self._containers),
                 "tag": tag,
@@ -110,7 +115,7 @@ class _Outliner(HTMLParser):
                 "first": len(self._blocks),
             }
             self._containers.append(container)
-        self._open.append(_Open(tag, container, skipped))
+        self._open.append(_Open(tag, container, unseen, surrounding))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -119,7 +124,7 @@ class _Outliner(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].skipped:
+        if not (self._open[-1].unseen or self._open[-1].surrounding):
             self._parts.append(data)
             if self._open_tags["a"]:
                 self._link_parts.append(data)
@@ -128,12 +133,12 @@ class _Outliner(HTMLParser):
         """Read ``<![...]>`` as browsers do. Some Python versions raise on an unknown keyword."""
         return self.parse_bogus_comment(start, report)
 
-    def _is_skipped(self, tag: str, attrs: dict[str, str | None]) -> bool:
+    def _is_surrounding(self, tag: str, attrs: dict[str, str | None]) -> bool:
         # The header of an article holds its title.
         allowed = "header" if self._open_tags["article"] else ""
-        if tag in _NOT_PROSE or "hidden" in attrs or (tag in _SURROUNDINGS and tag != allowed):
+        if tag in _SURROUNDINGS and tag != allowed:
             return True
-        if not attrs or tag in ("html", "body", "main"):
+        if not attrs or tag in ("html", "body"):
             return False
         names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
         return bool(_surrounding_words(names) - {allowed})
@@ -141,14 +146,14 @@ class _Outliner(HTMLParser):
     def _pop(self) -> str:
         if self._open[-1].tag in _BLOCKS:
             self._end_block()
-        tag, container, _ = self._open.pop()
+        tag, container, *_ = self._open.pop()
         self._open_tags[tag] -= 1
         container["end"] = len(self._blocks)
         return tag
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            tag, container, _ = self._open[-1]
+            tag, container, *_ = self._open[-1]
             link_chars = len(" ".join("".join(self._link_parts).split()))
             place = container["number"], container["depth"]
             self._blocks.append((text, link_chars, tag in _HEADINGS, *place))

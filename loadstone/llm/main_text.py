@@ -32,7 +32,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are
     left out. Character references are decoded, white space in a block becomes one space, and blocks
-    are joined in page order by a line break. A ``<br>`` ends a block.
+    are joined in page order by a line break. A ``<br>`` ends a block. What a page marks as its main
+    content counts even inside a form or a layout wrapper, unless it is hidden.
 
     A null or empty page, or one without prose, gives ``''``. Markup may be broken, cut off or of
     any length. Of containers that tie, the first wins. Ids and urls pass through, null or repeated,

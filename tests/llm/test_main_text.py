@@ -44,6 +44,13 @@ CASES = {
         f"<article>{P[0]}<p><a href=x>Source</a></p>{P[1]}<ul>{LINKS}</ul></article>",
         [LONG[0], "Source", LONG[1]],
     ),
+    "form around all": (f"<form>Search{SURROUNDINGS}<main>{P[0]}</main>Send</form>", LONG[:1]),
+    "layout names": (
+        f"<div class=content-sidebar-wrap><div role=main>{P[0]}{SURROUNDINGS}</div>{P[1]}</div>",
+        LONG[:1],
+    ),
+    "unclosed menu": (f"<nav>Menu<main>{P[0]}</main>", LONG[:1]),
+    "hidden main": (f"<div hidden><main>{P[1]}</main></div><div>{P[0]}</div>", LONG[:1]),
     "tie": ("<article>one</article><article>two</article>", ["one"]),
     "very long": (f"<main>{P[0] * 20_000}</main>", LONG[:1] * 20_000),
     "very deep": ("<article>" + "<div>x" * 3000, ["x"] * 3000),

@@ -34,8 +34,8 @@ MIN_HIT_PERCENT = 5
 BLOCK_BYTES = 128 * 2**20
 
 _PREFIX_SHINGLE_BYTES = 32
-# Runs of digits, lower-case ASCII letters and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Runs of ASCII letters, digits and characters beyond ASCII. A negated class matches far slower.
+_WORD = r"[0-9A-Za-z\x80-\x{10FFFF}]+"
 
 
 def contamination_report(
@@ -59,7 +59,8 @@ def contamination_report(
     Null and empty texts have no words. The result depends on the text alone, so document ids may be
     null or repeated. Other columns are ignored.
     """
-    rows = docs.select("doc_id", text_digest(), F.size(_words()).alias("n_words"))
+    n_words = F.regexp_count(text_or_empty("text"), F.lit(_WORD))
+    rows = docs.select("doc_id", text_digest(), n_words.alias("n_words"))
     hits = _hit_texts(docs, benchmark, window_words, min_percent).drop("n_words")
     report = lookup_join(rows, hits, ["digest"], "left").select(
         "doc_id",

@@ -56,6 +56,13 @@ def test_short_items_case_order_and_odd_rows(spark, odd_corpus):
     assert_rows(hit.select("doc_id", "n_hit"), enumerate([20, 0, 0, 26, 20, 40]))
 
 
+def test_every_kind_of_character_joins_or_parts_words_as_in_sql(spark, tmp_path):
+    code_points = [*range(0x100), 0x212A, 0xFFFF, 0x10000, 0x10FFFF]
+    docs = [*((point, f"a{chr(point)}b") for point in code_points), (-1, "é😀x" * 100_000)]
+    items = [(1, "a b"), (2, "akb"), (3, "aéb")]
+    assert_matches_sql(spark, write_corpus_dir(tmp_path, documents=docs, benchmark=items))
+
+
 def test_a_benchmark_in_several_blocks_gives_the_same(spark, as_if_large, odd_corpus):
     with mock.patch.object(decontamination, "BLOCK_BYTES", 1000):
         assert_matches_sql(spark, odd_corpus)

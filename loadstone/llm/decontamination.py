@@ -1,7 +1,7 @@
 """Finding benchmark passages in documents by a prefix-filtered set join, all in Spark SQL.
 
 A window of a benchmark item is a set of word shingles. A passage that lacks at most k of them must
-have one of the k + 1 that are rarest in the corpus, so documents are joined to those prefixes alone.
+have one of the k + 1 that are rarest in the corpus, so documents are joined to that prefix alone.
 
 * For a verbatim passage k is 0. The place of that one shingle fixes where the window would start,
   which must leave room for its length, and the words there are compared.

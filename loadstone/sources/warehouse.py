@@ -180,7 +180,9 @@ class Table(_CatalogTable):
         """
         files, size = Folder(self.spark, self._slots.live()).usage()
         if files > SPARE_FILES + size / SMALL_FILE_BYTES:
-            ranges = self.read().repartitionByRange(math.ceil(size / FILE_BYTES), *keys)
+            # The files may hold columns that another session added, which must not be lost.
+            stored = self.spark.read.parquet(self._slots.live(), mergeSchema=True)
+            ranges = stored.repartitionByRange(math.ceil(size / FILE_BYTES), *keys)
             self._slots.stage(ranges.sortWithinPartitions(*keys))
             self._slots.publish()
             self._point_at_live_slot()

@@ -281,3 +281,16 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(spark, warehouse, step):
         assert_rows(table.read(), people[:2])
         assert table.append_new(everyone, "id")["rows"] == 1
     assert_rows(table.read(), people)
+
+
+def test_compaction_keeps_the_columns_that_an_earlier_session_added(spark, warehouse):
+    wider = frame(spark, f"{PEOPLE.columns}, town string", [("b", 2, "Oslo")])
+    table = warehouse.table(PEOPLE)
+    table.append(frame(spark, PEOPLE.columns, [("a", 1)]))
+    table.add_columns(wider.schema)
+    table.append(wider)
+    table = reopen(warehouse).table(PEOPLE)
+    with mock.patch("loadstone.sources.warehouse.SPARE_FILES", 1):
+        table.append_new(frame(spark, PEOPLE.columns, [("c", 3)]), "id")
+    table.add_columns(wider.schema)
+    assert_rows(table.read(), [("a", 1, None), ("b", 2, "Oslo"), ("c", 3, None)])

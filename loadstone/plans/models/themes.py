@@ -1,12 +1,11 @@
 """Recurring themes in what customers complain about, and their weekly course.
 
-Themes are the topics of a latent Dirichlet allocation, whose every update sees every complaint.
+Themes are the topics of a latent Dirichlet allocation, whose updates each draw on all complaints.
 All words are hashed into the model, and common ones only weigh less when a theme is named. So any
 language works without a list of stop words, and an incident that fills most complaints still shows.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from loadstone.functions.text import words
 from loadstone.functions.times import week_start
 from loadstone.operators.ranking import top_k
+from loadstone.plans.models.topics import ShortTextLDA
 from loadstone.plans.models.training import fit_and_store, hashed_tokens
 from loadstone.session import fill_cores, materialize, materialize_measured
 from loadstone.sources.warehouse import Warehouse
@@ -93,7 +93,7 @@ def by_week(themed: DataFrame) -> DataFrame:
 
 
 def _pipeline(themes: int, seed: int) -> Pipeline:
-    topics = LDA(
+    topics = ShortTextLDA(
         k=themes,
         seed=seed,
         maxIter=UPDATES,

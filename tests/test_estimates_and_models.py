@@ -4,9 +4,11 @@ import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import groupby
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
 from pyspark.sql import functions as F
 
 from loadstone.plans.documents.collections import REVIEWS, SESSIONS, TICKETS
@@ -14,6 +16,7 @@ from loadstone.plans.documents.queries import first_documents
 from loadstone.plans.documents.sql import EVENT_LOGS
 from loadstone.plans.models import queries, recommender, review_rejection, themes, ticket_routing
 from loadstone.plans.models.queries import SPLIT_DATE
+from loadstone.plans.models.training import hashed_tokens, load_model
 from loadstone.plans.sensors.sql import CLEAN_READINGS
 from loadstone.plans.shop import audience
 from loadstone.plans.shop import queries as shop
@@ -288,6 +291,30 @@ def test_a_word_of_most_complaints_names_a_theme_and_no_words_name_none(spark, w
     assert all(theme and key_words for theme, key_words in found.values())
 
 
+@pytest.mark.parametrize("lengths", [[0, 1, 2, 5, 9, 17, 70] * 30, [3, 0]], ids=["many", "two"])
+def test_themes_are_those_of_spark_ml_without_its_text_by_text_updates(spark, warehouse, lengths):
+    random = np.random.default_rng(1)
+    tokens = [[f"w{n % 3}x{w}" for w in random.zipf(1.3, size)] for n, size in enumerate(lengths)]
+    texts = frame(spark, "source_id int, tokens array<string>", enumerate(tokens))
+    texts = texts.repartition(spark.sparkContext.defaultParallelism, "source_id")
+    texts = texts.sortWithinPartitions("source_id")
+    with mock.patch.object(LDA, "_fit", autospec=True, side_effect=LDA._fit) as fit:
+        themes.train_and_assign(texts, warehouse, themes=3, seed=5)
+    assert not any(call.args[0].getMaxIter() for call in fit.call_args_list)
+    expected = LDA(
+        k=3,
+        seed=5,
+        maxIter=20,
+        subsamplingRate=1.0,
+        docConcentration=[1.0],
+        optimizeDocConcentration=False,
+        topicConcentration=1e-3,
+        learningOffset=1e-3,
+    ).fit(hashed_tokens().transform(texts))
+    stored = load_model(warehouse, themes.NAME).stages[-1].topicsMatrix()
+    np.testing.assert_allclose(stored.toArray(), expected.topicsMatrix().toArray(), rtol=1e-5)
+
+
 def test_resolution_estimates_may_exceed_a_year(spark, tmp_path):
     ticket = 1, "a", None, "closed", "refund", [], "2021-01-01T00:00:00Z", "2023-01-01T00:00:00Z"
     folder = write_data_dir(tmp_path, ticket_docs=[ticket])

@@ -1,10 +1,14 @@
 """The shop's pages, and how sessions move through them."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.columns import once
 from loadstone.functions.lists import with_successors
+from loadstone.functions.numbers import sum_or_zero
+from loadstone.session import materialize_measured
 
 HOME = "/home"
 CART = "/cart"
@@ -12,6 +16,8 @@ CHECKOUT = "/checkout"
 ORDER_CONFIRMED = "/order_confirm"
 PRODUCT_PREFIX = "/products/"
 
+ENTRIES_PER_TASK = 500_000
+
 
 def product_pages() -> Column:
     """The product pages among a session's pages, repeats included."""
@@ -30,6 +36,19 @@ def visits_checkout() -> Column:
     return F.array_contains("pages_visited", CHECKOUT).eqNullSafe(True)
 
 
+def spread_sessions(sessions: DataFrame, *lists: str) -> DataFrame:
+    """Partition sessions by id, with about ``ENTRIES_PER_TASK`` entries of ``lists`` in a task.
+
+    Spark sizes tasks by compressed bytes, in which these repetitive lists are small. Grouping
+    their entries takes some 25 times that much memory. Select the columns in use beforehand.
+    """
+    entries = sum(sum_or_zero(F.array_size(name)) for name in lists)
+    stored, counts = materialize_measured(sessions, entries=entries)
+    cores = sessions.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(counts["entries"] / ENTRIES_PER_TASK))
+    return stored.repartition(tasks, "session_id")
+
+
 def page_views(sessions: DataFrame, until: str | None = None) -> DataFrame:
     """One row per view: its ``page``, its ``place`` from 0 and the ``next_page``, if any.
 

@@ -1,6 +1,6 @@
 """What visitors look at: page traffic, moves between pages, favourites and the checkout funnel.
 
-Sessions arrive partitioned by their id, so counting within a session first costs no shuffle.
+Sessions are spread over tasks by their id, so counting within a session first costs no shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from loadstone.functions.times import day_of
 from loadstone.operators.joins import spread_join
 from loadstone.operators.ranking import top_k
-from loadstone.plans.shop.pages import CART, CHECKOUT, ORDER_CONFIRMED, PRODUCT_PREFIX, page_views
+from loadstone.plans.shop.pages import (
+    CART,
+    CHECKOUT,
+    ORDER_CONFIRMED,
+    PRODUCT_PREFIX,
+    page_views,
+    spread_sessions,
+)
 from loadstone.session import materialize
 
 FUNNEL_STAGES = ["viewed", "carted", "checked_out", "confirmed"]
@@ -54,8 +61,9 @@ def page_transitions(sessions: DataFrame) -> DataFrame:
 def user_favourites(sessions: DataFrame, top: int = 3) -> DataFrame:
     """Each user's ``top`` most visited pages and most frequent actions."""
     lists = F.create_map(F.lit("page"), "pages_visited", F.lit("action"), "actions")
+    in_use = sessions.select("session_id", "user_id", "pages_visited", "actions")
     counts = (
-        sessions.where(F.col("user_id").isNotNull())
+        spread_sessions(in_use.where(F.col("user_id").isNotNull()), "pages_visited", "actions")
         .select("session_id", "user_id", F.explode(lists).alias("kind", "items"))
         .select("session_id", "user_id", "kind", F.explode("items").alias("item"))
         .where(F.col("item").isNotNull())

@@ -33,7 +33,7 @@ def order_chance(sessions: DataFrame) -> DataFrame:
 def _steps(sessions: DataFrame, until: str | None = None) -> DataFrame:
     """How many ``views`` of each page led to each other page, or with a null target to none."""
     return materialize(
-        page_views(sessions, until)
+        page_views(sessions.select("session_id", "pages_visited"), until)
         .groupBy(F.col("page").alias("source"), F.col("next_page").alias("target"))
         .agg(F.count("*").alias("views"))
     )

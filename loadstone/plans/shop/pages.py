@@ -53,7 +53,9 @@ def page_views(sessions: DataFrame, until: str | None = None) -> DataFrame:
     """One row per view: its ``page``, its ``place`` from 0 and the ``next_page``, if any.
 
     Null entries are dropped first. With ``until``, a session ends at its first view of that page.
+    The views are partitioned by :func:`spread_sessions`, so pass only the columns in use.
     """
+    sessions = spread_sessions(sessions, "pages_visited")
     paths = sessions.withColumn("path", once(F.array_compact("pages_visited")))
     if until is not None:
         length = F.coalesce(F.nullifzero(F.array_position("path", until)), F.array_size("path"))

@@ -26,7 +26,7 @@ def page_traffic(sessions: DataFrame) -> DataFrame:
     """Per page: views, sessions, distinct visitors, and the sessions that begin or end on it."""
     is_entry, is_exit = F.col("place") == 0, F.col("next_page").isNull()
     per_session = (
-        page_views(sessions)
+        page_views(sessions.select("session_id", "user_id", "pages_visited"))
         .groupBy("session_id", "user_id", "page")
         .agg(
             F.count("*").alias("views"),

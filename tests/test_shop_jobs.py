@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from loadstone.plans.shop import pages, queries, sql
-from tests.support import assert_matches_sql, write_data_dir
+from tests.support import assert_matches_sql, assert_rows, write_data_dir
 
 PAGES = ["/home", "/products", "/products/1", "/products", "/products/1"] * 4
 ACTIONS = ["search", "view_product"] * 10
@@ -45,3 +45,14 @@ def most_tasks(spark):
 def test_favourites_take_tasks_for_both_pages_and_actions(spark, folder, full_tasks, most_tasks):
     assert_matches_sql(queries.mart_user_favourites(spark, folder), folder, sql.USER_FAVOURITES)
     assert most_tasks() == 2 * full_tasks
+
+
+def test_traffic_takes_tasks_by_its_page_views(spark, folder, full_tasks, most_tasks):
+    assert_matches_sql(queries.page_traffic(spark, folder), folder, sql.PAGE_TRAFFIC)
+    assert most_tasks() == full_tasks
+
+
+def test_the_graph_of_moves_takes_tasks_by_its_page_views(spark, folder, full_tasks, most_tasks):
+    depths = [("/home", 0, None), ("/products", 1, "/home"), ("/products/1", 2, "/products")]
+    assert_rows(queries.click_depth(spark, folder), depths)
+    assert most_tasks() == full_tasks

@@ -46,7 +46,7 @@ def page_traffic(sessions: DataFrame) -> DataFrame:
 def page_transitions(sessions: DataFrame) -> DataFrame:
     """The moves from each page to the next, and their ``share`` of all moves from that page."""
     moves = materialize(
-        page_views(sessions)
+        page_views(sessions.select("session_id", "pages_visited"))
         .where(F.col("next_page").isNotNull())
         .groupBy("session_id", "page", "next_page")
         .count()

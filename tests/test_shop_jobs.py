@@ -1,6 +1,7 @@
 """Reports on the entries of sessions take more tasks, not larger ones, as sessions grow."""
 
 import uuid
+from unittest import mock
 
 import pytest
 
@@ -56,3 +57,10 @@ def test_the_graph_of_moves_takes_tasks_by_its_page_views(spark, folder, full_ta
     depths = [("/home", 0, None), ("/products", 1, "/home"), ("/products/1", 2, "/products")]
     assert_rows(queries.click_depth(spark, folder), depths)
     assert most_tasks() == full_tasks
+
+
+def test_transitions_take_tasks_by_their_page_views(spark, folder, full_tasks, most_tasks):
+    with mock.patch.object(pages, "spread_sessions", wraps=pages.spread_sessions) as spread:
+        assert_matches_sql(queries.page_transitions(spark, folder), folder, sql.PAGE_TRANSITIONS)
+    assert most_tasks() == full_tasks
+    assert spread.call_args.args[0].columns == ["session_id", "pages_visited"]

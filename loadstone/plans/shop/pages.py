Rank most users of mart_user_favourites in one task

Symptom: mart_user_favourites wrote and read 233 MB of shuffle for 18 MB of sessions.
Evidence: After deduplication (75 MB) the sessions were dealt out by id (74 MB), which scatters every user, so 2.5 million partial counts (64 MB) and 0.8 million top candidates (19 MB) had to be shuffled too.
Fix: Deal sessions out by user, so that counting and ranking need no further shuffle; busy users are still spread by session id, and at most 250,000 of their ids are broadcast at any data size.
Effect: at 1 GB of input CPU 437 -> 415 s, shuffle 2.43 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 268 -> 185 MB; at 6 GB of input CPU 1828 -> 1376 s, shuffle 15.92 -> 9.16 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.83 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 456 -> 404 s, shuffle 2.34 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 268 -> 185 MB.

@@ -1,6 +1,7 @@
 """The shop's pages, and how sessions move through them."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ ORDER_CONFIRMED = "/order_confirm"
 PRODUCT_PREFIX = "/products/"
 
 ENTRIES_PER_TASK = 500_000
+# Users reach tasks by a hash, which evens out only if each task gets many of them.
+MIN_USERS_PER_TASK = 100
+MAX_BUSY_USERS = 250_000
 
 
 def product_pages() -> Column:
@@ -36,17 +40,45 @@ def visits_checkout() -> Column:
     return F.array_contains("pages_visited", CHECKOUT).eqNullSafe(True)
 
 
-def spread_sessions(sessions: DataFrame, *lists: str) -> DataFrame:
-    """Partition sessions by id, with about ``ENTRIES_PER_TASK`` entries of ``lists`` in a task.
+def spread_sessions(
+    sessions: DataFrame, *lists: str, by: str = "session_id", entries: int | None = None
+) -> DataFrame:
+    """Partition sessions ``by`` a key, with about ``ENTRIES_PER_TASK`` entries of ``lists`` each.
 
     Spark sizes tasks by compressed bytes, in which these repetitive lists are small. Grouping
     their entries takes some 25 times that much memory. Select the columns in use beforehand.
+
+    The sessions are stored and measured first, unless the caller knows their number of ``entries``.
     """
-    entries = sum(sum_or_zero(F.array_size(name)) for name in lists)
-    stored, counts = materialize_measured(sessions, entries=entries)
+    if entries is None:
+        sessions, counts = materialize_measured(sessions, entries=sum_or_zero(_entries(lists)))
+        entries = counts["entries"]
     cores = sessions.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(counts["entries"] / ENTRIES_PER_TASK))
-    return stored.repartition(tasks, "session_id")
+    tasks = max(cores, math.ceil(entries / ENTRIES_PER_TASK))
+    return sessions.repartition(tasks, by)
+
+
+def spread_users(sessions: DataFrame, *lists: str) -> tuple[DataFrame, DataFrame]:
+    """The sessions of ordinary users spread by user, and those of busy users spread by id.
+
+    Busy users have enough entries of ``lists`` to unbalance a task. That bar rises with the data,
+    so at most ``MAX_BUSY_USERS`` ids are broadcast. Sessions without a user or without entries are
+    left out.
+    """
+    entries = sum_or_zero(_entries(lists))
+    in_use = sessions.where(F.col("user_id").isNotNull() & (_entries(lists) > 0))
+    stored, total = materialize_measured(in_use, entries=entries)
+    bar = max(ENTRIES_PER_TASK / MIN_USERS_PER_TASK, total["entries"] / MAX_BUSY_USERS)
+    users = stored.groupBy("user_id").agg(entries.alias("entries"))
+    busy_users, share = materialize_measured(
+        users.where(F.col("entries") > bar), entries=sum_or_zero("entries")
+    )
+    ordinary = stored.join(F.broadcast(busy_users), "user_id", "left_anti")
+    busy = stored.join(F.broadcast(busy_users), "user_id", "left_semi")
+    return (
+        spread_sessions(ordinary, by="user_id", entries=total["entries"] - share["entries"]),
+        spread_sessions(busy, entries=share["entries"]),
+    )
 
 
 def page_views(sessions: DataFrame, until: str | None = None) -> DataFrame:
@@ -62,3 +94,7 @@ def page_views(sessions: DataFrame, until: str | None = None) -> DataFrame:
         paths = paths.withColumn("path", F.slice("path", 1, length.cast("int")))
     steps = F.posexplode(with_successors("path", "page", "next_page")).alias("place", "step")
     return paths.select("*", steps).select(*sessions.columns, "place", "step.*")
+
+
+def _entries(lists: Sequence[str]) -> Column:
+    return sum(F.zeroifnull(F.array_size(name)) for name in lists)

@@ -1,6 +1,6 @@
 """What visitors look at: page traffic, moves between pages, favourites and the checkout funnel.
 
-Sessions are spread over tasks by their id, so counting within a session first costs no shuffle.
+Sessions are spread over tasks by their id or user, so counting within a session costs no shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from loadstone.plans.shop.pages import (
     ORDER_CONFIRMED,
     PRODUCT_PREFIX,
     page_views,
-    spread_sessions,
+    spread_users,
 )
 from loadstone.session import materialize
 
@@ -59,21 +59,13 @@ def page_transitions(sessions: DataFrame) -> DataFrame:
 
 
 def user_favourites(sessions: DataFrame, top: int = 3) -> DataFrame:
-    """Each user's ``top`` most visited pages and most frequent actions."""
-    lists = F.create_map(F.lit("page"), "pages_visited", F.lit("action"), "actions")
+    """Each user's ``top`` most visited pages and most frequent actions.
+
+    An ordinary user is counted and ranked in one task. Only busy users' counts are shuffled.
+    """
     in_use = sessions.select("session_id", "user_id", "pages_visited", "actions")
-    counts = (
-        spread_sessions(in_use.where(F.col("user_id").isNotNull()), "pages_visited", "actions")
-        .select("session_id", "user_id", F.explode(lists).alias("kind", "items"))
-        .select("session_id", "user_id", "kind", F.explode("items").alias("item"))
-        .where(F.col("item").isNotNull())
-        .groupBy("session_id", "user_id", "kind", "item")
-        .count()
-        .groupBy("user_id", "kind", "item")
-        .agg(F.sum("count").alias("occurrences"), F.count("*").alias("sessions"))
-    )
-    ranked = top_k(counts, [F.desc("occurrences"), "item"], top, per=["user_id", "kind"])
-    return ranked.select("user_id", "kind", "rank", "item", "occurrences", "sessions")
+    ordinary, busy = spread_users(in_use, "pages_visited", "actions")
+    return _favourites(ordinary, top).unionByName(_favourites(busy, top))
 
 
 def checkout_funnel(sessions: DataFrame) -> DataFrame:
@@ -96,3 +88,26 @@ def checkout_funnel(sessions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("sessions"), *reaching)
         .withColumn("conversion", F.try_divide("confirmed", "viewed"))
     )
+
+
+def _favourites(sessions: DataFrame, top: int) -> DataFrame:
+    """Count each list in full for ``occurrences``, and without its repeats for ``sessions``.
+
+    That takes less memory than a group per session and item. Rows that share an id are one session.
+    """
+    pages, actions = (F.flatten(F.collect_list(name)) for name in ("pages_visited", "actions"))
+    lists = F.create_map(F.lit("page"), pages, F.lit("action"), actions)
+    forms = F.create_map(F.lit(True), "items", F.lit(False), F.array_distinct("items"))
+    in_full = F.col("in_full")
+    counts = (
+        sessions.groupBy("session_id", "user_id")
+        .agg(lists.alias("lists"))
+        .select("user_id", F.explode("lists").alias("kind", "items"))
+        .select("user_id", "kind", F.explode(forms).alias("in_full", "items"))
+        .select("user_id", "kind", "in_full", F.explode("items").alias("item"))
+        .where(F.col("item").isNotNull())
+        .groupBy("user_id", "kind", "item")
+        .agg(F.count_if(in_full).alias("occurrences"), F.count_if(~in_full).alias("sessions"))
+    )
+    ranked = top_k(counts, [F.desc("occurrences"), "item"], top, per=["user_id", "kind"])
+    return ranked.select("user_id", "kind", "rank", "item", "occurrences", "sessions")

@@ -4,13 +4,15 @@ import uuid
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from loadstone.plans.shop import pages, queries, sql
-from tests.support import assert_matches_sql, assert_rows, write_data_dir
+from loadstone.plans.shop import pages, queries, sql, traffic
+from tests.support import assert_matches_sql, assert_rows, frame, write_data_dir
 
 PAGES = ["/home", "/products", "/products/1", "/products", "/products/1"] * 4
 ACTIONS = ["search", "view_product"] * 10
 SESSIONS_PER_TASK = 2
+SESSION = "session_id string, user_id string, pages_visited array<string>, actions array<string>"
 
 
 @pytest.fixture
@@ -28,26 +30,103 @@ def folder(tmp_path, monkeypatch, full_tasks):
 
 
 @pytest.fixture
-def most_tasks(spark):
-    """A function that gives the number of tasks in the test's widest stage so far."""
+def stages(spark):
+    """A function that gives the test's stages so far."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     tracker = context.statusTracker()
 
-    def count():
+    def so_far():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-        stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
-        return max(stage.numTasks for stage in stages if stage)
+        found = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+        return [stage for stage in found if stage]
 
     context.setLocalProperty("spark.jobGroup.id", group)
-    yield count
+    yield so_far
     context.setLocalProperty("spark.jobGroup.id", None)
 
 
+@pytest.fixture
+def most_tasks(stages):
+    """A function that gives the number of tasks in the test's widest stage so far."""
+    return lambda: max(stage.numTasks for stage in stages())
+
+
+@pytest.fixture
+def shuffled_rows(spark, stages):
+    """A function that gives the number of rows that the test has shuffled so far."""
+    attempt = spark.sparkContext._jsc.sc().statusStore().lastStageAttempt
+    return lambda: sum(attempt(stage.stageId).shuffleWriteRecords() for stage in stages())
+
+
 def test_favourites_take_tasks_for_both_pages_and_actions(spark, folder, full_tasks, most_tasks):
     assert_matches_sql(queries.mart_user_favourites(spark, folder), folder, sql.USER_FAVOURITES)
     assert most_tasks() == 2 * full_tasks
 
 
+def test_favourites_shuffle_the_sessions_of_ordinary_users_but_not_their_entries(
+    spark, tmp_path, shuffled_rows
+):
+    visited = [f"/products/{n}" for n in range(100)]
+    sessions = [(n, f"s{n}", f"u{n % 20}", None, None, visited, None, ACTIONS) for n in range(60)]
+    folder = write_data_dir(tmp_path, session_docs=sessions)
+    assert_matches_sql(queries.mart_user_favourites(spark, folder), folder, sql.USER_FAVOURITES)
+    # Once to drop copies, once to size the users and once to bring each user's sessions together.
+    assert 0 < shuffled_rows() <= 3 * len(sessions)
+
+
+@pytest.mark.parametrize("bar", [1, 10, 1000], ids=["all_busy", "one_busy", "none_busy"])
+def test_favourites_of_odd_sessions_are_the_same_whoever_is_split(spark, monkeypatch, bar):
+    monkeypatch.setattr(pages, "ENTRIES_PER_TASK", bar * pages.MIN_USERS_PER_TASK)
+    # The page that wins overall is the rarest in each of these sessions.
+    busy = [(f"s{n}", "busy", [f"/{n}a", f"/{n}b", f"/{n}c"] * 2 + ["/z"], []) for n in range(5)]
+    odd = [
+        ("twice", "u", ["/a", None, "/a"], None),
+        ("twice", "u", ["/a", ""], ["/a"]),
+        (None, "u", ["/b"], [None]),
+        (None, "u", ["/b"], []),
+        ("twice", "", ["/a", "/A"], None),
+        ("no entries", "idle", None, []),
+        ("no user", None, ["/a"], ["search"]),
+    ]
+    assert_rows(
+        traffic.user_favourites(frame(spark, SESSION, busy + odd)),
+        [
+            ("busy", "page", 1, "/z", 5, 5),
+            ("busy", "page", 2, "/0a", 2, 1),
+            ("busy", "page", 3, "/0b", 2, 1),
+            ("u", "page", 1, "/a", 3, 1),
+            ("u", "page", 2, "/b", 2, 1),
+            ("u", "page", 3, "", 1, 1),
+            ("u", "action", 1, "/a", 1, 1),
+            ("", "page", 1, "/A", 1, 1),
+            ("", "page", 2, "/a", 1, 1),
+        ],
+    )
+
+
+def test_only_a_busy_user_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pages, "ENTRIES_PER_TASK", 500 * len(PAGES))
+    users = ["busy"] * 5000 + ["a", "b", "c"] * 5
+    rows = [(f"s{n}", user, PAGES) for n, user in enumerate(users)]
+    sessions = frame(spark, SESSION, rows + [(f"empty{n}", "a", []) for n in range(5000)])
+    ordinary, busy = (
+        part.groupBy("user_id", F.spark_partition_id()).count().select("user_id", "count")
+        for part in pages.spread_users(sessions, "pages_visited")
+    )
+    assert_rows(ordinary, [("a", 5), ("b", 5), ("c", 5)])
+    assert max(count for _, count in busy.collect()) < 600
+
+
+def test_the_bar_rises_so_that_busy_users_stay_few(spark, monkeypatch):
+    monkeypatch.setattr(pages, "ENTRIES_PER_TASK", pages.MIN_USERS_PER_TASK)
+    monkeypatch.setattr(pages, "MAX_BUSY_USERS", 5)
+    users = ["busy"] * 10 + [f"u{n}" for n in range(10)]
+    sessions = frame(spark, SESSION, [(f"s{n}", user, PAGES) for n, user in enumerate(users)])
+    _, busy = pages.spread_users(sessions, "pages_visited")
+    assert_rows(busy.select("user_id"), [("busy",)] * 10)
+
+
 def test_traffic_takes_tasks_by_its_page_views(spark, folder, full_tasks, most_tasks):
     assert_matches_sql(queries.page_traffic(spark, folder), folder, sql.PAGE_TRAFFIC)
     assert most_tasks() == full_tasks

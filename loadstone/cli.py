@@ -80,7 +80,7 @@ def ingest_events(spark: SparkSession, files: str, warehouse: str) -> None:
 
 def clean_readings(spark: SparkSession, csv: str, output: str) -> None:
     """Keep the indoor readings of a sensor export, trim outliers and add dates."""
-    cleaning.write_cleaned_csv(cleaning.read_sensor_csv(spark, csv), output)
+    cleaning.write_cleaned_csv(cleaning.read_sensor_csv(spark, csv), output, parse_once=True)
     cleaning.write_rejected_lines(spark, csv, output)
 
 

@@ -94,12 +94,19 @@ def clean_with_window(readings: DataFrame, days: int) -> tuple[DataFrame, Traili
     return clean(readings, bounds), window
 
 
-def write_cleaned_csv(readings: DataFrame, path: str) -> CleaningReport:
-    """Clean raw readings and overwrite a CSV folder with them, under the export's header names."""
-    bounds = percentile_bounds(indoor(readings), "temp")
+def write_cleaned_csv(
+    readings: DataFrame, path: str, *, parse_once: bool = False
+) -> CleaningReport:
+    """Clean raw readings and overwrite a CSV folder with them, under the export's header names.
+
+    The bounds and the output each take a pass. Set ``parse_once`` for readings from a CSV, where a
+    pass parses every line in full: the indoor rows are then stored first and serve both passes.
+    """
+    inside = materialize(indoor(readings)) if parse_once else indoor(readings)
+    bounds = percentile_bounds(inside, "temp")
     whole = F.col("temp").try_cast("long")
     temp = F.when(whole == F.col("temp"), whole.cast("string")).otherwise(text_or_empty("temp"))
-    cleaned = clean(fill_cores(readings), bounds).withColumn("temp", temp)
+    cleaned = clean(fill_cores(inside), bounds).withColumn("temp", temp)
     written = write_csv(
         cleaned.withColumnsRenamed(HEADER_OF_COLUMN),
         path,

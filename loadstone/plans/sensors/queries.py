@@ -44,7 +44,7 @@ def sensor_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the CSV export into a CSV folder and return that folder's rows."""
-    return _through_cleaned_csv(sensor_export(spark, data_dir))
+    return _through_cleaned_csv(sensor_export(spark, data_dir), parse_once=True)
 
 
 def extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,9 +154,9 @@ def room_normal_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return rooms.normal_ranges(raw_readings(spark, data_dir))
 
 
-def _through_cleaned_csv(readings: DataFrame) -> DataFrame:
+def _through_cleaned_csv(readings: DataFrame, *, parse_once: bool = False) -> DataFrame:
     folder = scratch_folder(readings.sparkSession)
-    cleaning.write_cleaned_csv(readings, folder)
+    cleaning.write_cleaned_csv(readings, folder, parse_once=parse_once)
     return cleaning.read_cleaned_csv(readings.sparkSession, folder)
 
 

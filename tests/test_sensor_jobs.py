@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadstone.operators.percentiles import Bounds
-from loadstone.plans.sensors import cleaning, loading
+from loadstone.plans.sensors import cleaning, loading, queries
 from loadstone.plans.sensors.loading import LoadRun, RangeLoad
 from loadstone.sources.warehouse import PartitionedTable, Table
 from tests.support import Stopped, assert_rows, failing, frame, reopen, stop_at
@@ -60,6 +60,42 @@ def test_cleaning_reports_unreadable_times_of_kept_rows_only(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("query", "files"),
+    [(queries.clean_readings, []), (queries.load_readings_full, ["sensor_readings.parquet"])],
+    ids=["csv", "parquet"],
+)
+def test_bounds_and_output_go_back_to_a_parquet_source_but_not_a_csv(spark, odd_dir, query, files):
+    with (
+        mock.patch.object(cleaning, "percentile_bounds", wraps=cleaning.percentile_bounds) as trim,
+        mock.patch.object(cleaning, "write_csv", wraps=cleaning.write_csv) as write,
+    ):
+        query(spark, odd_dir)
+    for step in (trim, write):
+        assert [Path(path).name for path in step.call_args.args[0].inputFiles()] == files
+
+
+@pytest.mark.parametrize("parse_once", [False, True])
+def test_odd_lines_are_cleaned_alike_however_often_they_are_parsed(spark, tmp_path, parse_once):
+    # Made up for the test: repeated, incomplete and deliberately broken lines.
+    kept = ["r,Hall,8-12-2018 9:30,20,In", ',"",,20.5, in'] * 20
+    dropped = ["a,Hall,,,In", "b,Hall,,20,", "c,Hall,,99,In", "d,Hall,,warm,In", "e,,,20,In,extra"]
+    export, output = tmp_path / "export.csv", tmp_path / "cleaned"
+
+    def clean(lines):
+        export.write_text("\n".join(["id,room_id/id,noted_date,temp,out/in", *lines]))
+        readings = cleaning.read_sensor_csv(spark, str(export))
+        report = cleaning.write_cleaned_csv(readings, str(output), parse_once=parse_once)
+        return report, sorted(line for line in csv_lines(output) if not line.startswith("id,"))
+
+    day = date(2018, 12, 8)
+    assert clean(kept + dropped) == (
+        cleaning.CleaningReport(Bounds(20, 20.5), 40, 20, day, day),
+        [',"",,20.5, in,'] * 20 + ["r,Hall,2018-12-08 09:30:00,20,In,2018-12-08"] * 20,
+    )
+    assert clean([]) == (cleaning.CleaningReport(Bounds(None, None), 0, 0, None, None), [])
+
+
 def test_extreme_days_are_written_in_rank_order_with_ties_to_the_earlier(spark, tmp_path):
     temps = {3: 25, 1: 25, 2: 20, 4: 22}
     rows = [("r", "Hall", f"{day}-1-2024 0:0", temp, "In") for day, temp in temps.items()] * 10
